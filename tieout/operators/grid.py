@@ -51,12 +51,11 @@ def promote_header(
     """Replace `cells` by the columns `names`, found under the array of headers `wanted`.
 
     `headers` has one row per sheet with the array `header`; its other columns are carried along.
-    The leftmost of a repeated header counts and an absent one gives nulls. Sheets without a row
-    in `headers` are left out.
+    The leftmost of a repeated header counts. An absent header, or header row, gives nulls.
     """
     positions = F.transform(wanted, lambda text: F.array_position("header", text).cast("int") - 1)
     located = headers.withColumn("positions", positions).drop("header")
-    return attach_summary(grid, located, SHEET).selectExpr(
+    return attach_summary(grid, located, SHEET, "left").selectExpr(
         "* EXCEPT (cells, positions)",
         *(f"get(cells, positions[{index}]) AS `{name}`" for index, name in enumerate(names)),
     )

@@ -116,6 +116,9 @@ TABLES = {
     },
 }
 
+HR_EXTRACTS = ("employee_master", "benefit_census", "payroll_deductions")
+MEDICAL_INPUTS = (*HR_EXTRACTS, "medical_invoice")
+
 # The table in which each kind of workbook lands.
 LANDING_TABLES = {
     "employee": "employee_master",

@@ -1,6 +1,6 @@
 """The landed tables: one Parquet file or folder per table, read under its declared schema."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,10 @@ class Tables:
         """The same tables, with some of them replaced."""
         return Tables(self.spark, self.data_dir, **(self._stand_ins | stand_ins))
 
+    def narrowed(self, names: Iterable[str], keep: Callable[[DataFrame], DataFrame]) -> "Tables":
+        """The same tables, with the named ones passed through the filter `keep`."""
+        return self.replacing(**{name: keep(self[name]) for name in names})
+
 
 def rate_card(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Hand-kept rates as a `rate_cards` table, to try out a card that is not landed yet.

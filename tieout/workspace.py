@@ -30,7 +30,7 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and read them from there.
 
     This cuts the lineage and survives the loss of any executor. The copy is removed when the
@@ -38,7 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "stage")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     file_system, hadoop_path = _hadoop(spark, folder)
     file_system.deleteOnExit(hadoop_path)
     return spark.read.schema(rows.schema).parquet(folder)
