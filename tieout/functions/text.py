@@ -45,6 +45,11 @@ def clean_identifier(column: Column | str, separator: str) -> Column:
     return F.replace(column, F.lit(separator))
 
 
+def is_ssn(column: Column) -> Column:
+    """Whether a cleaned identifier is exactly nine ASCII digits."""
+    return column.rlike(r"\A[0-9]{9}\z")
+
+
 def contains_text(column: Column | str, text: str) -> Column:
     """Case-sensitive substring test that is false, not null, for a missing value."""
     return F.coalesce(F.contains(column, F.lit(text)), F.lit(False))

@@ -26,23 +26,31 @@ def resolve_by_ssn(lines: DataFrame, employees: DataFrame) -> DataFrame:
     return join_counted(lines, tally(employees, *keys, "employee_number"), keys)
 
 
+def match_payroll(lines: DataFrame, payroll: DataFrame) -> DataFrame:
+    """Add deductions to the current lines. A retro line belongs to another month's payroll."""
+    return join_counted(lines, payroll, MEMBER, "left", only=~F.col("is_retro"))
+
+
+def match_enrollment(lines: DataFrame, census: DataFrame) -> DataFrame:
+    """Add the enrolled plan and tier to the current lines."""
+    return join_counted(lines, census, MEMBER, "left", only=~F.col("is_retro"))
+
+
+def attach_employee(rows: DataFrame, employees: DataFrame) -> DataFrame:
+    """Add the employee master's columns to every row, retro lines included."""
+    return join_counted(rows, employees, MEMBER, "left")
+
+
 def match_lines(
     lines: DataFrame, payroll: DataFrame, census: DataFrame, employees: DataFrame
 ) -> DataFrame:
-    """Add deductions and enrollment to the current lines, and the employee to every line.
-
-    A retro line corrects another month, so this month's payroll and census say nothing about it.
-    """
-    current = ~F.col("is_retro")
-    deducted = join_counted(lines, payroll, MEMBER, "left", only=current)
-    enrolled = join_counted(deducted, census, MEMBER, "left", only=current)
-    return join_counted(enrolled, employees, MEMBER, "left")
+    """All three matches. They share their keys, so the lines are shuffled once."""
+    return attach_employee(match_enrollment(match_payroll(lines, payroll), census), employees)
 
 
 def census_to_bill(census: DataFrame, current_lines: DataFrame, employees: DataFrame) -> DataFrame:
     """The reverse match: everyone enrolled, with their invoice lines and master rows if any."""
-    billed = join_counted(census, current_lines, MEMBER, "left")
-    return join_counted(billed, employees, MEMBER, "left")
+    return attach_employee(join_counted(census, current_lines, MEMBER, "left"), employees)
 
 
 def match_coverages(long_bill: DataFrame, payroll: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ class Reconciliation:
 
     def verdicts(self) -> DataFrame:
         """The bill audit's rows counted by invoice and `verdict` code."""
-        matched = self._narrow_audit(["is_cobra"], ["payroll_total"], ["employment_status"])
+        matched = self._narrow_audit(["is_cobra", "cost"], ["payroll_total"], ["employment_status"])
         return tally(matched, *INVOICE, line_code(self._tolerance()).alias("verdict"))
 
     def costs(self) -> DataFrame:
@@ -77,20 +77,12 @@ class Reconciliation:
         elected = ("employee_number", "deduction_benefit_long", "benefit_option")
         matched = census_to_bill(
             self._census.select(*MEMBER, *elected, "copies"),
-            self.member_lines().where("NOT is_retro").select(*MEMBER, *shown, "copies"),
+            self._members(self.lines).where("NOT is_retro").select(*MEMBER, *shown, "copies"),
             self._employees.select(*MEMBER, "employee_name", "copies"),
         )
         judged = matched.drop("member_key").withColumn("audit", audit_enrollment())
         return judged.withColumn("comments", review_comment())
 
-    def member_lines(self) -> DataFrame:
-        """The invoice lines, unsplit, with the `member_key` that they are matched by."""
-        return self._members(self.lines)
-
-    def deductions(self) -> DataFrame:
-        """The payroll rows, with the `member_key` that they are matched by."""
-        return self._payroll
-
     @cached_property
     def lines(self) -> dict[str, DataFrame]:
         """Each benefit's invoice lines."""

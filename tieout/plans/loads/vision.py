@@ -11,7 +11,7 @@ from tieout.operators.copies import expand_copies, merge_extracts
 from tieout.operators.grid import SheetLayout, sheet_table
 from tieout.plans.loads.medical import RETRO_ACTIVITY
 from tieout.profiles import VISION
-from tieout.schemas import SCOPE, SHEET
+from tieout.schemas import SHEET
 from tieout.sinks.versioned import publish
 from tieout.sources.tables import Tables
 from tieout.workspace import fresh_folder
@@ -49,6 +49,7 @@ CHANGES = SheetLayout(
     required=("subscriber_name", "product_type", "amount"),
 )
 _CELLS = tuple({**MEMBERSHIP.columns, **CHANGES.columns})
+_LINE_LAYOUT = ("member_id", "subscriber_name", "tier", "is_retro", "is_cobra", "cost")
 
 
 def vision_invoice_load(
@@ -61,26 +62,17 @@ def vision_invoice_load(
     grid = Tables(spark, data_dir)["vision_sheets"]
     output_dir = output_dir or fresh_folder(spark, "vision-lines")
     publish(unreadable_amounts(grid), f"{output_dir}/quarantine")
-    layout = ("member_id", "subscriber_name", "tier", "is_retro", "is_cobra", "cost")
-    return expand_copies(select_report(load_vision_lines(grid), layout))
+    return expand_copies(select_report(load_vision_lines(grid), _LINE_LAYOUT))
 
 
 def load_vision_lines(grid: DataFrame) -> DataFrame:
     """The lines of both sheets as counted rows. A change with a reason is a retro line."""
-    merged = merge_extracts(_billed_rows(grid), ("sheet", *_CELLS))
-    priced = _with_cost(merged).where("amount IS NULL OR cost IS NOT NULL")
-    return drop_zero_amounts(priced, "cost", unless=f"sheet = '{MEMBERSHIP.sheet}'").select(
-        *SCOPE,
-        F.lit(VISION.benefit).alias("benefit"),
-        "member_id",
-        strip_text("subscriber_name").alias("subscriber_name"),
-        map_tier("contract_type", VISION).alias("tier"),
-        F.expr(f"IF(reason_code IS NULL, 'Activity', '{RETRO_ACTIVITY}') AS activity"),
-        F.expr("reason_code IS NOT NULL AS is_retro"),
-        F.expr("cobra_end_date IS NOT NULL AS is_cobra"),
-        "cost",
-        "copies",
-    )
+    return _as_lines(merge_extracts(_billed_rows(grid), ("sheet", *_CELLS)))
+
+
+def clean_vision_lines(grid: DataFrame) -> DataFrame:
+    """The lines without merging files, for uses where repeats don't matter."""
+    return _as_lines(_billed_rows(grid))
 
 
 def unreadable_amounts(grid: DataFrame) -> DataFrame:
@@ -97,3 +89,18 @@ def _billed_rows(grid: DataFrame) -> DataFrame:
 
 def _with_cost(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cost", parse_money(F.col("amount")))
+
+
+def _as_lines(rows: DataFrame) -> DataFrame:
+    priced = _with_cost(rows).where("amount IS NULL OR cost IS NOT NULL")
+    lines = drop_zero_amounts(priced, "cost", unless=f"sheet = '{MEMBERSHIP.sheet}'").withColumns(
+        {
+            "benefit": F.lit(VISION.benefit),
+            "subscriber_name": strip_text("subscriber_name"),
+            "tier": map_tier("contract_type", VISION),
+            "activity": F.expr(f"IF(reason_code IS NULL, 'Activity', '{RETRO_ACTIVITY}')"),
+            "is_retro": F.expr("reason_code IS NOT NULL"),
+            "is_cobra": F.expr("cobra_end_date IS NOT NULL"),
+        }
+    )
+    return select_report(lines, ("benefit", "activity", *_LINE_LAYOUT))

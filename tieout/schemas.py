@@ -10,6 +10,10 @@ INVOICE = (*SCOPE, "benefit")
 FILE = (*SCOPE, "source_file")
 SHEET = (*FILE, "sheet")
 
+# Identities across months. Both mean something only within an employer.
+PERSON = ("employer_id", "ssn")
+EMPLOYEE = ("employer_id", "employee_number")
+
 _SCOPE_TYPES = {"employer_id": "bigint", "bill_month": "date"}
 ENVELOPE = {**_SCOPE_TYPES, "source_file": "string", "received_at": "timestamp_ntz"}
 
