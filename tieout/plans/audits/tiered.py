@@ -63,14 +63,19 @@ def unmatched_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_members(lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """One row per scope and billed name that has no entry, or an entry without a number."""
+    """One row per scope and billed name that the crosswalk leaves open, with what was billed."""
     names = lines.groupBy(*SCOPE, "subscriber_name").agg(
         counted_rows().alias("bill_lines"), counted_sum("cost").alias("billed")
     )
+    layout = ("subscriber_name", "reason", "bill_lines", "billed")
+    return select_report(without_number(names, crosswalk), layout)
+
+
+def without_number(names: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """The names that have no entry, or an entry without a number, with that as `reason`."""
     entries = crosswalk.groupBy(*NAME).agg(F.expr("any(employee_number IS NULL) AS has_blank"))
     unmatched = names.join(entries, list(NAME), "left").where("has_blank IS NOT FALSE")
-    reason = "IF(has_blank, 'blank_number', 'no_entry') AS reason"
-    return select_report(unmatched, ("subscriber_name", reason, "bill_lines", "billed"))
+    return unmatched.withColumn("reason", F.expr("IF(has_blank, 'blank_number', 'no_entry')"))
 
 
 def _enrollment_report(tables: Tables, profile: TieredProfile) -> DataFrame:

@@ -1,6 +1,6 @@
 """The medical carrier's invoice: one flat sheet of current and retro lines, keyed by SSN."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.codes import map_tier
@@ -52,6 +52,11 @@ def clean_medical_lines(raw: DataFrame) -> DataFrame:
     return _as_lines(billed_rows(raw))
 
 
+def is_retro() -> Column:
+    """Whether a row corrects an earlier month. One without an activity is current."""
+    return F.col("activity").eqNullSafe(RETRO_ACTIVITY)
+
+
 def _as_lines(rows: DataFrame) -> DataFrame:
     common = rows.withColumnsRenamed({"member_ssn": "ssn", "total_premium": "cost"})
     lines = common.withColumns(
@@ -60,7 +65,7 @@ def _as_lines(rows: DataFrame) -> DataFrame:
             "ssn": clean_identifier("ssn", "-"),
             "covered_month": parse_month(F.col("coverage_month")),
             "tier": map_tier("contract_type", MEDICAL),
-            "is_retro": F.col("activity").eqNullSafe(RETRO_ACTIVITY),
+            "is_retro": is_retro(),
             "is_cobra": contains_text("account_name_detail", "COBRA"),
         }
     )

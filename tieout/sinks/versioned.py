@@ -19,8 +19,8 @@ from tieout.operators.skew import attach_summary
 from tieout.sources.folders import Folder
 from tieout.workspace import qualified
 
-# After this many replacements the table is written anew, which keeps reads simple.
-_REPLACEMENTS_PER_SNAPSHOT = 50
+# After this many replacements the table is written anew, which keeps reads cheap.
+REPLACEMENTS_PER_SNAPSHOT = 50
 
 
 class _Commit(NamedTuple):
@@ -33,6 +33,10 @@ class _Commit(NamedTuple):
     def folder(self) -> str:
         return f"{self.number}-{self.attempt}"
 
+    @property
+    def marker(self) -> str:
+        return f"_commits/{'.'.join(self)}"
+
 
 class VersionedTable:
     """The table at `path`. `keys` name the unit that `replace` swaps; they are never null.
@@ -56,47 +60,56 @@ class VersionedTable:
         """Make `rows` the whole table."""
         self._commit("snapshot", rows, label)
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows and keep all earlier ones."""
-        self._commit("append", rows, label)
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add rows to all earlier ones, and return the added rows as they are stored."""
+        return self._resolve([self._commit("append", rows, label)])
 
     def replace(self, rows: DataFrame, label: str = "", cleared: DataFrame | None = None) -> None:
         """Swap all earlier rows of the keys in `rows`, and of those in `cleared`, for `rows`."""
         if not self._keys:
             raise ValueError("Only a table with keys can replace rows")
         self._commit("replace", rows, label, cleared)
-        if sum(commit.mode == "replace" for commit in self._live()) >= _REPLACEMENTS_PER_SNAPSHOT:
+        if sum(commit.mode == "replace" for commit in self._live()) >= REPLACEMENTS_PER_SNAPSHOT:
             self.overwrite(self.read())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned rows."""
-        live = self._live()
-        if not live:
+        if not self.exists():
             raise FileNotFoundError(f"Nothing has been written to {self._path}")
-        marker = json.loads(Folder(self._path).read(f"_commits/{'.'.join(live[-1])}"))
-        reader, keys = self._spark.read.schema(StructType.fromJson(marker["schema"])), marker["keys"]
-        rows = reader.parquet(*(f"{self._path}/{commit.folder}" for commit in live))
-        swaps = [f"{self._path}/{commit.folder}" for commit in live[1:] if commit.mode == "replace"]
-        if swaps:
-            latest = reader.parquet(*swaps).groupBy(*keys).agg(F.max("_commit").alias("_swapped"))
-            rows = attach_summary(rows, latest, keys, "left")
-            rows = rows.where("_commit >= coalesce(_swapped, 0)")
+        return self._resolve(self._live())
+
+    def _resolve(self, commits: list[_Commit]) -> DataFrame:
+        """The rows of these commits that no later one of them has replaced."""
+        marker = json.loads(Folder(self._path).read(commits[-1].marker))
+        reader = self._spark.read.schema(StructType.fromJson(marker["schema"]))
+
+        def stored(some: list[_Commit]) -> DataFrame:
+            return reader.parquet(*(f"{self._path}/{commit.folder}" for commit in some))
+
+        rows, keys = stored(commits), marker["keys"]
+        if swaps := [commit for commit in commits[1:] if commit.mode == "replace"]:
+            latest = stored(swaps).groupBy(*keys).agg(F.max("_commit").alias("_swapped"))
+            rows = attach_summary(rows, latest, keys, "left").where("_commit >= nvl(_swapped, 0)")
         return rows.where("NOT _cleared").select(*marker["columns"])
 
-    def _commit(self, mode: str, rows: DataFrame, label: str, cleared: DataFrame | None = None):
+    def _commit(
+        self, mode: str, rows: DataFrame, label: str, cleared: DataFrame | None = None
+    ) -> _Commit:
         commits = self._commits()
-        if label and any(commit.label == label for commit in commits):
-            return
+        for earlier in commits:
+            if label and earlier.label == label:
+                return earlier
         number = int(commits[-1].number) + 1 if commits else 1
         commit = _Commit(f"{number:08d}", mode, uuid.uuid4().hex, label)
         stored = rows.selectExpr("*", "false AS _cleared")
-        if cleared is not None:
+        if cleared is not None and commits:
             stored = stack_lines(stored, cleared.selectExpr(*self._keys, "true AS _cleared"))
         stored = stored.selectExpr("*", f"{number} AS _commit")
         stored.write.parquet(f"{self._path}/{commit.folder}")
         marker = {"columns": rows.columns, "keys": self._keys, "schema": stored.schema.jsonValue()}
-        with Folder(self._path).writing(f"_commits/{'.'.join(commit)}") as stream:
+        with Folder(self._path).writing(commit.marker) as stream:
             stream.write(json.dumps(marker).encode())
+        return commit
 
     def _commits(self) -> list[_Commit]:
         names = (entry.base_name for entry in Folder(self._path).entries("_commits"))
