@@ -18,17 +18,25 @@ def is_number(text: Column) -> Column:
     return text.rlike(_NUMBER)
 
 
-def parse_number(text: Column, scale: int) -> Column:
-    """A cell's number rounded half-even to at most six places; null for any other text."""
+def parse_number(text: Column, scale: int = 2) -> Column:
+    """A cell's number as a decimal rounded half-even to up to six places; null for other text."""
+    kind, point = f"decimal(18,{scale})", F.instr(text, ".")
     # Beyond the seventh place it only matters whether anything is left. Keeping just that
     # stops the cast from rounding a long fraction onto a tie.
     shortened = F.regexp_replace(text, r"(\.[0-9]{7})0*[1-9][0-9]*", "$11")
-    return F.when(is_number(text), F.bround(shortened.try_cast("decimal(23,8)"), scale))
+    rounded = F.bround(shortened.try_cast("decimal(23,8)"), scale).try_cast(kind)
+    fits = (point == 0) | (F.length(text) - point <= scale)
+    return F.when(is_number(text), F.when(fits, text.try_cast(kind)).otherwise(rounded))
 
 
-def parse_money(text: Column) -> Column:
+def money_digits(text: Column | str) -> Column:
+    """A printed amount without its dollar signs, thousands separators and padding."""
+    return strip_text(F.replace(F.replace(text, F.lit("$")), F.lit(",")))
+
+
+def parse_money(text: Column | str) -> Column:
     """An amount printed like `$1,200.00` or `-$7.10`; null if it is not one."""
-    return parse_number(strip_text(F.translate(text, "$,", "")), 2).cast(MONEY)
+    return parse_number(money_digits(text))
 
 
 def round_money(amount: Column | str) -> Column:
@@ -36,10 +44,10 @@ def round_money(amount: Column | str) -> Column:
     return F.bround(amount, 2).cast(MONEY)
 
 
-def override_amounts(amount: Column, replacements: Mapping[Decimal, Decimal]) -> Column:
-    """Replace the listed exact amounts and keep all others."""
-    replaced = (F.when(amount == old, new) for old, new in replacements.items())
-    return F.coalesce(*replaced, amount).cast(MONEY)
+def override_amounts(amount: str, replacements: Mapping[Decimal, Decimal]) -> Column:
+    """Replace the listed exact amounts of a column and keep all others."""
+    cases = " ".join(f"WHEN {old:f} THEN {new:f}" for old, new in replacements.items())
+    return F.expr(f"CAST(CASE {amount} {cases} ELSE {amount} END AS {MONEY})")
 
 
 def variance(billed: str, deducted: str) -> Column:

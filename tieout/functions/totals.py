@@ -12,14 +12,19 @@ from tieout.schemas import MONEY
 
 def money_sum(amount: str, where: str = "true") -> Column:
     """The signed sum of an amount over the rows that meet a condition."""
-    return F.expr(f"CAST(coalesce(sum(IF({where}, {amount}, NULL)), 0) AS {MONEY})")
+    return _sum_of_cents(f"bigint(({amount}) * 100)", where)
 
 
 def counted_sum(amount: str, where: str = "true") -> Column:
     """`money_sum` with every copy of a row included."""
-    return money_sum(f"({amount}) * copies", where)
+    return _sum_of_cents(f"bigint(({amount}) * 100) * copies", where)
 
 
 def counted_rows(where: str = "true") -> Column:
     """The number of rows that meet a condition, every copy included."""
     return F.expr(f"coalesce(sum(IF({where}, copies, 0)), 0)")
+
+
+def _sum_of_cents(cents: str, where: str) -> Column:
+    """As exact as a sum of decimals, which Spark would keep in slow wide numbers."""
+    return F.expr(f"CAST(coalesce(sum(IF({where}, {cents}, 0)), 0) * 0.01 AS {MONEY})")

@@ -1,4 +1,4 @@
-"""The audit rules. Each verdict has a code for programs and a wording for reviewers."""
+"""The audit rules. Each verdict has a code for programs and a wording for people."""
 
 from decimal import Decimal
 
@@ -30,7 +30,7 @@ def has_left() -> Column:
 
 
 def amount_code(difference: Column, tolerance: Column | Decimal) -> Column:
-    """Judge bill minus payroll. A missing amount on either side is `unmatched`."""
+    """The verdict on bill minus payroll. A missing amount on either side is `unmatched`."""
     return (
         F.when(difference.isNull(), "unmatched")
         .when(difference > tolerance, "overbilled")
@@ -40,7 +40,7 @@ def amount_code(difference: Column, tolerance: Column | Decimal) -> Column:
 
 
 def line_code(tolerance: Column | Decimal) -> Column:
-    """Judge a matched invoice line. Corrections and leavers are not compared with payroll."""
+    """The verdict on a matched line. Corrections and leavers are not compared with payroll."""
     return (
         F.when(F.col("is_retro"), "retro")
         .when(F.col("is_cobra"), "cobra")
@@ -56,9 +56,9 @@ def audit_line(tolerance: Column | Decimal) -> Column:
     return _worded(line_code(tolerance), detail.otherwise(difference))
 
 
-def audit_coverage(tolerance: Decimal) -> Column:
-    """The worded verdict of one member's coverage on the life bill."""
-    difference = variance("invoice_sum", "payroll_total")
+def audit_amounts(billed: str, tolerance: Decimal) -> Column:
+    """The worded verdict on a billed amount and `payroll_total` alone, as in the life audit."""
+    difference = variance(billed, "payroll_total")
     return _worded(amount_code(difference, tolerance), difference_text(difference))
 
 
@@ -68,12 +68,12 @@ def audit_enrollment() -> Column:
 
 
 def is_issue() -> Column:
-    """Whether the verdict in `audit` needs a reviewer."""
+    """Whether the verdict in `audit` needs someone to follow it up."""
     return F.col("audit").startswith("Issue")
 
 
 def review_comment() -> Column:
-    """The prompt that reviewers overwrite; empty where there is nothing to explain."""
+    """The prompt for an explanation; empty where there is nothing to explain."""
     return F.when(is_issue(), COMMENT_PROMPT).otherwise("")
 
 

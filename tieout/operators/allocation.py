@@ -6,25 +6,46 @@ from pyspark.sql import functions as F
 from tieout.profiles import TieredProfile
 from tieout.schemas import INVOICE, MONEY
 
+_BENEFIT_SETTINGS = ("carrier", "gl_ee", "gl_er", "gl_cobra")
+_RATE_AMOUNTS = ("premium", "ee_cost", "er_cost")
+
+
+def split_premiums(
+    lines: DataFrame, employers: DataFrame, rates: DataFrame, profile: TieredProfile
+) -> DataFrame:
+    """Split lines by the rate card and route the shares, under the benefit's COBRA rules.
+
+    The medical carrier bills former employees on an account of their own; the vision carrier
+    only marks them with an end date.
+    """
+    card = rates.where(F.col("benefit") == profile.benefit)
+    split = lookup_rate(attach_settings(lines, employers, profile), card)
+    split = split.withColumns({"ee_cost": employee_share(), "er_cost": employer_share()})
+    if profile.has_cobra_account:
+        return route_by_account(cobra_share(split))
+    return route_by_cobra_date(split)
+
 
 def attach_settings(lines: DataFrame, employers: DataFrame, profile: TieredProfile) -> DataFrame:
     """Add the employer's name, carrier and ledger codes. Unknown employers' lines are left out."""
-    settings = employers.selectExpr(
-        "employer_id",
-        "employer_name",
-        "gl_payable",
-        *(f"{profile.benefit}_{name} AS {name}" for name in ("carrier", "gl_ee", "gl_er", "gl_cobra")),
-    )
+    of_benefit = (f"{profile.benefit}_{name} AS {name}" for name in _BENEFIT_SETTINGS)
+    settings = employers.selectExpr("employer_id", "employer_name", "gl_payable", *of_benefit)
     return lines.join(settings, "employer_id")
 
 
+def tier_rates(rates: DataFrame) -> DataFrame:
+    """One `rate` struct per card and tier: the first on the card, if a tier has several."""
+    first = F.min_by(F.struct(*_RATE_AMOUNTS), "tier_no")
+    return rates.groupBy(*INVOICE, "tier").agg(first.alias("rate"))
+
+
 def signed_rates(rates: DataFrame) -> DataFrame:
     """Each rate as a charge and as a refund, so that one equi-join can split both."""
     return rates.selectExpr("*", "explode(array(false, true)) AS is_refund").selectExpr(
         *INVOICE,
         "tier_no",
         "is_refund",
-        *(f"IF(is_refund, -{name}, {name}) AS {name}" for name in ("premium", "ee_cost", "er_cost")),
+        *(f"IF(is_refund, -{name}, {name}) AS {name}" for name in _RATE_AMOUNTS),
     )
 
 
@@ -35,19 +56,21 @@ def first_rate_per_premium(rates: DataFrame) -> DataFrame:
 
 
 def lookup_rate(lines: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add `ee_cost` and `er_cost` from the rate whose premium is the billed amount.
-
-    The billed tier plays no part. An amount that is not on the card falls wholly on the employer.
-    """
+    """Add the shares of the rate whose premium is the billed amount, whatever the billed tier."""
     shares = first_rate_per_premium(signed_rates(rates)).selectExpr(
         *INVOICE, "premium AS cost", "ee_cost", "er_cost"
     )
-    return lines.join(shares, [*INVOICE, "cost"], "left").withColumns(
-        {
-            "ee_cost": F.expr(f"coalesce(ee_cost, CAST(0 AS {MONEY}))"),
-            "er_cost": F.expr("coalesce(er_cost, cost)"),
-        }
-    )
+    return lines.join(shares, [*INVOICE, "cost"], "left")
+
+
+def employee_share() -> Column:
+    """The rate's share, or nothing for an amount that is not on the card."""
+    return F.expr(f"coalesce(ee_cost, CAST(0 AS {MONEY}))")
+
+
+def employer_share() -> Column:
+    """The rate's share, or the whole of an amount that is not on the card."""
+    return F.expr("coalesce(er_cost, cost)")
 
 
 def on_own_account() -> Column:

@@ -35,18 +35,20 @@ MISSING_TOKENS = (
 )
 
 
+def without_token(cell: str, tokens: Sequence[str] = MISSING_TOKENS) -> str:
+    """SQL for a text cell, or null if the whole untrimmed cell is a missing token."""
+    could_be = f"octet_length({cell}) <= {max(len(token.encode()) for token in tokens)}"
+    return f"IF({could_be} AND {cell} IN ({sql_list(tokens)}), NULL, {cell})"
+
+
 def null_tokens(
     rows: DataFrame, columns: Iterable[str], tokens: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
-    """Null the cells of the given text columns that are, whole and untrimmed, a missing token."""
-    chosen, listed = set(columns), sql_list(tokens)
+    """Turn missing tokens into null in those of the given columns that hold text."""
+    texts = {name for name, kind in rows.dtypes if kind == "string"}.intersection(columns)
+    cleaned = {name: without_token(f"`{name}`", tokens) for name in texts}
     return rows.selectExpr(
-        *(
-            f"IF(`{name}` IN ({listed}), NULL, `{name}`) AS `{name}`"
-            if name in chosen and kind == "string"
-            else f"`{name}`"
-            for name, kind in rows.dtypes
-        )
+        *(f"{cleaned[name]} AS `{name}`" if name in texts else f"`{name}`" for name in rows.columns)
     )
 
 
@@ -62,7 +64,7 @@ def _typed(text: Column, kind: str) -> Column:
         return parse_date(text)
     if kind == "double":
         return F.when(is_number(text), text.try_cast(kind))
-    scale = int(kind.rstrip(")").partition(",")[2] or 0)
+    scale = int(kind.rstrip(")").partition(",")[2]) if kind.startswith("decimal") else 0
     return parse_number(text, scale).try_cast(kind)
 
 
@@ -118,7 +120,7 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
 
 def drop_zero_amounts(rows: DataFrame, amount: str, unless: str = "false") -> DataFrame:
     """Drop the rows whose amount is 0, apart from those that meet `unless`. Nulls stay."""
-    return rows.where(f"{amount} IS DISTINCT FROM 0 OR ({unless})")
+    return rows.where(f"({unless}) OR {amount} IS DISTINCT FROM 0")
 
 
 def keep_member_rows(rows: DataFrame, key: str) -> DataFrame:

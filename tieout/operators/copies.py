@@ -10,27 +10,37 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.operators.skew import outer_join_apart
 from tieout.schemas import SCOPE
+from tieout.session import rows_per_task
 
-COPIES_PER_CHUNK = 4096
 
+def fingerprint_rows(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Add `fingerprint`, 128 bits that stand for the row as delivered, with null as a value.
+
+    It lets rows be cleaned, filtered and narrowed before their files are merged.
+    """
+    # The hash skips nulls, so each value is followed by whether it is one.
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
+    halves = f"xxhash64({values}) AS low, xxhash64(1, {values}) AS high"
+    return rows.selectExpr("*", f"struct({halves}) AS fingerprint")
 
-def merge_extracts(
-    rows: DataFrame, columns: Iterable[str], scope: Sequence[str] = SCOPE
-) -> DataFrame:
-    """Merge the files of each scope into counted rows, comparing `columns` with null as a value.
 
-    A row's copies are the product of its counts in the files that hold it. So a row that is sent
-    again counts once, and repeats inside one file survive.
+def merge_extracts(rows: DataFrame, *columns: str) -> DataFrame:
+    """Merge the files of each scope into counted rows that keep only the given columns.
+
+    Rows are compared by `fingerprint`. A row's copies are the product of its counts in the files
+    that hold it, so a row that is sent again counts once and repeats inside one file survive.
     """
-    identity = [*scope, *columns]
+    identity = [*SCOPE, *columns, "fingerprint"]
     per_file = rows.groupBy(*identity, "source_file").count()
-    return per_file.groupBy(*identity).agg(F.product("count").cast("bigint").alias("copies"))
+    merged = per_file.groupBy(*identity).agg(F.product("count").cast("bigint").alias("copies"))
+    return merged.drop("fingerprint")
 
 
 def tally(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Narrow counted rows to some columns, adding up the rows that become equal."""
-    return rows.groupBy(*columns).agg(F.sum("copies").alias("copies"))
+    return rows.groupBy(*columns).agg(F.expr("sum(copies) AS copies"))
 
 
 def join_counted(
@@ -38,22 +48,30 @@ def join_counted(
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    only: Column | None = None,
+    only: str | None = None,
+    crowded: Column | None = None,
 ) -> DataFrame:
     """Join counted rows as if each copy were a row of its own. Null keys never match.
 
-    In a left join, `only` says which left rows may match; the others pass through alone.
+    In a left join, the condition `only` says which left rows may match; the others pass through
+    alone. An outer join takes the result of `skew.crowded_keys` as `crowded`.
     """
+
+    def join(ours: DataFrame, theirs: DataFrame, kind: str) -> DataFrame:
+        if only is None:
+            return ours.join(theirs, list(keys), kind)
+        renamed = {key: f"their_{key}" for key in keys}
+        condition = " AND ".join([*(f"{key} = {renamed[key]}" for key in keys), f"({only})"])
+        joined = ours.join(theirs.withColumnsRenamed(renamed), F.expr(condition), kind)
+        return joined.drop(*renamed.values())
+
     right = right.withColumnRenamed("copies", "matches")
-    if only is None:
-        joined = left.join(right, list(keys), how)
+    if crowded is None:
+        joined = join(left, right, how)
     else:
-        theirs = {key: f"their_{key}" for key in keys}
-        same_keys = F.expr(" AND ".join(f"{key} = {their}" for key, their in theirs.items()))
-        joined = left.join(right.withColumnsRenamed(theirs), same_keys & only, how)
-        joined = joined.drop(*theirs.values())
-    copies = F.expr("coalesce(copies, 1) * coalesce(matches, 1)")
-    return joined.withColumn("copies", copies).drop("matches")
+        joined = outer_join_apart(left, right, keys, how, crowded, join)
+    copies = "coalesce(copies, 1) * coalesce(matches, 1) AS copies"
+    return joined.selectExpr("* EXCEPT (copies, matches)", copies)
 
 
 def expand_copies(rows: DataFrame, numbered: str | None = None) -> DataFrame:
@@ -62,10 +80,10 @@ def expand_copies(rows: DataFrame, numbered: str | None = None) -> DataFrame:
     A row is first cut into chunks that are shuffled apart, so that many tasks share the work of
     a large group of copies.
     """
-    chunks = rows.selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_CHUNK})) AS chunk")
-    last = f"least(chunk + {COPIES_PER_CHUNK}, copies) - 1"
-    expanded = chunks.repartition(F.hash(*chunks.columns)).selectExpr(
-        "*", f"explode(sequence(chunk, {last})) AS copy_no"
+    size = rows_per_task(rows.sparkSession)
+    chunks = rows.selectExpr("*", f"explode(sequence(0, copies - 1, {size})) AS chunk")
+    expanded = chunks.repartition(F.expr(f"hash({', '.join(chunks.columns)})")).selectExpr(
+        "*", f"explode(sequence(chunk, least(chunk + {size}, copies) - 1)) AS copy_no"
     )
     if numbered:
         expanded = expanded.withColumn(numbered, F.expr(f"{numbered} + copy_no"))

@@ -6,68 +6,70 @@ agree on the *anchor*, the columns that every file of the scope has. So each anc
 on its own, over just the files that hold it, and a run of files with equal columns is one step.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.operators.columns import stack_lines
+from tieout.operators.columns import stack_lines, without_token
 from tieout.operators.copies import join_counted
 from tieout.operators.skew import attach_summary
 from tieout.schemas import FILE, SCOPE
 from tieout.workspace import materialize
 
-_GROUP = [*SCOPE, "anchor"]
+_GROUP = (*SCOPE, "anchor")
 
 
-def merge_drifting_extracts(rows: DataFrame, files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fold each scope's files into counted rows that have all of `columns`.
+def merge_drifting_extracts(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Fold each scope's files into counted rows whose `record` maps column names to values.
 
-    `files` has `received_at` and the array `header` of column names for every file, including
-    those without rows. In `rows`, the columns that a file lacks are null.
+    `rows` has each file's data rows as `cells`; missing tokens count as null. `files` has
+    `received_at` and the `header` cells of every file, also of one without rows.
     """
-    width = len(columns)
-    counted = rows.groupBy(*FILE, F.array(*columns).alias("cells")).agg(F.count("*").alias("copies"))
-    pending = materialize(
-        attach_summary(counted, _describe_files(files, columns), FILE).withColumn(
-            "anchor", _masked("anchor_mask", width)
-        )
+    cell = without_token("get(cells, int(array_position(header, name)) - 1)")
+    counted = rows.groupBy(*FILE, "cells").count()
+    per_file = materialize(
+        attach_summary(counted, _describe_files(files), FILE)
+        .withColumn("anchor", F.expr(f"transform(anchor_names, name -> {cell})"))
+        .withColumn("cells", F.expr(f"transform(names, name -> {cell})"))
+        .groupBy(*_GROUP, "source_file", "arrival", "names", "shared_names", "cells")
+        .agg(F.sum("count").alias("copies"))
     )
-    steps = materialize(_number_steps(pending))
+    steps = materialize(_number_steps(per_file))
     arrivals = (
-        attach_summary(pending.drop("mask", "shared_mask"), steps, [*_GROUP, "source_file"])
-        .groupBy(*_GROUP, "step", "steps", "shared_mask", "cells")
+        per_file.drop("shared_names")
+        .join(steps, [*_GROUP, "source_file"])
+        .groupBy(*_GROUP, "step", "steps", "names", "shared_names", "cells")
         .agg(F.product("copies").cast("bigint").alias("copies"))
+        .selectExpr("* EXCEPT (names, cells)", "map_from_arrays(names, cells) AS record")
     )
 
     last_step = steps.agg(F.max("steps")).first()[0] or 1
-    folded, finished = arrivals.where("step = 1").drop("step", "shared_mask"), []
+    folded, finished = arrivals.where("step = 1").drop("step", "shared_names"), []
     for step in range(2, last_step + 1):
         if step > 2:
             folded = materialize(folded)
         finished.append(folded.where(f"steps < {step}"))
-        masks = steps.where(f"step = {step}").select(*_GROUP, "shared_mask").distinct()
-        so_far = attach_summary(folded.where(f"steps >= {step}"), masks, _GROUP)
-        folded = _pair(so_far, arrivals.where(f"step = {step}"), width)
-    return stack_lines(*finished, folded).selectExpr(
-        *SCOPE, *(f"cells[{at}] AS {name}" for at, name in enumerate(columns)), "copies"
-    )
-
-
-def _describe_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bit masks per file: its columns, those that earlier files had too, and those all have."""
-    present = [f"array_contains(header, '{name}') IS TRUE" for name in columns]
-    described = files.selectExpr(
-        *FILE, "struct(received_at, source_file) AS arrival", f"{_bits(present)} AS mask"
-    )
-    first_with = (f"min(IF(getbit(mask, {at}) = 1, arrival, NULL))" for at in range(len(columns)))
-    scopes = described.groupBy(*SCOPE).agg(
-        F.bit_and("mask").alias("anchor_mask"),
-        F.expr(f"array({', '.join(first_with)}) AS first_with"),
+        shared = steps.where(f"step = {step}").select(*_GROUP, "shared_names").distinct()
+        so_far = attach_summary(folded.where(f"steps >= {step}"), shared, _GROUP)
+        folded = _pair(so_far, arrivals.where(f"step = {step}"))
+    return stack_lines(*finished, folded).select(*SCOPE, "record", "copies")
+
+
+def _describe_files(files: DataFrame) -> DataFrame:
+    """Per file: its column `names`, those that earlier files had too, and those that all have."""
+    having_it = Window.partitionBy(*SCOPE, "name")
+    columns = (
+        files.selectExpr(*FILE, "header", "struct(received_at, source_file) AS arrival")
+        .withColumn("files", F.count("*").over(Window.partitionBy(*SCOPE)))
+        .selectExpr("*", "explode_outer(array_distinct(header)) AS name")
+        .withColumn("in_earlier", F.min("arrival").over(having_it) < F.col("arrival"))
+        .withColumn("in_all", F.count("*").over(having_it) == F.col("files"))
     )
-    seen = [f"first_with[{at}] < arrival" for at in range(len(columns))]
-    return attach_summary(described, scopes, SCOPE).selectExpr(
-        *FILE, "arrival", "mask", "anchor_mask", f"mask & {_bits(seen)} AS shared_mask"
+    lists = {"names": "true", "shared_names": "in_earlier", "anchor_names": "in_all"}
+    return columns.groupBy(*FILE, "header", "arrival").agg(
+        *(
+            F.expr(f"sort_array(collect_list(IF({condition} AND name != '', name, NULL))) {name}")
+            for name, condition in lists.items()
+        )
     )
 
 
@@ -77,39 +79,29 @@ def _number_steps(rows: DataFrame) -> DataFrame:
     A file joins the step before it if both pair on all of the same columns.
     """
     in_order = Window.partitionBy(*_GROUP).orderBy("arrival")
-    pairs_on_all = (F.row_number().over(in_order) == 1) | F.expr("shared_mask = mask")
-    continues = F.lag("pairs_on_all").over(in_order) & (F.lag("mask").over(in_order) == F.col("mask"))
+    # The first file has nothing to pair with, so it may as well share all its columns.
+    shared = F.when(F.row_number().over(in_order) == 1, F.col("names"))
+    whole = F.expr("IF(shared_names = names AND size(names) > 0, names, NULL)")
     return (
-        rows.select(*_GROUP, "source_file", "arrival", "mask", "shared_mask")
+        rows.select(*_GROUP, "source_file", "arrival", "names", "shared_names")
         .distinct()
-        .withColumn("pairs_on_all", pairs_on_all & F.expr("mask != 0"))
-        .withColumn("opens_step", F.when(continues, 0).otherwise(1))
+        .withColumn("shared_names", shared.otherwise(F.col("shared_names")))
+        .withColumn("opens_step", F.when(F.lag(whole).over(in_order) == whole, 0).otherwise(1))
         .withColumn("step", F.sum("opens_step").over(in_order))
-        .withColumns(
-            {
-                "steps": F.max("step").over(Window.partitionBy(*_GROUP)),
-                "shared_mask": F.expr("IF(step = 1, mask, shared_mask)"),
-            }
-        )
-        .select(*_GROUP, "source_file", "step", "steps", "shared_mask")
+        .withColumn("steps", F.max("step").over(Window.partitionBy(*_GROUP)))
+        .select(*_GROUP, "source_file", "step", "steps", "shared_names")
     )
 
 
-def _pair(so_far: DataFrame, arrived: DataFrame, width: int) -> DataFrame:
+def _pair(so_far: DataFrame, arrived: DataFrame) -> DataFrame:
     """One step of the fold. Arrays compare null as equal; with nothing shared, nothing pairs."""
-    shared = F.when(F.col("shared_mask") != 0, _masked("shared_mask", width)).alias("shared")
-    left = so_far.select(*_GROUP, "steps", shared, "cells", "copies")
-    right = arrived.select(*_GROUP, "steps", shared, F.col("cells").alias("more"), "copies")
-    both = ", ".join(f"coalesce(cells[{at}], more[{at}])" for at in range(width))
-    return join_counted(left, right, [*_GROUP, "steps", "shared"], "full").selectExpr(
-        *_GROUP, "steps", f"array({both}) AS cells", "copies"
+    values = "transform(shared_names, name -> try_element_at(record, name))"
+    keys = [*_GROUP, "steps", f"IF(size(shared_names) > 0, {values}, NULL) AS shared", "copies"]
+    paired = join_counted(
+        so_far.selectExpr(*keys, "record AS old"),
+        arrived.selectExpr(*keys, "record AS new"),
+        [*_GROUP, "steps", "shared"],
+        "full",
     )
-
-
-def _bits(flags: Sequence[str]) -> str:
-    return "(" + " + ".join(f"IF({flag}, {1 << at}L, 0)" for at, flag in enumerate(flags)) + ")"
-
-
-def _masked(mask: str, width: int) -> Column:
-    kept = (f"IF(getbit({mask}, {at}) = 1, cells[{at}], NULL)" for at in range(width))
-    return F.expr(f"array({', '.join(kept)})")
+    both = "map_zip_with(old, new, (name, ours, theirs) -> coalesce(ours, theirs))"
+    return paired.selectExpr(*_GROUP, "steps", f"coalesce({both}, old, new) AS record", "copies")

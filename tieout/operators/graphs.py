@@ -1,4 +1,4 @@
-"""Graph steps as rounds of joins. Every round is materialized, so a lost executor costs little.
+"""Graph steps as repeated joins. Every pass is materialized, so a lost executor costs little.
 
 `group` names the columns, such as the employer, within which nodes mean something.
 """
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.operators.columns import stack_lines, stamp_constants
+from tieout.operators.columns import stack_lines
 from tieout.operators.skew import attach_summary
 from tieout.workspace import materialize
 
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame, group: Sequence[str]) -> DataFrame:
 
     Roots themselves are not listed. This alternates the large-star and small-star steps of Kiveris
     et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges never grows,
-    and a chain of n nodes takes about log n rounds.
+    and a chain of n nodes takes about log n passes.
     """
     oriented = edges.where("a != b").selectExpr(*group, "greatest(a, b) node", "least(a, b) root")
     forest = materialize(oriented.distinct())
@@ -48,8 +48,8 @@ def _lowest(edges: DataFrame, group: Sequence[str]) -> DataFrame:
 def _only_stars(edges: DataFrame, group: Sequence[str]) -> bool:
     """Whether every node that points at a root has no other edge."""
     ends = edges.selectExpr(*group, "posexplode(array(root, node)) AS (points, node)")
-    degrees = ends.groupBy(*group, "node").agg(F.max("points").alias("points"), F.count("*").alias("n"))
-    return degrees.where("points = 1 AND n > 1").isEmpty()
+    nodes = ends.groupBy(*group, "node").agg(F.expr("max(points) = 1 AND count(*) > 1 AS is_inner"))
+    return not nodes.agg(F.bool_or("is_inner")).first()[0]
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -62,14 +62,14 @@ def nearest_sources(links: DataFrame, sources: DataFrame, group: Sequence[str])
     node, hub = [*group, "node"], [*group, "hub"]
     frontier, levels = sources.selectExpr(*hub, "hub AS source"), []
     for hops in itertools.count(1):
-        reached = attach_summary(links, frontier, hub).select(*node, "source").distinct()
-        reached = materialize(reached)
-        levels.append(stamp_constants(reached, hops=hops))
-        if reached.isEmpty():
-            return stack_lines(*levels)
-        unreached = materialize(links.join(reached, node, "anti"))
-        onward = links.join(unreached.select(*hub).distinct(), hub, "semi").join(reached, node)
-        links, frontier = unreached, onward.select(*hub, "source").distinct()
+        reached = links.join(frontier, hub).select(*node, "source").distinct()
+        # Every link of a node that is now reached gets its sources; the other links wait.
+        state = materialize(links.join(reached, node, "left"))
+        done, links = state.where("source IS NOT NULL"), state.where("source IS NULL")
+        levels.append(done.selectExpr(*node, "source", f"{hops} AS hops"))
+        if not state.selectExpr("count(source) BETWEEN 1 AND count(*) - 1").first()[0]:
+            return stack_lines(*levels).distinct()
+        links, frontier = links.drop("source"), done.select(*hub, "source").distinct()
 
 
 def greedy_pairs(
@@ -78,15 +78,16 @@ def greedy_pairs(
     """Accept candidates cheapest first, ties by `sides`, using each member of a side once.
 
     A candidate that is the best of both its members would be accepted in the sequential order
-    too, so every round accepts all of those at once and drops the candidates that they block.
+    too, so every pass accepts all of those at once and drops the candidates that they block.
     """
     members = [Window.partitionBy(*group, side) for side in sides]
     ranks = (F.row_number().over(member.orderBy(cost, *sides)) for member in members)
-    best, blocked = F.greatest(*ranks) == 1, F.greatest(*(F.max("best").over(m) for m in members))
+    best = F.greatest(*ranks) == 1
+    blocked = F.greatest(*(F.max("best").over(member) for member in members))
     accepted = []
     while True:
-        judged = materialize(candidates.withColumn("best", best).withColumn("blocked", blocked))
-        accepted.append(judged.where("best").drop("best", "blocked"))
-        candidates = judged.where("NOT blocked").drop("best", "blocked")
+        ranked = materialize(candidates.withColumn("best", best).withColumn("blocked", blocked))
+        accepted.append(ranked.where("best").drop("best", "blocked"))
+        candidates = ranked.where("NOT blocked").drop("best", "blocked")
         if candidates.isEmpty():
             return stack_lines(*accepted)

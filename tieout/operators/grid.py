@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.text import sql_list, sql_text
+from tieout.functions.text import sql_list, sql_text, text_array
 from tieout.operators.skew import attach_summary
 from tieout.schemas import SHEET
 
@@ -57,7 +57,7 @@ def promote_header(
     located = headers.withColumn("positions", positions).drop("header")
     return attach_summary(grid, located, SHEET, "left").selectExpr(
         "* EXCEPT (cells, positions)",
-        *(f"get(cells, positions[{index}]) AS `{name}`" for index, name in enumerate(names)),
+        *(f"get(cells, get(positions, {at})) AS `{name}`" for at, name in enumerate(names)),
     )
 
 
@@ -86,7 +86,7 @@ def split_sections(grid: DataFrame, layout: SectionLayout) -> DataFrame:
     The row after the first marker is the header of both sections. Sheets without that marker
     give no rows, and the adjustments may be absent.
     """
-    wanted = F.expr(f"array({sql_list(layout.columns.values())})")
+    wanted = text_array(layout.columns.values())
     opens = starts_with_marker(layout.current_marker)
     adjusts = starts_with_marker(layout.adjustment_marker)
     first_marker = F.min(F.when(opens, F.col("row_no"))).over(Window.partitionBy(*SHEET))

@@ -1,58 +1,72 @@
 """The joins that tie invoice lines to the employer's records. All rows are counted rows.
 
 Keys are not assumed to be unique: every combination of matches is kept, and null never matches.
-Tiered benefits match on `member_key`, the identifier that the benefit's carrier goes by.
+Tiered benefits match on `member_key`, the identifier that the benefit's carrier goes by. Where a
+side can hold a great many different rows for one member, pass `skew.crowded_keys` as `crowded`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.copies import join_counted, tally
-from tieout.schemas import INVOICE, SCOPE
+from tieout.schemas import INVOICE, NAME, SCOPE
 
 MEMBER = (*INVOICE, "member_key")
-NAME = ("employer_id", "subscriber_name")
+MEMBER_COVERAGE = (*SCOPE, "employee_number", "ssn", "coverage")
 
 
 def resolve_by_name(lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Add the `employee_number` of every crosswalk entry with exactly the subscriber's name."""
-    entries = crosswalk.groupBy(*NAME, "employee_number").agg(F.count("*").alias("copies"))
+    entries = crosswalk.groupBy(*NAME, "employee_number").agg(F.expr("count(*) AS copies"))
     return join_counted(lines, entries, NAME, "left")
 
 
 def resolve_by_ssn(lines: DataFrame, employees: DataFrame) -> DataFrame:
-    """Add the `employee_number` of every master row with the SSN; unknown SSNs are left out."""
-    keys = (*SCOPE, "ssn")
-    return join_counted(lines, tally(employees, *keys, "employee_number"), keys)
+    """Add the columns of every master row with the line's SSN; unknown SSNs are left out."""
+    different = tally(employees, *employees.drop("copies").columns)
+    return join_counted(lines, different, (*SCOPE, "ssn"))
 
 
-def match_payroll(lines: DataFrame, payroll: DataFrame) -> DataFrame:
+def match_payroll(lines: DataFrame, payroll: DataFrame, crowded: Column | None = None) -> DataFrame:
     """Add deductions to the current lines. A retro line belongs to another month's payroll."""
-    return join_counted(lines, payroll, MEMBER, "left", only=~F.col("is_retro"))
+    return join_counted(lines, payroll, MEMBER, "left", "NOT is_retro", crowded)
 
 
-def match_enrollment(lines: DataFrame, census: DataFrame) -> DataFrame:
+def match_enrollment(
+    lines: DataFrame, census: DataFrame, crowded: Column | None = None
+) -> DataFrame:
     """Add the enrolled plan and tier to the current lines."""
-    return join_counted(lines, census, MEMBER, "left", only=~F.col("is_retro"))
+    return join_counted(lines, census, MEMBER, "left", "NOT is_retro", crowded)
 
 
-def attach_employee(rows: DataFrame, employees: DataFrame) -> DataFrame:
+def attach_employee(
+    rows: DataFrame, employees: DataFrame, crowded: Column | None = None
+) -> DataFrame:
     """Add the employee master's columns to every row, retro lines included."""
-    return join_counted(rows, employees, MEMBER, "left")
+    return join_counted(rows, employees, MEMBER, "left", crowded=crowded)
 
 
 def match_lines(
-    lines: DataFrame, payroll: DataFrame, census: DataFrame, employees: DataFrame
+    lines: DataFrame,
+    payroll: DataFrame,
+    census: DataFrame,
+    employees: DataFrame,
+    crowded: Column | None = None,
 ) -> DataFrame:
     """All three matches. They share their keys, so the lines are shuffled once."""
-    return attach_employee(match_enrollment(match_payroll(lines, payroll), census), employees)
+    deducted = match_payroll(lines, payroll, crowded)
+    return attach_employee(match_enrollment(deducted, census, crowded), employees, crowded)
 
 
-def census_to_bill(census: DataFrame, current_lines: DataFrame, employees: DataFrame) -> DataFrame:
+def census_to_bill(
+    census: DataFrame, current_lines: DataFrame, employees: DataFrame, crowded: Column | None = None
+) -> DataFrame:
     """The reverse match: everyone enrolled, with their invoice lines and master rows if any."""
-    return attach_employee(join_counted(census, current_lines, MEMBER, "left"), employees)
+    return attach_employee(join_counted(census, current_lines, MEMBER, "left"), employees, crowded)
 
 
-def match_coverages(long_bill: DataFrame, payroll: DataFrame) -> DataFrame:
+def match_coverages(
+    long_bill: DataFrame, payroll: DataFrame, crowded: Column | None = None
+) -> DataFrame:
     """Pair billed and deducted coverages, keeping the unmatched rows of both sides."""
-    return join_counted(long_bill, payroll, (*SCOPE, "employee_number", "ssn", "coverage"), "full")
+    return join_counted(long_bill, payroll, MEMBER_COVERAGE, "full", crowded=crowded)

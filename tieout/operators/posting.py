@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import period_label, posting_date_label
 from tieout.functions.money import money_text
+from tieout.functions.text import sql_list
 from tieout.functions.totals import counted_rows, counted_sum
 from tieout.operators.columns import drop_zero_amounts, fill_defaults, stack_lines, stamp_constants
 from tieout.profiles import TieredProfile
@@ -87,8 +88,12 @@ def build_journal(
     month_label: str | None = None,
 ) -> DataFrame:
     """The journal of every invoice, with its `carrier` and `line_no`."""
-    keeps_zeros = " OR ".join(f"benefit = '{p.benefit}'" for p in profiles if p.keep_zero_postings)
-    postings = drop_zero_amounts(sum_postings(posting_legs(lines)), "amount", keeps_zeros or "false")
+    keeping_zeros = sql_list(p.benefit for p in profiles if p.keep_zero_postings)
+    postings = drop_zero_amounts(
+        sum_postings(posting_legs(lines)),
+        "amount",
+        unless=f"benefit IN ({keeping_zeros})" if keeping_zeros else "false",
+    )
     stamped = stamp_constants(postings, posting_date=posting_date_label(run_date), journal="JE")
     return (
         order_journal(stamped)

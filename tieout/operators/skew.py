@@ -1,11 +1,23 @@
-"""Joins, running totals and row numbers that hold up when one group has most of the rows."""
+"""Joins, running totals and row numbers that hold up when one key has a large share of the rows.
 
-from collections.abc import Sequence
+Aggregations need none of this, because they combine rows before the shuffle. Adaptive execution
+splits most skewed joins; the helpers here cover the joins and windows that it cannot split.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LANES = 1024
+from tieout.operators.columns import stack_lines
+from tieout.session import rows_per_task
+from tieout.workspace import materialize
+
+Join = Callable[[DataFrame, DataFrame, str], DataFrame]
+
+# Keys beyond the most crowded ones go through the ordinary join, with the same result.
+_MOST_CROWDED_KEYS = 1000
+_SAMPLED_PER_CROWDED_KEY = 100
 
 
 def attach_summary(
@@ -16,61 +28,83 @@ def attach_summary(
     Spark splits a skewed join only if both sides come straight from a shuffle, and it skips the
     shuffle of a side that is already grouped by the keys. The extra hash key brings it back.
     """
-    route = F.xxhash64(*keys)
+    route = F.expr(f"xxhash64({', '.join(keys)})")
     routed = summary.withColumn("route", route)
     return rows.withColumn("route", route).join(routed, [*keys, "route"], how).drop("route")
 
 
-def lane(*columns: Column | str) -> Column:
-    """Deal rows out evenly over a fixed number of buckets. Equal values stay together."""
-    return F.pmod(F.xxhash64(*columns), F.lit(LANES))
+def crowded_keys(keys: Sequence[str], *frames: DataFrame) -> Column | None:
+    """A test for the keys with too many rows for one task, such as a placeholder SSN.
+
+    They are found from a sample, right away. Returns None if there are none.
+    """
+    limit = rows_per_task(frames[0].sparkSession)
+    fraction = min(_SAMPLED_PER_CROWDED_KEY / limit, 1.0)
+    key = F.expr(f"xxhash64({', '.join(keys)})")
+    sample = stack_lines(*(rows.sample(fraction, 1).select(key.alias("key")) for rows in frames))
+    crowded = sample.groupBy("key").count().where(F.col("count") > limit * fraction)
+    found = [row.key for row in crowded.orderBy(F.desc("count")).take(_MOST_CROWDED_KEYS)]
+    return key.isin(found) if found else None
+
+
+def outer_join_apart(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, crowded: Column, join: Join
+) -> DataFrame:
+    """A left or full `join` in which the `crowded` keys are joined on their own.
+
+    Spark cannot split the right side of a left join, or either side of a full join. So these keys
+    take an inner join, which it can split on both sides, and their unmatched rows are added.
+    """
+
+    def unmatched(rows: DataFrame, others: DataFrame) -> DataFrame:
+        return join(rows, materialize(others.select(*keys).distinct()), "anti")
+
+    ordinary = join(left.where(~crowded), right.where(~crowded), how)
+    left, right = materialize(left.where(crowded)), materialize(right.where(crowded))
+    parts = [ordinary, join(left, right, "inner"), unmatched(left, right)]
+    return stack_lines(*parts, unmatched(right, left)) if how == "full" else stack_lines(*parts)
 
 
 def total_before(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    group: Sequence[str],
-    buckets: Sequence[Column | str],
-    order: Sequence[Column | str],
+    rows: DataFrame, name: str, value: str, group: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Add `name`, the sum of `value` over the earlier rows of the same group.
+    """Add `name`, the sum of the whole number `value` over the earlier rows of the same group.
 
-    Rows are ordered by `buckets`, which must not be null, and then by `order`. Each bucket is
-    summed up on its own and starts from the total of the buckets before it, so no task sees a
-    whole group. `rows` is read twice: materialize it first if it is costly.
+    If every group fits a task, this is one window. Otherwise the rows are cut into ranges, each
+    range is summed on its own, and a group that spans several carries its total across them.
+    `rows` is read more than once: materialize it first if it is costly.
     """
-    keys = [*group, "bucket"]
-    bucketed = rows.withColumn("bucket", F.struct(*buckets))
-    earlier_buckets = _earlier(Window.partitionBy(*group).orderBy("bucket"))
-    starts = (
-        bucketed.groupBy(*keys)
-        .agg(F.sum(value).alias("bucket_start"))
-        .withColumn("bucket_start", F.sum("bucket_start").over(earlier_buckets))
+
+    def earlier(amount: str, partition: Sequence[str], by: Sequence[Column | str]) -> Column:
+        frame = Window.partitionBy(*partition).orderBy(*by)
+        total = F.sum(F.expr(amount)).over(frame.rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(total, F.lit(0))
+
+    sizes = rows.groupBy(*group).count()
+    if (sizes.agg(F.max("count")).first()[0] or 0) <= rows_per_task(rows.sparkSession):
+        return rows.withColumn(name, earlier(value, group, order))
+
+    piece = [*group, "range_no"]
+    ranges = rows.repartitionByRange(*group, *order).withColumn("range_no", F.spark_partition_id())
+    ranges = materialize(ranges)
+    # Only the first group of a range can carry anything in, so this has a row per range at most.
+    carried = (
+        ranges.groupBy(*piece)
+        .agg(F.expr(f"sum({value}) AS carried"))
+        .withColumn("carried", earlier("carried", group, ["range_no"]))
+        .where("carried != 0")
     )
-    in_bucket = F.sum(value).over(_earlier(Window.partitionBy(*keys).orderBy(*order)))
     return (
-        bucketed.join(starts, keys)
-        .withColumn(name, F.zeroifnull("bucket_start") + F.coalesce(in_bucket, F.lit(0)))
-        .drop("bucket", "bucket_start")
+        ranges.join(F.broadcast(carried), piece, "left")
+        .withColumn(name, F.zeroifnull("carried") + earlier(value, piece, order))
+        .drop("range_no", "carried")
     )
 
 
-def number_lines(
-    rows: DataFrame,
-    group: Sequence[str],
-    buckets: Sequence[Column | str],
-    order: Sequence[Column | str] = (),
-) -> DataFrame:
+def number_lines(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number each group's counted rows from 1; `line_no` is that of a row's first copy.
 
     Ties are broken by all columns, so a retried task gives the same numbers.
     """
-    numbered = total_before(
-        rows, "line_no", F.col("copies"), group, buckets, [*order, *rows.columns]
-    )
+    numbered = total_before(rows, "line_no", "copies", group, [*order, *rows.columns])
     return numbered.withColumn("line_no", F.expr("line_no + 1"))
-
-
-def _earlier(window):
-    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.session import task_count
+
 MAX_EDITS = 2
 
 # Two edits touch two segments at most, so the other four are the same in both words. More
@@ -29,30 +31,13 @@ def near_spellings(probes: DataFrame, targets: DataFrame, group: Sequence[str])
     probe_keys = _remainders(probes.select(*group, "probe").distinct(), "probe", _GROWTHS)
     target_keys = _remainders(targets.select(*group, "target").distinct(), "target", [(0, 0)])
     return (
-        probe_keys.join(target_keys, [*group, "remainder"])
+        _shuffled_join(probe_keys, target_keys, [*group, "remainder"])
         .selectExpr(*group, "probe", "target", f"levenshtein(probe, target, {MAX_EDITS}) distance")
         .where("distance >= 0")
         .distinct()
     )
 
 
-def _remainders(words: DataFrame, word: str, growths: Sequence[tuple[int, int]]) -> DataFrame:
-    def rows(values: Sequence[tuple]) -> str:
-        return f"inline(array({', '.join(f'struct{value}' for value in values)}))"
-
-    def cut(segment: str) -> str:
-        return f"int(({segment}) * size DIV {_SEGMENTS})"
-
-    head = f"left({word}, {cut('i')})"
-    middle = f"substr({word}, {cut('i + 1')} + grown_i + 1, {cut('j')} - {cut('i + 1')})"
-    tail = f"substr({word}, {cut('j + 1')} + grown_i + grown_j + 1)"
-    return (
-        words.selectExpr("*", f"{rows(growths)} AS (grown_i, grown_j)")
-        .selectExpr("*", f"length({word}) - grown_i - grown_j AS size", f"{rows(_OMITTED)} AS (i, j)")
-        .selectExpr(*words.columns, f"xxhash64(size, i, j, {head}, {middle}, {tail}) AS remainder")
-    )
-
-
 def typing_slips(
     typed: DataFrame, meant: DataFrame, group: Sequence[str], columns: tuple[str, str], width: int
 ) -> DataFrame:
@@ -64,15 +49,42 @@ def typing_slips(
 
     def keyed(rows: DataFrame, name: str) -> DataFrame:
         here, after = f"substr({name}, at, 1)", f"substr({name}, at + 1, 1)"
-        blurred = f"IF(slip = 'digit', {after}, least({here}, {after}) || greatest({here}, {after}))"
+        in_order = f"least({here}, {after}) || greatest({here}, {after})"
+        blurred = f"IF(slip = 'digit', {after}, {in_order})"
         return (
             rows.where(F.length(name) == width)
             .selectExpr("*", f"explode(sequence(1, {width})) AS at")
             .selectExpr("*", "explode(array('digit', 'swap')) AS slip")
             .where(f"slip = 'digit' OR at < {width}")
-            .selectExpr("*", f"left({name}, at - 1) || {blurred} || substr({name}, at + 2) AS blurred")
+            .selectExpr("*", f"left({name}, at - 1) || {blurred} || substr({name}, at + 2) AS rest")
         )
 
     left, right = columns
-    pairs = keyed(typed, left).join(keyed(meant, right), [*group, "slip", "at", "blurred"])
-    return pairs.where(f"{left} != {right}").drop("at", "blurred")
+    pairs = _shuffled_join(keyed(typed, left), keyed(meant, right), [*group, "slip", "at", "rest"])
+    return pairs.where(f"{left} != {right}").drop("at", "rest")
+
+
+def _shuffled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Spark's size estimates ignore how many keys each word turns into, so rule out a broadcast."""
+    return left.join(right.hint("merge"), keys)
+
+
+def _remainders(words: DataFrame, word: str, growths: Sequence[tuple[int, int]]) -> DataFrame:
+    """Key each word by what is left without segments `i` and `j`, had they grown by `growths`."""
+
+    def one_row_each(values: Sequence[tuple]) -> str:
+        return f"inline(array({', '.join(f'struct{value}' for value in values)}))"
+
+    def cut(segment: str) -> str:
+        return f"int(({segment}) * size DIV {_SEGMENTS})"
+
+    head = f"left({word}, {cut('i')})"
+    middle = f"substr({word}, {cut('i + 1')} + grown_i + 1, {cut('j')} - {cut('i + 1')})"
+    tail = f"substr({word}, {cut('j + 1')} + grown_i + grown_j + 1)"
+    return (
+        words.repartition(task_count(words.sparkSession), *words.columns)
+        .selectExpr("*", f"{one_row_each(growths)} AS (grown_i, grown_j)")
+        .selectExpr("*", f"length({word}) - grown_i - grown_j AS size")
+        .selectExpr("*", f"{one_row_each(_OMITTED)} AS (i, j)")
+        .selectExpr(*words.columns, f"xxhash64(size, i, j, {head}, {middle}, {tail}) AS remainder")
+    )

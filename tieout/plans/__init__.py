@@ -1,6 +1,7 @@
-"""The jobs, by subject.
+"""The batch jobs, by subject.
 
-Each job is a function of a Spark session and a data folder that returns a DataFrame. Jobs that
-also write something take an `output_dir`, and use a new folder on shared storage without one.
-A `.sql` file beside a job states the same result in plain SQL (see `tieout.sql_definitions`).
+Each job is a function of a Spark session and its `data`, a folder of tables or a `Tables` object,
+that returns a DataFrame. Jobs that also write something take an `output_dir`, and use a new folder
+on shared storage without one. A `.sql` file beside a job states the same result in plain SQL (see
+`tieout.sql_definitions`).
 """

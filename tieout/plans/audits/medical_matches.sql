@@ -1,6 +1,6 @@
 -- Split medical lines with every matching payroll, census and master row, and a verdict.
 SELECT l.*, p.employee_amount, p.employer_amount, p.payroll_total, c.deduction_benefit_long,
-       e.* EXCLUDE (employer_id, bill_month, ssn),
+       e.* EXCLUDE (employer_id, bill_month, ssn), e.employee_number AS listed_number,
        coalesce(strftime(termination_date, '%m-%Y'), 'unknown') AS left_in,
        regexp_replace((cost - payroll_total)::VARCHAR, '0\z', '') AS difference,
        CASE WHEN is_retro THEN 'Retro - Okay'

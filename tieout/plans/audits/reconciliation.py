@@ -1,11 +1,11 @@
-"""The reconciliation of tiered invoices: split each line, match it, judge it and post it.
+"""The reconciliation of tiered invoices: split each line, match it, give it a verdict, post it.
 
 Medical and vision differ only in how lines are read, routed and identified. After that they are
 one table with a `benefit` column, so a job over both merges and joins the HR extracts once.
 """
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -13,133 +13,178 @@ from pyspark.sql import functions as F
 
 from tieout.functions.text import text_array
 from tieout.functions.verdicts import audit_enrollment, audit_line, line_code, review_comment
-from tieout.operators import allocation
+from tieout.operators.allocation import split_premiums
 from tieout.operators.columns import stack_lines
-from tieout.operators.copies import tally
+from tieout.operators.copies import merge_extracts, tally
 from tieout.operators.matching import MEMBER, census_to_bill, match_lines, resolve_by_name
 from tieout.operators.posting import build_journal
-from tieout.plans.loads.extracts import clean_crosswalk, load_census, load_employees, load_payroll
-from tieout.plans.loads.medical import load_medical_lines
-from tieout.plans.loads.vision import load_vision_lines
+from tieout.operators.skew import crowded_keys
+from tieout.plans.loads.extracts import (
+    clean_census,
+    clean_crosswalk,
+    clean_employees,
+    clean_payroll,
+)
+from tieout.plans.loads.medical import clean_medical_lines
+from tieout.plans.loads.vision import clean_vision_lines
 from tieout.profiles import EMPLOYEE_DETAIL, MEDICAL, PAYROLL_DETAIL, VISION, TieredProfile
-from tieout.schemas import INVOICE
+from tieout.schemas import INVOICE, ORG_CODES
 from tieout.sources.tables import Tables
 
-ORG_CODES = ("org_level_1_code", "org_level_2_code")
+# The table that holds each benefit's invoices, and how to get lines out of it.
+_INVOICES = {
+    MEDICAL.benefit: ("medical_invoice", clean_medical_lines),
+    VISION.benefit: ("vision_sheets", clean_vision_lines),
+}
+_IDENTIFIERS = ("employee_number", "ssn")
+_PRICED_BY = ("account_name_detail", "is_cobra", "cost")
 _POSTED = ("carrier", "gl_ee", "gl_er", "gl_payable", "cost", "ee_cost", "er_cost")
 
 
+def reconcile_medical(tables: Tables) -> "Reconciliation":
+    """Medical invoices, matched by SSN with a tolerance of one cent."""
+    return Reconciliation(tables, MEDICAL)
+
+
+def reconcile_vision(tables: Tables) -> "Reconciliation":
+    """Vision invoices, matched through the name crosswalk with no tolerance."""
+    return Reconciliation(tables, VISION)
+
+
 class Reconciliation:
-    """The results for one or more tiered benefits, as lazy counted rows."""
+    """The results for one or more tiered benefits, as counted rows.
+
+    Each result merges and shuffles only the columns that it shows.
+    """
 
     def __init__(self, tables: Tables, *profiles: TieredProfile):
         self.tables = tables
         self.profiles = profiles
         self._benefits = [profile.benefit for profile in profiles]
 
-    def split_lines(self) -> DataFrame:
+    def split_lines(self, *shown: str) -> DataFrame:
         """Each line with its shares and ledger codes, before any matching."""
-        return stack_lines(*self._split.values())
+        return stack_lines(*self._split(shown))
+
+    def member_lines(self, *shown: str) -> DataFrame:
+        """Each line with its `member_key`, once for each that its name stands for."""
+        return self._identified(self._lines(shown)).select(*MEMBER, "is_retro", *shown, "copies")
 
     def bill_audit(self) -> DataFrame:
         """Each line with its payroll, enrollment and employee rows, and a verdict."""
-        identifiers = ("employee_number", "ssn")
+        shown = [name for profile in self.profiles for name in profile.bill_columns]
         matched = match_lines(
-            self._members(self._split).drop(*identifiers),
-            self._payroll.select(*MEMBER, *PAYROLL_DETAIL, "copies"),
-            self._census.select(*MEMBER, "deduction_benefit_long", "benefit_option", "copies"),
-            self._employees.selectExpr(*MEMBER, *identifiers, *EMPLOYEE_DETAIL, "copies"),
+            self._identified(self._split(shown)).drop(*_IDENTIFIERS),
+            self._merged(self._payroll, *PAYROLL_DETAIL),
+            self._merged(self._census, "deduction_benefit_long", "benefit_option"),
+            self._merged(self._employees, *_IDENTIFIERS, *EMPLOYEE_DETAIL),
+            self._crowded,
         )
-        # The identifier that the carrier goes by is the line's; the other is the master's.
-        reported = {
-            name: self._by_benefit(lambda p, own=name: "member_key" if p.member_key == own else own)
-            for name in identifiers
-        }
-        judged = matched.withColumns(reported | {"audit": audit_line(self._tolerance())})
-        return judged.withColumn("comments", review_comment())
+        reported = {name: self._reported(name) for name in _IDENTIFIERS}
+        audited = matched.withColumns(reported | {"audit": audit_line(self._tolerance())})
+        return audited.drop("member_key").withColumn("comments", review_comment())
+
+    def enrollment_audit(self) -> DataFrame:
+        """Everyone enrolled, with the tier that they are billed at and a verdict."""
+        shown = dict.fromkeys(name for p in self.profiles for name in p.enrollment_columns)
+        elected = ("employee_number", "deduction_benefit_long", "benefit_option")
+        matched = census_to_bill(
+            self._merged(self._census, *elected),
+            tally(self.member_lines(*shown).where("NOT is_retro"), *MEMBER, *shown),
+            self._merged(self._employees, "employee_name"),
+            self._crowded,
+        )
+        audited = matched.drop("member_key").withColumn("audit", audit_enrollment())
+        return audited.withColumn("comments", review_comment())
 
     def verdicts(self) -> DataFrame:
         """The bill audit's rows counted by invoice and `verdict` code."""
-        matched = self._narrow_audit(["is_cobra", "cost"], ["payroll_total"], ["employment_status"])
-        return tally(matched, *INVOICE, line_code(self._tolerance()).alias("verdict"))
+        lines = self.member_lines("is_cobra", "cost")
+        matched = self._match_totals(lines, ["payroll_total"], ["employment_status"])
+        counts = tally(matched, *INVOICE, line_code(self._tolerance()).alias("verdict"))
+        return counts.join(self.tables["employers"], "employer_id", "semi")
 
-    def costs(self) -> DataFrame:
+    def costs(self, *of_employee: str) -> DataFrame:
         """The bill audit reduced to what the ledger needs: amounts, ledger codes and org codes."""
-        return self._narrow_audit(_POSTED, [], ORG_CODES)
+        lines = self._identified(self._split(())).select(*MEMBER, "is_retro", *_POSTED, "copies")
+        return self._match_totals(lines, [], [*ORG_CODES, *of_employee])
 
     def journal(self, run_date: dt.date, month_label: str | None = None) -> DataFrame:
         """Each invoice's journal, as plain rows."""
         return build_journal(self.costs(), self.profiles, run_date, month_label)
 
-    def enrollment_audit(self) -> DataFrame:
-        """Everyone enrolled, with the tier that they are billed at and a verdict."""
-        shown = dict.fromkeys(name for p in self.profiles for name in p.enrollment_columns)
-        elected = ("employee_number", "deduction_benefit_long", "benefit_option")
-        matched = census_to_bill(
-            self._census.select(*MEMBER, *elected, "copies"),
-            self._members(self.lines).where("NOT is_retro").select(*MEMBER, *shown, "copies"),
-            self._employees.select(*MEMBER, "employee_name", "copies"),
-        )
-        judged = matched.drop("member_key").withColumn("audit", audit_enrollment())
-        return judged.withColumn("comments", review_comment())
-
     @cached_property
-    def lines(self) -> dict[str, DataFrame]:
-        """Each benefit's invoice lines."""
-        readers = {
-            MEDICAL.benefit: lambda: load_medical_lines(self.tables["medical_invoice"]),
-            VISION.benefit: lambda: load_vision_lines(self.tables["vision_sheets"]),
-        }
-        return {benefit: readers[benefit]() for benefit in self._benefits}
-
-    @cached_property
-    def _split(self) -> dict[str, DataFrame]:
-        employers, rates = self.tables["employers"], self.tables["rate_cards"]
-        return {
-            profile.benefit: split_premiums(self.lines[profile.benefit], employers, rates, profile)
-            for profile in self.profiles
-        }
+    def _invoices(self) -> list[DataFrame]:
+        sources = (_INVOICES[benefit] for benefit in self._benefits)
+        return [clean(self.tables[table]) for table, clean in sources]
 
     @cached_property
     def _payroll(self) -> DataFrame:
-        return self._keyed(load_payroll(self.tables["payroll_deductions"], *self._benefits))
+        return clean_payroll(self.tables["payroll_deductions"], *self._benefits)
 
     @cached_property
     def _census(self) -> DataFrame:
-        return self._keyed(load_census(self.tables["benefit_census"], *self._benefits))
+        return clean_census(self.tables["benefit_census"], *self._benefits)
 
     @cached_property
     def _employees(self) -> DataFrame:
-        employees = load_employees(self.tables["employee_master"])
-        return self._keyed(employees.withColumn("benefit", F.explode(text_array(self._benefits))))
+        return clean_employees(self.tables["employee_master"])
 
-    def _narrow_audit(
-        self, of_line: Sequence[str], of_payroll: Sequence[str], of_employee: Sequence[str]
-    ) -> DataFrame:
-        """The audit's matches, with each side first summed down to the given columns.
+    @cached_property
+    def _crowded(self) -> Column | None:
+        extracts = (self._payroll, self._census, self._employees)
+        return crowded_keys(MEMBER, *map(self._keyed, extracts))
 
-        The copies come out the same, but a repeated key is not multiplied out into rows.
-        """
-        return match_lines(
-            tally(self._members(self._split), *MEMBER, "is_retro", *of_line),
-            tally(self._payroll, *MEMBER, *of_payroll),
-            tally(self._census, *MEMBER),
-            tally(self._employees, *MEMBER, *of_employee),
-        )
+    def _lines(self, columns: Iterable[str]) -> list[DataFrame]:
+        """Each benefit's merged lines, with those of the columns that its invoice has."""
+        wanted = {"benefit", "ssn", "subscriber_name", "is_retro", *columns}
+        return [_merge_keeping(lines, wanted) for lines in self._invoices]
 
-    def _members(self, lines: dict[str, DataFrame]) -> DataFrame:
+    def _split(self, shown: Iterable[str]) -> list[DataFrame]:
+        employers, rates = self.tables["employers"], self.tables["rate_cards"]
+        invoices = zip(self._lines([*_PRICED_BY, *shown]), self.profiles)
+        return [split_premiums(lines, employers, rates, profile) for lines, profile in invoices]
+
+    def _identified(self, invoices: Sequence[DataFrame]) -> DataFrame:
         """Stack the benefits' lines, finding employee numbers for those that only have names."""
         identified = []
-        for profile in self.profiles:
-            rows = lines[profile.benefit]
-            if profile.member_key not in rows.columns:
-                rows = resolve_by_name(rows, clean_crosswalk(self.tables["subscriber_crosswalk"]))
-            identified.append(rows)
+        for lines, profile in zip(invoices, self.profiles):
+            if profile.member_key not in lines.columns:
+                lines = resolve_by_name(lines, clean_crosswalk(self.tables["subscriber_crosswalk"]))
+            identified.append(lines)
         return self._keyed(stack_lines(*identified))
 
+    def _merged(self, extract: DataFrame, *columns: str) -> DataFrame:
+        wanted = {"benefit", *(profile.member_key for profile in self.profiles), *columns}
+        return self._keyed(_merge_keeping(extract, wanted)).select(*MEMBER, *columns, "copies")
+
+    def _match_totals(
+        self, lines: DataFrame, of_payroll: Sequence[str], of_employee: Sequence[str]
+    ) -> DataFrame:
+        """The audit's matches, with each side first summed down to its few columns.
+
+        The copies come out the same, but a repeated key is not multiplied out into rows.
+        """
+        sides = (
+            lines,
+            self._merged(self._payroll, *of_payroll),
+            self._merged(self._census),
+            self._merged(self._employees, *of_employee),
+        )
+        return match_lines(*(tally(side, *side.drop("copies").columns) for side in sides))
+
     def _keyed(self, rows: DataFrame) -> DataFrame:
+        """Add `member_key`. Rows that belong to no benefit, the master's, are keyed for each."""
+        if "benefit" not in rows.columns:
+            first, *others = self._benefits
+            each = F.explode(text_array(self._benefits)) if others else F.lit(first)
+            rows = rows.withColumn("benefit", each)
         return rows.withColumn("member_key", self._by_benefit(lambda profile: profile.member_key))
 
+    def _reported(self, name: str) -> Column:
+        """The identifier that the carrier goes by is the line's; the other is the master's."""
+        return self._by_benefit(lambda p: "member_key" if p.member_key == name else name)
+
     def _tolerance(self) -> Column:
         return self._by_benefit(lambda profile: profile.tolerance)
 
@@ -148,26 +193,5 @@ class Reconciliation:
         return F.expr(f"CASE benefit {' '.join(cases)} END")
 
 
-def split_premiums(
-    lines: DataFrame, employers: DataFrame, rates: DataFrame, profile: TieredProfile
-) -> DataFrame:
-    """Split lines by the rate card and route the shares, under the benefit's COBRA rules.
-
-    The medical carrier bills former employees on an account of their own; the vision carrier
-    only marks them with an end date.
-    """
-    card = rates.where(F.col("benefit") == profile.benefit)
-    split = allocation.lookup_rate(allocation.attach_settings(lines, employers, profile), card)
-    if profile.has_cobra_account:
-        return allocation.route_by_account(allocation.cobra_share(split))
-    return allocation.route_by_cobra_date(split)
-
-
-def reconcile_medical(tables: Tables) -> Reconciliation:
-    """Medical invoices, matched by SSN with a tolerance of one cent."""
-    return Reconciliation(tables, MEDICAL)
-
-
-def reconcile_vision(tables: Tables) -> Reconciliation:
-    """Vision invoices, matched through the name crosswalk with no tolerance."""
-    return Reconciliation(tables, VISION)
+def _merge_keeping(rows: DataFrame, wanted: set[str]) -> DataFrame:
+    return merge_extracts(rows, *(name for name in rows.columns if name in wanted))

@@ -5,73 +5,75 @@ from pyspark.sql import functions as F
 
 from tieout.functions.totals import counted_rows, counted_sum
 from tieout.operators.columns import select_report
-from tieout.operators.copies import expand_copies
-from tieout.operators.matching import NAME
+from tieout.operators.copies import expand_copies, merge_extracts
 from tieout.operators.ordering import issues_first
 from tieout.plans.audits.reconciliation import Reconciliation, reconcile_medical, reconcile_vision
 from tieout.plans.loads.extracts import clean_crosswalk
-from tieout.plans.loads.vision import load_vision_lines
+from tieout.plans.loads.vision import clean_vision_lines
 from tieout.profiles import MEDICAL, VISION, TieredProfile
-from tieout.schemas import SCOPE
-from tieout.sources.tables import Tables
+from tieout.schemas import NAME, SCOPE
+from tieout.sources.tables import Data, Tables, open_tables
 from tieout.workspace import materialize
 
 _SPLIT = ("is_retro", "is_cobra", "cost", "ee_cost", "er_cost", "gl_ee", "gl_er")
 
 
-def medical_premium_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def medical_premium_split(spark: SparkSession, data: Data) -> DataFrame:
     """Split each medical line into employee and employer shares, with a ledger code for each."""
-    lines = reconcile_medical(Tables(spark, data_dir)).split_lines()
     member = ("ssn", "subscriber_full_name", "account_name_detail")
-    cover = ("coverage_month", "tier", "contract_size", "activity")
-    return expand_copies(select_report(lines, (*member, *cover, *_SPLIT)))
+    shown = (*member, "coverage_month", "tier", "contract_size", "activity")
+    lines = reconcile_medical(open_tables(spark, data)).split_lines(*shown)
+    return expand_copies(select_report(lines, (*shown, *_SPLIT)))
 
 
-def vision_premium_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def vision_premium_split(spark: SparkSession, data: Data) -> DataFrame:
     """Split each vision line into employee and employer shares, with a ledger code for each."""
-    lines = reconcile_vision(Tables(spark, data_dir)).split_lines()
-    return expand_copies(select_report(lines, ("subscriber_name", "tier", *_SPLIT)))
+    shown = ("subscriber_name", "tier")
+    lines = reconcile_vision(open_tables(spark, data)).split_lines(*shown)
+    return expand_copies(select_report(lines, (*shown, *_SPLIT)))
 
 
-def medical_bill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every medical invoice line against payroll, enrollment and the employee master."""
-    audit = reconcile_medical(Tables(spark, data_dir)).bill_audit()
+def medical_bill_audit(spark: SparkSession, data: Data) -> DataFrame:
+    """Check every medical invoice line against payroll, enrollment and the employee master.
+
+    A line appears once per combination of the rows that it matches. Retro, COBRA and leavers'
+    lines are named as such; the others are good if payroll took their cost to within a cent.
+    """
+    audit = reconcile_medical(open_tables(spark, data)).bill_audit()
     return expand_copies(select_report(audit, MEDICAL.bill_audit_layout))
 
 
-def vision_bill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identify vision subscribers by name, and judge every line against the employer's records."""
-    audit = reconcile_vision(Tables(spark, data_dir)).bill_audit()
+def vision_bill_audit(spark: SparkSession, data: Data) -> DataFrame:
+    """Identify vision subscribers by name, and check every line against the employer's records.
+
+    The verdicts are those of the medical audit, but the amounts must be equal to the cent.
+    """
+    audit = reconcile_vision(open_tables(spark, data)).bill_audit()
     return expand_copies(select_report(audit, VISION.bill_audit_layout))
 
 
-def medical_enrollment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def medical_enrollment_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Check that everyone enrolled in medical is billed at their tier, listing issues first."""
-    return _enrollment_report(Tables(spark, data_dir), MEDICAL)
+    return _enrollment_report(open_tables(spark, data), MEDICAL)
 
 
-def vision_enrollment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def vision_enrollment_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Check that everyone enrolled in vision is billed at their tier, listing issues first."""
-    return _enrollment_report(Tables(spark, data_dir), VISION)
+    return _enrollment_report(open_tables(spark, data), VISION)
 
 
-def unmatched_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_subscribers(spark: SparkSession, data: Data) -> DataFrame:
     """List the billed vision names that the crosswalk gives no employee number."""
-    tables = Tables(spark, data_dir)
-    lines = load_vision_lines(tables["vision_sheets"])
-    return unmatched_members(lines, clean_crosswalk(tables["subscriber_crosswalk"]))
-
-
-def unmatched_members(lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """One row per scope and billed name that the crosswalk leaves open, with what was billed."""
+    tables = open_tables(spark, data)
+    lines = merge_extracts(clean_vision_lines(tables["vision_sheets"]), "subscriber_name", "cost")
     names = lines.groupBy(*SCOPE, "subscriber_name").agg(
         counted_rows().alias("bill_lines"), counted_sum("cost").alias("billed")
     )
-    layout = ("subscriber_name", "reason", "bill_lines", "billed")
-    return select_report(without_number(names, crosswalk), layout)
+    unmatched = unmatched_members(names, clean_crosswalk(tables["subscriber_crosswalk"]))
+    return select_report(unmatched, ("subscriber_name", "reason", "bill_lines", "billed"))
 
 
-def without_number(names: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def unmatched_members(names: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The names that have no entry, or an entry without a number, with that as `reason`."""
     entries = crosswalk.groupBy(*NAME).agg(F.expr("any(employee_number IS NULL) AS has_blank"))
     unmatched = names.join(entries, list(NAME), "left").where("has_blank IS NOT FALSE")

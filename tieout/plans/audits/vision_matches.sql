@@ -3,7 +3,7 @@ WITH identified AS (
     FROM vision_premium_split LEFT JOIN crosswalk_entries USING (employer_id, subscriber_name)
 )
 SELECT l.*, p.employee_amount, p.employer_amount, p.payroll_total, c.benefit_option,
-       e.* EXCLUDE (employer_id, bill_month, employee_number),
+       e.* EXCLUDE (employer_id, bill_month, employee_number), e.employee_number AS listed_number,
        coalesce(strftime(termination_date, '%m-%Y'), 'unknown') AS left_in,
        regexp_replace((cost - payroll_total)::VARCHAR, '0\z', '') AS difference,
        CASE WHEN is_retro THEN 'Retro - Okay'

@@ -5,16 +5,19 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.operators.copies import expand_copies, tally
+from tieout.operators.copies import expand_copies, merge_extracts, tally
 from tieout.operators.skew import total_before
-from tieout.plans.loads.medical import load_medical_lines
+from tieout.plans.loads.medical import clean_medical_lines
 from tieout.schemas import MONEY, SCOPE
-from tieout.sources.tables import Tables
+from tieout.sources.tables import Data, open_tables
+from tieout.workspace import materialize
+
+_ORDER = ("bill_month", "ssn", "cost")
 
 
 def monetary_unit_sample(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     first_point: Decimal = Decimal(12_500),
     interval: Decimal = Decimal(25_000),
 ) -> DataFrame:
@@ -31,24 +34,21 @@ def monetary_unit_sample(
     def points_up_to(position: str) -> str:
         return f"(({position}) + {step - first}) DIV {step}"
 
-    lines = load_medical_lines(Tables(spark, data_dir)["medical_invoice"]).where("cost != 0")
-    blocks = total_before(
-        tally(lines, *SCOPE, "ssn", "cost").selectExpr("*", "bigint(abs(cost) * 100) AS size"),
-        "start",
-        F.expr("size * copies"),
-        group=["employer_id"],
-        buckets=["bill_month", F.expr("coalesce(left(ssn, 3), '')")],
-        order=["ssn", "cost"],
-    )
+    lines = clean_medical_lines(open_tables(spark, data)["medical_invoice"]).where("cost != 0")
+    blocks = tally(merge_extracts(lines, "ssn", "cost"), *SCOPE, "ssn", "cost")
+    blocks = materialize(blocks.selectExpr("*", "bigint(abs(cost) * 100) AS size"))
+    draws = f"least(copies, {points_up_to('start + size * copies')} - passed)"
     hit = (
-        blocks.selectExpr("*", f"{points_up_to('start')} AS passed", "0L AS draw_no")
-        .withColumn("copies", F.expr(f"least(copies, {points_up_to('start + size * copies')} - passed)"))
+        total_before(blocks, "start", "size * copies", ["employer_id"], _ORDER)
+        .selectExpr("*", f"{points_up_to('start')} AS passed", "0L AS draw_no")
+        .withColumn("copies", F.expr(draws))
         .where("copies > 0")
     )
     # Lines as long as the interval are all drawn. Shorter ones hold one point each.
     point = f"{first} + (passed + draw_no) * {step}"
     line_in_block = f"IF(size >= {step}, draw_no, ({point} - start - 1) DIV size) + 1"
-    drawn = expand_copies(hit, numbered="draw_no").selectExpr("*", f"start + ({line_in_block}) * size AS stop")
+    stop = F.expr(f"start + ({line_in_block}) * size")
+    drawn = expand_copies(hit, numbered="draw_no").withColumn("stop", stop)
     return drawn.selectExpr(
         "employer_id",
         f"CAST(stop * 0.01 AS {MONEY}) AS running_total",

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import variance
 from tieout.operators.columns import require_columns
-from tieout.plans.audits.life import reconcile_life
+from tieout.plans.audits.life import matched_amounts
 from tieout.plans.loads.extracts import clean_payroll
 from tieout.plans.variances.members import member_variance
 from tieout.profiles import LIFE
 from tieout.schemas import MONEY
-from tieout.sources.tables import Tables
+from tieout.sources.tables import Data, open_tables
 from tieout.workspace import materialize
 
 # 2^15 registers give a standard error of 0.6%.
@@ -20,12 +20,12 @@ _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def approx_covered_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_covered_members(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate how many different people pay for each benefit, by month and overall.
 
     Each benefit and month gets one HyperLogLog sketch; the subtotals are unions of those.
     """
-    payroll = require_columns(clean_payroll(Tables(spark, data_dir)["payroll_deductions"]), "ssn")
+    payroll = require_columns(clean_payroll(open_tables(spark, data)["payroll_deductions"]), "ssn")
     return (
         payroll.groupBy("benefit", "bill_month")
         .agg(F.hll_sketch_agg(F.xxhash64("ssn"), _REGISTER_BITS).alias("sketch"))
@@ -34,11 +34,11 @@ def approx_covered_members(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_variance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_variance_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate the typical and extreme sizes of medical discrepancies, to set review thresholds."""
     size = F.abs("variance")
     summary = (
-        member_variance(spark, data_dir)
+        member_variance(spark, data)
         .where("status IN ('overbilled', 'underbilled')")
         .groupBy("bill_month", "status")
         .agg(
@@ -52,7 +52,7 @@ def approx_variance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_variances(
-    spark: SparkSession, data_dir: str, at_least_one_in: int = 200
+    spark: SparkSession, data: Data, at_least_one_in: int = 200
 ) -> DataFrame:
     """Find the life premium differences that recur most, which point to one wrong rate.
 
@@ -60,8 +60,8 @@ def approx_frequent_variances(
     """
     difference = variance("invoice_sum", "payroll_total").cast(MONEY)
     counts = materialize(
-        reconcile_life(Tables(spark, data_dir))
-        .coverage_audit.where(F.abs(difference) > LIFE.tolerance)
+        matched_amounts(open_tables(spark, data))
+        .where(F.abs(difference) > LIFE.tolerance)
         .groupBy("coverage", difference.alias("difference"))
         .agg(F.sum("copies").alias("occurrences"))
     )

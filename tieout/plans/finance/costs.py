@@ -4,35 +4,40 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.totals import counted_sum
+from tieout.operators.allocation import tier_rates
 from tieout.operators.columns import fill_defaults, require_columns
+from tieout.operators.copies import merge_extracts
 from tieout.operators.posting import fill_org_codes
-from tieout.plans.audits.reconciliation import ORG_CODES, Reconciliation
-from tieout.plans.loads.extracts import clean_census, load_payroll
+from tieout.plans.audits.reconciliation import Reconciliation
+from tieout.plans.loads.extracts import clean_census, clean_payroll
 from tieout.profiles import LIFE, TIERED
-from tieout.schemas import EMPLOYEE, INVOICE, MONEY, SCOPE
-from tieout.sources.tables import Tables
+from tieout.schemas import EMPLOYEE, INVOICE, MONEY, ORG_CODES, SCOPE
+from tieout.sources.tables import Data, open_tables
 
 
-def org_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_cost_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Charge the employer's medical and vision costs back to divisions and places, as posted."""
-    costs = fill_org_codes(Reconciliation(Tables(spark, data_dir), *TIERED).costs())
+    costs = fill_org_codes(Reconciliation(open_tables(spark, data), *TIERED).costs())
     levels = [[*SCOPE, *ORG_CODES[:depth]] for depth in range(len(ORG_CODES) + 1)]
+    benefits = (profile.benefit for profile in TIERED)
     totals = costs.groupingSets(levels, *levels[-1]).agg(
         (len(ORG_CODES) - F.bit_count(F.grouping_id())).alias("depth"),
-        *(counted_sum("er_cost", f"benefit = '{p.benefit}'").alias(f"{p.benefit}_er") for p in TIERED),
+        *(counted_sum("er_cost", f"benefit = '{name}'").alias(f"{name}_er") for name in benefits),
         counted_sum("er_cost").alias("total_er"),
     )
     whole = F.max(F.expr("IF(depth = 0, double(total_er), NULL)")).over(Window.partitionBy(*SCOPE))
     return totals.withColumn("share", F.try_divide(F.col("total_er").cast("double"), whole))
 
 
-def annual_benefit_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_benefit_statement(spark: SparkSession, data: Data) -> DataFrame:
     """Give each employee's yearly contributions, their own and the employer's, by benefit."""
-    payroll = load_payroll(Tables(spark, data_dir)["payroll_deductions"])
+    rows = clean_payroll(open_tables(spark, data)["payroll_deductions"])
+    shares = {"ee": "employee_amount", "er": "employer_amount"}
+    payroll = merge_extracts(rows, "benefit", "employee_number", *shares.values())
     contributions = {
         f"{profile.benefit}_{share}": counted_sum(amount, f"benefit = '{profile.benefit}'")
         for profile in (*TIERED, LIFE)
-        for share, amount in (("ee", "employee_amount"), ("er", "employer_amount"))
+        for share, amount in shares.items()
     }
     # One bit per month counts the distinct months without a second shuffle.
     months = "bit_or(IF(benefit = 'medical', shiftleft(1, month(bill_month)), 0))"
@@ -47,15 +52,15 @@ def annual_benefit_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rate_renewal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_renewal_impact(spark: SparkSession, data: Data) -> DataFrame:
     """Price each rate change on the people who are enrolled when it takes effect."""
-    tables, tier = Tables(spark, data_dir), [*INVOICE, "tier"]
+    tables, tier = open_tables(spark, data), [*INVOICE, "tier"]
     history = Window.partitionBy("employer_id", "benefit", "tier").orderBy("bill_month")
     changes = (
-        tables["rate_cards"]
-        .groupBy(*tier)
-        .agg(F.min_by(F.struct("premium", "ee_cost", "er_cost"), "tier_no").alias("new"))
-        .withColumns({"old": F.lag("new").over(history), "since": F.lag("bill_month").over(history)})
+        tier_rates(tables["rate_cards"])
+        .withColumnRenamed("rate", "new")
+        .withColumn("old", F.lag("new").over(history))
+        .withColumn("since", F.lag("bill_month").over(history))
         .where("add_months(since, 1) = bill_month AND old != new")
     )
     headcounts = (

@@ -5,20 +5,23 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import months_apart
 from tieout.functions.totals import counted_rows, counted_sum, money_sum
-from tieout.plans.loads.life import load_life_report
-from tieout.plans.loads.medical import load_medical_lines
+from tieout.operators.copies import merge_extracts
+from tieout.plans.loads.life import clean_life_members, life_premiums
+from tieout.plans.loads.medical import clean_medical_lines
+from tieout.profiles import COVERAGES
 from tieout.schemas import MONEY, SCOPE
-from tieout.sources.tables import Tables
+from tieout.sources.tables import Data, open_tables
 
 
-def invoice_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_bridge(spark: SparkSession, data: Data) -> DataFrame:
     """Explain the change from last month's medical invoice by members added, dropped and changed.
 
     Each line counts in its own month and, as the prior amount, in the next. Lines without an SSN
     are one member.
     """
+    lines = clean_medical_lines(open_tables(spark, data)["medical_invoice"])
     members = (
-        load_medical_lines(Tables(spark, data_dir)["medical_invoice"])
+        merge_extracts(lines, "ssn", "is_retro", "cost")
         .selectExpr("*", "explode(array(0, 1)) AS age")
         .groupBy("employer_id", F.add_months("bill_month", "age").alias("bill_month"), "ssn")
         .agg(
@@ -46,12 +49,12 @@ def invoice_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return bridges.where("has_both_invoices").drop("has_both_invoices")
 
 
-def premium_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+def premium_lag_triangle(spark: SparkSession, data: Data) -> DataFrame:
     """Restate medical premiums by the month they cover, as retro lines arrive, for accruals."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     development = Window.partitionBy("medical_carrier", "covered_month").orderBy("lag_months")
     return (
-        load_medical_lines(tables["medical_invoice"])
+        merge_extracts(clean_medical_lines(tables["medical_invoice"]), "covered_month", "cost")
         .where("covered_month IS NOT NULL")
         .groupBy(*SCOPE, "covered_month")
         .agg(counted_rows().alias("bill_lines"), counted_sum("cost").alias("amount"))
@@ -63,9 +66,10 @@ def premium_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def life_amount_due(spark: SparkSession, data_dir: str) -> DataFrame:
+def life_amount_due(spark: SparkSession, data: Data) -> DataFrame:
     """Total each life invoice by coverage, with the adjustments that the audit leaves out."""
-    premiums = load_life_report(Tables(spark, data_dir)["life_sheets"])
+    members = clean_life_members(open_tables(spark, data)["life_sheets"])
+    premiums = life_premiums(merge_extracts(members, "section", "ssn", *COVERAGES))
     return premiums.groupBy(*SCOPE, "coverage").agg(
         F.expr("count(DISTINCT IF(section = 'current', ssn, NULL)) AS members"),
         counted_sum("amount", "section = 'current'").alias("current_total"),

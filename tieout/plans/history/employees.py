@@ -7,7 +7,7 @@ from tieout.operators.columns import require_columns, stack_lines
 from tieout.plans.loads.extracts import clean_employees
 from tieout.schemas import EMPLOYEE
 from tieout.sinks.versioned import VersionedTable
-from tieout.sources.tables import Tables
+from tieout.sources.tables import Data, bill_months, open_tables
 from tieout.workspace import fresh_folder
 
 TRACKED = ("employment_status", "job_code", "org_level_1_code", "org_level_2_code")
@@ -16,16 +16,15 @@ _LAYOUT = (*VERSION, "valid_from", "valid_to", *TRACKED)
 
 
 def employee_history_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a history of each employee's status, job and org codes in `output_dir`; return it.
 
     The first run writes the history of all but the latest month. Every run then merges the
     months that the table does not have yet, touching only the versions that change.
     """
-    employees = clean_employees(Tables(spark, data_dir)["employee_master"])
-    listed = employees.selectExpr("string(bill_month)").distinct().collect()
-    months = sorted(month for (month,) in listed)
+    employees = clean_employees(open_tables(spark, data)["employee_master"])
+    months = [month.isoformat() for month in bill_months(employees)]
     history = VersionedTable(spark, output_dir or fresh_folder(spark, "employee-history"), VERSION)
     if not history.exists():
         backlog = monthly_states(employees.where(F.col("bill_month").isin(months[:-1])))
@@ -65,9 +64,8 @@ def changed_versions(history: DataFrame, states: DataFrame) -> DataFrame:
     compared = states.join(history.where("valid_to IS NULL"), list(EMPLOYEE), "left")
     changed = compared.where(F.col("version_no").isNull() | (F.col("state") != _state()))
     closed = changed.where("version_no IS NOT NULL").withColumn("valid_to", F.col("bill_month"))
-    opened = changed.selectExpr(
-        *EMPLOYEE, "coalesce(version_no, 0) + 1 AS version_no", "bill_month AS valid_from", "state.*"
-    )
+    next_version = "coalesce(version_no, 0) + 1 AS version_no"
+    opened = changed.selectExpr(*EMPLOYEE, next_version, "bill_month AS valid_from", "state.*")
     return stack_lines(closed.select(*_LAYOUT), opened)
 
 

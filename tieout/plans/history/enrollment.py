@@ -11,26 +11,26 @@ from tieout.plans.loads.extracts import clean_census
 from tieout.plans.loads.medical import clean_medical_lines
 from tieout.profiles import MEDICAL
 from tieout.schemas import EMPLOYEE, PERSON
-from tieout.sources.tables import Tables
+from tieout.sources.tables import Data, open_tables
 
 
-def enrollment_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrollment_spans(spark: SparkSession, data: Data) -> DataFrame:
     """Compress the monthly enrollment lists into spans of unbroken enrollment at one tier."""
-    census = clean_census(Tables(spark, data_dir)["benefit_census"])
+    census = clean_census(open_tables(spark, data)["benefit_census"])
     election = [*EMPLOYEE, "benefit", "benefit_option"]
     months = require_columns(census, *election).select(*election, "bill_month").distinct()
     return mark_open(month_spans(months, election), census)
 
 
-def enrollment_billing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrollment_billing_lag(spark: SparkSession, data: Data) -> DataFrame:
     """Measure how many months each medical carrier takes to start billing a new enrollment.
 
     People on an employer's very first list were enrolled earlier, and are left out.
     """
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     census = clean_census(tables["benefit_census"], MEDICAL.benefit)
     starts = census.groupBy(*PERSON).agg(F.min("bill_month").alias("start"))
-    first_lists = starts.groupBy("employer_id").agg(F.min("start").alias("first_list"))
+    first_lists = census.groupBy("employer_id").agg(F.min("bill_month").alias("first_list"))
     newcomers = attach_summary(starts, first_lists, ["employer_id"]).where(
         "ssn IS NOT NULL AND start > first_list"
     )

@@ -5,26 +5,26 @@ from pyspark.sql import functions as F
 
 from tieout.functions.text import name_letters, strip_text
 from tieout.operators.columns import require_columns
-from tieout.operators.matching import NAME
 from tieout.operators.spelling import near_spellings
-from tieout.plans.audits.tiered import without_number
+from tieout.plans.audits.tiered import unmatched_members
 from tieout.plans.loads.extracts import clean_crosswalk, clean_employees
 from tieout.plans.loads.vision import clean_vision_lines
-from tieout.schemas import EMPLOYEE
+from tieout.schemas import EMPLOYEE, NAME
 from tieout.sinks.versioned import VersionedTable, publish
-from tieout.sources.tables import Tables
+from tieout.sources.tables import Data, Tables, open_tables
 from tieout.workspace import fresh_folder, materialize
 
 
-def subscriber_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscriber_name_suggestions(spark: SparkSession, data: Data) -> DataFrame:
     """Suggest the employee behind each unmatched vision name, by spelling within two edits.
 
     Only letters count. `candidates` says how many employees are equally near; the suggestion is
     the smallest of their numbers.
     """
-    tables, probe = Tables(spark, data_dir), ["employer_id", "probe"]
+    tables, probe = open_tables(spark, data), ["employer_id", "probe"]
     billed = require_columns(clean_vision_lines(tables["vision_sheets"]), *NAME).select(*NAME)
-    unmatched = without_number(billed.distinct(), clean_crosswalk(tables["subscriber_crosswalk"]))
+    crosswalk = clean_crosswalk(tables["subscriber_crosswalk"])
+    unmatched = unmatched_members(billed.distinct(), crosswalk)
     names = materialize(unmatched.select(*NAME, name_letters("subscriber_name").alias("probe")))
     staff = employee_names(tables).withColumn("target", name_letters("employee_name"))
     near = near_spellings(names.where("probe != ''"), staff.where("target != ''"), ["employer_id"])
@@ -44,19 +44,19 @@ def subscriber_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def crosswalk_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def crosswalk_upsert(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Keep a copy of the crosswalk at one row per name, and add the sure suggestions to it.
 
     A hand-kept number is never overwritten. Names that were given several numbers get none, and
     their entries go to the table `conflicts` for review.
     """
     output_dir = output_dir or fresh_folder(spark, "crosswalk")
-    entries = trimmed_entries(Tables(spark, data_dir))
+    entries = trimmed_entries(open_tables(spark, data))
     crosswalk = VersionedTable(spark, f"{output_dir}/crosswalk", NAME)
     crosswalk.overwrite(one_row_per_name(entries))
     conflicts = crosswalk.read().where("action = 'conflict'")
     publish(entries.join(conflicts, list(NAME), "semi").distinct(), f"{output_dir}/conflicts")
-    sure = subscriber_name_suggestions(spark, data_dir).where("candidates = 1 AND distance <= 1")
+    sure = subscriber_name_suggestions(spark, data).where("candidates = 1 AND distance <= 1")
     crosswalk.replace(suggested_changes(crosswalk.read(), sure))
     return crosswalk.read()
 

@@ -3,27 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.money import variance
 from tieout.operators.columns import require_columns, stack_lines
-from tieout.operators.graphs import connected_components, greedy_pairs, nearest_sources
-from tieout.operators.matching import NAME
+from tieout.operators.graphs import connected_components, nearest_sources
 from tieout.operators.skew import attach_summary
-from tieout.operators.spelling import typing_slips
 from tieout.plans.loads.extracts import clean_crosswalk, clean_employees
 from tieout.plans.loads.medical import clean_medical_lines
 from tieout.plans.loads.vision import clean_vision_lines
-from tieout.plans.variances.members import compare_members
-from tieout.schemas import MONEY, PERSON, SCOPE
-from tieout.sources.tables import Tables
+from tieout.schemas import NAME, PERSON
+from tieout.sources.tables import Data, open_tables
 from tieout.workspace import materialize
 
 _EMPLOYER = ["employer_id"]
 _NODE, _HUB = [*_EMPLOYER, "node"], [*_EMPLOYER, "hub"]
 
 
-def member_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_identity_clusters(spark: SparkSession, data: Data) -> DataFrame:
     """Link one person's employee numbers, SSNs and card numbers across rehires and corrections."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
 
     def linked(rows: DataFrame, prefix: str, column: str) -> DataFrame:
         other = f"'{prefix}' || nullif({column}, '') AS identifier"
@@ -34,8 +30,8 @@ def member_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         linked(clean_medical_lines(tables["medical_invoice"]), "M:", "member_hcc_id"),
     )
     # Each SSN is also linked to itself, so that it is an identifier like the others.
-    both_ends = links.distinct().selectExpr(*PERSON, "explode(array(identifier, ssn)) AS identifier")
-    links = materialize(require_columns(both_ends, "identifier"))
+    ends = links.distinct().selectExpr(*PERSON, "explode(array(identifier, ssn)) AS identifier")
+    links = materialize(require_columns(ends, "identifier"))
 
     # Every link has an SSN at one end. So an identifier can stand in with its smallest SSN, and
     # only the few SSNs that share an identifier enter the search.
@@ -54,15 +50,16 @@ def member_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def subscriber_alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscriber_alias_resolution(spark: SparkSession, data: Data) -> DataFrame:
     """Identify renamed vision subscribers by following member ids back to a known name.
 
     `candidates` counts the employee numbers of the nearest known names; one is given only if it
     is the only one.
     """
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     lines = require_columns(clean_vision_lines(tables["vision_sheets"]), *NAME)
-    links = materialize(lines.selectExpr(*_EMPLOYER, "subscriber_name node", "member_id hub").distinct())
+    links = lines.selectExpr(*_EMPLOYER, "subscriber_name AS node", "member_id AS hub")
+    links = materialize(links.distinct())
     entries = require_columns(clean_crosswalk(tables["subscriber_crosswalk"]), "employee_number")
     known = entries.withColumnRenamed("subscriber_name", "node").distinct()
 
@@ -99,16 +96,16 @@ def _pooled_numbers(reached: DataFrame, pools: DataFrame) -> DataFrame:
     A placeholder id can pool a great many numbers for a great many names. So a node's largest
     pool is only counted, and the numbers of its other pools are looked up in it.
     """
-    sized = attach_summary(reached.withColumnRenamed("source", "hub"), _count_numbers(pools, _HUB), _HUB)
+    sources = reached.withColumnRenamed("source", "hub")
+    sized = attach_summary(sources, _count_numbers(pools, _HUB), _HUB)
     largest = (
         sized.groupBy(*_NODE, "hops")
         .agg(F.max(F.struct("candidates", "hub", "employee_number")).alias("pool"))
         .selectExpr(*_NODE, "hops", "pool.candidates", "pool.hub largest", "pool.employee_number")
     )
     further = (
-        attach_summary(reached, largest.select(*_NODE, "largest"), _NODE)
-        .where("source != largest")
-        .withColumnRenamed("source", "hub")
+        attach_summary(sources, largest.select(*_NODE, "largest"), _NODE)
+        .where("hub != largest")
         .join(pools, _HUB)
         .selectExpr(*_NODE, "largest AS hub", "employee_number")
         .distinct()
@@ -119,20 +116,3 @@ def _pooled_numbers(reached: DataFrame, pools: DataFrame) -> DataFrame:
     return largest.join(further, _NODE, "left").selectExpr(
         *_NODE, "hops", "candidates + coalesce(further, 0) AS candidates", "employee_number"
     )
-
-
-def mistyped_ssn_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair billed members who have no deduction with unbilled deductions one typing slip away."""
-    return pair_mistyped(compare_members(Tables(spark, data_dir)))
-
-
-def pair_mistyped(members: DataFrame) -> DataFrame:
-    """One-to-one pairs among compared members, those with the closest amounts first."""
-    sides = ("bill_ssn", "payroll_ssn")
-    one_sided = materialize(members.where("status IN ('no_deduction', 'not_billed')"))
-    billed = one_sided.where("payroll_rows = 0").selectExpr(*SCOPE, "ssn bill_ssn", "billed")
-    deducted = one_sided.where("bill_lines = 0").selectExpr(*SCOPE, "ssn payroll_ssn", "deducted")
-    candidates = typing_slips(billed, deducted, SCOPE, sides, width=9).select(
-        *SCOPE, *sides, "slip", variance("billed", "deducted").cast(MONEY).alias("difference")
-    )
-    return greedy_pairs(candidates, SCOPE, sides, F.abs("difference"))

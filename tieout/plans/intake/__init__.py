@@ -1,11 +1,16 @@
 """Incoming workbooks: decoding, checking and landing them."""
 
-from tieout.plans.intake.landing import census_schema_drift_merge, payroll_workbook_upsert
+from tieout.plans.intake.landing import (
+    census_schema_drift_merge,
+    inbox_landing,
+    payroll_workbook_upsert,
+)
 from tieout.plans.intake.scanning import workbook_scan
 from tieout.plans.intake.validation import workbook_validation
 
 __all__ = [
     "census_schema_drift_merge",
+    "inbox_landing",
     "payroll_workbook_upsert",
     "workbook_scan",
     "workbook_validation",

@@ -1,20 +1,22 @@
 """Landing decoded workbooks as table rows."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.functions.text import text_array
-from tieout.operators.columns import apply_schema, null_tokens
+from tieout.operators.columns import apply_schema, select_report, stack_lines, stamp_constants
 from tieout.operators.copies import expand_copies
 from tieout.operators.drift import merge_drifting_extracts
 from tieout.operators.grid import normalize_headers, promote_header
-from tieout.operators.skew import attach_summary
 from tieout.plans.intake.scanning import scan_inbox
 from tieout.plans.intake.validation import validate_workbooks
-from tieout.schemas import DATA_COLUMNS, FILE, LANDING_TABLES, SHEET, TABLES
+from tieout.schemas import DATA_COLUMNS, FILE, LANDING_TABLES, SCOPE, SHEET, TABLES
+from tieout.session import side_by_side
 from tieout.sinks.versioned import VersionedTable, publish
-from tieout.sources.tables import Tables
+from tieout.sources.tables import Data, Tables, open_tables
 from tieout.sources.workbooks import worksheet_rows
 from tieout.workspace import fresh_folder, materialize
 
@@ -23,48 +25,90 @@ _CENSUS_COLUMNS = (*DATA_COLUMNS["benefit_census"], "enrolled_through")
 
 
 def payroll_workbook_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pattern: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None, pattern: str | None = None
 ) -> DataFrame:
     """Land new payroll workbooks in a copy of the payroll table, and return that table.
 
     A file that is delivered again replaces all its old rows in one step. Files that fail
     validation change nothing and are listed in the table `skipped_files`.
     """
-    tables, output_dir = Tables(spark, data_dir), output_dir or fresh_folder(spark, "payroll")
-    scanned = materialize(scan_inbox(tables, pattern, kinds=["payroll"]))
-    checked = materialize(validate_workbooks(scanned))
-    publish(checked.where("status != 'ok'"), f"{output_dir}/skipped_files")
-    accepted = checked.where("status = 'ok'").select(*FILE)
-    delivered = land_table(attach_summary(worksheet_rows(scanned), accepted, FILE), "payroll")
+    output_dir = output_dir or fresh_folder(spark, "payroll")
+    landed = land_workbooks(open_tables(spark, data), ["payroll"], output_dir, pattern)
+    return landed["payroll_deductions"]
+
+
+def inbox_landing(
+    spark: SparkSession, data: Data, output_dir: str | None = None, pattern: str | None = None
+) -> DataFrame:
+    """Land waiting workbooks of all six kinds, and count the files and rows that each table has.
 
-    payroll = VersionedTable(spark, f"{output_dir}/payroll_deductions", FILE)
-    payroll.overwrite(tables["payroll_deductions"], label="first-copy")
-    payroll.replace(delivered, cleared=accepted)
-    return payroll.read()
+    Each kind is landed as in `payroll_workbook_upsert`.
+    """
+    output_dir = output_dir or fresh_folder(spark, "landing")
+    landed = land_workbooks(open_tables(spark, data), list(LANDING_TABLES), output_dir, pattern)
+    rows = (
+        stamp_constants(landed[name].select(*FILE), table_name=name)
+        for name in LANDING_TABLES.values()
+    )
+    return (
+        stack_lines(*rows)
+        .groupBy(*SCOPE, "table_name")
+        .agg(F.count_distinct("source_file").alias("files"), F.count("*").alias("row_count"))
+    )
 
 
 def census_schema_drift_merge(
-    spark: SparkSession, data_dir: str, pattern: str | None = None
+    spark: SparkSession, data: Data, pattern: str | None = None
 ) -> DataFrame:
-    """Merge each month's census workbooks, even where one has columns that another lacks."""
-    grid = worksheet_rows(scan_inbox(Tables(spark, data_dir), pattern, kinds=["census"]))
-    grid = materialize(grid.where("sheet_no = 1"))
-    rows = null_tokens(_below_first_row(grid, _CENSUS_COLUMNS), _CENSUS_COLUMNS)
-    files = grid.select(*SHEET, "received_at").distinct().join(_first_rows(grid), list(SHEET), "left")
-    return expand_copies(merge_drifting_extracts(rows, files, _CENSUS_COLUMNS))
+    """Merge each month's census workbooks, even where one has columns that another lacks.
+
+    Rows pair if they agree in every column that both sides have, shown in the result or not.
+    """
+    scanned = scan_inbox(open_tables(spark, data), pattern, kinds=["census"])
+    grid = materialize(worksheet_rows(scanned).where("sheet_no = 1"))
+    files = grid.select(*SHEET, "received_at").distinct()
+    merged = merge_drifting_extracts(
+        grid.where("row_no > 1"), files.join(_first_rows(grid), list(SHEET), "left")
+    )
+    layout = (f"try_element_at(record, '{name}') AS {name}" for name in _CENSUS_COLUMNS)
+    return expand_copies(select_report(merged, layout))
+
+
+def land_workbooks(
+    tables: Tables, kinds: Sequence[str], output_dir: str, pattern: str | None = None
+) -> Tables:
+    """Upsert the valid workbooks of some kinds by file; return the tables with them landed.
+
+    Each table is kept in `output_dir` under its name, and starts as a copy of the one in `tables`.
+    """
+    scanned = materialize(scan_inbox(tables, pattern, kinds))
+    checked = materialize(validate_workbooks(scanned))
+    publish(checked.where("status != 'ok'"), f"{output_dir}/skipped_files")
+
+    def land(kind: str) -> tuple[str, DataFrame]:
+        name = LANDING_TABLES[kind]
+        accepted = checked.where(f"status = 'ok' AND file_kind = '{kind}'")
+        delivered = land_table(worksheet_rows(scanned).join(accepted, list(FILE), "semi"), kind)
+        table = VersionedTable(tables.spark, f"{output_dir}/{name}", FILE)
+        if not table.exists():
+            table.overwrite(tables[name])
+        table.replace(delivered, cleared=accepted)
+        return name, table.read()
+
+    landed = side_by_side(tables.spark, *(partial(land, kind) for kind in kinds))
+    return tables.replacing(**dict(landed))
 
 
 def land_table(grid: DataFrame, kind: str) -> DataFrame:
     """The workbooks of one kind as rows of their landed table, under its declared schema."""
     table, rows = LANDING_TABLES[kind], grid.where(f"file_kind = '{kind}'")
     if types := DATA_COLUMNS.get(table):
-        rows = apply_schema(_below_first_row(rows.where("sheet_no = 1"), list(types)), types)
+        sheet = rows.where("sheet_no = 1")
+        body, names = sheet.where("row_no > 1"), list(types)
+        texts = promote_header(body, _first_rows(sheet), names, text_array(names))
+        rows = apply_schema(texts, types)
     return rows.selectExpr(*TABLES[table])
 
 
 def _first_rows(grid: DataFrame) -> DataFrame:
     return grid.where("row_no = 1").select(*SHEET, normalize_headers("cells").alias("header"))
-
-
-def _below_first_row(grid: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return promote_header(grid.where("row_no > 1"), _first_rows(grid), columns, text_array(columns))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.functions.text import sql_list
 from tieout.schemas import FILE, SHEET
 from tieout.sinks.versioned import publish
-from tieout.sources.tables import Tables
+from tieout.sources.tables import Data, Tables, open_tables
 from tieout.sources.workbooks import (
     file_outcomes,
     read_workbooks,
@@ -19,7 +19,7 @@ from tieout.workspace import fresh_folder, materialize
 
 
 def workbook_scan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pattern: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None, pattern: str | None = None
 ) -> DataFrame:
     """Decode XLSX files into raw worksheet rows, keeping each file, sheet and row position.
 
@@ -27,7 +27,7 @@ def workbook_scan(
     are listed in `unreadable_files`.
     """
     output_dir = output_dir or fresh_folder(spark, "scan")
-    scanned = materialize(scan_inbox(Tables(spark, data_dir), pattern))
+    scanned = materialize(scan_inbox(open_tables(spark, data), pattern))
     unreadable = file_outcomes(scanned).where("problem IS NOT NULL").select(*FILE, "problem")
     publish(unreadable, f"{output_dir}/unreadable_files")
     rows = worksheet_rows(scanned).select(*SHEET, "row_no", "cells")
@@ -36,7 +36,11 @@ def workbook_scan(
 
 def scan_inbox(tables: Tables, pattern: str | None = None, kinds: Sequence[str] = ()) -> DataFrame:
     """Scan the files that match `pattern`, or without one the table `inbox_workbooks`."""
-    wanted = f"file_kind IN ({sql_list(kinds)})" if kinds else "true"
-    if pattern:
-        return scan_workbooks(read_workbooks(tables.spark, pattern, wanted))
-    return scan_workbooks(spread_workbooks(tables["inbox_workbooks"].where(wanted)))
+
+    def wanted(files: DataFrame) -> DataFrame:
+        return files.where(f"file_kind IN ({sql_list(kinds)})") if kinds else files
+
+    if not pattern:
+        return scan_workbooks(spread_workbooks(wanted(tables["inbox_workbooks"])))
+    workbooks = read_workbooks(tables.spark, pattern, lambda files: wanted(tables.chosen(files)))
+    return scan_workbooks(workbooks)

@@ -10,24 +10,26 @@ from tieout.plans.loads.life import REPORT
 from tieout.plans.loads.vision import CHANGES, MEMBERSHIP
 from tieout.schemas import DATA_COLUMNS, FILE, LANDING_TABLES
 from tieout.sinks.versioned import publish
-from tieout.sources.tables import Tables
+from tieout.sources.tables import Data, open_tables
 from tieout.workspace import fresh_folder, materialize
 
 # The kinds whose table starts in row 1 of the first sheet, and the columns that it must have.
 _FLAT_KINDS = {
-    kind: tuple(DATA_COLUMNS[table]) for kind, table in LANDING_TABLES.items() if table in DATA_COLUMNS
+    kind: tuple(DATA_COLUMNS[table])
+    for kind, table in LANDING_TABLES.items()
+    if table in DATA_COLUMNS
 }
 _VISION_SHEETS = (MEMBERSHIP, CHANGES)
 
 
 def workbook_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pattern: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None, pattern: str | None = None
 ) -> DataFrame:
     """Check each incoming workbook for readability and for the layout that its job needs.
 
     Failing files go to the table `quarantine` with their reason, which never quotes a cell.
     """
-    checked = materialize(validate_workbooks(scan_inbox(Tables(spark, data_dir), pattern)))
+    checked = materialize(validate_workbooks(scan_inbox(open_tables(spark, data), pattern)))
     output_dir = output_dir or fresh_folder(spark, "validation")
     publish(checked.where("status != 'ok'"), f"{output_dir}/quarantine")
     return checked.drop("problem")
@@ -39,7 +41,7 @@ def validate_workbooks(scanned: DataFrame) -> DataFrame:
     marker_row = F.when(life_sheet & starts_with_marker(REPORT.current_marker), F.col("row_no"))
     # Only a file's own record, its markers and its headers are shuffled.
     evidence = (
-        scanned.withColumns({"marker_row": marker_row, "found": _required_headers_in_row(life_sheet)})
+        scanned.withColumns({"marker_row": marker_row, "found": _headers_found(life_sheet)})
         .where("row_no IS NULL OR marker_row IS NOT NULL OR found > 0")
         .withColumn("first_marker", F.min("marker_row").over(Window.partitionBy(*FILE)))
     )
@@ -57,13 +59,13 @@ def validate_workbooks(scanned: DataFrame) -> DataFrame:
         .when(missing > 0, "missing_header")
         .otherwise("ok")
     )
-    missing_headers = F.when(status == "missing_header", missing).otherwise(0)
-    return files.select(
-        *FILE, "file_kind", status.alias("status"), missing_headers.alias("missing_headers"), "problem"
-    )
+    counted = F.when(status == "missing_header", missing).otherwise(0).alias("missing_headers")
+    return files.select(*FILE, "file_kind", status.alias("status"), counted, "problem")
+
 
+def _headers_found(life_sheet: Column) -> Column:
+    """How many required headers a row has, if it stands where they belong."""
 
-def _required_headers_in_row(life_sheet: Column) -> Column:
     def count(cells: Column | str, headers) -> Column:
         return F.size(F.array_intersect(text_array(headers), cells))
 

@@ -6,12 +6,18 @@ from tieout.plans.ledger.closing import (
     month_end_close,
 )
 from tieout.plans.ledger.exports import audit_pack_export, journal_csv_export
-from tieout.plans.ledger.journals import balance_check, medical_journal, vision_journal
+from tieout.plans.ledger.journals import (
+    balance_check,
+    journal_posting_detail,
+    medical_journal,
+    vision_journal,
+)
 
 __all__ = [
     "audit_pack_export",
     "balance_check",
     "journal_csv_export",
+    "journal_posting_detail",
     "late_file_journal_corrections",
     "ledger_trial_balance",
     "medical_journal",

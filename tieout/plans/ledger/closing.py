@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import arrived_late
@@ -14,66 +14,72 @@ from tieout.plans.audits.reconciliation import Reconciliation, reconcile_medical
 from tieout.plans.ledger.journals import DEFAULT_RUN_DATE
 from tieout.profiles import TIERED
 from tieout.schemas import INVOICE, MEDICAL_INPUTS, MONEY, SCOPE
-from tieout.sinks.versioned import VersionedTable, publish
-from tieout.sources.tables import Tables
+from tieout.sinks.versioned import VersionedTable, publish, read_table
+from tieout.sources.tables import Data, Tables, bill_months, open_tables, touched_by
 from tieout.workspace import fresh_folder, materialize
 
 
 def month_end_close(
     spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
+    data: Data,
+    ledger_dir: str | None = None,
     run_date: dt.date = DEFAULT_RUN_DATE,
+    stop_after: int = 1,
+    resume: bool = True,
 ) -> DataFrame:
-    """Post all journals to the ledger in `output_dir`, and return each invoice's totals there.
+    """Post all journals to the ledger month by month, and return each invoice's totals there.
 
-    The oldest open month is closed in a run of its own, which finds a bad input or location
-    before the whole backlog is computed. That run stops, and a second one resumes from the ledger.
+    Posting stops after `stop_after` months and, with `resume`, starts again from what the ledger
+    records as finished. Without `resume`, the first months can be inspected before a later call
+    posts the rest. A call that dies at any other point is continued in the same way.
     """
-    ledger = VersionedTable(spark, output_dir or fresh_folder(spark, "ledger"), INVOICE)
-    close_months(Tables(spark, data_dir), ledger, run_date, stop_after=1)
-    close_months(Tables(spark, data_dir), ledger, run_date)
-    totals = ledger.read().groupBy(*INVOICE).agg(F.count("*").alias("journal_rows"), *_sides())
+    ledger_dir = ledger_dir or fresh_folder(spark, "ledger")
+    journals = unposted_journals(open_tables(spark, data), ledger_dir, run_date)
+    post_months(journals, ledger_dir, stop_after)
+    if resume:
+        post_months(journals, ledger_dir)
+    invoices = read_table(spark, ledger_dir).groupBy(*INVOICE)
+    totals = invoices.agg(F.count("*").alias("journal_rows"), *_debits_and_credits())
     return totals.withColumn("balanced", F.expr("debits = credits"))
 
 
-def close_months(
-    tables: Tables, ledger: VersionedTable, run_date: dt.date, stop_after: int | None = None
+def unposted_journals(tables: Tables, ledger_dir: str, run_date: dt.date) -> DataFrame:
+    """The journals of the months that the ledger has not finished. Other months are not read."""
+    finished = map(dt.date.fromisoformat, VersionedTable(tables.spark, ledger_dir).labels())
+    is_open = ~F.col("bill_month").isin(*finished)
+    monthly = (*MEDICAL_INPUTS, "vision_sheets", "rate_cards")
+    open_months = tables.narrowed(monthly, lambda table: table.where(is_open))
+    return materialize(Reconciliation(open_months, *TIERED).journal(run_date), "bill_month")
+
+
+def post_months(
+    journals: DataFrame, ledger_dir: str, stop_after: int | None = None
 ) -> list[dt.date]:
     """Post the months that the ledger does not record as finished, oldest first; return them.
 
-    A month's rows and the record that it is finished are one commit. So a run that was stopped
-    at any point can simply be started again: a half-written month is not visible, and is redone.
+    A month's rows and the record that it is finished appear together, so a half-written month is
+    never visible and is simply posted again. Posting an invoice replaces its earlier rows.
     """
-    billed = (tables[name].select("bill_month") for name in ("medical_invoice", "vision_sheets"))
-    calendar = sorted(row.bill_month for row in stack_lines(*billed).distinct().collect())
-    finished = ledger.labels()
-    months = [month for month in calendar if month.isoformat() not in finished][:stop_after]
-    if not months and ledger.exists():
-        return []
-
-    in_months = F.col("bill_month").isin(months)
-    monthly = (*MEDICAL_INPUTS, "vision_sheets", "rate_cards")
-    open_months = tables.narrowed(monthly, lambda table: table.where(in_months))
-    journals = materialize(Reconciliation(open_months, *TIERED).journal(run_date), "bill_month")
-    if not months:
-        ledger.overwrite(journals)
-    for month in months:
+    ledger = VersionedTable(journals.sparkSession, ledger_dir, INVOICE)
+    months = [month for month in bill_months(journals) if month.isoformat() not in ledger.labels()]
+    for month in months[:stop_after]:
         ledger.replace(journals.where(F.col("bill_month") == month), label=month.isoformat())
-    return months
+    if not ledger.exists():
+        ledger.overwrite(journals.limit(0))
+    return months[:stop_after]
 
 
 def late_file_journal_corrections(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Find the entries that bring a closed medical journal in line with files that came later.
 
-    They go to the table `corrections`; the closed journal itself is never changed.
+    They go to the table `corrections`; the closed journal itself is never changed. Only the
+    scopes with a late row are posted, once without those rows and once with them.
     """
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     late_rows = (tables[name].where(arrived_late()).select(*SCOPE) for name in MEDICAL_INPUTS)
-    reopened = materialize(stack_lines(*late_rows).distinct())
-    final = tables.narrowed(MEDICAL_INPUTS, lambda table: table.join(reopened, list(SCOPE), "semi"))
+    final = tables.narrowed(MEDICAL_INPUTS, touched_by(stack_lines(*late_rows)))
     closed = final.narrowed(MEDICAL_INPUTS, lambda table: table.where(~arrived_late()))
     costs = stack_lines(
         stamp_constants(reconcile_medical(closed).costs(), is_final=False),
@@ -90,38 +96,37 @@ def late_file_journal_corrections(
         .where(change != 0)
         .withColumns({"entry_type": debit_credit(change), "amount": F.abs(change).cast(MONEY)})
     )
-    return publish(corrections, f"{output_dir or fresh_folder(spark, 'late-files')}/corrections")
+    output_dir = output_dir or fresh_folder(spark, "late-files")
+    return publish(corrections, f"{output_dir}/corrections")
 
 
-def ledger_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_trial_balance(spark: SparkSession, data: Data) -> DataFrame:
     """Roll the journals forward into monthly opening and closing balances per ledger account."""
-    journals = Reconciliation(Tables(spark, data_dir), *TIERED).journal(DEFAULT_RUN_DATE)
-    posted = materialize(journals.groupBy("employer_id", "account", "bill_month").agg(*_sides()))
+    journals = Reconciliation(open_tables(spark, data), *TIERED).journal(DEFAULT_RUN_DATE)
+    posted = materialize(journals.groupBy(*SCOPE, "account").agg(*_debits_and_credits()))
     horizons = posted.groupBy("employer_id").agg(F.max("bill_month").alias("horizon"))
     months = Window.partitionBy("employer_id", "account").orderBy("bill_month")
-    balances = attach_summary(posted, horizons, ["employer_id"]).withColumns(
-        {
-            "closing_balance": F.sum(F.expr("debits - credits")).over(months).cast(MONEY),
-            "holds_until": F.coalesce(F.add_months(F.lead("bill_month").over(months), -1), "horizon"),
-        }
-    )
-    filled = balances.selectExpr(
-        "*", "explode(sequence(bill_month, holds_until, INTERVAL 1 MONTH)) AS month"
-    ).withColumns(
-        {side: F.expr(f"IF(month = bill_month, {side}, 0)") for side in ("debits", "credits")}
-    )
-    return filled.selectExpr(
-        "employer_id",
-        "account",
-        "month AS bill_month",
-        f"CAST(closing_balance - debits + credits AS {MONEY}) AS opening_balance",
-        "debits",
-        "credits",
-        "closing_balance",
+    before_next = F.add_months(F.lead("bill_month").over(months), -1)
+    if_posted = {s: F.expr(f"IF(month = bill_month, {s}, 0)") for s in ("debits", "credits")}
+    return (
+        attach_summary(posted, horizons, ["employer_id"])
+        .withColumn("closing_balance", F.sum(F.expr("debits - credits")).over(months).cast(MONEY))
+        .withColumn("holds_until", F.coalesce(before_next, "horizon"))
+        .selectExpr("*", "explode(sequence(bill_month, holds_until, INTERVAL 1 MONTH)) AS month")
+        .withColumns(if_posted)
+        .selectExpr(
+            "employer_id",
+            "account",
+            "month AS bill_month",
+            f"CAST(closing_balance - debits + credits AS {MONEY}) AS opening_balance",
+            "debits",
+            "credits",
+            "closing_balance",
+        )
     )
 
 
-def _sides() -> list:
+def _debits_and_credits() -> list[Column]:
     return [
         money_sum("amount", "entry_type = 'D'").alias("debits"),
         money_sum("amount", "entry_type = 'C'").alias("credits"),

@@ -1,76 +1,71 @@
-"""HR's three monthly extracts and the name crosswalk, merged and cleaned.
+"""HR's three monthly extracts and the name crosswalk.
 
-`load_*` merge the files of each scope into counted rows. `clean_*` skip the merge, which is much
-cheaper and gives the same distinct rows: use them wherever repeats don't matter.
+The `clean_*` functions work row by row and shuffle nothing. Their rows keep the fingerprint of
+what was delivered, so a job that depends on repeats passes them to `merge_extracts` with just the
+columns that it needs. A job that doesn't can use them as they are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.codes import map_codes, map_coverage
 from tieout.functions.money import override_amounts, round_money
 from tieout.functions.text import clean_identifier, strip_text
-from tieout.operators.columns import filter_benefit, null_tokens, select_report
-from tieout.operators.copies import expand_copies, merge_extracts
+from tieout.operators.columns import filter_benefit, null_tokens
+from tieout.operators.copies import expand_copies, fingerprint_rows, merge_extracts
 from tieout.profiles import BENEFIT_CODES, LIFE, TIERED, TIERED_CODES
-from tieout.schemas import DATA_COLUMNS
-from tieout.sources.tables import Tables
+from tieout.schemas import DATA_COLUMNS, ORG_CODES
+from tieout.sources.tables import Data, open_tables
 
-EMPLOYEE_COLUMNS = DATA_COLUMNS["employee_master"]
-CENSUS_COLUMNS = DATA_COLUMNS["benefit_census"]
-PAYROLL_COLUMNS = DATA_COLUMNS["payroll_deductions"]
+EMPLOYEE_COLUMNS = tuple(DATA_COLUMNS["employee_master"])
+CENSUS_COLUMNS = tuple(DATA_COLUMNS["benefit_census"])
+PAYROLL_COLUMNS = tuple(DATA_COLUMNS["payroll_deductions"])
 
 
-def employee_master_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_master_load(spark: SparkSession, data: Data) -> DataFrame:
     """Merge and clean the employee lists of each employer and month."""
-    return expand_copies(load_employees(Tables(spark, data_dir)["employee_master"]))
+    employees = clean_employees(open_tables(spark, data)["employee_master"])
+    return expand_copies(merge_extracts(employees, *EMPLOYEE_COLUMNS))
 
 
-def census_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def census_load(spark: SparkSession, data: Data) -> DataFrame:
     """Merge and clean the enrollment lists, keeping the medical and vision elections."""
-    census = load_census(Tables(spark, data_dir)["benefit_census"])
+    census = clean_census(open_tables(spark, data)["benefit_census"])
     layout = ("benefit", "employee_number", "ssn", "deduction_benefit_long", "benefit_option")
-    return expand_copies(select_report(census, layout))
+    return expand_copies(merge_extracts(census, *layout))
 
 
-def payroll_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def payroll_load(spark: SparkSession, data: Data) -> DataFrame:
     """Merge and clean the payroll deductions, and name the benefit and coverage of each."""
-    payroll = load_payroll(Tables(spark, data_dir)["payroll_deductions"])
-    return expand_copies(select_report(payroll, ("benefit", "coverage", *PAYROLL_COLUMNS)))
-
-
-def load_employees(raw: DataFrame) -> DataFrame:
-    """The employee master as counted rows. Files are compared before they are cleaned."""
-    return _tidy_employees(merge_extracts(null_tokens(raw, EMPLOYEE_COLUMNS), EMPLOYEE_COLUMNS))
+    payroll = clean_payroll(open_tables(spark, data)["payroll_deductions"])
+    return expand_copies(merge_extracts(payroll, "benefit", "coverage", *PAYROLL_COLUMNS))
 
 
 def clean_employees(raw: DataFrame) -> DataFrame:
-    """The employee master's rows, cleaned one by one."""
-    return _tidy_employees(null_tokens(raw, EMPLOYEE_COLUMNS))
-
-
-def load_census(raw: DataFrame, *benefits: str) -> DataFrame:
-    """The elections of the given benefits, by default medical and vision, as counted rows."""
-    elections = null_tokens(_of_benefits(raw, TIERED_CODES, benefits), CENSUS_COLUMNS)
-    return _tidy_coded(merge_extracts(elections, CENSUS_COLUMNS))
+    """The employee master with tidy identifiers and org codes, and pay rounded to cents."""
+    org_codes = {name: strip_text(name) for name in ORG_CODES}
+    pay = {"hourly_pay_rate": round_money("hourly_pay_rate")}
+    return _cleaned(raw, EMPLOYEE_COLUMNS, org_codes | pay)
 
 
 def clean_census(raw: DataFrame, *benefits: str) -> DataFrame:
-    """The elections of the given benefits, cleaned one by one."""
-    return _tidy_coded(null_tokens(_of_benefits(raw, TIERED_CODES, benefits), CENSUS_COLUMNS))
-
-
-def load_payroll(raw: DataFrame, *benefits: str) -> DataFrame:
-    """The deductions for the given benefits, by default all three, as counted rows."""
-    deductions = null_tokens(_of_benefits(raw, BENEFIT_CODES, benefits), PAYROLL_COLUMNS)
-    return _tidy_payroll(merge_extracts(deductions, PAYROLL_COLUMNS))
+    """The elections of the given benefits, by default medical and vision."""
+    codes = _codes_of(TIERED_CODES, benefits)
+    return _cleaned(filter_benefit(raw, *codes), CENSUS_COLUMNS, {"benefit": _benefit(codes)})
 
 
 def clean_payroll(raw: DataFrame, *benefits: str) -> DataFrame:
-    """The deductions for the given benefits, cleaned one by one."""
-    return _tidy_payroll(null_tokens(_of_benefits(raw, BENEFIT_CODES, benefits), PAYROLL_COLUMNS))
+    """The deductions for the given benefits, by default all three, with known cents corrected."""
+    codes = _codes_of(BENEFIT_CODES, benefits)
+    changes = {"benefit": _benefit(codes), "coverage": map_coverage("deduction_benefit_code", LIFE)}
+    for profile in TIERED:
+        applies = F.col("deduction_benefit_code") == profile.deduction_code
+        for name, replacements in profile.amount_overrides.items():
+            overridden = F.when(applies, override_amounts(name, replacements))
+            changes[name] = overridden.otherwise(changes.get(name, F.col(name)))
+    return _cleaned(filter_benefit(raw, *codes), PAYROLL_COLUMNS, changes)
 
 
 def clean_crosswalk(raw: DataFrame) -> DataFrame:
@@ -79,31 +74,16 @@ def clean_crosswalk(raw: DataFrame) -> DataFrame:
     return entries.withColumn("subscriber_name", strip_text("subscriber_name"))
 
 
-def _of_benefits(raw: DataFrame, codes: dict[str, str], benefits: Sequence[str]) -> DataFrame:
-    wanted = benefits or codes.values()
-    return filter_benefit(raw, *(code for code, benefit in codes.items() if benefit in wanted))
-
-
-def _identifiers() -> dict:
-    return {"employee_number": strip_text("employee_number"), "ssn": clean_identifier("ssn", " ")}
-
-
-def _tidy_employees(rows: DataFrame) -> DataFrame:
-    org_codes = {name: strip_text(name) for name in ("org_level_1_code", "org_level_2_code")}
-    pay = {"hourly_pay_rate": round_money("hourly_pay_rate")}
-    return rows.withColumns(_identifiers() | org_codes | pay)
+def _cleaned(raw: DataFrame, columns: Sequence[str], changes: dict[str, Column]) -> DataFrame:
+    tidy = {"employee_number": strip_text("employee_number"), "ssn": clean_identifier("ssn", " ")}
+    return fingerprint_rows(null_tokens(raw, columns), columns).withColumns(tidy | changes)
 
 
-def _tidy_coded(rows: DataFrame) -> DataFrame:
-    benefit = map_codes("deduction_benefit_code", BENEFIT_CODES)
-    return rows.withColumns(_identifiers() | {"benefit": benefit})
+def _codes_of(codes: Mapping[str, str], benefits: Sequence[str]) -> dict[str, str]:
+    return {code: benefit for code, benefit in codes.items() if not benefits or benefit in benefits}
 
 
-def _tidy_payroll(rows: DataFrame) -> DataFrame:
-    changes = {"coverage": map_coverage("deduction_benefit_code", LIFE)}
-    for profile in TIERED:
-        for name, replacements in profile.amount_overrides.items():
-            overridden = override_amounts(F.col(name), replacements)
-            applies = F.col("benefit") == profile.benefit
-            changes[name] = F.when(applies, overridden).otherwise(changes.get(name, F.col(name)))
-    return _tidy_coded(rows).withColumns(changes)
+def _benefit(codes: Mapping[str, str]) -> Column:
+    """A constant where possible, which Spark drops from every grouping and join key."""
+    first, *others = set(codes.values())
+    return map_codes("deduction_benefit_code", codes) if others else F.lit(first)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import is_number, parse_number
 from tieout.operators.columns import keep_member_rows, null_tokens
-from tieout.operators.copies import expand_copies, merge_extracts
+from tieout.operators.copies import expand_copies, fingerprint_rows, merge_extracts
 from tieout.operators.grid import (
     SectionLayout,
     split_sections,
@@ -13,9 +13,10 @@ from tieout.operators.grid import (
     unpivot_coverages,
 )
 from tieout.profiles import COVERAGES
-from tieout.schemas import FILE, MONEY, SCOPE, SHEET
+from tieout.schemas import FILE, SHEET
+from tieout.session import side_by_side
 from tieout.sinks.versioned import publish
-from tieout.sources.tables import Tables
+from tieout.sources.tables import Data, open_tables
 from tieout.workspace import fresh_folder
 
 # The carrier's section markers and headers. The certificate number is the member's SSN.
@@ -27,52 +28,48 @@ REPORT = SectionLayout(
 )
 
 
-def life_report_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def life_report_load(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Cut the life reports into one row per section, member and coverage.
 
     Files without the opening marker go to the table `unmarked_files`, and coverage cells that
     are not numbers to `quarantine`.
     """
-    grid = Tables(spark, data_dir)["life_sheets"]
+    grid = open_tables(spark, data)["life_sheets"]
     output_dir = output_dir or fresh_folder(spark, "life-report")
-    publish(unmarked_files(grid), f"{output_dir}/unmarked_files")
-    publish(unreadable_premiums(grid), f"{output_dir}/quarantine")
-    return expand_copies(load_life_report(grid))
-
-
-def load_life_report(grid: DataFrame) -> DataFrame:
-    """The premiums of both sections as counted rows. Zero premiums stay."""
-    members = merge_extracts(member_rows(grid), ("section", *REPORT.columns))
-    ids = (*SCOPE, "section", "certificate", "name", "copies")
-    premiums = unpivot_coverages(members, ids, COVERAGES).where(is_number(F.col("cell")))
-    return premiums.select(
-        *SCOPE,
-        "section",
-        # A certificate stored as a number has lost its leading zeros.
-        F.expr("lpad(certificate, greatest(9, length(certificate)), '0') AS ssn"),
-        "name",
-        "coverage",
-        parse_number(F.col("cell"), 2).cast(MONEY).alias("amount"),
-        "copies",
+    side_by_side(
+        spark,
+        lambda: publish(unmarked_files(grid), f"{output_dir}/unmarked_files"),
+        lambda: publish(unreadable_premiums(grid), f"{output_dir}/quarantine"),
     )
+    members = merge_extracts(clean_life_members(grid), "section", "ssn", "name", *COVERAGES)
+    return expand_copies(life_premiums(members))
 
 
-def current_premiums(grid: DataFrame) -> DataFrame:
-    """The month's own premiums, without the adjustments, as counted rows."""
-    return load_life_report(grid).where("section = 'current'").drop("section")
+def clean_life_members(grid: DataFrame) -> DataFrame:
+    """The member rows of both sections with a text column per coverage, ready to be merged."""
+    rows = null_tokens(split_sections(grid, REPORT), REPORT.columns)
+    members = fingerprint_rows(keep_member_rows(rows, "certificate"), ("section", *REPORT.columns))
+    # A certificate stored as a number has lost its leading zeros.
+    ssn = "lpad(certificate, greatest(9, length(certificate)), '0') AS ssn"
+    return members.selectExpr("* EXCEPT (certificate)", ssn)
 
 
-def member_rows(grid: DataFrame) -> DataFrame:
-    """The report's member rows, still wide and unmerged."""
-    rows = null_tokens(split_sections(grid, REPORT), REPORT.columns)
-    return keep_member_rows(rows, "certificate")
+def current_members(grid: DataFrame, *columns: str) -> DataFrame:
+    """The month's own member rows, without the adjustments, merged into counted rows."""
+    return merge_extracts(clean_life_members(grid).where("section = 'current'"), *columns)
+
+
+def life_premiums(members: DataFrame) -> DataFrame:
+    """Turn the coverage columns into a row per `coverage` and `amount`. Zero premiums stay."""
+    coverages = [name for name in members.columns if name in COVERAGES]
+    ids = [name for name in members.columns if name not in COVERAGES]
+    cells = unpivot_coverages(members, ids, coverages).where(is_number(F.col("cell")))
+    return cells.select(*ids, "coverage", parse_number(F.col("cell")).alias("amount"))
 
 
 def unreadable_premiums(grid: DataFrame) -> DataFrame:
     """The file, sheet, row and coverage of every filled premium cell that is not a number."""
-    cells = unpivot_coverages(member_rows(grid), (*SHEET, "row_no"), COVERAGES)
+    cells = unpivot_coverages(clean_life_members(grid), (*SHEET, "row_no"), COVERAGES)
     return cells.where(~is_number(F.col("cell")))
 
 

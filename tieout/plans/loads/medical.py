@@ -1,20 +1,20 @@
 """The medical carrier's invoice: one flat sheet of current and retro lines, keyed by SSN."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.codes import map_tier
 from tieout.functions.dates import parse_month
 from tieout.functions.text import clean_identifier, contains_text
-from tieout.operators.columns import drop_columns, null_tokens, require_columns, select_report
-from tieout.operators.copies import expand_copies, merge_extracts
+from tieout.operators.columns import drop_columns, null_tokens, require_columns
+from tieout.operators.copies import expand_copies, fingerprint_rows, merge_extracts
 from tieout.profiles import MEDICAL
 from tieout.schemas import DATA_COLUMNS
-from tieout.sources.tables import Tables
+from tieout.sources.tables import Data, open_tables
 
-INVOICE_COLUMNS = DATA_COLUMNS["medical_invoice"]
 RETRO_ACTIVITY = "Retroactivity"
 
+_INVOICE_COLUMNS = tuple(DATA_COLUMNS["medical_invoice"])
 _LINE_LAYOUT = (
     "ssn",
     "member_hcc_id",
@@ -31,43 +31,33 @@ _LINE_LAYOUT = (
 )
 
 
-def medical_invoice_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def medical_invoice_load(spark: SparkSession, data: Data) -> DataFrame:
     """Merge the medical invoice files into lines with common tiers and retro and COBRA flags."""
-    lines = load_medical_lines(Tables(spark, data_dir)["medical_invoice"])
-    return expand_copies(select_report(lines, _LINE_LAYOUT))
-
-
-def billed_rows(raw: DataFrame) -> DataFrame:
-    """The invoice's member rows. Balance and total rows have no bill number."""
-    return require_columns(null_tokens(raw, INVOICE_COLUMNS), "bill_number")
-
-
-def load_medical_lines(raw: DataFrame) -> DataFrame:
-    """The invoice lines of each scope as counted rows."""
-    return _as_lines(merge_extracts(billed_rows(raw), INVOICE_COLUMNS))
+    lines = clean_medical_lines(open_tables(spark, data)["medical_invoice"])
+    return expand_copies(merge_extracts(lines, *_LINE_LAYOUT))
 
 
 def clean_medical_lines(raw: DataFrame) -> DataFrame:
-    """The invoice lines without merging files, for uses where repeats don't matter."""
-    return _as_lines(billed_rows(raw))
-
-
-def is_retro() -> Column:
-    """Whether a row corrects an earlier month. One without an activity is current."""
-    return F.col("activity").eqNullSafe(RETRO_ACTIVITY)
-
-
-def _as_lines(rows: DataFrame) -> DataFrame:
-    common = rows.withColumnsRenamed({"member_ssn": "ssn", "total_premium": "cost"})
-    lines = common.withColumns(
-        {
-            "benefit": F.lit(MEDICAL.benefit),
-            "ssn": clean_identifier("ssn", "-"),
-            "covered_month": parse_month(F.col("coverage_month")),
-            "tier": map_tier("contract_type", MEDICAL),
-            "is_retro": is_retro(),
-            "is_cobra": contains_text("account_name_detail", "COBRA"),
-        }
+    """The member lines of all files, ready to be merged. Balance rows have no bill number."""
+    billed = require_columns(null_tokens(raw, _INVOICE_COLUMNS), "bill_number")
+    lines = (
+        fingerprint_rows(billed, _INVOICE_COLUMNS)
+        .withColumnsRenamed({"member_ssn": "ssn", "total_premium": "cost"})
+        .withColumns(
+            {
+                "benefit": F.lit(MEDICAL.benefit),
+                "ssn": clean_identifier("ssn", "-"),
+                "covered_month": parse_month(F.col("coverage_month")),
+                "tier": map_tier("contract_type", MEDICAL),
+                "is_retro": F.expr(f"activity <=> '{RETRO_ACTIVITY}'"),
+                "is_cobra": contains_text("account_name_detail", "COBRA"),
+            }
+        )
     )
     carriers_own = [("bill_number", "account_hcc_id_detail"), ("subscription_hcc_id", "member_dob")]
     return drop_columns(lines, ("plan_hcc_id", "contract_type"), carriers_own)
+
+
+def active_medical_lines(raw: DataFrame) -> DataFrame:
+    """The clean lines that payroll should match: current ones, and not for COBRA."""
+    return clean_medical_lines(raw).where("NOT is_retro AND NOT is_cobra")

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.codes import map_tier
-from tieout.functions.money import parse_money
+from tieout.functions.money import is_number, money_digits, parse_money
 from tieout.functions.text import strip_text
-from tieout.operators.columns import drop_zero_amounts, null_tokens, require_columns, select_report
-from tieout.operators.copies import expand_copies, merge_extracts
+from tieout.operators.columns import drop_zero_amounts, null_tokens, require_columns
+from tieout.operators.copies import expand_copies, fingerprint_rows, merge_extracts
 from tieout.operators.grid import SheetLayout, sheet_table
 from tieout.plans.loads.medical import RETRO_ACTIVITY
 from tieout.profiles import VISION
-from tieout.schemas import SHEET
+from tieout.schemas import FILE, SHEET
 from tieout.sinks.versioned import publish
-from tieout.sources.tables import Tables
+from tieout.sources.tables import Data, open_tables
 from tieout.workspace import fresh_folder
 
 # The carrier's sheets and headers. Three headers start with a space.
@@ -53,31 +53,40 @@ _LINE_LAYOUT = ("member_id", "subscriber_name", "tier", "is_retro", "is_cobra",
 
 
 def vision_invoice_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Cut membership and change lines out of the vision worksheets and parse their amounts.
 
     Lines whose amount is not a number are left out and written to the table `quarantine`.
     """
-    grid = Tables(spark, data_dir)["vision_sheets"]
+    grid = open_tables(spark, data)["vision_sheets"]
     output_dir = output_dir or fresh_folder(spark, "vision-lines")
     publish(unreadable_amounts(grid), f"{output_dir}/quarantine")
-    return expand_copies(select_report(load_vision_lines(grid), _LINE_LAYOUT))
-
-
-def load_vision_lines(grid: DataFrame) -> DataFrame:
-    """The lines of both sheets as counted rows. A change with a reason is a retro line."""
-    return _as_lines(merge_extracts(_billed_rows(grid), ("sheet", *_CELLS)))
+    return expand_copies(merge_extracts(clean_vision_lines(grid), *_LINE_LAYOUT))
 
 
 def clean_vision_lines(grid: DataFrame) -> DataFrame:
-    """The lines without merging files, for uses where repeats don't matter."""
-    return _as_lines(_billed_rows(grid))
+    """The lines of both sheets, ready to be merged. A change with a reason is a retro line."""
+    # As a generated column the cost is parsed once; filters would each parse a plain one again.
+    cost = F.explode(F.array(parse_money("amount"))).alias("cost")
+    priced = _billed_rows(grid).select("*", cost).where("amount IS NULL OR cost IS NOT NULL")
+    lines = drop_zero_amounts(priced, "cost", unless=f"sheet = '{MEMBERSHIP.sheet}'")
+    described = fingerprint_rows(lines, ("sheet", *_CELLS)).withColumns(
+        {
+            "benefit": F.lit(VISION.benefit),
+            "subscriber_name": strip_text("subscriber_name"),
+            "tier": map_tier("contract_type", VISION),
+            "activity": F.expr(f"IF(reason_code IS NULL, 'Activity', '{RETRO_ACTIVITY}')"),
+            "is_retro": F.expr("reason_code IS NOT NULL"),
+            "is_cobra": F.expr("cobra_end_date IS NOT NULL"),
+        }
+    )
+    return described.select(*FILE, "fingerprint", "benefit", "activity", *_LINE_LAYOUT)
 
 
 def unreadable_amounts(grid: DataFrame) -> DataFrame:
     """The file, sheet and row of every line whose amount is not a number."""
-    failed = _with_cost(_billed_rows(grid)).where("amount IS NOT NULL AND cost IS NULL")
+    failed = _billed_rows(grid).where(~is_number(money_digits("amount")))
     return failed.select(*SHEET, "row_no", "amount")
 
 
@@ -85,22 +94,3 @@ def _billed_rows(grid: DataFrame) -> DataFrame:
     """Rows without a product type are end notes and totals."""
     rows = null_tokens(sheet_table(grid, MEMBERSHIP, CHANGES), _CELLS)
     return require_columns(rows, "product_type")
-
-
-def _with_cost(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("cost", parse_money(F.col("amount")))
-
-
-def _as_lines(rows: DataFrame) -> DataFrame:
-    priced = _with_cost(rows).where("amount IS NULL OR cost IS NOT NULL")
-    lines = drop_zero_amounts(priced, "cost", unless=f"sheet = '{MEMBERSHIP.sheet}'").withColumns(
-        {
-            "benefit": F.lit(VISION.benefit),
-            "subscriber_name": strip_text("subscriber_name"),
-            "tier": map_tier("contract_type", VISION),
-            "activity": F.expr(f"IF(reason_code IS NULL, 'Activity', '{RETRO_ACTIVITY}')"),
-            "is_retro": F.expr("reason_code IS NOT NULL"),
-            "is_cobra": F.expr("cobra_end_date IS NOT NULL"),
-        }
-    )
-    return select_report(lines, ("benefit", "activity", *_LINE_LAYOUT))

@@ -10,6 +10,7 @@ from tieout.plans.quality.extracts import (
 from tieout.plans.quality.postings import (
     cobra_signal_conflicts,
     journal_inflation_report,
+    off_card_premiums,
     rate_card_check,
 )
 
@@ -18,6 +19,7 @@ __all__ = [
     "extract_column_profile",
     "journal_inflation_report",
     "missing_input_report",
+    "off_card_premiums",
     "payroll_row_validation",
     "rate_card_check",
     "resent_payroll_diff",

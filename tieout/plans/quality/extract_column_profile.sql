@@ -8,12 +8,12 @@ WITH cells AS (
     UNION ALL
     SELECT 'payroll_deductions', bill_month, column_name, text
     FROM payroll_deductions UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS('number|ssn|code')))
-), judged AS (
+), sorted_out AS (
     SELECT *, CASE WHEN text NOT IN ($missing_tokens) THEN text END AS real_text FROM cells
 )
 SELECT table_name, bill_month, column_name, count(*) AS row_count,
        count(*) - count(text) AS null_count, count(text) - count(real_text) AS token_count,
        count(*) FILTER (real_text != trim(real_text, $whitespace)) AS padded_count,
        count(DISTINCT real_text) AS distinct_count, max(length(real_text))::INT AS max_length
-FROM judged
+FROM sorted_out
 GROUP BY ALL

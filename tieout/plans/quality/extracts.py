@@ -1,5 +1,7 @@
 """Checks on the delivered files themselves, before they are merged."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tieout.plans.loads.extracts import PAYROLL_COLUMNS
 from tieout.profiles import BENEFIT_CODES, MEDICAL, TIERS
 from tieout.schemas import DATA_COLUMNS, FILE, HR_EXTRACTS, LANDING_TABLES, MONEY, SCOPE
 from tieout.sinks.versioned import publish
-from tieout.sources.tables import Tables
+from tieout.sources.tables import Data, open_tables
 from tieout.workspace import fresh_folder
 
 # The columns that loads filter or map by exact value: table, column and the known values.
@@ -28,31 +30,34 @@ _CODED_FIELDS = (
 )
 
 
-def unmapped_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_code_report(spark: SparkSession, data: Data) -> DataFrame:
     """List the codes and tiers that exact matching drops, with the value each probably means."""
-    tables = Tables(spark, data_dir)
-    unknown = (
-        tables[table]
-        .where(f"{field} NOT IN ({sql_list((*known, *MISSING_TOKENS))})")
-        .select(
-            *SCOPE,
-            F.lit(field).alias("field"),
-            F.col(field).alias("raw_value"),
-            map_codes(ascii_lower(strip_text(field)), {k.lower(): k for k in known}).alias("likely"),
+    tables = open_tables(spark, data)
+
+    def unknown_values(table: str, field: str, known: Sequence[str]) -> DataFrame:
+        likely = map_codes(ascii_lower(strip_text(field)), {code.lower(): code for code in known})
+        return (
+            tables[table]
+            .where(f"{field} NOT IN ({sql_list((*known, *MISSING_TOKENS))})")
+            .withColumn("likely_value", likely)
+            .selectExpr(*SCOPE, f"'{field}' AS field", f"{field} AS raw_value", "likely_value")
+        )
+
+    return (
+        stack_lines(*(unknown_values(*coded) for coded in _CODED_FIELDS))
+        .groupBy("field", "raw_value", "likely_value")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("employer_id").alias("employer_count"),
+            F.min("bill_month").alias("first_month"),
+            F.max("bill_month").alias("last_month"),
         )
-        for table, field, known in _CODED_FIELDS
+        .selectExpr("* EXCEPT (likely_value)", "likely_value")
     )
-    values = stack_lines(*unknown).groupBy("field", "raw_value", "likely")
-    return values.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("employer_id").alias("employer_count"),
-        F.min("bill_month").alias("first_month"),
-        F.max("bill_month").alias("last_month"),
-    ).selectExpr("* EXCEPT (likely)", "likely AS likely_value")
 
 
 def payroll_row_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Point to the payroll rows that cannot be matched or do not add up, by file and row.
 
@@ -60,22 +65,21 @@ def payroll_row_validation(
     so it can be passed on without disclosing an SSN.
     """
     flags = {
-        "no_number": strip_text("employee_number") == "",
-        "bad_ssn": ~is_ssn(clean_identifier("ssn", " ")),
+        "no_number": F.coalesce(strip_text("employee_number") == "", F.lit(True)),
+        "bad_ssn": F.coalesce(~is_ssn(clean_identifier("ssn", " ")), F.lit(True)),
         "no_code": F.expr("deduction_benefit_code IS NULL"),
         "no_total": F.expr("payroll_total IS NULL"),
         "bad_sum": F.expr("(employee_amount + employer_amount != payroll_total) IS TRUE"),
     }
-    rows = null_tokens(Tables(spark, data_dir)["payroll_deductions"], PAYROLL_COLUMNS)
-    checked = rows.withColumns({name: F.coalesce(test, F.lit(True)) for name, test in flags.items()})
+    rows = null_tokens(open_tables(spark, data)["payroll_deductions"], PAYROLL_COLUMNS)
     output_dir = output_dir or fresh_folder(spark, "payroll-validation")
-    failing = publish(checked.where(" OR ".join(flags)), f"{output_dir}/quarantine")
+    failing = publish(rows.withColumns(flags).where(" OR ".join(flags)), f"{output_dir}/quarantine")
     return failing.select(*FILE, "row_no", *flags)
 
 
-def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Profile the text columns of the HR extracts month by month, to catch exports that break."""
-    tables, column = Tables(spark, data_dir), ("table_name", "bill_month", "column_name")
+    tables, column = open_tables(spark, data), ("table_name", "bill_month", "column_name")
 
     def cells(table: str) -> DataFrame:
         texts = [name for name, kind in DATA_COLUMNS[table].items() if kind == "string"]
@@ -99,12 +103,12 @@ def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def missing_input_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_input_report(spark: SparkSession, data: Data) -> DataFrame:
     """List the extracts and invoices that never arrived, which would look like a month of issues.
 
     An employer owes every input that it has ever delivered, from its first month to its last.
     """
-    tables, employer = Tables(spark, data_dir), Window.partitionBy("employer_id")
+    tables, employer = open_tables(spark, data), Window.partitionBy("employer_id")
     rows = (
         stamp_constants(tables[name].select(*SCOPE), table_name=name)
         for name in LANDING_TABLES.values()
@@ -116,8 +120,8 @@ def missing_input_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("employer_id", "table_name")
         .agg(F.collect_list(F.struct("bill_month", "count")).alias("deliveries"))
     )
-    months = F.col("deliveries.bill_month")
-    first, last = F.min(F.array_min(months)).over(employer), F.max(F.array_max(months)).over(employer)
+    first = F.min(F.array_min("deliveries.bill_month")).over(employer)
+    last = F.max(F.array_max("deliveries.bill_month")).over(employer)
     return (
         histories.withColumn("calendar", F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
         .selectExpr("*", "explode(calendar) AS due")
@@ -133,10 +137,10 @@ def missing_input_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resent_payroll_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show deductions whose amount changed in a resent file, since the merge keeps both versions."""
+def resent_payroll_diff(spark: SparkSession, data: Data) -> DataFrame:
+    """Show deductions whose amount changed in a resent file, as the merge keeps both versions."""
     identity = ("employee_number", "deduction_benefit_code")
-    rows = null_tokens(Tables(spark, data_dir)["payroll_deductions"], identity)
+    rows = null_tokens(open_tables(spark, data)["payroll_deductions"], identity)
     versions = (
         require_columns(rows, *identity)
         .withColumn("employee_number", strip_text("employee_number"))
@@ -144,16 +148,14 @@ def resent_payroll_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("received_at").alias("received_at"), money_sum("payroll_total").alias("total"))
     )
     version = F.struct("received_at", "source_file", "total")
-    return (
-        versions.groupBy(*SCOPE, *identity)
-        .agg(F.count("*").alias("versions"), F.min(version).alias("old"), F.max(version).alias("new"))
-        .where("old.total != new.total")
-        .selectExpr(
-            "* EXCEPT (old, new)",
-            "old.source_file AS first_file",
-            "new.source_file AS last_file",
-            "old.total AS first_total",
-            "new.total AS last_total",
-            f"CAST(new.total - old.total AS {MONEY}) AS difference",
-        )
+    deductions = versions.groupBy(*SCOPE, *identity).agg(
+        F.count("*").alias("versions"), F.min(version).alias("old"), F.max(version).alias("new")
+    )
+    return deductions.where("old.total != new.total").selectExpr(
+        "* EXCEPT (old, new)",
+        "old.source_file AS first_file",
+        "new.source_file AS last_file",
+        "old.total AS first_total",
+        "new.total AS last_total",
+        f"CAST(new.total - old.total AS {MONEY}) AS difference",
     )

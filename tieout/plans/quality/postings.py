@@ -4,20 +4,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.totals import counted_rows, counted_sum
-from tieout.operators.allocation import attach_settings, on_cobra_account, on_own_account
+from tieout.operators.allocation import (
+    attach_settings,
+    lookup_rate,
+    on_cobra_account,
+    on_own_account,
+    tier_rates,
+)
 from tieout.operators.columns import require_columns, select_report, stack_lines, stamp_constants
-from tieout.plans.loads.extracts import load_census, load_employees, load_payroll
-from tieout.plans.loads.medical import load_medical_lines
+from tieout.operators.copies import merge_extracts
+from tieout.plans.loads.extracts import clean_census, clean_employees, clean_payroll
+from tieout.plans.loads.medical import clean_medical_lines
+from tieout.plans.loads.vision import clean_vision_lines
 from tieout.profiles import MEDICAL
 from tieout.schemas import INVOICE, MONEY, SCOPE
-from tieout.sources.tables import Tables
+from tieout.sources.tables import Data, open_tables
 
 
-def rate_card_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_card_check(spark: SparkSession, data: Data) -> DataFrame:
     """Find rates whose shares don't add up, or that an earlier rate of equal premium hides."""
     same_premium = Window.partitionBy(*INVOICE, "premium").orderBy("tier_no")
     earlier = same_premium.rowsBetween(Window.unboundedPreceding, -1)
-    rates = Tables(spark, data_dir)["rate_cards"].select(
+    rates = open_tables(spark, data)["rate_cards"].select(
         *INVOICE,
         "tier_no",
         "tier",
@@ -29,18 +37,40 @@ def rate_card_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.where("share_gap != 0 OR shadowed_by IS NOT NULL")
 
 
-def journal_inflation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_card_premiums(spark: SparkSession, data: Data) -> DataFrame:
+    """Find billed amounts that match no rate, so that the split books all of them to the employer.
+
+    Covers medical and vision lines other than COBRA. `employee_share` is what would have fallen
+    to the employees at the proportions of the billed tier's rate, or null without such a rate.
+    """
+    tables, tier = open_tables(spark, data), [*INVOICE, "tier"]
+    lines = stack_lines(
+        clean_medical_lines(tables["medical_invoice"]), clean_vision_lines(tables["vision_sheets"])
+    )
+    amounts = (
+        merge_extracts(lines.where("NOT is_cobra AND cost != 0"), "benefit", "tier", "cost")
+        .groupBy(*tier, "cost")
+        .agg(counted_rows().alias("bill_lines"), counted_sum("cost").alias("billed"))
+    )
+    off_card = lookup_rate(amounts, tables["rate_cards"]).where("ee_cost IS NULL")
+    return off_card.join(tier_rates(tables["rate_cards"]), tier, "left").selectExpr(
+        *amounts.columns,
+        f"try_cast(try_divide(billed * rate.ee_cost, rate.premium) AS {MONEY}) AS employee_share",
+    )
+
+
+def journal_inflation_report(spark: SparkSession, data: Data) -> DataFrame:
     """Show whose repeated HR rows multiply medical lines, and how much the journal overstates."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     sides = {
-        "bill_lines": load_medical_lines(tables["medical_invoice"]),
-        "payroll_rows": load_payroll(tables["payroll_deductions"], MEDICAL.benefit),
-        "census_rows": load_census(tables["benefit_census"], MEDICAL.benefit),
-        "master_rows": load_employees(tables["employee_master"]),
+        "bill_lines": clean_medical_lines(tables["medical_invoice"]),
+        "payroll_rows": clean_payroll(tables["payroll_deductions"], MEDICAL.benefit),
+        "census_rows": clean_census(tables["benefit_census"], MEDICAL.benefit),
+        "master_rows": clean_employees(tables["employee_master"]),
     }
     rows = stack_lines(*(stamp_constants(side, side=name) for name, side in sides.items()))
     members = (
-        require_columns(rows, "ssn")
+        merge_extracts(require_columns(rows, "ssn"), "side", "ssn", "is_retro", "cost")
         .groupBy(*SCOPE, "ssn")
         .agg(
             *(counted_rows(f"side = '{name}'").alias(name) for name in sides),
@@ -48,6 +78,7 @@ def journal_inflation_report(spark: SparkSession, data_dir: str) -> DataFrame:
             counted_sum("cost", "is_retro").alias("retro_cost"),
             counted_sum("cost", "NOT is_retro").alias("current_cost"),
         )
+        .where("bill_lines > 0")
         .selectExpr(
             "*",
             "greatest(master_rows, 1) AS per_retro",
@@ -64,12 +95,12 @@ def journal_inflation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where("audit_rows > bill_lines")
 
 
-def cobra_signal_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def cobra_signal_conflicts(spark: SparkSession, data: Data) -> DataFrame:
     """Find medical billing accounts on which routing, split and audit disagree about COBRA."""
-    tables = Tables(spark, data_dir)
+    tables, account = open_tables(spark, data), ("account_name_detail", "is_cobra")
     accounts = (
-        load_medical_lines(tables["medical_invoice"])
-        .groupBy(*SCOPE, "account_name_detail", "is_cobra")
+        merge_extracts(clean_medical_lines(tables["medical_invoice"]), *account, "cost")
+        .groupBy(*SCOPE, *account)
         .agg(counted_rows().alias("bill_lines"), counted_sum("cost").alias("billed"))
     )
     signals = {
@@ -77,6 +108,6 @@ def cobra_signal_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "split_cobra": on_cobra_account(),
         "audited_cobra": F.col("is_cobra"),
     }
-    judged = attach_settings(accounts, tables["employers"], MEDICAL).withColumns(signals)
-    conflicts = judged.where(F.least(*signals) != F.greatest(*signals))
+    compared = attach_settings(accounts, tables["employers"], MEDICAL).withColumns(signals)
+    conflicts = compared.where(F.least(*signals) != F.greatest(*signals))
     return select_report(conflicts, ("account_name_detail", *signals, "bill_lines", "billed"))

@@ -1,31 +1,33 @@
 """The three end-to-end runs, each for every employer at once.
 
 They read XLSX files from `input_dir/<employer_id>/<yyyy-MM>/<file_kind>/`, or without an
-`input_dir` from the table `inbox_workbooks`. Settings, rates and the crosswalk come from
-`data_dir`. Each scope's files go to a folder of its own below `output_dir`, where a rerun
-replaces them. A scope with a bad or missing workbook is reported and affects no other.
+`input_dir` from the table `inbox_workbooks`. Settings, rates and the crosswalk come from `data`.
+Each scope's files go to a folder of its own below `output_dir`, where a rerun replaces them; the
+table `runs/<benefit>/files` lists the current ones. A scope with a bad or missing workbook is
+reported and affects no other.
 """
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.totals import counted_rows, counted_sum, money_sum
-from tieout.operators.copies import expand_copies
+from tieout.operators.columns import stack_lines
 from tieout.operators.ordering import order_by_member
-from tieout.plans.audits.life import compare_coverages, identify_premiums
-from tieout.plans.audits.reconciliation import Reconciliation, reconcile_medical, reconcile_vision
-from tieout.plans.audits.tiered import unmatched_members
+from tieout.plans.audits.life import COVERAGE_AUDIT, LONG_BILL, reconcile_life
+from tieout.plans.audits.reconciliation import Reconciliation
+from tieout.plans.audits.tiered import unmatched_subscribers
 from tieout.plans.ledger.exports import compute_results, write_packs
 from tieout.plans.ledger.journals import DEFAULT_RUN_DATE
-from tieout.plans.loads.extracts import clean_crosswalk
 from tieout.plans.loads.life import unreadable_premiums
 from tieout.plans.loads.vision import unreadable_amounts
 from tieout.plans.runs.delivery import Delivery
+from tieout.profiles import LIFE, MEDICAL, VISION, TieredProfile
 from tieout.schemas import SCOPE
-from tieout.sinks.reports import export_table, write_journal_csv
-from tieout.sources.tables import Tables
+from tieout.session import side_by_side
+from tieout.sinks.reports import export_reports, table_pack, write_journal_csv
+from tieout.sources.tables import Data, open_tables
 from tieout.workspace import materialize
 
 _TIERED_EXTRACTS = ("employee", "census", "payroll")
@@ -34,21 +36,22 @@ _LIFE_EXTRACTS = ("employee", "payroll")
 
 def medical_reconciliation_run(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     input_dir: str | None = None,
     output_dir: str | None = None,
     run_date: dt.date = DEFAULT_RUN_DATE,
     month_label: str | None = None,
 ) -> DataFrame:
     """Reconcile medical workbooks into a journal CSV and audit workbooks; report on each scope."""
-    delivery = Delivery(Tables(spark, data_dir), "medical", _TIERED_EXTRACTS, input_dir, output_dir)
-    medical = reconcile_medical(delivery.tables)
-    return delivery.finish(*_post_and_export(medical, delivery.output_dir, run_date, month_label))
+    settings = open_tables(spark, data)
+    delivery = Delivery(settings, MEDICAL.benefit, _TIERED_EXTRACTS, input_dir, output_dir)
+    figures, files = _post_and_export(delivery, MEDICAL, run_date, month_label)
+    return delivery.finish(figures, files=files)
 
 
 def vision_reconciliation_run(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     input_dir: str | None = None,
     output_dir: str | None = None,
     run_date: dt.date = DEFAULT_RUN_DATE,
@@ -58,53 +61,62 @@ def vision_reconciliation_run(
 
     Lines with unreadable amounts, and names that the crosswalk lacks, are recorded for follow-up.
     """
-    delivery = Delivery(Tables(spark, data_dir), "vision", _TIERED_EXTRACTS, input_dir, output_dir)
-    vision = reconcile_vision(delivery.tables)
-    figures = _post_and_export(vision, delivery.output_dir, run_date, month_label)
-    crosswalk = clean_crosswalk(delivery.tables["subscriber_crosswalk"])
-    unmatched = materialize(unmatched_members(vision.lines["vision"], crosswalk))
-    delivery.record("unmatched_names", unmatched)
-    delivery.record("quarantine", unreadable_amounts(delivery.tables["vision_sheets"]))
-    names = unmatched.groupBy(*SCOPE).agg(F.count("*").alias("unmatched_names"))
-    return delivery.finish(*figures, names)
+    settings = open_tables(spark, data)
+    delivery = Delivery(settings, VISION.benefit, _TIERED_EXTRACTS, input_dir, output_dir)
+    (figures, files), unmatched = side_by_side(
+        spark,
+        lambda: _post_and_export(delivery, VISION, run_date, month_label),
+        lambda: materialize(unmatched_subscribers(spark, delivery.tables)),
+    )
+    return delivery.finish(
+        [*figures, unmatched.groupBy(*SCOPE).agg(F.count("*").alias("unmatched_names"))],
+        files=files,
+        unmatched_names=unmatched,
+        quarantine=unreadable_amounts(delivery.tables["vision_sheets"]),
+    )
 
 
 def life_reconciliation_run(
-    spark: SparkSession, data_dir: str, input_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession, data: Data, input_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Reconcile life workbooks into long bill and audit workbooks; report on each scope."""
-    delivery = Delivery(Tables(spark, data_dir), "life", _LIFE_EXTRACTS, input_dir, output_dir)
-    long_bill = materialize(identify_premiums(delivery.tables))
-    audit = materialize(compare_coverages(long_bill, delivery.tables))
-    for name, rows in (("Long_Bill", long_bill), ("Coverage_Audit", audit)):
-        ordered = expand_copies(order_by_member(rows), numbered="line_no")
-        export_table(ordered, delivery.output_dir, name, "xlsx")
-    delivery.record("quarantine", unreadable_premiums(delivery.tables["life_sheets"]))
+    settings = open_tables(spark, data)
+    delivery = Delivery(settings, LIFE.benefit, _LIFE_EXTRACTS, input_dir, output_dir)
+    long_bill, audit = reconcile_life(delivery.tables)
+    packs = [
+        table_pack(LONG_BILL, delivery.done, order_by_member(long_bill)),
+        table_pack(COVERAGE_AUDIT, delivery.done, order_by_member(audit)),
+    ]
     billed = counted_rows().alias("bill_rows"), counted_sum("invoice_sum").alias("bill_total")
-    deducted = counted_sum("payroll_total").alias("deducted_total")
+    audited = *_rows_and_issues("audit"), counted_sum("payroll_total").alias("deducted_total")
     return delivery.finish(
-        long_bill.groupBy(*SCOPE).agg(*billed),
-        audit.groupBy(*SCOPE).agg(*_rows_and_issues("audit"), deducted),
+        [long_bill.groupBy(*SCOPE).agg(*billed), audit.groupBy(*SCOPE).agg(*audited)],
+        files=export_reports(packs, SCOPE, delivery.output_dir),
+        quarantine=unreadable_premiums(delivery.tables["life_sheets"]),
     )
 
 
 def _post_and_export(
-    reconciliation: Reconciliation, output_dir: str, run_date: dt.date, month_label: str | None
-) -> list[DataFrame]:
-    """Write each invoice's three files, and return the run's figures per scope."""
-    results = compute_results(reconciliation, run_date, month_label)
-    write_journal_csv(results.journal, output_dir, month_label)
-    write_packs(reconciliation, results, output_dir, month_label)
+    delivery: Delivery, profile: TieredProfile, run_date: dt.date, month_label: str | None
+) -> tuple[list[DataFrame], DataFrame]:
+    """Write each invoice's three files; return the figures per scope and the list of files."""
+    results = compute_results(Reconciliation(delivery.tables, profile), run_date, month_label)
+    manifests = side_by_side(
+        delivery.tables.spark,
+        lambda: write_journal_csv(results.journal, delivery.output_dir, month_label),
+        lambda: write_packs(results, [profile], delivery.output_dir, month_label),
+    )
     debits = money_sum("amount", "entry_type = 'D'").alias("debit_total")
-    return [
+    figures = [
         results.bill_audit.groupBy(*SCOPE).agg(*_rows_and_issues("audit")),
         results.enrollment_audit.groupBy(*SCOPE).agg(*_rows_and_issues("enrollment")),
         results.journal.groupBy(*SCOPE).agg(F.count("*").alias("journal_rows"), debits),
         results.totals.select(*SCOPE, "message"),
     ]
+    return figures, stack_lines(*manifests)
 
 
-def _rows_and_issues(prefix: str) -> list:
+def _rows_and_issues(prefix: str) -> list[Column]:
     return [
         counted_rows().alias(f"{prefix}_rows"),
         counted_rows("audit LIKE 'Issue%'").alias(f"{prefix}_issues"),

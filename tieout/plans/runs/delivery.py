@@ -1,20 +1,26 @@
 """What the carriers' runs share: admitting each scope's workbooks, and reporting on the run."""
 
+import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import text_array
+from tieout.operators.columns import stack_lines
 from tieout.plans.intake.landing import land_table
 from tieout.plans.intake.scanning import scan_inbox
 from tieout.plans.intake.validation import validate_workbooks
 from tieout.schemas import LANDING_TABLES, SCOPE
+from tieout.session import side_by_side
 from tieout.sinks.versioned import VersionedTable
 from tieout.sources.tables import Tables
 from tieout.sources.workbooks import INBOX_PATTERN, worksheet_rows
 from tieout.workspace import fresh_folder, materialize
 
+_log = logging.getLogger(__name__)
+
 
 class Delivery:
     """One benefit's invoices and the HR workbooks that go with them, decoded and validated.
@@ -31,43 +37,55 @@ class Delivery:
         input_dir: str | None,
         output_dir: str | None,
     ):
-        self.benefit = benefit
-        self.output_dir = output_dir or fresh_folder(settings.spark, f"{benefit}-run")
-        kinds = (benefit, *extracts)
+        self._spark, kinds = settings.spark, (benefit, *extracts)
+        self.output_dir = output_dir or fresh_folder(self._spark, f"{benefit}-run")
+        self._records_dir = f"{self.output_dir}/runs/{benefit}"
         pattern = input_dir and f"{input_dir}/{INBOX_PATTERN}"
         scanned = materialize(scan_inbox(settings, pattern, kinds), "file_kind")
         self._files = materialize(validate_workbooks(scanned))
-        self._scopes = materialize(_judge_scopes(self._files, benefit, kinds))
-        done = self._scopes.where("status = 'done'")
-        grid = worksheet_rows(scanned).join(done, list(SCOPE), "semi")
-        landed = {LANDING_TABLES[kind]: land_table(grid, kind) for kind in kinds}
-        self.tables = settings.replacing(**landed)
-
-    def record(self, name: str, rows: DataFrame) -> None:
-        """Replace this delivery's scopes in the table `_runs/<benefit>/<name>` of the output."""
-        path = f"{self.output_dir}/_runs/{self.benefit}/{name}"
-        VersionedTable(rows.sparkSession, path, SCOPE).replace(rows, cleared=self._scopes)
+        self._scopes = materialize(_scope_statuses(self._files, benefit, kinds))
+        self.done = self._scopes.where("status = 'done'").select(*SCOPE)
+        grid = worksheet_rows(scanned).join(self.done, list(SCOPE), "semi")
+        landed = side_by_side(
+            self._spark, *(partial(materialize, land_table(grid, kind)) for kind in kinds)
+        )
+        self.tables = settings.replacing(**dict(zip(map(LANDING_TABLES.get, kinds), landed)))
 
-    def finish(self, *figures: DataFrame) -> DataFrame:
+    def finish(self, figures: Sequence[DataFrame], **findings: DataFrame) -> DataFrame:
         """Record and return each scope's status with its figures, which are null unless done.
 
-        The recorded tables name the absent kinds and the failing files, and quote no cell.
+        The status, the rejected files and the `findings` become tables in `runs/<benefit>`, where
+        they replace what earlier runs said about these scopes. The first two quote no cell.
         """
-        report, defaults = self._scopes, {}
-        for per_scope in figures:
-            report = report.join(per_scope, list(SCOPE), "left")
-            for name, kind in per_scope.drop(*SCOPE).dtypes:
-                if kind != "string":
-                    zero = F.expr(f"IF(status = 'done', CAST(0 AS {kind}), NULL)")
-                    defaults[name] = F.coalesce(name, zero)
-        report = materialize(report.withColumns(defaults))
-        rejected = self._files.where("status != 'ok'").join(self._scopes, list(SCOPE), "semi")
-        self.record("rejected_files", rejected)
-        self.record("status", report)
+        findings["rejected_files"] = self._files.where("status != 'ok'").join(
+            self._scopes, list(SCOPE), "semi"
+        )
+        report, *_ = side_by_side(
+            self._spark,
+            lambda: materialize(self._with_figures(figures)),
+            *(partial(self._record, name, rows) for name, rows in findings.items()),
+        )
+        self._record("status", report)
+        _log.info("The run's status and findings are in %s", self._records_dir)
         return report.drop("absent_kinds")
 
+    def _with_figures(self, figures: Sequence[DataFrame]) -> DataFrame:
+        stacked = stack_lines(*figures)
+        types = dict(stacked.drop(*SCOPE).dtypes)
+        per_scope = stacked.groupBy(*SCOPE).agg(*(F.max(name).alias(name) for name in types))
+        zero_if_done = {
+            name: F.expr(f"coalesce({name}, IF(status = 'done', CAST(0 AS {kind}), NULL))")
+            for name, kind in types.items()
+            if kind != "string"
+        }
+        return self._scopes.join(per_scope, list(SCOPE), "left").withColumns(zero_if_done)
+
+    def _record(self, name: str, rows: DataFrame) -> None:
+        table = VersionedTable(self._spark, f"{self._records_dir}/{name}", SCOPE)
+        table.replace(rows, cleared=self._scopes)
+
 
-def _judge_scopes(files: DataFrame, benefit: str, kinds: Sequence[str]) -> DataFrame:
+def _scope_statuses(files: DataFrame, benefit: str, kinds: Sequence[str]) -> DataFrame:
     scopes = files.groupBy(*SCOPE).agg(
         F.expr("any(status != 'ok') AS has_failure"),
         F.array_except(text_array(kinds), F.collect_set("file_kind")).alias("absent_kinds"),

@@ -3,48 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import months_apart
 from tieout.functions.text import is_ssn
-from tieout.functions.totals import counted_sum, money_sum
-from tieout.functions.verdicts import has_left
+from tieout.functions.totals import counted_rows, counted_sum
+from tieout.operators.allocation import tier_rates
 from tieout.operators.columns import require_columns, select_report, stack_lines
-from tieout.operators.copies import expand_copies
-from tieout.operators.matching import NAME
+from tieout.operators.copies import expand_copies, merge_extracts
 from tieout.operators.skew import attach_summary
-from tieout.plans.loads.extracts import clean_census, clean_crosswalk, clean_employees, load_payroll
-from tieout.plans.loads.medical import clean_medical_lines, load_medical_lines
+from tieout.plans.loads.extracts import (
+    clean_census,
+    clean_crosswalk,
+    clean_employees,
+    clean_payroll,
+)
+from tieout.plans.loads.medical import active_medical_lines, clean_medical_lines
 from tieout.plans.loads.vision import clean_vision_lines
-from tieout.profiles import MEDICAL, VISION, TieredProfile
-from tieout.schemas import MONEY, PERSON, SCOPE
-from tieout.sources.tables import Tables
+from tieout.profiles import MEDICAL, ONE_CENT, VISION, TieredProfile
+from tieout.schemas import INVOICE, NAME, PERSON, SCOPE
+from tieout.sources.tables import Data, open_tables
 
-# How long coverage may normally be continued after leaving.
-COBRA_MONTHS = 18
 
+def deducted_not_billed(spark: SparkSession, data: Data) -> DataFrame:
+    """Find employees who pay for coverage that the carrier does not bill, and may be uninsured.
 
-def deducted_not_billed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find employees who pay for coverage that the carrier does not bill, and may be uninsured."""
-    tables = Tables(spark, data_dir)
+    `invoice_present` tells them from the months whose whole invoice is missing.
+    """
+    tables = open_tables(spark, data)
+    shown = ("benefit", "employee_number", "ssn", "employee_amount", "payroll_total")
 
     def unbilled(profile: TieredProfile, lines: DataFrame, identified: DataFrame) -> DataFrame:
         member = [*SCOPE, profile.member_key]
         billed = identified.where("NOT is_retro").select(*member).distinct()
+        payroll = clean_payroll(tables["payroll_deductions"], profile.benefit)
+        rows = merge_extracts(attach_summary(payroll, billed, member, "anti"), *shown)
         invoices = lines.selectExpr(*SCOPE, "true AS invoiced").distinct()
-        payroll = load_payroll(tables["payroll_deductions"], profile.benefit)
-        return attach_summary(attach_summary(payroll, billed, member, "anti"), invoices, SCOPE, "left")
+        return attach_summary(rows, invoices, SCOPE, "left")
 
     medical = clean_medical_lines(tables["medical_invoice"])
     vision = clean_vision_lines(tables["vision_sheets"])
     names = vision.select(*SCOPE, "subscriber_name", "is_retro").distinct()
-    numbered = names.join(clean_crosswalk(tables["subscriber_crosswalk"]), list(NAME))
-    rows = stack_lines(unbilled(MEDICAL, medical, medical), unbilled(VISION, names, numbered))
-    layout = ("benefit", "employee_number", "ssn", "employee_amount", "payroll_total")
-    return expand_copies(select_report(rows, (*layout, "invoiced IS TRUE AS invoice_present")))
+    numbered = names.join(clean_crosswalk(tables["subscriber_crosswalk"]).distinct(), list(NAME))
+    both = stack_lines(unbilled(MEDICAL, medical, medical), unbilled(VISION, names, numbered))
+    return expand_copies(select_report(both, (*shown, "invoiced IS TRUE AS invoice_present")))
 
 
-def billed_not_enrolled(spark: SparkSession, data_dir: str) -> DataFrame:
+def billed_not_enrolled(spark: SparkSession, data: Data) -> DataFrame:
     """Find medical lines for people whom HR does not list as enrolled, and when it did or will."""
-    tables = Tables(spark, data_dir)
+    tables, shown = open_tables(spark, data), ("ssn", "subscriber_full_name", "cost")
     census = clean_census(tables["benefit_census"], MEDICAL.benefit)
     sightings = stack_lines(
         census.selectExpr(*PERSON, "bill_month AS enrolled"),
@@ -53,57 +57,23 @@ def billed_not_enrolled(spark: SparkSession, data_dir: str) -> DataFrame:
     months = sightings.groupBy(*PERSON).agg(
         F.collect_set("enrolled").alias("enrolled"), F.collect_set("employed").alias("employed")
     )
-    lines = load_medical_lines(tables["medical_invoice"]).where("NOT is_retro AND NOT is_cobra")
+    lines = merge_extracts(active_medical_lines(tables["medical_invoice"]), *shown)
     known = attach_summary(lines, months, PERSON, "left")
-    layout = (
-        "ssn",
-        "subscriber_full_name",
-        "cost",
+    findings = (
         "array_max(filter(enrolled, month -> month < bill_month)) AS last_enrolled",
         "array_min(filter(enrolled, month -> month > bill_month)) AS next_enrolled",
         "array_contains(employed, bill_month) IS TRUE AS in_master",
     )
     strangers = known.where("array_contains(enrolled, bill_month) IS NOT TRUE")
-    return expand_copies(select_report(strangers, layout))
-
-
-def terminated_premium_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the medical premiums for months after someone left, net of credits, to claim back.
+    return expand_copies(select_report(strangers, (*shown, *findings)))
 
-    Someone is a leaver if all their rows in the latest employee list that has them say so.
-    """
-    tables = Tables(spark, data_dir)
-    leavers = (
-        clean_employees(tables["employee_master"])
-        .groupBy(*PERSON, "bill_month")
-        .agg(F.when(F.every(has_left()), F.max("termination_date")).alias("left_on"))
-        .groupBy(*PERSON)
-        .agg(F.max_by("left_on", "bill_month").alias("termination_date"))
-    )
-    premiums = (
-        load_medical_lines(tables["medical_invoice"])
-        .where("NOT is_cobra")
-        .groupBy(*PERSON, "covered_month")
-        .agg(counted_sum("cost", "cost > 0").alias("up"), counted_sum("-cost", "cost < 0").alias("down"))
-    )
-    return (
-        premiums.join(leavers, list(PERSON))
-        .where("covered_month > termination_date")
-        .groupBy(*PERSON, "termination_date")
-        .agg(
-            F.count("*").alias("months"),
-            money_sum("up").alias("charged"),
-            money_sum("down").alias("credited"),
-            money_sum("up - down").alias("unrecovered"),
-        )
-    )
 
-
-def double_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """Find people billed for medical coverage through more than one employer in one month."""
+    lines = clean_medical_lines(open_tables(spark, data)["medical_invoice"])
+    charges = lines.where(F.expr("NOT is_retro AND cost > 0") & is_ssn(F.col("ssn")))
     return (
-        load_medical_lines(Tables(spark, data_dir)["medical_invoice"])
-        .where(F.expr("NOT is_retro AND cost > 0") & is_ssn(F.col("ssn")))
+        merge_extracts(charges, "ssn", "is_cobra", "cost")
         .groupBy("bill_month", "ssn")
         .agg(
             F.sort_array(F.collect_set("employer_id")).alias("employer_ids"),
@@ -114,32 +84,35 @@ def double_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cobra_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List everyone on continued medical coverage, and what was billed beyond its time limit."""
-    tables = Tables(spark, data_dir)
-    months = (
-        load_medical_lines(tables["medical_invoice"])
-        .where("is_cobra AND NOT is_retro AND ssn IS NOT NULL")
-        .groupBy(*PERSON, "bill_month")
-        .agg(counted_sum("cost").alias("cost"))
-    )
-    departures = (
-        clean_employees(tables["employee_master"])
-        .where("termination_date IS NOT NULL")
-        .groupBy(*PERSON)
-        .agg(F.max("termination_date").alias("left_on"))
+def deduction_enrollment_audit(spark: SparkSession, data: Data) -> DataFrame:
+    """Check medical and vision deductions against the enrolled tier's rate, before any invoice.
+
+    This is the third side of the match, which the bill and enrollment audits only imply. It lists
+    the employees whose deductions are missing, unexpected or more than a cent off.
+    """
+    tables, member = open_tables(spark, data), [*INVOICE, "employee_number"]
+    payroll = clean_payroll(tables["payroll_deductions"], MEDICAL.benefit, VISION.benefit)
+    deducted = (
+        merge_extracts(payroll, "benefit", "employee_number", "payroll_total")
+        .groupBy(*member)
+        .agg(counted_rows().alias("payroll_rows"), counted_sum("payroll_total").alias("deducted"))
     )
-    past_limit = money_sum("cost", f"months_since > {COBRA_MONTHS}")
+    enrolled = latest_elections(clean_census(tables["benefit_census"]), member)
+    both = require_columns(enrolled.join(deducted, member, "full"), "employee_number")
+    finding = f"""CASE WHEN elections IS NULL THEN 'not_enrolled'
+                       WHEN payroll_rows IS NULL THEN 'not_deducted'
+                       WHEN expected IS NULL THEN 'no_rate'
+                       WHEN abs(deducted - expected) > {ONE_CENT} THEN 'wrong_amount' END"""
     return (
-        months.join(departures, list(PERSON), "left")
-        .withColumn("months_since", months_apart("bill_month", "left_on"))
-        .groupBy(*PERSON)
-        .agg(
-            F.min("bill_month").alias("first_month"),
-            F.max("bill_month").alias("last_month"),
-            F.count("*").alias("months"),
-            money_sum("cost").alias("billed"),
-            F.max("left_on").alias("termination_date"),
-            F.when(F.count("left_on") > 0, past_limit).alias("billed_past_limit"),
-        )
+        attach_summary(both, tier_rates(tables["rate_cards"]), [*INVOICE, "tier"], "left")
+        .selectExpr(*member, "tier", "rate.premium AS expected", "deducted", f"{finding} finding")
+        .where("finding IS NOT NULL")
+    )
+
+
+def latest_elections(census: DataFrame, member: list[str]) -> DataFrame:
+    """Per member, the number of `elections` and the `tier` of the one that arrived last."""
+    arrival = F.struct("received_at", "source_file", "row_no")
+    return census.groupBy(*member).agg(
+        F.count("*").alias("elections"), F.max_by("benefit_option", arrival).alias("tier")
     )

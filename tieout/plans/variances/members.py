@@ -1,73 +1,46 @@
 """Medical bill against payroll on each member's totals, rather than line by line."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.money import variance
 from tieout.functions.totals import counted_rows, counted_sum, money_sum
 from tieout.functions.verdicts import amount_code
 from tieout.operators.columns import require_columns, select_report, stack_lines
-from tieout.operators.skew import attach_summary
+from tieout.operators.copies import merge_extracts
 from tieout.operators.spans import mark_open, month_spans
 from tieout.plans.audits.reconciliation import reconcile_medical
-from tieout.plans.loads.extracts import load_payroll
-from tieout.plans.loads.medical import load_medical_lines
+from tieout.plans.loads.extracts import clean_payroll
+from tieout.plans.loads.medical import active_medical_lines
 from tieout.profiles import MEDICAL
-from tieout.schemas import MONEY, PERSON, SCOPE
-from tieout.sources.tables import Tables
+from tieout.schemas import FILE, MONEY, PERSON, SCOPE
+from tieout.sources.tables import Data, Tables, open_tables
 
 
-def member_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_variance(spark: SparkSession, data: Data) -> DataFrame:
     """Compare each member's medical bill and deductions on totals, in both directions.
 
     Unlike in the line audit, a deduction that is split over several rows raises no issue.
     """
-    return compare_members(Tables(spark, data_dir))
+    return compare_members(both_sides(open_tables(spark, data)))
 
 
-def compare_members(tables: Tables) -> DataFrame:
-    """One row per scope and SSN that is billed as an active employee, or has a deduction."""
-    lines = load_medical_lines(tables["medical_invoice"]).where("NOT is_retro AND NOT is_cobra")
-    payroll = load_payroll(tables["payroll_deductions"], MEDICAL.benefit)
-    both = stack_lines(
-        select_report(lines, ("ssn", "true AS on_bill", "cost AS amount")),
-        select_report(payroll, ("ssn", "false AS on_bill", "payroll_total AS amount")),
-    )
-    status = (
-        F.when(F.expr("bill_lines = 0"), "not_billed")
-        .when(F.expr("payroll_rows = 0"), "no_deduction")
-        .otherwise(amount_code(F.col("variance"), MEDICAL.tolerance))
-    )
-    return (
-        require_columns(both, "ssn")
-        .groupBy(*SCOPE, "ssn")
-        .agg(
-            counted_rows("on_bill").alias("bill_lines"),
-            counted_rows("NOT on_bill").alias("payroll_rows"),
-            counted_sum("amount", "on_bill").alias("billed"),
-            counted_sum("amount", "NOT on_bill").alias("deducted"),
-        )
-        .withColumn("variance", variance("billed", "deducted").cast(MONEY))
-        .withColumn("status", status)
-    )
-
-
-def issue_streaks(spark: SparkSession, data_dir: str, min_months: int = 2) -> DataFrame:
+def issue_streaks(spark: SparkSession, data: Data, min_months: int = 2) -> DataFrame:
     """Find medical discrepancies that persist month after month, and those still open."""
-    members = member_variance(spark, data_dir)
+    rows = both_sides(open_tables(spark, data))
     streaks = month_spans(
-        members.where("status != 'good'"),
+        compare_members(rows).where("status != 'good'"),
         PERSON,
         money_sum("variance").alias("total_variance"),
         F.max_by("status", "bill_month").alias("last_status"),
     )
-    return mark_open(streaks.where(F.col("months") >= min_months), members)
+    return mark_open(streaks.where(F.col("months") >= min_months), rows)
 
 
-def top_variances(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Give each employer's reviewer the members with the largest medical discrepancies."""
+def top_variances(spark: SparkSession, data: Data, top: int = 10) -> DataFrame:
+    """List each employer's members with the largest medical discrepancies over all months."""
     exposures = (
-        member_variance(spark, data_dir)
+        member_variance(spark, data)
         .where("status != 'good'")
         .groupBy(*PERSON)
         .agg(F.count("*").alias("issue_months"), money_sum("abs(variance)").alias("exposure"))
@@ -87,13 +60,13 @@ def top_variances(spark: SparkSession, data_dir: str, top: int = 10) -> DataFram
     )
 
 
-def employee_share_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_share_arrears(spark: SparkSession, data: Data) -> DataFrame:
     """Keep a running balance of what each employee owes for their share of medical premiums."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     lines = reconcile_medical(tables).split_lines().where("NOT is_cobra")
-    payroll = load_payroll(tables["payroll_deductions"], MEDICAL.benefit)
+    payroll = clean_payroll(tables["payroll_deductions"], MEDICAL.benefit)
     both = stack_lines(
-        select_report(lines, ("ssn", "ee_cost")), select_report(payroll, ("ssn", "employee_amount"))
+        select_report(lines, ("ssn", "ee_cost")), merge_extracts(payroll, "ssn", "employee_amount")
     )
     so_far = Window.partitionBy(*PERSON).orderBy("bill_month")
     return (
@@ -102,3 +75,37 @@ def employee_share_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(counted_sum("ee_cost").alias("due"), counted_sum("employee_amount").alias("withheld"))
         .withColumn("balance", F.sum(variance("due", "withheld")).over(so_far).cast(MONEY))
     )
+
+
+def both_sides(tables: Tables) -> DataFrame:
+    """Active employees' medical lines and deductions, unmerged, as `on_bill` and `amount`."""
+    lines = active_medical_lines(tables["medical_invoice"])
+    payroll = clean_payroll(tables["payroll_deductions"], MEDICAL.benefit)
+    row = (*FILE, "fingerprint", "ssn")
+    both = stack_lines(
+        lines.selectExpr(*row, "true AS on_bill", "cost AS amount"),
+        payroll.selectExpr(*row, "false AS on_bill", "payroll_total AS amount"),
+    )
+    return require_columns(both, "ssn")
+
+
+def compare_members(rows: DataFrame, *further: Column) -> DataFrame:
+    """Total `both_sides` per scope and SSN, with a `status` and any `further` aggregates."""
+    status = (
+        F.when(F.expr("bill_lines = 0"), "not_billed")
+        .when(F.expr("payroll_rows = 0"), "no_deduction")
+        .otherwise(amount_code(F.col("variance"), MEDICAL.tolerance))
+    )
+    return (
+        merge_extracts(rows, "ssn", "on_bill", "amount")
+        .groupBy(*SCOPE, "ssn")
+        .agg(
+            counted_rows("on_bill").alias("bill_lines"),
+            counted_rows("NOT on_bill").alias("payroll_rows"),
+            counted_sum("amount", "on_bill").alias("billed"),
+            counted_sum("amount", "NOT on_bill").alias("deducted"),
+            *further,
+        )
+        .withColumn("variance", variance("billed", "deducted").cast(MONEY))
+        .withColumn("status", status)
+    )

@@ -1,78 +1,118 @@
-"""Checking the carrier's arithmetic: its rates, and the credits with which it corrects itself."""
+"""Checking the arithmetic: the carrier's rates and credits, and payroll's rounding."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import months_apart
 from tieout.functions.totals import counted_rows
-from tieout.operators.columns import require_columns, select_report
-from tieout.operators.copies import expand_copies
+from tieout.operators.columns import require_columns, select_report, stack_lines
+from tieout.operators.copies import expand_copies, merge_extracts
+from tieout.operators.matching import MEMBER
 from tieout.operators.skew import attach_summary
-from tieout.plans.loads.medical import load_medical_lines
-from tieout.profiles import MEDICAL
+from tieout.plans.audits.reconciliation import Reconciliation
+from tieout.plans.loads.extracts import clean_payroll
+from tieout.plans.loads.medical import clean_medical_lines
+from tieout.profiles import MEDICAL, ONE_CENT, TIERED
 from tieout.schemas import MONEY, PERSON, SCOPE
-from tieout.sources.tables import Tables
+from tieout.sources.tables import Data, open_tables
 
 
-def billed_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find medical premiums that are not their tier's contracted rate, and say what they are."""
-    tables = Tables(spark, data_dir)
-    lines = load_medical_lines(tables["medical_invoice"]).where("NOT is_retro")
-    rates = contracted_rates(tables["rate_cards"])
-    priced = attach_summary(require_columns(lines, "tier", "cost"), rates, [*SCOPE, "tier"], "left")
+def billed_rate_check(spark: SparkSession, data: Data) -> DataFrame:
+    """Find medical premiums that are not their tier's agreed rate, and say what they are."""
+    tables = open_tables(spark, data)
+    lines = clean_medical_lines(tables["medical_invoice"]).where("NOT is_retro")
+    rates = medical_rate_history(tables["rate_cards"])
     finding = """CASE WHEN expected IS NULL THEN 'no_rate'
                       WHEN array_contains(earlier_premiums, cost) THEN 'old_rate'
                       WHEN array_contains(card_premiums, cost) THEN 'other_tier'
                       WHEN cost > 0 AND cost < expected THEN 'partial'
                       ELSE 'off_card' END AS finding"""
-    difference = f"CAST(cost - expected AS {MONEY}) AS difference"
-    layout = ("ssn", "tier", "cost", "expected", difference, finding)
-    return expand_copies(select_report(priced.where("cost IS DISTINCT FROM expected"), layout))
-
-
-def contracted_rates(rate_cards: DataFrame) -> DataFrame:
-    """Per scope and medical tier: its `expected` premium, its earlier ones, and all on the card."""
-    history = Window.partitionBy("employer_id", "tier").orderBy("bill_month")
-    premiums = F.collect_list("premiums")
-    earlier = premiums.over(history.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        rate_cards.where(F.col("benefit") == MEDICAL.benefit)
-        .groupBy(*SCOPE, "tier")
-        .agg(F.min_by("premium", "tier_no").alias("expected"), F.collect_set("premium").alias("premiums"))
-        .withColumn("earlier_premiums", F.array_distinct(F.flatten(earlier)))
-        .withColumn("card_premiums", F.flatten(premiums.over(Window.partitionBy(*SCOPE))))
-        .drop("premiums")
+    mispriced = (
+        attach_summary(require_columns(lines, "tier", "cost"), rates, [*SCOPE, "tier"], "left")
+        .where("cost IS DISTINCT FROM expected")
+        .selectExpr("*", f"CAST(cost - expected AS {MONEY}) AS difference", finding)
     )
+    layout = ("ssn", "tier", "cost", "expected", "difference", "finding")
+    return expand_copies(merge_extracts(mispriced, *layout))
 
 
-def retro_credit_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def retro_credit_matching(spark: SparkSession, data: Data) -> DataFrame:
     """Tie each medical retro credit to the charge it reverses; the audit accepts them unchecked.
 
     Among a member's lines for one covered month and amount, the k-th credit takes the k-th charge.
+    Lines are counted per bill month first, so a group has one row per month however many it holds.
     """
     group = [*PERSON, "covered_month", "amount"]
+    lines = clean_medical_lines(open_tables(spark, data)["medical_invoice"])
+    can_pair = "cost > 0 AND ssn IS NOT NULL AND covered_month IS NOT NULL"
     monthly = (
-        load_medical_lines(Tables(spark, data_dir)["medical_invoice"])
-        .where("cost < 0 AND is_retro OR cost > 0 AND ssn IS NOT NULL AND covered_month IS NOT NULL")
+        merge_extracts(lines.where("cost > 0 OR is_retro"), "ssn", "covered_month", "cost")
         .withColumn("amount", F.abs("cost"))
         .groupBy(*group, "bill_month")
-        .agg(counted_rows("cost < 0").alias("copies"), counted_rows("cost > 0").alias("charges"))
+        .agg(counted_rows("cost < 0").alias("copies"), counted_rows(can_pair).alias("charges"))
     )
     all_months = Window.partitionBy(*group)
     so_far = all_months.orderBy("bill_month")
-    credits = (
-        monthly.withColumns(
-            {
-                "credit_no": F.sum("copies").over(so_far) - F.col("copies") + 1,
-                "charges": F.sum("charges").over(so_far),
-            }
-        )
+    running = {
+        "credit_no": F.sum("copies").over(so_far) - F.col("copies") + 1,
+        "charges": F.sum("charges").over(so_far),
+    }
+    credited = (
+        monthly.withColumns(running)
         .withColumn("charged", F.collect_list(F.struct("bill_month", "charges")).over(all_months))
         .where("copies > 0")
     )
     charge_month = "array_min(filter(charged, month -> month.charges >= credit_no).bill_month)"
     return (
-        expand_copies(credits, numbered="credit_no")
+        expand_copies(credited, numbered="credit_no")
         .selectExpr(*group, "credit_no", "bill_month credit_month", f"{charge_month} charge_month")
         .withColumn("months_waited", months_apart("credit_month", "charge_month"))
     )
+
+
+def rounding_override_candidates(spark: SparkSession, data: Data, min_months: int = 2) -> DataFrame:
+    """Find payroll totals that are a cent off the billed premium month after month.
+
+    They point to a rate that payroll has entered with other rounding. Each is one correction there,
+    or one entry in a profile's `amount_overrides`; amounts that already have one don't appear.
+    """
+    tables = open_tables(spark, data)
+    lines = Reconciliation(tables, *TIERED).member_lines("is_cobra", "cost")
+    a_cent_off = f"explode(CAST(array(cost - {ONE_CENT}, cost + {ONE_CENT}) AS array<{MONEY}>))"
+    billed = lines.where("NOT is_retro AND NOT is_cobra").select(*MEMBER, "cost").distinct()
+    deductions = (
+        select_report(
+            clean_payroll(tables["payroll_deductions"], profile.benefit),
+            ("benefit", f"{profile.member_key} AS member_key", "payroll_total"),
+        )
+        for profile in TIERED
+    )
+    return (
+        billed.selectExpr("*", f"{a_cent_off} AS payroll_total")
+        .join(stack_lines(*deductions).distinct(), [*MEMBER, "payroll_total"])
+        .groupBy("employer_id", "benefit", "payroll_total", "cost")
+        .agg(
+            F.count("*").alias("member_months"),
+            F.count_distinct("bill_month").alias("months"),
+            F.max("bill_month").alias("last_month"),
+        )
+        .where(F.col("months") >= min_months)
+    )
+
+
+def medical_rate_history(rate_cards: DataFrame) -> DataFrame:
+    """Per scope and medical tier: its `expected` premium, its earlier ones, and all on the card."""
+    history = Window.partitionBy("employer_id", "tier").orderBy("bill_month")
+    premiums = F.collect_list("premiums")
+    earlier = premiums.over(history.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        rate_cards.where(F.col("benefit") == MEDICAL.benefit)
+        .groupBy(*SCOPE, "tier")
+        .agg(
+            F.min_by("premium", "tier_no").alias("expected"),
+            F.collect_set("premium").alias("premiums"),
+        )
+        .withColumn("earlier_premiums", F.array_distinct(F.flatten(earlier)))
+        .withColumn("card_premiums", F.flatten(premiums.over(Window.partitionBy(*SCOPE))))
+        .drop("premiums")
+    )

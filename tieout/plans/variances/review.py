@@ -11,27 +11,29 @@ from tieout.functions.verdicts import (
     ISSUE_CODES,
     WORDING,
     amount_code,
-    audit_line,
+    audit_amounts,
+    has_left,
     is_issue,
 )
 from tieout.operators.columns import require_columns, stack_lines, stamp_constants
 from tieout.operators.copies import tally
-from tieout.plans.audits.life import reconcile_life
+from tieout.plans.audits.life import matched_amounts
 from tieout.plans.audits.reconciliation import Reconciliation
 from tieout.plans.loads.extracts import clean_employees, clean_payroll
-from tieout.plans.loads.medical import clean_medical_lines
+from tieout.plans.loads.medical import active_medical_lines
 from tieout.profiles import LIFE, MEDICAL, TIERED
 from tieout.schemas import INVOICE, SCOPE
-from tieout.sources.tables import Tables
+from tieout.sources.tables import Data, Tables, open_tables
 
 
-def verdict_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def verdict_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """One scorecard of all three audits by employer, month and benefit, with every subtotal."""
-    tables = Tables(spark, data_dir)
-    life = stamp_constants(reconcile_life(tables).coverage_audit, benefit=LIFE.benefit)
+    tables = open_tables(spark, data)
+    life = stamp_constants(matched_amounts(tables), benefit=LIFE.benefit)
     life_verdict = amount_code(variance("invoice_sum", "payroll_total"), LIFE.tolerance)
     verdicts = stack_lines(
-        Reconciliation(tables, *TIERED).verdicts(), tally(life, *INVOICE, life_verdict.alias("verdict"))
+        Reconciliation(tables, *TIERED).verdicts(),
+        tally(life, *INVOICE, life_verdict.alias("verdict")),
     )
     scorecard = verdicts.cube(*INVOICE).agg(
         counted_rows().alias("audit_rows"),
@@ -40,14 +42,15 @@ def verdict_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.withColumn("issue_rate", F.expr(f"({' + '.join(ISSUE_CODES)}) / audit_rows"))
 
 
-def review_note_carry_forward(spark: SparkSession, data_dir: str, months_back: int = 3) -> DataFrame:
+def review_note_carry_forward(spark: SparkSession, data: Data, months_back: int = 3) -> DataFrame:
     """Fill the comments of medical issues with recent notes, so that nobody explains one twice."""
-    tables, employee = Tables(spark, data_dir), [*SCOPE, "employee_number"]
+    tables, employee = open_tables(spark, data), [*SCOPE, "employee_number"]
     notes = tables["review_notes"].where(F.col("benefit") == MEDICAL.benefit)
-    notes = notes.where(strip_text("note_text") != "").withColumnRenamed("bill_month", "note_month")
+    notes = notes.withColumnRenamed("bill_month", "note_month")
     # A note competes in each month that it is good for. Only the winners' texts are fetched.
     winners = (
-        notes.selectExpr("*", f"explode(sequence(0, {months_back})) AS age")
+        notes.where(strip_text("note_text") != "")
+        .selectExpr("*", f"explode(sequence(0, {months_back})) AS age")
         .withColumn("bill_month", F.add_months("note_month", "age"))
         .groupBy(*employee)
         .agg(F.max(F.struct("note_month", "noted_at", "note_id"))["note_id"].alias("note_id"))
@@ -59,18 +62,19 @@ def review_note_carry_forward(spark: SparkSession, data_dir: str, months_back: i
 
 
 def _medical_issues(tables: Tables) -> DataFrame:
-    """The bill audit's distinct issues per employee. Rates, census and repeats don't affect them."""
+    """The bill audit's distinct issues per employee. Rates, census and repeats play no part."""
     member = [*SCOPE, "ssn"]
-    lines = clean_medical_lines(tables["medical_invoice"]).where("NOT is_retro AND NOT is_cobra")
+    lines = active_medical_lines(tables["medical_invoice"])
     payroll = clean_payroll(tables["payroll_deductions"], MEDICAL.benefit)
-    employees = require_columns(clean_employees(tables["employee_master"]), "employee_number")
-    standing = ("employee_number", "employment_status", "termination_date")
-    matched = (
-        lines.select(*member, "cost", "is_retro", "is_cobra")
+    staff = require_columns(clean_employees(tables["employee_master"]), "employee_number")
+    return (
+        lines.select(*member, "cost")
         .distinct()
         .join(payroll.select(*member, "payroll_total").distinct(), member, "left")
-        .join(employees.select(*member, *standing).distinct(), member)
+        .join(staff.where(~has_left()).select(*member, "employee_number").distinct(), member)
+        .withColumn("audit", audit_amounts("cost", MEDICAL.tolerance))
+        .where(is_issue())
+        .select(*SCOPE, "employee_number", "audit")
+        .distinct()
+        .join(tables["employers"].select("employer_id"), "employer_id")
     )
-    issues = matched.withColumn("audit", audit_line(MEDICAL.tolerance)).where(is_issue())
-    distinct = issues.select(*SCOPE, "employee_number", "audit").distinct()
-    return distinct.join(tables["employers"], "employer_id", "semi")

@@ -10,9 +10,13 @@ INVOICE = (*SCOPE, "benefit")
 FILE = (*SCOPE, "source_file")
 SHEET = (*FILE, "sheet")
 
-# Identities across months. Both mean something only within an employer.
+# Identities across months. They mean something only within an employer.
 PERSON = ("employer_id", "ssn")
 EMPLOYEE = ("employer_id", "employee_number")
+NAME = ("employer_id", "subscriber_name")
+
+# An employee's division and place, which say whose cost they are.
+ORG_CODES = ("org_level_1_code", "org_level_2_code")
 
 _SCOPE_TYPES = {"employer_id": "bigint", "bill_month": "date"}
 ENVELOPE = {**_SCOPE_TYPES, "source_file": "string", "received_at": "timestamp_ntz"}

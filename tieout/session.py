@@ -1,31 +1,64 @@
 """The Spark session and the settings that the jobs rely on."""
 
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# An audit chains three joins on one key. Without this setting, adaptive execution leaves a
-# skewed join unsplit whenever the next join would reuse its partitioning.
-_SPLIT_CHAINED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# A key or group with more rows than this is shared out among tasks (see `operators.skew`).
+ROWS_PER_TASK = "spark.tieout.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 500_000
+
+# Settings that a running session accepts. They change how fast a job is, never its result.
+_TUNING = {
+    # An audit chains three joins on one key. Without this, adaptive execution leaves a skewed
+    # join unsplit whenever the next join would reuse its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM interprets longer methods instead of compiling them, and wide rows produce some.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The extracts go through equal stages, which can then share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
+_STARTUP = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site per column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for the jobs. Leave `master` out under spark-submit."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        # Recording a Python call site per column expression makes plans slow to build.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.appName("tieout").config(map=defaults | (settings or {}))
+    builder = SparkSession.builder.appName("tieout").config(map={**_STARTUP, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def allow_skew_splits(spark: SparkSession) -> None:
-    """Let Spark split every skewed join, unless the session has its own choice."""
-    if spark.conf.get(_SPLIT_CHAINED_JOINS, None) is None:
-        spark.conf.set(_SPLIT_CHAINED_JOINS, "true")
+def tune_session(spark: SparkSession, settings: Mapping[str, str] = _TUNING) -> list[str]:
+    """Apply the settings for which the session has no choice of its own; return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """The most rows of one key or group that a single task should have to handle."""
+    return int(spark.conf.get(ROWS_PER_TASK, None) or _DEFAULT_ROWS_PER_TASK)
 
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose cost Spark cannot tell from its bytes, such as decoding files."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return max(int(configured or 1), spark.sparkContext.defaultParallelism)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one's last tasks don't leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

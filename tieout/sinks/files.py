@@ -1,7 +1,7 @@
 """Writing many files with names of their own, in parallel.
 
-Ledger imports and reviewers expect a file per invoice under a fixed name, which Spark's writers
-cannot give. Here Spark shuffles and sorts the rows by target, and tasks stream them out.
+The ledger import and the benefits team expect a file per invoice under a fixed name, which Spark's
+writers cannot give. Here Spark shuffles and sorts the rows by target, and tasks stream them out.
 """
 
 import csv
@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.session import task_count
 from tieout.sources.folders import Folder
 from tieout.workspace import materialize, qualified
 
@@ -26,7 +27,7 @@ Encoder = Callable[[BinaryIO, Iterable[pa.RecordBatch]], None]
 def scope_path(*parts: Column | str) -> Column:
     """A relative path in the scope's own folder. No part can add a folder level."""
     scope = F.expr("concat('employer_id=', employer_id, '/bill_month=', bill_month)")
-    return F.concat_ws("/", scope, *(F.translate(part, "/", "_") for part in parts))
+    return F.concat_ws("/", scope, *(F.replace(part, F.lit("/"), F.lit("_")) for part in parts))
 
 
 def write_files(
@@ -34,10 +35,11 @@ def write_files(
 ) -> DataFrame:
     """Write the rows of each `path` to that file below `root`, replacing an earlier version.
 
-    `encode` receives a file's rows in `order`, without the path and `keys`. Returns the manifest:
-    the `keys` and `path` of every file.
+    `encode` receives a file's rows in `order`, without the path and `keys`, and counted rows once
+    per copy. Returns the manifest: the `keys` and `path` of every file.
     """
-    root, listed = qualified(rows.sparkSession, root), [*keys, "path"]
+    spark = rows.sparkSession
+    root, listed = qualified(spark, root), [*keys, "path"]
 
     def write(batches):
         folder, written = Folder(root), []
@@ -49,7 +51,10 @@ def write_files(
         if written:
             yield pa.concat_batches(written)
 
-    by_file = rows.repartition("path").sortWithinPartitions("path", *order)
+    by_file = rows.repartition(task_count(spark), "path").sortWithinPartitions("path", *order)
+    if "copies" in rows.columns:
+        repeated = by_file.selectExpr("*", "explode(sequence(1, copies)) AS copy_no")
+        by_file = repeated.drop("copies", "copy_no")
     return materialize(by_file.mapInArrow(write, rows.select(*listed).schema))
 
 

@@ -1,125 +1,127 @@
-"""A Parquet table that is changed in whole steps, or not at all.
+"""Output tables that a job can stop in the middle of and write again.
 
-Every write goes to a new folder and counts only once its marker appears in `_commits`. A job
-that dies halfway leaves a folder that nobody reads. Nothing is rewritten or deleted, so the cost
-of a change is that of its own rows. A table has one writer at a time.
+A table is a folder with one Parquet subfolder per write. A write counts once Spark has put its
+`_SUCCESS` file there, so a job that dies halfway leaves a folder that nobody reads. Nothing is
+rewritten or deleted, and a change costs only its own rows. A table has one writer at a time.
+
+Where a table format with MERGE is installed, this is the one class to swap for it.
 """
 
-import json
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tieout.operators.columns import stack_lines
 from tieout.operators.skew import attach_summary
-from tieout.sources.folders import Folder
-from tieout.workspace import qualified
+from tieout.workspace import entry_names, is_file
 
 # After this many replacements the table is written anew, which keeps reads cheap.
 REPLACEMENTS_PER_SNAPSHOT = 50
 
 
-class _Commit(NamedTuple):
+class _Write(NamedTuple):
+    """The parts of a subfolder's name."""
+
     number: str
     mode: str
     attempt: str
-    label: str
-
-    @property
-    def folder(self) -> str:
-        return f"{self.number}-{self.attempt}"
-
-    @property
-    def marker(self) -> str:
-        return f"_commits/{'.'.join(self)}"
+    label: str = ""
 
 
 class VersionedTable:
-    """The table at `path`. `keys` name the unit that `replace` swaps; they are never null.
+    """The table at `path`. With `keys`, which are never null, it takes `replace`; else `append`.
 
     A write with a `label` happens at most once, however often it is repeated.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
         self._spark = spark
-        self._path = qualified(spark, path)
+        self._path = path
         self._keys = list(keys)
+        self._schema = None
+        self._writes = [
+            _Write(*name.split("_", 3))
+            for name in entry_names(spark, path)
+            if name[0].isdigit() and is_file(spark, f"{path}/{name}/_SUCCESS")
+        ]
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._writes)
 
     def labels(self) -> set[str]:
         """The labels of all finished writes."""
-        return {commit.label for commit in self._commits() if commit.label}
-
-    def exists(self) -> bool:
-        return bool(self._commits())
+        return {write.label for write in self._writes if write.label}
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table."""
-        self._commit("snapshot", rows, label)
+        self._write("snapshot", rows, label)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows to all earlier ones, and return the added rows as they are stored."""
-        return self._resolve([self._commit("append", rows, label)])
+        if self._keys:
+            raise ValueError("A table with keys is changed by replacing rows")
+        return self._stored([self._write("append", rows, label)])
 
     def replace(self, rows: DataFrame, label: str = "", cleared: DataFrame | None = None) -> None:
         """Swap all earlier rows of the keys in `rows`, and of those in `cleared`, for `rows`."""
         if not self._keys:
             raise ValueError("Only a table with keys can replace rows")
-        self._commit("replace", rows, label, cleared)
-        if sum(commit.mode == "replace" for commit in self._live()) >= REPLACEMENTS_PER_SNAPSHOT:
+        if not self.exists():
+            self.overwrite(rows, label)
+            return
+        changes = rows.selectExpr("*", "false AS _cleared")
+        if cleared is not None:
+            gone = cleared.selectExpr(*self._keys, "true AS _cleared").distinct()
+            changes = stack_lines(changes, gone)
+        version = F.lit(self._next_number()).alias("_version", metadata={"keys": self._keys})
+        self._write("replace", changes.select("*", version), label)
+        if len(self._since_snapshot()) > REPLACEMENTS_PER_SNAPSHOT:
             self.overwrite(self.read())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned rows."""
         if not self.exists():
             raise FileNotFoundError(f"Nothing has been written to {self._path}")
-        return self._resolve(self._live())
-
-    def _resolve(self, commits: list[_Commit]) -> DataFrame:
-        """The rows of these commits that no later one of them has replaced."""
-        marker = json.loads(Folder(self._path).read(commits[-1].marker))
-        reader = self._spark.read.schema(StructType.fromJson(marker["schema"]))
-
-        def stored(some: list[_Commit]) -> DataFrame:
-            return reader.parquet(*(f"{self._path}/{commit.folder}" for commit in some))
-
-        rows, keys = stored(commits), marker["keys"]
-        if swaps := [commit for commit in commits[1:] if commit.mode == "replace"]:
-            latest = stored(swaps).groupBy(*keys).agg(F.max("_commit").alias("_swapped"))
-            rows = attach_summary(rows, latest, keys, "left").where("_commit >= nvl(_swapped, 0)")
-        return rows.where("NOT _cleared").select(*marker["columns"])
-
-    def _commit(
-        self, mode: str, rows: DataFrame, label: str, cleared: DataFrame | None = None
-    ) -> _Commit:
-        commits = self._commits()
-        for earlier in commits:
-            if label and earlier.label == label:
-                return earlier
-        number = int(commits[-1].number) + 1 if commits else 1
-        commit = _Commit(f"{number:08d}", mode, uuid.uuid4().hex, label)
-        stored = rows.selectExpr("*", "false AS _cleared")
-        if cleared is not None and commits:
-            stored = stack_lines(stored, cleared.selectExpr(*self._keys, "true AS _cleared"))
-        stored = stored.selectExpr("*", f"{number} AS _commit")
-        stored.write.parquet(f"{self._path}/{commit.folder}")
-        marker = {"columns": rows.columns, "keys": self._keys, "schema": stored.schema.jsonValue()}
-        with Folder(self._path).writing(commit.marker) as stream:
-            stream.write(json.dumps(marker).encode())
-        return commit
-
-    def _commits(self) -> list[_Commit]:
-        names = (entry.base_name for entry in Folder(self._path).entries("_commits"))
-        return sorted(_Commit(*name.split(".", 3)) for name in names if name[0].isdigit())
-
-    def _live(self) -> list[_Commit]:
-        """The commits from the last snapshot on."""
-        commits = self._commits()
-        snapshots = [at for at, commit in enumerate(commits) if commit.mode == "snapshot"]
-        return commits[max(snapshots, default=0) :]
+        writes = self._since_snapshot()
+        rows = self._stored(writes)
+        if writes[-1].mode != "replace":
+            return rows
+        keys = rows.schema["_version"].metadata["keys"]
+        latest = self._stored(writes[1:]).groupBy(*keys).agg(F.max("_version").alias("_latest"))
+        return (
+            attach_summary(rows, latest, keys, "left")
+            .where("_version <=> _latest AND _cleared IS NOT TRUE")
+            .select(*rows.drop("_version", "_cleared").columns)
+        )
+
+    def _write(self, mode: str, rows: DataFrame, label: str) -> _Write:
+        if label in self.labels():
+            return next(write for write in self._writes if write.label == label)
+        write = _Write(f"{self._next_number():08d}", mode, uuid.uuid4().hex[:12], label)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._folder(write))
+        self._writes.append(write)
+        self._schema = rows.schema
+        return write
+
+    def _stored(self, writes: Sequence[_Write]) -> DataFrame:
+        if self._schema is None:
+            self._schema = self._spark.read.parquet(self._folder(self._writes[-1])).schema
+        return self._spark.read.schema(self._schema).parquet(*map(self._folder, writes))
+
+    def _since_snapshot(self) -> list[_Write]:
+        snapshots = [at for at, write in enumerate(self._writes) if write.mode == "snapshot"]
+        return self._writes[max(snapshots, default=0) :]
+
+    def _next_number(self) -> int:
+        return int(self._writes[-1].number) + 1 if self._writes else 1
+
+    def _folder(self, write: _Write) -> str:
+        return f"{self._path}/{'_'.join(filter(None, write))}"
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -127,3 +129,8 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     table = VersionedTable(rows.sparkSession, path)
     table.overwrite(rows)
     return table.read()
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that a job has written."""
+    return VersionedTable(spark, path).read()

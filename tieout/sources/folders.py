@@ -18,6 +18,7 @@ _URI = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<authority>[^/]*))?(?P<path>.*)",
 _WILDCARD = re.compile(r"[*?\[]")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BYTES_PER_BATCH = 16 << 20
+_NOT_DELIVERED = (".", "~$")
 
 
 class Folder:
@@ -32,14 +33,12 @@ class Folder:
             self._files, base = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
         self._root = base.rstrip("/") + path
 
-    def is_file(self, path: str) -> bool:
-        return self._files.get_file_info(self._at(path)).is_file
-
     def entries(self, path: str = "") -> list[fs.FileInfo]:
         """What a folder holds; nothing if it does not exist."""
         return self._files.get_file_info(fs.FileSelector(self._at(path), allow_not_found=True))
 
     def read(self, path: str) -> bytes:
+        """The whole content of a file."""
         with self._files.open_input_stream(self._at(path), compression=None) as stream:
             return stream.read()
 
@@ -71,8 +70,9 @@ class Folder:
 def match_files(spark: SparkSession, pattern: str) -> tuple[str, DataFrame]:
     """Expand a path pattern into its fixed root and the `path` and `modified_at` of each file.
 
-    Unlike Spark's file sources, this finds names that start with an underscore. The folders of
-    each level are shared out among tasks, so no machine holds the whole listing.
+    Unlike Spark's file sources, this finds names that start with an underscore. It skips hidden
+    files and the lock files of open workbooks. The folders of each level are shared out among
+    tasks, so no machine holds the whole listing.
     """
     *folders, name = pattern.split("/")
     fixed = next((i for i, part in enumerate(folders) if _WILDCARD.search(part)), len(folders))
@@ -96,7 +96,9 @@ def _descend(parents: DataFrame, root: str, pattern: str, files: bool) -> DataFr
                 {"path": posixpath.join(parent, entry.base_name), "modified_at": entry.mtime}
                 for parent in batch["path"].to_pylist()
                 for entry in folder.entries(parent)
-                if entry.is_file == files and fnmatch.fnmatchcase(entry.base_name, pattern)
+                if entry.is_file == files
+                and fnmatch.fnmatchcase(entry.base_name, pattern)
+                and not entry.base_name.startswith(_NOT_DELIVERED)
             ]
             yield pa.RecordBatch.from_pylist(matches, schema)
 

@@ -1,35 +1,86 @@
-"""The landed tables: one Parquet file or folder per table, read under its declared schema."""
+"""The input tables: one Parquet file or folder per table, read under its declared schema."""
 
-from collections.abc import Callable, Iterable
+import copy
+import datetime as dt
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tieout.schemas import TABLES, ddl
-from tieout.session import allow_skew_splits
+from tieout.schemas import SCOPE, TABLES, ddl
+from tieout.session import tune_session
+from tieout.workspace import materialize
+
+RowFilter = Callable[[DataFrame], DataFrame]
 
 
 class Tables:
-    """The input tables in a data folder, by name. Any of them can be given as a DataFrame."""
+    """The input tables by name: `<data_dir>/<name>.parquet`, unless given as a DataFrame."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, **stand_ins: DataFrame):
-        allow_skew_splits(spark)
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, **frames: DataFrame):
+        if unknown := sorted(frames.keys() - TABLES.keys()):
+            raise ValueError(f"Not an input table: {', '.join(unknown)}")
+        tune_session(spark)
         self.spark = spark
-        self.data_dir = data_dir
-        self._stand_ins = stand_ins
+        self._data_dir = data_dir
+        self._frames = frames
+        self._wanted: dict[str, Sequence] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._stand_ins:
-            return self._stand_ins[name]
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.data_dir}/{name}.parquet")
+        return self.chosen(self._frames[name] if name in self._frames else self._read(name))
+
+    def only(self, employers: Sequence[int] = (), months: Sequence[dt.date] = ()) -> "Tables":
+        """The same tables for some employers or bill months. The scans skip all others."""
+        limited = copy.copy(self)
+        limited._wanted = dict(zip(SCOPE, (employers, months)))
+        return limited
 
-    def replacing(self, **stand_ins: DataFrame) -> "Tables":
+    def chosen(self, rows: DataFrame) -> DataFrame:
+        """The rows of the employers and months that `only` chose."""
+        for column, values in self._wanted.items():
+            if values and column in rows.columns:
+                rows = rows.where(F.col(column).isin(*values))
+        return rows
+
+    def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables, with some of them replaced."""
-        return Tables(self.spark, self.data_dir, **(self._stand_ins | stand_ins))
+        changed = copy.copy(self)
+        changed._frames = self._frames | frames
+        return changed
 
-    def narrowed(self, names: Iterable[str], keep: Callable[[DataFrame], DataFrame]) -> "Tables":
+    def narrowed(self, names: Iterable[str], keep: RowFilter) -> "Tables":
         """The same tables, with the named ones passed through the filter `keep`."""
         return self.replacing(**{name: keep(self[name]) for name in names})
 
+    def _read(self, name: str) -> DataFrame:
+        if self._data_dir is None:
+            raise ValueError(f"The table {name} was not given, and there is no data folder")
+        return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self._data_dir}/{name}.parquet")
+
+
+# What every batch job reads from: the path of a data folder, or tables put together by hand.
+Data = str | Tables
+
+
+def open_tables(spark: SparkSession, data: Data) -> Tables:
+    """The tables that a job was pointed at."""
+    return data if isinstance(data, Tables) else Tables(spark, str(data))
+
+
+def bill_months(rows: DataFrame) -> list[dt.date]:
+    """The bill months that have rows, oldest first."""
+    return sorted(row.bill_month for row in rows.select("bill_month").distinct().collect())
+
+
+def touched_by(changes: DataFrame, keys: Sequence[str] = SCOPE) -> RowFilter:
+    """A filter for the rows that share their keys, a scope or part of one, with `changes`.
+
+    The bill months go into the scan, so that the files of other months are not read.
+    """
+    touched = materialize(changes.select(*keys).distinct())
+    in_months = F.col("bill_month").isin(bill_months(touched))
+    return lambda rows: rows.where(in_months).join(touched, list(keys), "semi")
+
 
 def rate_card(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Hand-kept rates as a `rate_cards` table, to try out a card that is not landed yet.

@@ -8,6 +8,7 @@ from tieout.functions.totals import money_sum
 from tieout.operators.columns import stack_lines, stamp_constants
 from tieout.operators.skew import attach_summary
 from tieout.schemas import FILE, MEDICAL_INPUTS, SCOPE
+from tieout.session import side_by_side
 from tieout.sources.workbooks import file_outcomes, scan_workbooks, spread_workbooks, worksheet_rows
 from tieout.streaming.feed import Feed
 from tieout.workspace import materialize
@@ -29,9 +30,13 @@ def stream_workbook_intake(
 
     def land(workbooks: DataFrame, label: str) -> None:
         scanned = materialize(scan_workbooks(spread_workbooks(workbooks)))
-        rows.append(worksheet_rows(scanned), label)
-        quarantine.append(file_outcomes(scanned).where("problem IS NOT NULL").drop("sheets"), label)
-        landed.append(file_outcomes(scanned).where("problem IS NULL").drop("problem"), label)
+        outcomes = file_outcomes(scanned)
+        side_by_side(
+            spark,
+            lambda: rows.append(worksheet_rows(scanned), label),
+            lambda: quarantine.append(outcomes.where("problem IS NOT NULL").drop("sheets"), label),
+            lambda: landed.append(outcomes.where("problem IS NULL").drop("problem"), label),
+        )
 
     files = feed.drain(feed.read("inbox_workbooks"), land, landed)
     return (
@@ -54,44 +59,11 @@ def stream_close_readiness(
 ) -> DataFrame:
     """Track when each medical reconciliation has all four inputs, and what arrived after that."""
     feed = Feed(spark, data_dir, output_dir, files_per_batch)
-    arrivals, status = feed.table("arrivals"), feed.table("status", SCOPE)
-
-    def update(rows: DataFrame, label: str) -> None:
-        files = rows.groupBy(*FILE, "input").agg(
-            F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
-        )
-        touched = arrivals.append(files, label).select(*SCOPE)
-        status.replace(_readiness(arrivals.read().join(touched, list(SCOPE), "semi")), label)
-
     inputs = (
         stamp_constants(feed.read(name).select(*FILE, "received_at"), input=name)
         for name in MEDICAL_INPUTS
     )
-    return feed.drain(stack_lines(*inputs), update, status)
-
-
-def _readiness(arrivals: DataFrame) -> DataFrame:
-    firsts = [
-        f"min(IF(input = '{name}', first_at, NULL)) AS {name}" for name in sorted(MEDICAL_INPUTS)
-    ]
-    last = " ".join(f"WHEN {name} THEN '{name}'" for name in sorted(MEDICAL_INPUTS))
-    scopes = (
-        arrivals.groupBy(*SCOPE)
-        .agg(*map(F.expr, firsts))
-        .withColumn("seen", F.array_compact(F.array(*MEDICAL_INPUTS)))
-        .selectExpr(
-            *SCOPE,
-            "size(seen) AS inputs_seen",
-            f"IF(inputs_seen = {len(MEDICAL_INPUTS)}, array_max(seen), NULL) AS ready_at",
-            f"CASE ready_at {last} END AS waited_for",
-        )
-    )
-    later = "count(DISTINCT input, IF(last_at > ready_at, source_file, NULL))"
-    return (
-        attach_summary(arrivals, scopes, SCOPE)
-        .groupBy(*scopes.columns)
-        .agg(F.expr(f"IF(ready_at IS NULL, NULL, {later}) AS later_files"))
-    )
+    return feed.refresh(stack_lines(*inputs), "status", SCOPE, _file_arrivals, _readiness)
 
 
 def stream_late_arrivals(
@@ -100,7 +72,7 @@ def stream_late_arrivals(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Watch, week by week from Monday, how much payroll data arrives after its month has closed."""
+    """Watch, by week from Monday, how much payroll data arrives after its month has closed."""
     feed, week = Feed(spark, data_dir, output_dir, files_per_batch), ("employer_id", "week_start")
     monday = F.expr("date_sub(date(received_at), weekday(date(received_at)))")
     weekly = (
@@ -115,3 +87,31 @@ def stream_late_arrivals(
         )
     )
     return feed.upsert(weekly, "weeks", week)
+
+
+def _file_arrivals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*FILE, "input").agg(
+        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
+    )
+
+
+def _readiness(arrivals: DataFrame) -> DataFrame:
+    inputs = sorted(MEDICAL_INPUTS)
+    last_input = " ".join(f"WHEN {name} THEN '{name}'" for name in inputs)
+    scopes = (
+        arrivals.groupBy(*SCOPE)
+        .agg(*(F.expr(f"min(IF(input = '{name}', first_at, NULL)) AS {name}") for name in inputs))
+        .withColumn("seen", F.array_compact(F.array(*inputs)))
+        .selectExpr(
+            *SCOPE,
+            "size(seen) AS inputs_seen",
+            f"IF(inputs_seen = {len(inputs)}, array_max(seen), NULL) AS ready_at",
+            f"CASE ready_at {last_input} END AS waited_for",
+        )
+    )
+    later = "count(DISTINCT input, IF(last_at > ready_at, source_file, NULL))"
+    return (
+        attach_summary(arrivals, scopes, SCOPE)
+        .groupBy(*scopes.columns)
+        .agg(F.expr(f"IF(ready_at IS NULL, NULL, {later}) AS later_files"))
+    )

@@ -1,44 +1,96 @@
 """Reading landed tables as streams, and writing their results exactly once."""
 
-import contextlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tieout.schemas import TABLES, ddl
-from tieout.session import allow_skew_splits, task_count
+from tieout.session import task_count, tune_session
 from tieout.sinks.versioned import VersionedTable
-from tieout.sources.folders import Folder
-from tieout.workspace import fresh_folder, qualified
+from tieout.sources.tables import touched_by
+from tieout.workspace import fresh_folder, is_file
 
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+Transform = Callable[[DataFrame], DataFrame]
+
+_BYTES_PER_BATCH = 256 << 30
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class Feed:
     """One streaming job: where it reads, and where it keeps its tables and its checkpoint."""
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, output_dir: str | None, files_per_batch: int | None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        files_per_batch: int | None = None,
     ):
-        allow_skew_splits(spark)
+        tune_session(spark)
         self._spark = spark
         self._data_dir = data_dir
         self._output_dir = output_dir or fresh_folder(spark, "stream")
-        self._options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        self._batch_size = {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+        if files_per_batch:
+            self._batch_size = {"maxFilesPerTrigger": files_per_batch}
 
     def read(self, name: str) -> DataFrame:
         """A landed table as a stream of its files, under its declared schema."""
         source = f"{name}.parquet"
-        if Folder(qualified(self._spark, self._data_dir)).is_file(source):
+        if is_file(self._spark, f"{self._data_dir}/{source}"):
             # A file stream takes a folder or a pattern, but not the path of a single file.
             source = "{" + source + "}"
-        reader = self._spark.readStream.schema(ddl(TABLES[name])).options(**self._options)
+        reader = self._spark.readStream.schema(ddl(TABLES[name])).options(**self._batch_size)
         return reader.parquet(f"{self._data_dir}/{source}")
 
     def table(self, name: str, keys: Sequence[str] = ()) -> VersionedTable:
         """One of the job's tables."""
         return VersionedTable(self._spark, f"{self._output_dir}/{name}", keys)
 
+    def upsert(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+        """Keep the table `name` equal to a streaming aggregate, writing only the changed rows.
+
+        The state is never dropped, so this suits aggregates that are far smaller than their input.
+        """
+        table = self.table(name, keys)
+
+        def handle(changed: DataFrame, label: str) -> None:
+            if label in table.labels():
+                # A repeated batch must still be computed, or its state would not be stored.
+                changed.write.format("noop").mode("append").save()
+            table.replace(changed, label)
+
+        return self.drain(aggregate, handle, table, "update")
+
+    def refresh(
+        self,
+        stream: DataFrame,
+        name: str,
+        keys: Sequence[str],
+        condense: Transform,
+        derive: Transform,
+    ) -> DataFrame:
+        """Keep the table `name` equal to `derive` of all rows so far, where `keys` include a scope.
+
+        This suits results that must remember every line. Each batch is condensed into the table
+        `received` rather than a state store, where closed months cost nothing, and the result is
+        derived again for just the keys that the batch touches.
+        """
+        received, table = self.table("received"), self.table(name, keys)
+
+        def handle(batch: DataFrame, label: str) -> None:
+            arrived = received.append(condense(batch), label)
+            so_far = touched_by(arrived, keys)(received.read()) if table.exists() else arrived
+            table.replace(derive(so_far), label, cleared=arrived)
+
+        return self.drain(stream, handle, table)
+
     def drain(
         self,
         stream: DataFrame,
@@ -53,43 +105,21 @@ class Feed:
         """
         writer = (
             stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", f"{self._output_dir}/_checkpoint")
+            .option("checkpointLocation", f"{self._output_dir}/checkpoint")
             .trigger(availableNow=True)
             .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
         )
-        with self._state_settings():
-            query = writer.start()
-        query.awaitTermination()
+        self._start(writer).awaitTermination()
         if not result.exists():
             handle(self._spark.createDataFrame([], stream.schema), "")
         return result.read()
 
-    def upsert(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
-        """Keep the table `name` equal to a streaming aggregate, writing only the changed rows."""
-        table = self.table(name, keys)
-
-        def handle(changed: DataFrame, label: str) -> None:
-            if label in table.labels():
-                # A repeated batch must still be computed, or its state would not be stored.
-                changed.write.format("noop").mode("append").save()
-            table.replace(changed, label)
-
-        return self.drain(aggregate, handle, table, "update")
-
-    @contextlib.contextmanager
-    def _state_settings(self) -> Iterator[None]:
-        """Keep state on disk, as it is never dropped. A stream copies its settings at the start."""
-        conf = self._spark.conf
-        defaults = {
-            "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.shuffle.partitions": str(task_count(self._spark)),
-        }
-        unset = [name for name in defaults if conf.get(name, None) is None]
-        for name in unset:
-            conf.set(name, defaults[name])
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """A stream copies the session's settings when it starts, so they can be undone at once."""
+        partitions = {"spark.sql.shuffle.partitions": str(task_count(self._spark))}
+        changed = tune_session(self._spark, _STATE_ON_DISK | partitions)
         try:
-            yield
+            return writer.start()
         finally:
-            for name in unset:
-                conf.unset(name)
+            for name in changed:
+                self._spark.conf.unset(name)

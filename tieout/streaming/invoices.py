@@ -12,14 +12,13 @@ from tieout.operators.posting import JOURNAL_LAYOUT
 from tieout.plans.audits.reconciliation import reconcile_medical
 from tieout.plans.ledger.journals import DEFAULT_RUN_DATE
 from tieout.plans.loads.extracts import clean_payroll
-from tieout.plans.loads.medical import INVOICE_COLUMNS, billed_rows, clean_medical_lines, is_retro
+from tieout.plans.loads.medical import active_medical_lines, clean_medical_lines
 from tieout.profiles import MEDICAL
-from tieout.schemas import MEDICAL_INPUTS, MONEY, SCOPE
-from tieout.sources.tables import Tables
+from tieout.schemas import HR_EXTRACTS, MONEY, SCOPE
+from tieout.sources.tables import Tables, touched_by
 from tieout.streaming.feed import Feed
-from tieout.workspace import materialize
 
-_VARIANCE = (*SCOPE, "ssn", "cost", "payroll_total")
+_MEMBER = [*SCOPE, "ssn"]
 
 
 def stream_invoice_totals(
@@ -30,19 +29,9 @@ def stream_invoice_totals(
 ) -> DataFrame:
     """Keep running control totals per medical invoice, counting a line that is resent once."""
     feed = Feed(spark, data_dir, output_dir, files_per_batch)
-    totals = (
-        billed_rows(feed.read("medical_invoice"))
-        .dropDuplicates([*SCOPE, *INVOICE_COLUMNS])
-        .withColumn("is_retro", is_retro())
-        .groupBy(*SCOPE)
-        .agg(
-            F.expr("count_if(NOT is_retro) AS current_lines"),
-            F.expr("count_if(is_retro) AS retro_lines"),
-            money_sum("total_premium", "NOT is_retro").alias("current_total"),
-            money_sum("total_premium", "is_retro").alias("retro_total"),
-        )
-    )
-    return feed.upsert(totals, "totals", SCOPE)
+    lines = clean_medical_lines(feed.read("medical_invoice"))
+    lines = lines.select(*SCOPE, "fingerprint", "is_retro", "cost")
+    return feed.refresh(lines, "totals", SCOPE, lambda batch: batch.distinct(), _invoice_totals)
 
 
 def stream_bill_payroll_match(
@@ -55,33 +44,14 @@ def stream_bill_payroll_match(
 
     `known_at` moves back if a copy of either side turns up that was received earlier.
     """
-    feed, member = Feed(spark, data_dir, output_dir, files_per_batch), [*SCOPE, "ssn"]
-    variances = feed.table("variances", _VARIANCE)
-
-    def sightings(rows: DataFrame, amount: str, time: str) -> DataFrame:
-        return drop_incomplete(rows.selectExpr(*member, amount, f"received_at {time}")).distinct()
-
-    def raise_variances(pairs: DataFrame, label: str) -> None:
-        pairs = materialize(pairs)
-        if variances.exists():
-            pairs = stack_lines(pairs, variances.read().join(pairs, list(_VARIANCE), "semi"))
-        earliest = pairs.groupBy(*_VARIANCE, "difference").agg(F.min("known_at").alias("known_at"))
-        variances.replace(earliest, label)
-
-    lines = clean_medical_lines(feed.read("medical_invoice")).where("NOT is_retro AND NOT is_cobra")
+    feed = Feed(spark, data_dir, output_dir, files_per_batch)
+    lines = active_medical_lines(feed.read("medical_invoice"))
     payroll = clean_payroll(feed.read("payroll_deductions"), MEDICAL.benefit)
-    difference = variance("cost", "payroll_total").cast(MONEY)
-    matches = (
-        sightings(lines, "cost", "billed_at")
-        .join(sightings(payroll, "payroll_total", "deducted_at"), member)
-        .where(F.abs(difference) > MEDICAL.tolerance)
-        .select(
-            *_VARIANCE,
-            difference.alias("difference"),
-            F.greatest("billed_at", "deducted_at").alias("known_at"),
-        )
+    amounts = stack_lines(
+        lines.selectExpr(*_MEMBER, "true AS on_bill", "cost AS amount", "received_at"),
+        payroll.selectExpr(*_MEMBER, "false AS on_bill", "payroll_total AS amount", "received_at"),
     )
-    return feed.drain(matches, raise_variances, variances)
+    return feed.refresh(drop_incomplete(amounts), "variances", _MEMBER, _first_seen, _variances)
 
 
 def stream_journal_posting(
@@ -93,20 +63,41 @@ def stream_journal_posting(
 ) -> DataFrame:
     """Keep the medical journal current, reposting an invoice whenever more of it arrives.
 
-    The rows so far are kept in the table `invoice_rows`. A batch recomputes only the scopes that
-    it touches, and reads only their months.
+    A batch reads the HR extracts only for the months and employers that it touches.
     """
     feed = Feed(spark, data_dir, output_dir, files_per_batch)
-    received, ledger = feed.table("invoice_rows"), feed.table("ledger", SCOPE)
-
-    def repost(rows: DataFrame, label: str) -> None:
-        touched = materialize(received.append(rows, label).select(*SCOPE).distinct())
-        months = F.col("bill_month").isin(touched.agg(F.collect_set("bill_month")).first()[0])
-        tables = Tables(spark, data_dir, medical_invoice=received.read()).narrowed(
-            (*MEDICAL_INPUTS, "rate_cards"),
-            lambda table: table.where(months).join(touched, list(SCOPE), "semi"),
-        )
-        journal = reconcile_medical(tables).journal(run_date)
-        ledger.replace(select_report(journal, ("line_no", *JOURNAL_LAYOUT)), label, cleared=touched)
-
-    return feed.drain(feed.read("medical_invoice"), repost, ledger)
+
+    def post(invoices: DataFrame) -> DataFrame:
+        tables = Tables(spark, data_dir, medical_invoice=invoices)
+        medical = reconcile_medical(tables.narrowed(HR_EXTRACTS, touched_by(invoices)))
+        return select_report(medical.journal(run_date), ("line_no", *JOURNAL_LAYOUT))
+
+    return feed.refresh(feed.read("medical_invoice"), "ledger", SCOPE, lambda batch: batch, post)
+
+
+def _invoice_totals(lines: DataFrame) -> DataFrame:
+    invoices = lines.distinct().groupBy(*SCOPE)
+    return invoices.agg(
+        F.expr("count_if(NOT is_retro) AS current_lines"),
+        F.expr("count_if(is_retro) AS retro_lines"),
+        money_sum("cost", "NOT is_retro").alias("current_total"),
+        money_sum("cost", "is_retro").alias("retro_total"),
+    )
+
+
+def _first_seen(amounts: DataFrame) -> DataFrame:
+    earliest = F.min("received_at").alias("received_at")
+    return amounts.groupBy(*_MEMBER, "on_bill", "amount").agg(earliest)
+
+
+def _variances(amounts: DataFrame) -> DataFrame:
+    first = _first_seen(amounts)
+    billed = first.where("on_bill").selectExpr(*_MEMBER, "amount AS cost", "received_at billed_at")
+    deducted = first.where("NOT on_bill").withColumnRenamed("amount", "payroll_total")
+    return (
+        billed.join(deducted, _MEMBER)
+        .withColumn("difference", variance("cost", "payroll_total").cast(MONEY))
+        .withColumn("known_at", F.greatest("billed_at", "received_at"))
+        .where(F.abs("difference") > MEDICAL.tolerance)
+        .select(*_MEMBER, "cost", "payroll_total", "difference", "known_at")
+    )

@@ -13,7 +13,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if spark.sparkContext.master.partition("[")[0] not in ("local", "local-cluster"):
         raise ValueError(f"Set {_SHARED_FOLDER} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tieout-"))
     return spark.sparkContext.getCheckpointDir()
@@ -24,12 +24,6 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tieout/{label}-{uuid.uuid4().hex}"
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its file system spelt out, so that it means the same on every machine."""
-    file_system, hadoop_path = _hadoop(spark, path)
-    return file_system.makeQualified(hadoop_path).toString()
-
-
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and read them from there.
 
@@ -39,11 +33,30 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = fresh_folder(spark, "stage")
     rows.write.parquet(folder, partitionBy=partition_by)
-    file_system, hadoop_path = _hadoop(spark, folder)
-    file_system.deleteOnExit(hadoop_path)
+    file_system, path = _hadoop(spark, folder)
+    file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def _hadoop(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its file system spelt out, so that it means the same on every machine."""
+    file_system, path = _hadoop(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file, rather than a folder or nothing, at a location."""
+    file_system, path = _hadoop(spark, location)
+    return file_system.isFile(path)
+
+
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """What a small folder holds, in order of name; nothing if it does not exist."""
+    file_system, path = _hadoop(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else ()
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def _hadoop(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
