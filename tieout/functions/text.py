@@ -1,5 +1,6 @@
 """Cleaning and comparing text."""
 
+import re
 import unicodedata
 from collections.abc import Iterable
 
@@ -21,8 +22,8 @@ _BASE_LETTERS = {
 
 
 def sql_text(value: str) -> str:
-    """A Python string as a Spark SQL literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Python string as a Spark SQL literal. Braces are escaped against `${...}` variables."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
 
 
 def sql_list(values: Iterable[str]) -> str:
