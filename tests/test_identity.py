@@ -82,7 +82,8 @@ def test_mistyped_ssns_pair_greedily(spark, books, tmp_path):
         else:
             books.deduction(0, amount, ssn=typed, **scope)
     data_dir = books.write(tmp_path)
-    members = defined("member_variance", data_dir).select("bill_month, ssn, variance").fetchall()
+    full_length = defined("member_variance", data_dir).filter("length(ssn) = 9")
+    members = full_length.select("bill_month, ssn, variance").fetchall()
     candidates = []
     for (when, ours, billed), (then, theirs, deducted) in itertools.product(members, members):
         swaps = {ours[:n] + ours[n + 1] + ours[n] + ours[n + 2 :] for n in range(8)}

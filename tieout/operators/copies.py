@@ -82,9 +82,9 @@ def expand_copies(rows: DataFrame, numbered: str | None = None) -> DataFrame:
     """
     size = rows_per_task(rows.sparkSession)
     chunks = rows.selectExpr("*", f"explode(sequence(0, copies - 1, {size})) AS chunk")
-    expanded = chunks.repartition(F.expr(f"hash({', '.join(chunks.columns)})")).selectExpr(
-        "*", f"explode(sequence(chunk, least(chunk + {size}, copies) - 1)) AS copy_no"
-    )
+    spread = chunks.selectExpr("*", "hash(*) AS place").hint("rebalance", "place")
+    last = f"least(chunk + {size}, copies) - 1"
+    expanded = spread.selectExpr("*", f"explode(sequence(chunk, {last})) AS copy_no")
     if numbered:
         expanded = expanded.withColumn(numbered, F.expr(f"{numbered} + copy_no"))
-    return expanded.drop("copies", "chunk", "copy_no")
+    return expanded.drop("copies", "chunk", "place", "copy_no")

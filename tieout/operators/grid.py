@@ -4,10 +4,10 @@ A grid has one row per worksheet row: the file, `sheet`, `row_no` and the array
 move between deliveries, so each sheet's own header row says where they are.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import sql_list, sql_text, text_array
@@ -53,11 +53,14 @@ def promote_header(
     `headers` has one row per sheet with the array `header`; its other columns are carried along.
     The leftmost of a repeated header counts. An absent header, or header row, gives nulls.
     """
-    positions = F.transform(wanted, lambda text: F.array_position("header", text).cast("int") - 1)
-    located = headers.withColumn("positions", positions).drop("header")
+    positions = {f"at_{index}": index for index in range(len(names))}
+    located = headers.withColumn("wanted", wanted).selectExpr(
+        "* EXCEPT (header, wanted)",
+        *(f"int(array_position(header, wanted[{n}])) - 1 AS {at}" for at, n in positions.items()),
+    )
     return attach_summary(grid, located, SHEET, "left").selectExpr(
-        "* EXCEPT (cells, positions)",
-        *(f"get(cells, get(positions, {at})) AS `{name}`" for at, name in enumerate(names)),
+        f"* EXCEPT (cells, {', '.join(positions)})",
+        *(f"get(cells, {at}) AS `{name}`" for at, name in zip(positions, names)),
     )
 
 
@@ -65,7 +68,7 @@ def sheet_table(grid: DataFrame, *layouts: SheetLayout) -> DataFrame:
     """The rows below the header of the given sheets, stacked by column name in one pass."""
     names = list(dict.fromkeys(name for layout in layouts for name in layout.columns))
 
-    def by_sheet(value_of) -> str:
+    def by_sheet(value_of: Callable[[SheetLayout], object]) -> str:
         cases = (f"WHEN {sql_text(layout.sheet)} THEN {value_of(layout)}" for layout in layouts)
         return f"CASE sheet {' '.join(cases)} END"
 
@@ -87,18 +90,21 @@ def split_sections(grid: DataFrame, layout: SectionLayout) -> DataFrame:
     give no rows, and the adjustments may be absent.
     """
     wanted = text_array(layout.columns.values())
-    opens = starts_with_marker(layout.current_marker)
     adjusts = starts_with_marker(layout.adjustment_marker)
-    first_marker = F.min(F.when(opens, F.col("row_no"))).over(Window.partitionBy(*SHEET))
-    below_header = F.expr("IF(row_no > header_row, row_no, NULL)")
-    # Only markers and headers, a few rows per page, are grouped by sheet.
+    markers = (
+        grid.where(starts_with_marker(layout.current_marker))
+        .groupBy(*SHEET)
+        .agg(F.expr("min(row_no) + 1 AS header_row"))
+    )
+    # Member rows are neither of these, so they stay out of this join.
+    landmarks = grid.where(adjusts | F.arrays_overlap("cells", wanted))
     sections = (
-        grid.where(opens | adjusts | F.arrays_overlap("cells", wanted))
-        .withColumn("header_row", first_marker + 1)
+        attach_summary(landmarks, markers, SHEET)
+        .where(F.expr("row_no = header_row") | (adjusts & F.expr("row_no > header_row")))
         .groupBy(*SHEET, "header_row")
         .agg(
             F.expr("max(IF(row_no = header_row, cells, NULL)) AS header"),
-            F.min(F.when(adjusts, below_header)).alias("adjustment_row"),
+            F.expr("min(nullif(row_no, header_row)) AS adjustment_row"),
         )
     )
     section = """CASE WHEN row_no <= header_row THEN NULL

@@ -68,10 +68,10 @@ def outer_join_apart(
 def total_before(
     rows: DataFrame, name: str, value: str, group: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Add `name`, the sum of the whole number `value` over the earlier rows of the same group.
+    """Add `name`, the sum of the whole number `value` over all earlier copies in the same group.
 
-    If every group fits a task, this is one window. Otherwise the rows are cut into ranges, each
-    range is summed on its own, and a group that spans several carries its total across them.
+    If every group fits a task, this is one window. Otherwise the counted rows are cut into ranges,
+    each range is summed on its own, and a group that spans several carries its total across them.
     `rows` is read more than once: materialize it first if it is costly.
     """
 
@@ -80,24 +80,26 @@ def total_before(
         total = F.sum(F.expr(amount)).over(frame.rowsBetween(Window.unboundedPreceding, -1))
         return F.coalesce(total, F.lit(0))
 
-    sizes = rows.groupBy(*group).count()
+    of_all_copies, sizes = f"({value}) * copies", rows.groupBy(*group).count()
     if (sizes.agg(F.max("count")).first()[0] or 0) <= rows_per_task(rows.sparkSession):
-        return rows.withColumn(name, earlier(value, group, order))
+        return rows.withColumn(name, earlier(of_all_copies, group, order))
 
+    # No range can end among equal rows, so those become one first.
+    different = rows.groupBy(*rows.drop("copies").columns).agg(F.sum("copies").alias("copies"))
+    ranges = different.repartitionByRange(*group, *order)
+    ranges = materialize(ranges.withColumn("range_no", F.spark_partition_id()))
     piece = [*group, "range_no"]
-    ranges = rows.repartitionByRange(*group, *order).withColumn("range_no", F.spark_partition_id())
-    ranges = materialize(ranges)
     # Only the first group of a range can carry anything in, so this has a row per range at most.
     carried = (
         ranges.groupBy(*piece)
-        .agg(F.expr(f"sum({value}) AS carried"))
+        .agg(F.expr(f"sum({of_all_copies}) AS carried"))
         .withColumn("carried", earlier("carried", group, ["range_no"]))
         .where("carried != 0")
     )
     return (
         ranges.join(F.broadcast(carried), piece, "left")
-        .withColumn(name, F.zeroifnull("carried") + earlier(value, piece, order))
-        .drop("range_no", "carried")
+        .withColumn(name, F.zeroifnull("carried") + earlier(of_all_copies, piece, order))
+        .select(*rows.columns, name)
     )
 
 
@@ -106,5 +108,5 @@ def number_lines(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
 
     Ties are broken by all columns, so a retried task gives the same numbers.
     """
-    numbered = total_before(rows, "line_no", "copies", group, [*order, *rows.columns])
+    numbered = total_before(rows, "line_no", "1", group, [*order, *rows.columns])
     return numbered.withColumn("line_no", F.expr("line_no + 1"))

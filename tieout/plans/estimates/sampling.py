@@ -39,7 +39,7 @@ def monetary_unit_sample(
     blocks = materialize(blocks.selectExpr("*", "bigint(abs(cost) * 100) AS size"))
     draws = f"least(copies, {points_up_to('start + size * copies')} - passed)"
     hit = (
-        total_before(blocks, "start", "size * copies", ["employer_id"], _ORDER)
+        total_before(blocks, "start", "size", ["employer_id"], _ORDER)
         .selectExpr("*", f"{points_up_to('start')} AS passed", "0L AS draw_no")
         .withColumn("copies", F.expr(draws))
         .where("copies > 0")

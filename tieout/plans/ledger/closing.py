@@ -79,7 +79,7 @@ def late_file_journal_corrections(
     """
     tables = open_tables(spark, data)
     late_rows = (tables[name].where(arrived_late()).select(*SCOPE) for name in MEDICAL_INPUTS)
-    final = tables.narrowed(MEDICAL_INPUTS, touched_by(stack_lines(*late_rows)))
+    final = tables.narrowed((*MEDICAL_INPUTS, "rate_cards"), touched_by(stack_lines(*late_rows)))
     closed = final.narrowed(MEDICAL_INPUTS, lambda table: table.where(~arrived_late()))
     costs = stack_lines(
         stamp_constants(reconcile_medical(closed).costs(), is_final=False),

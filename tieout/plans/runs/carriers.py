@@ -100,9 +100,10 @@ def _post_and_export(
     delivery: Delivery, profile: TieredProfile, run_date: dt.date, month_label: str | None
 ) -> tuple[list[DataFrame], DataFrame]:
     """Write each invoice's three files; return the figures per scope and the list of files."""
-    results = compute_results(Reconciliation(delivery.tables, profile), run_date, month_label)
+    tables = delivery.tables.narrowed(["rate_cards"], delivery.if_done)
+    results = compute_results(Reconciliation(tables, profile), run_date, month_label)
     manifests = side_by_side(
-        delivery.tables.spark,
+        tables.spark,
         lambda: write_journal_csv(results.journal, delivery.output_dir, month_label),
         lambda: write_packs(results, [profile], delivery.output_dir, month_label),
     )

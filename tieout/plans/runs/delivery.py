@@ -45,12 +45,16 @@ class Delivery:
         self._files = materialize(validate_workbooks(scanned))
         self._scopes = materialize(_scope_statuses(self._files, benefit, kinds))
         self.done = self._scopes.where("status = 'done'").select(*SCOPE)
-        grid = worksheet_rows(scanned).join(self.done, list(SCOPE), "semi")
+        grid = self.if_done(worksheet_rows(scanned))
         landed = side_by_side(
             self._spark, *(partial(materialize, land_table(grid, kind)) for kind in kinds)
         )
         self.tables = settings.replacing(**dict(zip(map(LANDING_TABLES.get, kinds), landed)))
 
+    def if_done(self, rows: DataFrame) -> DataFrame:
+        """The rows of the scopes that are reconciled."""
+        return rows.join(self.done, list(SCOPE), "semi")
+
     def finish(self, figures: Sequence[DataFrame], **findings: DataFrame) -> DataFrame:
         """Record and return each scope's status with its figures, which are null unless done.
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 # A key or group with more rows than this is shared out among tasks (see `operators.skew`).
 ROWS_PER_TASK = "spark.tieout.rowsPerTask"
-_DEFAULT_ROWS_PER_TASK = 500_000
+_DEFAULT_ROWS_PER_TASK = 200_000
 
 # Settings that a running session accepts. They change how fast a job is, never its result.
 _TUNING = {

@@ -69,8 +69,9 @@ def stream_journal_posting(
 
     def post(invoices: DataFrame) -> DataFrame:
         tables = Tables(spark, data_dir, medical_invoice=invoices)
-        medical = reconcile_medical(tables.narrowed(HR_EXTRACTS, touched_by(invoices)))
-        return select_report(medical.journal(run_date), ("line_no", *JOURNAL_LAYOUT))
+        tables = tables.narrowed((*HR_EXTRACTS, "rate_cards"), touched_by(invoices))
+        journal = reconcile_medical(tables).journal(run_date)
+        return select_report(journal, ("line_no", *JOURNAL_LAYOUT))
 
     return feed.refresh(feed.read("medical_invoice"), "ledger", SCOPE, lambda batch: batch, post)
 
