@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.books import month
@@ -12,6 +13,7 @@ from tieout.operators.spelling import near_spellings
 from tieout.plans import identity
 from tieout.plans.identity.crosswalk import suggested_changes
 from tieout.plans.variances import mistyped_ssn_pairing
+from tieout.session import ROWS_PER_TASK
 from tieout.sinks.versioned import read_table
 
 
@@ -58,9 +60,13 @@ def test_components_follow_long_chains_and_stay_within_their_group(spark):
     )
 
 
-def test_aliases_are_followed_through_chains_and_shared_ids(spark, books, tmp_path):
+@pytest.mark.parametrize("length, rows_per_task", [(6, 1), (300, 1000)])
+def test_aliases_are_followed_through_chains_and_shared_ids(
+    spark, books, tmp_path, settings, length, rows_per_task
+):
+    settings({ROWS_PER_TASK: str(rows_per_task)})
     chance = random.Random(6)
-    chain = [(f"CHAIN {step + side}", f"C{step}") for step in range(6) for side in (0, 1)]
+    chain = [(f"CHAIN {step + side}", f"C{step}") for step in range(length) for side in (0, 1)]
     tangle = [(f"NAME {chance.randrange(60)}", f"T{chance.randrange(45)}") for _ in range(110)]
     bill_names(books, [*chain, *tangle, ("ALONE", None), ("ALSO ALONE", None), (None, "C0")])
     entries = [("CHAIN 0", "1"), *((f"NAME {n % 12}", str(n % 7)) for n in range(15))]
@@ -69,7 +75,7 @@ def test_aliases_are_followed_through_chains_and_shared_ids(spark, books, tmp_pa
     data_dir = books.write(tmp_path)
     resolved = identity.subscriber_alias_resolution(spark, data_dir)
     assert_same_rows(resolved, defined("subscriber_alias_resolution", data_dir))
-    assert tuple(resolved.where("subscriber_name = 'CHAIN 6'").first())[2:] == (6, 1, "1")
+    assert resolved.where(f"subscriber_name = 'CHAIN {length}'").first()[2:] == (length, 1, "1")
 
 
 def test_mistyped_ssns_pair_greedily(spark, books, tmp_path):

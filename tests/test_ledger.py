@@ -1,13 +1,16 @@
 """Jobs that keep something from one run to the next, and the packs that leave the system."""
 
 import datetime as dt
+from collections import Counter
+from decimal import Decimal
 
 import pytest
 
-from tests.support.books import month
+from tests.support.books import Books, month, read_rows
 from tests.support.compare import assert_same_rows, bag, defined, rows_of
 from tests.support.xlsx import read_workbook
 from tieout.plans import history, ledger
+from tieout.schemas import MEDICAL_INPUTS
 from tieout.sinks.versioned import VersionedTable, read_table
 
 
@@ -28,6 +31,31 @@ def test_the_close_skips_finished_months_and_redoes_a_half_written_one(spark, bo
     assert rows_of(posted) == bag(zip(map(month, range(3)), ["1/1/2025", "2/2/2025", "2/2/2025"]))
 
 
+def test_corrections_turn_the_closed_journal_into_the_final_one(spark, rough_dir, tmp_path):
+    def nets(data_dir: str) -> Counter:
+        signed = "employer_id, bill_month, account, sum(if(entry_type = 'D', amount, -amount))"
+        rows = defined("medical_journal", data_dir).aggregate(signed).fetchall()
+        return Counter({row[:3]: row[3] for row in rows})
+
+    def on_time(row: dict) -> bool:
+        return row["received_at"].date().replace(day=1) <= row["bill_month"]
+
+    at_close = Books()
+    for name in ("employers", "rate_cards"):
+        at_close.tables[name] = read_rows(rough_dir, name)
+    for name in MEDICAL_INPUTS:
+        at_close.tables[name] = list(filter(on_time, read_rows(rough_dir, name)))
+    closed, final, zero = nets(at_close.write(tmp_path)), nets(rough_dir), Decimal("0.00")
+    expected = [
+        (*key, closed[key] + zero, final[key] + zero, "D" if change > 0 else "C", abs(change))
+        for key in closed.keys() | final.keys()
+        if (change := final[key] - closed[key])
+    ]
+    corrections = ledger.late_file_journal_corrections(spark, rough_dir, f"{tmp_path}/out")
+    assert expected and rows_of(corrections) == bag(expected)
+    assert rows_of(read_table(spark, f"{tmp_path}/out/corrections")) == bag(expected)
+
+
 def test_the_employee_history_takes_in_further_months_once(spark, books, tmp_path):
     places = {0: "10-01", 1: "10-01", 2: "20-02", 4: "20-02", 5: "10-01"}
     for offset, org in places.items():

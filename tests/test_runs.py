@@ -1,8 +1,10 @@
 """The end-to-end runs, from workbooks to files. People and amounts are made up for the tests."""
 
+import csv
 import datetime as dt
 from collections import defaultdict
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
@@ -11,9 +13,11 @@ from tests.support.books import EMPLOYER, Books, read_rows, ssn
 from tests.support.compare import bag, defined, rows_of
 from tests.support.xlsx import build_workbook, read_workbook
 from tieout.plans import runs
-from tieout.schemas import DATA_COLUMNS, LANDING_TABLES, SCOPE
+from tieout.plans.intake.landing import read_crosswalk
+from tieout.schemas import DATA_COLUMNS, LANDING_TABLES, SCOPE, TABLES
 from tieout.sinks.versioned import read_table
 
+EXTRACTS = ("employee", "census", "payroll")
 ROWS_AND_ISSUES = ("count(*), count(*) FILTER (audit LIKE 'Issue%')", (0, 0))
 ROWS_AND_DEBITS = ("count(*), sum(if(entry_type = 'D', amount, 0))", (0, "0.00"))
 
@@ -84,12 +88,17 @@ def test_a_run_reports_the_audits_of_its_workbooks(spark, samples, tmp_path, ben
     assert sum(path.endswith(".xlsx") for path in written) == 2 * invoices
 
 
-def deliver(folder, employer_id: int, cost: str, kinds=("employee", "census", "payroll")):
+def save(path: Path, sheets: dict[str, list]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(build_workbook(sheets))
+
+
+def deliver(folder: Path, employer_id: int, cost: str, kinds=EXTRACTS, code: str = "MED02") -> None:
     member = {
         "employee_number": "0001",
         "ssn": ssn(1),
         "member_ssn": ssn(1),
-        "deduction_benefit_code": "MED02",
+        "deduction_benefit_code": code,
         "benefit_option": "Employee Only",
         "contract_type": "EE Only",
         "bill_number": "B1",
@@ -100,9 +109,7 @@ def deliver(folder, employer_id: int, cost: str, kinds=("employee", "census", "p
     for kind in (*kinds, "medical"):
         columns = DATA_COLUMNS[LANDING_TABLES[kind]]
         rows = [[name.replace("_", " ").title() for name in columns], map(member.get, columns)]
-        path = folder / f"{employer_id}/2024-08/{kind}/_{kind}.xlsx"
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(build_workbook({"Data": rows}))
+        save(folder / f"{employer_id}/2024-08/{kind}/_{kind}.xlsx", {"Data": rows})
 
 
 def test_a_rerun_from_folders_replaces_the_scopes_files(spark, books, tmp_path):
@@ -139,3 +146,36 @@ def test_a_rerun_from_folders_replaces_the_scopes_files(spark, books, tmp_path):
     )
     rejected = read_table(spark, f"{output}/runs/medical/rejected_files")
     assert rows_of(rejected, "source_file", "problem") == bag([("cut off.XLSX", "damaged")])
+
+
+def test_a_vision_run_needs_only_workbooks_and_two_csv_files(spark, books, tmp_path):
+    for name in ("employers", "rate_cards"):
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, TABLES[name], extrasaction="ignore")
+            writer.writeheader()
+            writer.writerows(books.tables[name])
+    inputs, output, names = tmp_path / "in", tmp_path / "out", ["Subscriber Name", "Product Type"]
+    deliver(inputs, 1, "100", code="VIS01")
+    lines = [["DOE, JO", "VIS", "$100.00"], ["ROE, AL", "VIS", "$7"], ["POE, ED", "VIS", "($7)"]]
+    invoice = {
+        "Membership Details": [[], [*names, " Premium Amount"], *lines],
+        "Eligibility Changes": [[], [], [], [*names, "Prem. Adj"]],
+    }
+    save(inputs / "1/2024-08/vision/Invoice.xlsx", invoice)
+    for copy in ("_names", "_names (2)"):
+        entries = [["Employee_Number", "Subscriber_Name"], ["0001", "DOE, JO "]]
+        save(inputs / f"1/{copy}.xlsx", {"Names": entries})
+
+    report = runs.vision_reconciliation_run(
+        spark, str(tmp_path), str(inputs), str(output), crosswalk_pattern=f"{inputs}/*/*.xlsx"
+    )
+    figures = rows_of(report, "audit_rows", "audit_issues", "debit_total", "unmatched_names")
+    assert figures == bag([(2, 1, "107.00", 1)])
+    quarantine = read_table(spark, f"{output}/runs/vision/quarantine")
+    assert rows_of(quarantine, "source_file", "row_no") == bag([("Invoice.xlsx", 5)])
+
+
+def test_a_crosswalk_workbook_without_its_headers_is_refused(spark, tmp_path):
+    save(tmp_path / "1/names.xlsx", {"Names": [["Subscriber_Name", "Number"]]})
+    with pytest.raises(ValueError, match="1/names.xlsx is not a readable crosswalk"):
+        read_crosswalk(spark, f"{tmp_path}/*/*.xlsx")

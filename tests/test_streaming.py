@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, batch size or point of failure."""
 
+import os
 import random
 from collections import Counter
 from operator import itemgetter
@@ -13,6 +14,7 @@ from tests.support.xlsx import read_workbook
 from tieout import streaming
 from tieout.schemas import MEDICAL_INPUTS, SCOPE, TABLES
 
+YEAR = 365 * 24 * 3600
 STREAMED_TABLES = {
     "stream_bill_payroll_match": ["medical_invoice", "payroll_deductions"],
     "stream_close_readiness": MEDICAL_INPUTS,
@@ -24,7 +26,10 @@ STREAMED_TABLES = {
 
 
 def run_interrupted(spark, job, source: str, streamed: list[str], folder: Path):
-    """Deliver the rows shuffled in three files. The first batch dies just before it is recorded."""
+    """Deliver the rows shuffled in three files, each dated a year before the last.
+
+    The first batch dies after its writes, just before Spark records it.
+    """
     data, output, shuffled = folder / "data", folder / "out", {}
     for name in TABLES:
         rows = read_rows(source, name)
@@ -36,7 +41,9 @@ def run_interrupted(spark, job, source: str, streamed: list[str], folder: Path):
     def deliver(*parts: int) -> None:
         for name, rows in shuffled.items():
             for part in parts:
-                write_table(name, rows[part::3], data / f"{name}.parquet/{part}.parquet")
+                path, modified = data / f"{name}.parquet/{part}.parquet", (50 - part) * YEAR
+                write_table(name, rows[part::3], path)
+                os.utime(path, (modified, modified))
 
     deliver(0)
     job(spark, str(data), str(output))

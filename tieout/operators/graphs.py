@@ -4,15 +4,20 @@
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.columns import stack_lines
 from tieout.operators.skew import attach_summary
+from tieout.session import rows_per_task
 from tieout.workspace import materialize
 
+# Nearly every search ends within this many hops.
+_USUAL_HOPS = 2
+
 
 def connected_components(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     """For edges `a` - `b`: each `node` with the smallest node of its component as `root`.
@@ -58,6 +63,9 @@ def nearest_sources(links: DataFrame, sources: DataFrame, group: Sequence[str])
     `links` has `node` and `hub`, and `sources` lists the hubs to start from. Returns every
     reachable `node` with its `hops` and, one row each, the `source` hubs at that distance. Going
     through hubs means that the nodes of one hub are never paired with each other.
+
+    A pass takes one hop. So that a long chain does not cost a pass per link, a search that goes on
+    is finished in one task per group as soon as what is left of every group fits one.
     """
     node, hub = [*group, "node"], [*group, "hub"]
     frontier, levels = sources.selectExpr(*hub, "hub AS source"), []
@@ -65,11 +73,32 @@ def nearest_sources(links: DataFrame, sources: DataFrame, group: Sequence[str])
         reached = links.join(frontier, hub).select(*node, "source").distinct()
         # Every link of a node that is now reached gets its sources; the other links wait.
         state = materialize(links.join(reached, node, "left"))
-        done, links = state.where("source IS NOT NULL"), state.where("source IS NULL")
+        done, waiting = state.where("source IS NOT NULL"), state.where("source IS NULL")
         levels.append(done.selectExpr(*node, "source", f"{hops} AS hops"))
-        if not state.selectExpr("count(source) BETWEEN 1 AND count(*) - 1").first()[0]:
-            return stack_lines(*levels).distinct()
-        links, frontier = links.drop("source"), done.select(*hub, "source").distinct()
+        sizes = state.groupBy(*group).agg(F.expr("count(*) AS n"), F.expr("count(source) AS done"))
+        unfinished = sizes.where("done BETWEEN 1 AND n - 1")
+        largest = unfinished.agg(F.max("n")).first()[0]
+        if largest is None:
+            break
+        if hops >= _USUAL_HOPS and largest <= rows_per_task(links.sparkSession):
+            rest = state.join(unfinished, list(group), "semi").groupBy(*group)
+            levels.append(rest.applyInPandas(_search_on(group, hops), levels[0].schema))
+            break
+        links, frontier = waiting.drop("source"), done.select(*hub, "source").distinct()
+    return stack_lines(*levels).distinct()
+
+
+def _search_on(group: Sequence[str], hops_taken: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def search(state: pd.DataFrame) -> pd.DataFrame:
+        columns, levels = [*group, "node", "source"], []
+        done, waiting = state.dropna(), state[state.source.isna()].drop(columns="source")
+        while len(done):
+            reached = waiting.merge(done[["hub", "source"]].drop_duplicates())[columns]
+            levels.append(reached.drop_duplicates().assign(hops=hops_taken + len(levels) + 1))
+            done, waiting = waiting.merge(levels[-1]), waiting[~waiting.node.isin(reached.node)]
+        return pd.concat(levels)
+
+    return search
 
 
 def greedy_pairs(

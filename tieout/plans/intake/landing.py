@@ -7,8 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.text import text_array
-from tieout.operators.columns import apply_schema, select_report, stack_lines, stamp_constants
-from tieout.operators.copies import expand_copies
+from tieout.operators.columns import (
+    apply_schema,
+    null_tokens,
+    select_report,
+    stack_lines,
+    stamp_constants,
+)
+from tieout.operators.copies import expand_copies, fingerprint_rows, merge_extracts
 from tieout.operators.drift import merge_drifting_extracts
 from tieout.operators.grid import normalize_headers, promote_header
 from tieout.plans.intake.scanning import scan_inbox
@@ -16,12 +22,14 @@ from tieout.plans.intake.validation import validate_workbooks
 from tieout.schemas import DATA_COLUMNS, FILE, LANDING_TABLES, SCOPE, SHEET, TABLES
 from tieout.session import side_by_side
 from tieout.sinks.versioned import VersionedTable, publish
+from tieout.sources.folders import match_files, read_files
 from tieout.sources.tables import Data, Tables, open_tables
-from tieout.sources.workbooks import worksheet_rows
+from tieout.sources.workbooks import file_outcomes, scan_workbooks, worksheet_rows
 from tieout.workspace import fresh_folder, materialize
 
 # The census columns, and the one that newer exports add.
 _CENSUS_COLUMNS = (*DATA_COLUMNS["benefit_census"], "enrolled_through")
+_CROSSWALK_COLUMNS = ("subscriber_name", "employee_number")
 
 
 def payroll_workbook_upsert(
@@ -99,16 +107,40 @@ def land_workbooks(
     return tables.replacing(**dict(landed))
 
 
+def read_crosswalk(spark: SparkSession, pattern: str) -> DataFrame:
+    """A `subscriber_crosswalk` table from workbooks that each lie in a folder `<employer_id>`.
+
+    They need the headers `Subscriber_Name` and `Employee_Number` in the first row. One that cannot
+    be read stops the job, as it would leave all of that employer's subscribers unmatched.
+    """
+    root, files = match_files(spark, pattern)
+    folders = F.split(F.concat(F.lit(f"{root}/"), "path"), "/")
+    envelope = {
+        "employer_id": F.element_at(folders, -2).cast("bigint"),
+        # A crosswalk holds for all months, so an employer's files form one scope.
+        "bill_month": F.lit(0),
+        "source_file": F.col("path"),
+    }
+    scanned = materialize(scan_workbooks(read_files(files.withColumns(envelope), root, "xlsx")))
+    sheet, names = worksheet_rows(scanned).where("sheet_no = 1"), _CROSSWALK_COLUMNS
+    usable = _first_rows(sheet).where(F.size(F.array_except(text_array(names), "header")) == 0)
+    if unusable := file_outcomes(scanned).join(usable, list(FILE), "anti").first():
+        raise ValueError(f"{unusable.path} is not a readable crosswalk workbook")
+    entries = fingerprint_rows(null_tokens(_below_first_row(sheet, names), names), names)
+    return expand_copies(merge_extracts(entries, *names)).drop("bill_month")
+
+
 def land_table(grid: DataFrame, kind: str) -> DataFrame:
     """The workbooks of one kind as rows of their landed table, under its declared schema."""
     table, rows = LANDING_TABLES[kind], grid.where(f"file_kind = '{kind}'")
     if types := DATA_COLUMNS.get(table):
-        sheet = rows.where("sheet_no = 1")
-        body, names = sheet.where("row_no > 1"), list(types)
-        texts = promote_header(body, _first_rows(sheet), names, text_array(names))
-        rows = apply_schema(texts, types)
+        rows = apply_schema(_below_first_row(rows.where("sheet_no = 1"), list(types)), types)
     return rows.selectExpr(*TABLES[table])
 
 
+def _below_first_row(grid: DataFrame, names: Sequence[str]) -> DataFrame:
+    return promote_header(grid.where("row_no > 1"), _first_rows(grid), names, text_array(names))
+
+
 def _first_rows(grid: DataFrame) -> DataFrame:
     return grid.where("row_no = 1").select(*SHEET, normalize_headers("cells").alias("header"))

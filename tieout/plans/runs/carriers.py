@@ -18,6 +18,7 @@ from tieout.operators.ordering import order_by_member
 from tieout.plans.audits.life import COVERAGE_AUDIT, LONG_BILL, reconcile_life
 from tieout.plans.audits.reconciliation import Reconciliation
 from tieout.plans.audits.tiered import unmatched_subscribers
+from tieout.plans.intake.landing import read_crosswalk
 from tieout.plans.ledger.exports import compute_results, write_packs
 from tieout.plans.ledger.journals import DEFAULT_RUN_DATE
 from tieout.plans.loads.life import unreadable_premiums
@@ -56,12 +57,16 @@ def vision_reconciliation_run(
     output_dir: str | None = None,
     run_date: dt.date = DEFAULT_RUN_DATE,
     month_label: str | None = None,
+    crosswalk_pattern: str | None = None,
 ) -> DataFrame:
     """Reconcile vision workbooks into a journal CSV and audit workbooks; report on each scope.
 
     Lines with unreadable amounts, and names that the crosswalk lacks, are recorded for follow-up.
+    With `crosswalk_pattern`, the crosswalk is read from workbooks in folders `<employer_id>`.
     """
     settings = open_tables(spark, data)
+    if crosswalk_pattern:
+        settings = settings.replacing(subscriber_crosswalk=read_crosswalk(spark, crosswalk_pattern))
     delivery = Delivery(settings, VISION.benefit, _TIERED_EXTRACTS, input_dir, output_dir)
     (figures, files), unmatched = side_by_side(
         spark,

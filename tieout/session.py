@@ -17,13 +17,13 @@ _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM interprets longer methods instead of compiling them, and wide rows produce some.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The extracts go through equal stages, which can then share their compiled code.
-    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 _STARTUP = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The extracts go through many equal stages, which can share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from tieout.schemas import SCOPE, TABLES, ddl
 from tieout.session import tune_session
-from tieout.workspace import materialize
+from tieout.workspace import is_file, materialize
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
+_HAND_KEPT = ("employers", "rate_cards", "subscriber_crosswalk")
+_STRICT_CSV = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"'}
+
 
 class Tables:
-    """The input tables by name: `<data_dir>/<name>.parquet`, unless given as a DataFrame."""
+    """The input tables by name: `<data_dir>/<name>.parquet`, unless given as a DataFrame.
+
+    Settings, rates and the crosswalk are kept by hand, and may be a `<name>.csv` instead.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, **frames: DataFrame):
         if unknown := sorted(frames.keys() - TABLES.keys()):
@@ -55,7 +61,10 @@ class Tables:
     def _read(self, name: str) -> DataFrame:
         if self._data_dir is None:
             raise ValueError(f"The table {name} was not given, and there is no data folder")
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self._data_dir}/{name}.parquet")
+        reader, stem = self.spark.read.schema(ddl(TABLES[name])), f"{self._data_dir}/{name}"
+        if name in _HAND_KEPT and is_file(self.spark, f"{stem}.csv"):
+            return reader.csv(f"{stem}.csv", **_STRICT_CSV)
+        return reader.parquet(f"{stem}.parquet")
 
 
 # What every batch job reads from: the path of a data folder, or tables put together by hand.

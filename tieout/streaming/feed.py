@@ -14,6 +14,8 @@ from tieout.workspace import fresh_folder, is_file
 Transform = Callable[[DataFrame], DataFrame]
 
 _BYTES_PER_BATCH = 256 << 30
+# By default Spark skips a new file whose timestamp is a week older than the newest one's.
+_ANY_AGE = "36500d"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,8 +48,8 @@ class Feed:
         if is_file(self._spark, f"{self._data_dir}/{source}"):
             # A file stream takes a folder or a pattern, but not the path of a single file.
             source = "{" + source + "}"
-        reader = self._spark.readStream.schema(ddl(TABLES[name])).options(**self._batch_size)
-        return reader.parquet(f"{self._data_dir}/{source}")
+        reader = self._spark.readStream.options(maxFileAge=_ANY_AGE, **self._batch_size)
+        return reader.schema(ddl(TABLES[name])).parquet(f"{self._data_dir}/{source}")
 
     def table(self, name: str, keys: Sequence[str] = ()) -> VersionedTable:
         """One of the job's tables."""
