@@ -20,6 +20,8 @@ CASES = {
     8: (0, ["100"], [], {"missed_deduction": "100"}),
     9: (None, ["100"], [], {"late_termination": "100"}),
     20: (0, ["123.45"], ["100"], {"unexplained": "23.45"}),
+    40: (0, ["100"], ["99.98", "99.98"], {"doubled_deduction": "-99.98", "rounding": "0.02"}),
+    50: (0, ["100"], ["-100"], {"missed_deduction": "200"}),
     31: (0, [], ["100"], {"mistaken_identity": "-100"}),
 }
 

@@ -1,5 +1,7 @@
 """Explaining each medical discrepancy by what went wrong on the bill, in payroll, or in both."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,12 @@ _CAUSES = {
     "doubled_bill": "bill.repeated",
     "doubled_deduction": "-payroll.repeated",
 }
-CAUSES = ("mistaken_identity", *_CAUSES, "unexplained")
+CAUSES = ("mistaken_identity", *_CAUSES, "rounding", "unexplained")
+
+# As shares of the premium: the least that is not an instalment, and the most that lacks a day.
+_WHOLE_PREMIUM = Decimal("0.75")
+_PART_MONTH = Decimal("0.97")
+_ROUNDING = Decimal("0.10")
 
 
 def variance_root_causes(spark: SparkSession, data: Data) -> DataFrame:
@@ -37,10 +44,12 @@ def variance_root_causes(spark: SparkSession, data: Data) -> DataFrame:
     like the variance and always add up to it; what fits no cause is `unexplained`.
     """
     issues = _issues_with_rates(open_tables(spark, data))
-    issues = _with_departures(issues, "bill", "billed", "bill_lines")
-    issues = _with_departures(issues, "payroll", "deducted", "payroll_rows")
+    issues = _with_departures(issues, "bill", "billed")
+    issues = _with_departures(issues, "payroll", "deducted")
     amounts = {"mistaken_identity": "IF(is_mistyped, variance, 0)"}
     amounts |= {cause: f"IF(is_mistyped, 0, {part})" for cause, part in _CAUSES.items()}
+    rest = " - ".join(["variance", *amounts])
+    amounts["rounding"] = f"IF(abs({rest}) <= {_ROUNDING}, {rest}, 0)"
     amounts["unexplained"] = " - ".join(["variance", *amounts])
     explained = issues.selectExpr(
         *SCOPE,
@@ -59,7 +68,9 @@ def _issues_with_rates(tables: Tables) -> DataFrame:
     member = [*SCOPE, "ssn"]
     members = compare_members(
         both_sides(tables),
+        F.expr("min(IF(on_bill, amount, NULL)) AS bill_smallest"),
         F.expr("max(IF(on_bill, amount, NULL)) AS bill_largest"),
+        F.expr("min(IF(on_bill, NULL, amount)) AS payroll_smallest"),
         F.expr("max(IF(on_bill, NULL, amount)) AS payroll_largest"),
     )
     issues = materialize(members.where("status != 'good'"))
@@ -80,29 +91,28 @@ def _issues_with_rates(tables: Tables) -> DataFrame:
     )
 
 
-def _with_departures(issues: DataFrame, side: str, total: str, rows: str) -> DataFrame:
+def _with_departures(issues: DataFrame, side: str, total: str) -> DataFrame:
     """Add the struct `side`, whose fields say how that side's total departs from what is due."""
+    # Rows that are each about a whole premium repeat it; smaller ones are parts of one amount.
+    smallest, largest = f"{side}_smallest", f"{side}_largest"
+    nearest = f"IF(abs({largest} - due) < abs({smallest} - due), {largest}, {smallest})"
+    once = f"IF(due > 0 AND {smallest} >= {_WHOLE_PREMIUM} * due, {nearest}, {total})"
 
-    def current_rate_behind(amount: str) -> str:
-        """Today's premium of the tier that has, or once had, this price; the own tier first."""
-        prices = "array_append(rate.earlier_premiums, rate.expected)"
-        fits = f"exists({prices}, price -> abs(price - {amount}) <= {MEDICAL.tolerance})"
-        return f"get(filter(own_rate || card, rate -> {fits}), 0).expected"
+    # Today's premium of the tier that has, or once had, this price; the member's own tier first.
+    prices = "array_append(rate.earlier_premiums, rate.expected)"
+    fits = f"exists({prices}, price -> abs(price - once) <= {MEDICAL.tolerance})"
+    tier_premium = f"get(filter(own_rate || card, rate -> {fits}), 0).expected"
 
-    largest = f"{side}_largest"
-    all_alike = f"{rows} > 1 AND {total} = {rows} * {largest}"
-    repeats_a_rate = f"{all_alike} AND {current_rate_behind(largest)} IS NOT NULL"
     departures = f"""struct(
         {total} - once AS repeated,
-        IF({rows} = 0, -coalesce(due, 0), 0) AS absent,
         IF(elections IS NULL, once, 0) AS unenrolled,
-        IF(is_rate, tier_premium - due, 0) AS other_tier,
-        IF(is_rate AND abs(once - tier_premium) > {MEDICAL.tolerance}, once - tier_premium, 0)
-            AS old_rate,
-        IF(NOT is_rate AND once > 0 AND once < due, once - due, 0) AS partial)"""
+        IF(due > 0 AND once <= 0, once - due, 0) AS absent,
+        coalesce(tier_premium - due, 0) AS other_tier,
+        IF(abs(once - tier_premium) > {MEDICAL.tolerance}, once - tier_premium, 0) AS old_rate,
+        IF(tier_premium IS NULL AND once > 0 AND once < {_PART_MONTH} * due, once - due, 0)
+            AS partial)"""
     return (
-        issues.selectExpr("*", f"IF({repeats_a_rate}, {largest}, {total}) AS once")
-        .selectExpr("*", f"{current_rate_behind('once')} AS tier_premium")
-        .selectExpr("*", f"({rows} > 0 AND due > 0 AND tier_premium > 0) IS TRUE AS is_rate")
+        issues.selectExpr("*", f"{once} AS once")
+        .selectExpr("*", f"IF(due > 0 AND once > 0, {tier_premium}, NULL) AS tier_premium")
         .selectExpr(*issues.columns, f"{departures} AS {side}")
     )
