@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tieout.operators.copies import join_counted, tally
 from tieout.schemas import INVOICE, NAME, SCOPE
 
-MEMBER = (*INVOICE, "member_key")
-MEMBER_COVERAGE = (*SCOPE, "employee_number", "ssn", "coverage")
+# The most telling key comes first, where it settles most comparisons of a join's sort.
+MEMBER = ("member_key", *INVOICE)
+MEMBER_COVERAGE = ("ssn", *SCOPE, "coverage", "employee_number")
 
 
 def resolve_by_name(lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def resolve_by_name(lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
 def resolve_by_ssn(lines: DataFrame, employees: DataFrame) -> DataFrame:
     """Add the columns of every master row with the line's SSN; unknown SSNs are left out."""
     different = tally(employees, *employees.drop("copies").columns)
-    return join_counted(lines, different, (*SCOPE, "ssn"))
+    return join_counted(lines, different, ("ssn", *SCOPE))
 
 
 def match_payroll(lines: DataFrame, payroll: DataFrame, crowded: Column | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ def attach_summary(
     """
     route = F.expr(f"xxhash64({', '.join(keys)})")
     routed = summary.withColumn("route", route)
-    return rows.withColumn("route", route).join(routed, [*keys, "route"], how).drop("route")
+    return rows.withColumn("route", route).join(routed, ["route", *keys], how).drop("route")
 
 
 def crowded_keys(keys: Sequence[str], *frames: DataFrame) -> Column | None:

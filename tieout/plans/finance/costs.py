@@ -25,6 +25,7 @@ def org_cost_rollup(spark: SparkSession, data: Data) -> DataFrame:
         *(counted_sum("er_cost", f"benefit = '{name}'").alias(f"{name}_er") for name in benefits),
         counted_sum("er_cost").alias("total_er"),
     )
+    # By now a scope has one row per org unit, however many members it has.
     whole = F.max(F.expr("IF(depth = 0, double(total_er), NULL)")).over(Window.partitionBy(*SCOPE))
     return totals.withColumn("share", F.try_divide(F.col("total_er").cast("double"), whole))
 

@@ -51,6 +51,7 @@ def note_cause_classifier(
         .agg(F.expr("count_if(predicted_cause = cause) AS hits"), F.expr("count(*) AS tries"))
     )
     confidence = "(coalesce(hits, 0) + least(claimed, 1)) / (coalesce(tries, 0) + 1) AS confidence"
+    # The track record has one row per level of doubt.
     predicted = predict(new).join(F.broadcast(track_record), "doubt", "left")
     return predicted.selectExpr("note_id", "cause", "predicted_cause", confidence)
 

@@ -53,8 +53,15 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose cost Spark cannot tell from its bytes, such as decoding files."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(int(configured or 1), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1), cores)
+    # A cluster may still grow. One machine gains nothing from more than a few tasks per core.
+    return min(tasks, 4 * cores) if on_one_machine(spark) else tasks
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether all executors run where the session does."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -36,7 +36,10 @@ class Tables:
         return self.chosen(self._frames[name] if name in self._frames else self._read(name))
 
     def only(self, employers: Sequence[int] = (), months: Sequence[dt.date] = ()) -> "Tables":
-        """The same tables for some employers or bill months. The scans skip all others."""
+        """The same tables for some employers or bill months. The scans skip all others.
+
+        A ledger or history records whole months as finished, so keep each to one set of employers.
+        """
         limited = copy.copy(self)
         limited._wanted = dict(zip(SCOPE, (employers, months)))
         return limited

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.session import on_one_machine
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -13,7 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] not in ("local", "local-cluster"):
+    if not on_one_machine(spark):
         raise ValueError(f"Set {_SHARED_FOLDER} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tieout-"))
     return spark.sparkContext.getCheckpointDir()
