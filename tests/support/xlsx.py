@@ -1,6 +1,7 @@
 """A second XLSX writer and reader, so that faults in the library's own two cannot cancel out."""
 
 import datetime as dt
+import functools
 import io
 import re
 import zipfile
@@ -47,6 +48,7 @@ def build_workbook(sheets: dict[str, list[list]]) -> bytes:
     return package({name: sheet(rows) for name, rows in sheets.items()})
 
 
+@functools.cache
 def read_workbook(content: bytes) -> dict[str, dict[int, list]] | None:
     """Each sheet's filled rows by number, or None if the file is not a workbook."""
     if not zipfile.is_zipfile(io.BytesIO(content)):

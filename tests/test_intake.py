@@ -27,14 +27,13 @@ def data_dir(samples) -> str:
     return str(samples / "sf0.1")
 
 
-@pytest.fixture(scope="module")
-def workbooks(data_dir) -> list[tuple[dict, inbox.Book | None]]:
+def decoded(data_dir: str) -> list[tuple[dict, inbox.Book | None]]:
     return [(file, read_workbook(file["xlsx"])) for file in read_rows(data_dir, "inbox_workbooks")]
 
 
-def landed(data_dir: str, workbooks: list, kind: str) -> list[dict]:
-    valid = [(f, b) for f, b in workbooks if f["file_kind"] == kind]
-    valid = [(file, book) for file, book in valid if inbox.validate(kind, book)[0] == "ok"]
+def landed(data_dir: str, kind: str) -> list[dict]:
+    of_kind = [(file, book) for file, book in decoded(data_dir) if file["file_kind"] == kind]
+    valid = [(file, book) for file, book in of_kind if inbox.validate(kind, book)[0] == "ok"]
     delivered = {file_of(file) for file, _ in valid}
     old = read_rows(data_dir, LANDING_TABLES[kind])
     new = [row for file, book in valid for row in inbox.land(file, book)]
@@ -51,19 +50,19 @@ def folded(workbooks: list) -> Counter:
     )
 
 
-def test_scan(spark, data_dir, workbooks):
+def test_scan(spark, data_dir):
     assert rows_of(intake.workbook_scan(spark, data_dir)) == bag(
         (*file_of(file), sheet, row_no, cells)
-        for file, book in workbooks
+        for file, book in decoded(data_dir)
         for sheet, rows in (book or {}).items()
         for row_no, cells in rows.items()
     )
 
 
-def test_validation(spark, data_dir, workbooks, tmp_path):
+def test_validation(spark, data_dir, tmp_path):
     expected = [
         (*file_of(file), file["file_kind"], *inbox.validate(file["file_kind"], book))
-        for file, book in workbooks
+        for file, book in decoded(data_dir)
     ]
     checked = intake.workbook_validation(spark, data_dir, str(tmp_path))
     assert rows_of(checked) == bag(expected)
@@ -92,9 +91,9 @@ def test_validation_looks_for_each_header_in_its_own_place(spark, books, tmp_pat
     )
 
 
-def test_payroll_upsert(spark, data_dir, workbooks):
-    expected = landed(data_dir, workbooks, "payroll")
-    table = intake.payroll_workbook_upsert(spark, data_dir)
+def test_payroll_upsert(spark, rough_dir):
+    expected = landed(rough_dir, "payroll")
+    table = intake.payroll_workbook_upsert(spark, rough_dir)
     assert rows_of(table) == bag(map(itemgetter(*TABLES["payroll_deductions"]), expected))
 
 
@@ -122,18 +121,19 @@ def test_a_redelivered_file_is_replaced_whole_or_not_at_all(spark, books, tmp_pa
     assert rows_of(skipped, "source_file", "status") == bag([("broken", "missing_header")])
 
 
-def test_landing_all_kinds(spark, data_dir, workbooks):
+def test_landing_all_kinds(spark, rough_dir):
     expected = []
     for kind, name in LANDING_TABLES.items():
-        files = Counter(map(file_of, landed(data_dir, workbooks, kind)))
+        files = Counter(map(file_of, landed(rough_dir, kind)))
         for scope, group in itertools.groupby(sorted(files), itemgetter(0, 1)):
             sizes = [files[file] for file in group]
             expected.append((*scope, name, len(sizes), sum(sizes)))
-    assert rows_of(intake.inbox_landing(spark, data_dir)) == bag(expected)
+    assert rows_of(intake.inbox_landing(spark, rough_dir)) == bag(expected)
 
 
-def test_census_merge(spark, data_dir, workbooks):
-    census = [(file, book) for file, book in workbooks if book and file["file_kind"] == "census"]
+def test_census_merge(spark, data_dir):
+    readable = [(file, book) for file, book in decoded(data_dir) if book]
+    census = [(file, book) for file, book in readable if file["file_kind"] == "census"]
     assert rows_of(intake.census_schema_drift_merge(spark, data_dir)) == folded(census)
 
 

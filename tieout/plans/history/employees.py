@@ -21,7 +21,8 @@ def employee_history_merge(
     """Keep a history of each employee's status, job and org codes in `output_dir`; return it.
 
     The first run writes the history of all but the latest month. Every run then merges the
-    months that the table does not have yet, touching only the versions that change.
+    months that the table does not have yet, touching only the versions that change. Files that
+    come after their month was merged count only in a history that is built anew.
     """
     employees = clean_employees(open_tables(spark, data)["employee_master"])
     months = [month.isoformat() for month in bill_months(employees)]
