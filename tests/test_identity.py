@@ -78,6 +78,18 @@ def test_aliases_are_followed_through_chains_and_shared_ids(
     assert resolved.where(f"subscriber_name = 'CHAIN {length}'").first()[2:] == (length, 1, "1")
 
 
+def test_a_placeholder_name_or_id_does_not_pair_everyone_with_everyone(spark, books, tmp_path):
+    size, cards = 20_000, []
+    for n in range(size):
+        books.add("subscriber_crosswalk", subscriber_name=f"KNOWN {n}", employee_number=str(n))
+        cards += [(f"KNOWN {n}", f"K{n}"), ("NOBODY", f"K{n}"), (f"KNOWN {n}", "NONE")]
+        cards += [(f"FAR {n}", f"F{n}"), ("NOBODY", f"F{n}"), (f"NEAR {n}", "NONE")]
+    bill_names(books, cards)
+    resolved = identity.subscriber_alias_resolution(spark, books.write(tmp_path))
+    expected = {(0, 1): size, (1, size): size + 1, (2, size): size}
+    assert rows_of(resolved, "hops", "candidates") == expected
+
+
 def test_mistyped_ssns_pair_greedily(spark, books, tmp_path):
     chance = random.Random(8)
     for offset, digits in itertools.product(range(3), itertools.product("012", repeat=3)):

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.operators.columns import stack_lines
+from tieout.operators.columns import stack_lines, stamp_constants
 from tieout.operators.skew import attach_summary
 from tieout.session import rows_per_task
 from tieout.workspace import materialize
@@ -60,42 +60,47 @@ def _only_stars(edges: DataFrame, group: Sequence[str]) -> bool:
 def nearest_sources(links: DataFrame, sources: DataFrame, group: Sequence[str]) -> DataFrame:
     """Breadth-first search over nodes that are joined through hubs, without a depth limit.
 
-    `links` has `node` and `hub`, and `sources` lists the hubs to start from. Returns every
-    reachable `node` with its `hops` and, one row each, the `source` hubs at that distance. Going
-    through hubs means that the nodes of one hub are never paired with each other.
+    `links` has `node` and `hub`, and `sources` lists the nodes to start from. Returns every
+    reachable `node` with its `hops` and, one row each, the `source` nodes at that distance. Going
+    through hubs means that the nodes of one hub are not all paired with each other.
 
     A pass takes one hop. So that a long chain does not cost a pass per link, a search that goes on
     is finished in one task per group as soon as what is left of every group fits one.
     """
     node, hub = [*group, "node"], [*group, "hub"]
-    frontier, levels = sources.selectExpr(*hub, "hub AS source"), []
+    reached = sources.selectExpr(*node, "node AS source")
+    levels = [stamp_constants(reached, hops=0)]
     for hops in itertools.count(1):
-        reached = links.join(frontier, hub).select(*node, "source").distinct()
-        # Every link of a node that is now reached gets its sources; the other links wait.
-        state = materialize(links.join(reached, node, "left"))
-        done, waiting = state.where("source IS NOT NULL"), state.where("source IS NULL")
-        levels.append(done.selectExpr(*node, "source", f"{hops} AS hops"))
-        sizes = state.groupBy(*group).agg(F.expr("count(*) AS n"), F.expr("count(source) AS done"))
-        unfinished = sizes.where("done BETWEEN 1 AND n - 1")
-        largest = unfinished.agg(F.max("n")).first()[0]
+        waiting = links.join(reached, node, "anti")
+        onward = attach_summary(links, waiting.select(*hub).distinct(), hub).join(reached, node)
+        arrivals = waiting.join(onward.select(*hub, "source").distinct(), hub).drop("hub")
+        state = materialize(stack_lines(waiting, arrivals.distinct()))
+        links = state.where("source IS NULL").drop("source")
+        reached = state.where("source IS NOT NULL").drop("hub")
+        levels.append(stamp_constants(reached, hops=hops))
+
+        sizes = state.groupBy(*group).agg(F.expr("count(*) AS size"), F.expr("count(source) new"))
+        unfinished = sizes.where("new > 0")
+        largest = unfinished.agg(F.max("size")).first()[0]
         if largest is None:
-            break
+            return stack_lines(*levels)
         if hops >= _USUAL_HOPS and largest <= rows_per_task(links.sparkSession):
             rest = state.join(unfinished, list(group), "semi").groupBy(*group)
-            levels.append(rest.applyInPandas(_search_on(group, hops), levels[0].schema))
-            break
-        links, frontier = waiting.drop("source"), done.select(*hub, "source").distinct()
-    return stack_lines(*levels).distinct()
+            further = rest.applyInPandas(_search_on(group, hops), levels[0].schema)
+            return stack_lines(*levels, further)
 
 
 def _search_on(group: Sequence[str], hops_taken: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def search(state: pd.DataFrame) -> pd.DataFrame:
         columns, levels = [*group, "node", "source"], []
-        done, waiting = state.dropna(), state[state.source.isna()].drop(columns="source")
-        while len(done):
-            reached = waiting.merge(done[["hub", "source"]].drop_duplicates())[columns]
-            levels.append(reached.drop_duplicates().assign(hops=hops_taken + len(levels) + 1))
-            done, waiting = waiting.merge(levels[-1]), waiting[~waiting.node.isin(reached.node)]
+        links = state[state.source.isna()].drop(columns="source")
+        reached = state[state.source.notna()][columns]
+        while len(reached):
+            waiting = links[~links.node.isin(reached.node)]
+            onward = links[links.hub.isin(waiting.hub)].merge(reached)[["hub", "source"]]
+            links, reached = waiting, waiting.merge(onward.drop_duplicates())[columns]
+            reached = reached.drop_duplicates()
+            levels.append(reached.assign(hops=hops_taken + len(levels) + 1))
         return pd.concat(levels)
 
     return search

@@ -1,7 +1,8 @@
 """Working out who is who when names are misspelt, numbers change and SSNs are mistyped."""
 
+from tieout.plans.identity.aliases import subscriber_alias_resolution
 from tieout.plans.identity.crosswalk import crosswalk_upsert, subscriber_name_suggestions
-from tieout.plans.identity.links import member_identity_clusters, subscriber_alias_resolution
+from tieout.plans.identity.links import member_identity_clusters
 
 __all__ = [
     "crosswalk_upsert",

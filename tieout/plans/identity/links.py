@@ -4,21 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.columns import require_columns, stack_lines
-from tieout.operators.graphs import connected_components, nearest_sources
+from tieout.operators.graphs import connected_components
 from tieout.operators.skew import attach_summary
-from tieout.plans.loads.extracts import clean_crosswalk, clean_employees
+from tieout.plans.loads.extracts import clean_employees
 from tieout.plans.loads.medical import clean_medical_lines
-from tieout.plans.loads.vision import clean_vision_lines
-from tieout.schemas import NAME, PERSON
+from tieout.schemas import PERSON
 from tieout.sources.tables import Data, open_tables
 from tieout.workspace import materialize
 
 _EMPLOYER = ["employer_id"]
-_NODE, _HUB = [*_EMPLOYER, "node"], [*_EMPLOYER, "hub"]
+_NODE = [*_EMPLOYER, "node"]
 
 
 def member_identity_clusters(spark: SparkSession, data: Data) -> DataFrame:
-    """Link one person's employee numbers, SSNs and card numbers across rehires and corrections."""
+    """Link one person's employee numbers, SSNs and card numbers across rehires and corrections.
+
+    Identifiers are prefixed `E:`, `S:` and `M:`, and a cluster is named after its smallest.
+    """
     tables = open_tables(spark, data)
 
     def linked(rows: DataFrame, prefix: str, column: str) -> DataFrame:
@@ -48,71 +50,3 @@ def member_identity_clusters(spark: SparkSession, data: Data) -> DataFrame:
     return attach_summary(rooted, clusters, cluster).select(
         *identifier, "cluster_id", "cluster_size", "ssn_count"
     )
-
-
-def subscriber_alias_resolution(spark: SparkSession, data: Data) -> DataFrame:
-    """Identify renamed vision subscribers by following member ids back to a known name.
-
-    `candidates` counts the employee numbers of the nearest known names; one is given only if it
-    is the only one.
-    """
-    tables = open_tables(spark, data)
-    lines = require_columns(clean_vision_lines(tables["vision_sheets"]), *NAME)
-    links = lines.selectExpr(*_EMPLOYER, "subscriber_name AS node", "member_id AS hub")
-    links = materialize(links.distinct())
-    entries = require_columns(clean_crosswalk(tables["subscriber_crosswalk"]), "employee_number")
-    known = entries.withColumnRenamed("subscriber_name", "node").distinct()
-
-    unknown = materialize(require_columns(links, "hub").join(known, _NODE, "anti"))
-    bridges = links.join(unknown.select(*_HUB).distinct(), _HUB, "semi").join(known, _NODE)
-    pools = materialize(bridges.select(*_HUB, "employee_number").distinct())
-    reached = nearest_sources(unknown, pools.select(*_HUB).distinct(), _EMPLOYER)
-    resolved = stack_lines(
-        _count_numbers(known, _NODE).selectExpr("*", "0 AS hops"), _pooled_numbers(reached, pools)
-    )
-    return (
-        links.select(*_NODE)
-        .distinct()
-        .join(resolved, _NODE, "left")
-        .selectExpr(
-            *_EMPLOYER,
-            "node AS subscriber_name",
-            "hops",
-            "coalesce(candidates, 0) AS candidates",
-            "IF(candidates = 1, employee_number, NULL) AS employee_number",
-        )
-    )
-
-
-def _count_numbers(numbers: DataFrame, keys: list[str]) -> DataFrame:
-    return numbers.groupBy(*keys).agg(
-        F.count("*").alias("candidates"), F.min("employee_number").alias("employee_number")
-    )
-
-
-def _pooled_numbers(reached: DataFrame, pools: DataFrame) -> DataFrame:
-    """Count the distinct numbers in the pools of each node's source hubs.
-
-    A placeholder id can pool a great many numbers for a great many names. So a node's largest
-    pool is only counted, and the numbers of its other pools are looked up in it.
-    """
-    sources = reached.withColumnRenamed("source", "hub")
-    sized = attach_summary(sources, _count_numbers(pools, _HUB), _HUB)
-    largest = (
-        sized.groupBy(*_NODE, "hops")
-        .agg(F.max(F.struct("candidates", "hub", "employee_number")).alias("pool"))
-        .selectExpr(*_NODE, "hops", "pool.candidates", "pool.hub largest", "pool.employee_number")
-    )
-    further = (
-        attach_summary(sources, largest.select(*_NODE, "largest"), _NODE)
-        .where("hub != largest")
-        .join(pools, _HUB)
-        .selectExpr(*_NODE, "largest AS hub", "employee_number")
-        .distinct()
-        .join(pools, pools.columns, "anti")
-        .groupBy(*_NODE)
-        .agg(F.count("*").alias("further"))
-    )
-    return largest.join(further, _NODE, "left").selectExpr(
-        *_NODE, "hops", "candidates + coalesce(further, 0) AS candidates", "employee_number"
-    )
