@@ -4,6 +4,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.books import month, ssn
@@ -25,6 +26,13 @@ def test_copies_multiply_across_the_files_of_one_scope(spark, books, tmp_path):
     assert merged == {(ssn(1),): 2, (ssn(2),): 2, (ssn(3),): 4, (ssn(4),): 6}
 
 
+def test_a_count_too_large_to_be_exact_names_its_scope(spark, books, tmp_path):
+    for file, _ in itertools.product(range(60), range(2)):
+        books.deduction(1, "1", source_file=str(file))
+    with pytest.raises(PySparkException, match="employer 1 for 2024-08-01 repeats in too many"):
+        payroll_load(spark, books.write(tmp_path)).first()
+
+
 def test_files_are_compared_after_missing_tokens_and_before_cleaning(spark, books, tmp_path):
     for file, padded, absent in (("a", "7", "NA"), ("b", " 7", None)):
         books.deduction(1, "1", source_file=file, employee_number=padded)

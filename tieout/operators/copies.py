@@ -14,6 +14,9 @@ from tieout.operators.skew import outer_join_apart
 from tieout.schemas import SCOPE
 from tieout.session import rows_per_task
 
+_LARGEST_EXACT_PRODUCT = 2.0**53
+_TOO_MANY_COPIES = "A row of employer %s for %s repeats in too many files to be merged"
+
 
 def fingerprint_rows(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Add `fingerprint`, 128 bits that stand for the row as delivered, with null as a value.
@@ -34,8 +37,19 @@ def merge_extracts(rows: DataFrame, *columns: str) -> DataFrame:
     """
     identity = [*SCOPE, *columns, "fingerprint"]
     per_file = rows.groupBy(*identity, "source_file").count()
-    merged = per_file.groupBy(*identity).agg(F.product("count").cast("bigint").alias("copies"))
-    return merged.drop("fingerprint")
+    return per_file.groupBy(*identity).agg(merged_copies("count")).drop("fingerprint")
+
+
+def merged_copies(per_file: str) -> Column:
+    """`copies` as the product of counts, in a grouping that includes the scope.
+
+    A row that repeats in each of many files, such as one without identifiers, can multiply beyond
+    any exact count. That stops the job.
+    """
+    product = F.product(per_file)
+    problem = F.format_string(_TOO_MANY_COPIES, "employer_id", F.expr("string(bill_month)"))
+    exact = F.when(product < _LARGEST_EXACT_PRODUCT, product.cast("bigint"))
+    return exact.otherwise(F.raise_error(problem)).alias("copies")
 
 
 def tally(rows: DataFrame, *columns: Column | str) -> DataFrame:

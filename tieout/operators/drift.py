@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.columns import stack_lines, without_token
-from tieout.operators.copies import join_counted
+from tieout.operators.copies import join_counted, merged_copies
 from tieout.operators.skew import attach_summary
 from tieout.schemas import FILE, SCOPE
 from tieout.workspace import materialize
@@ -38,7 +38,7 @@ def merge_drifting_extracts(rows: DataFrame, files: DataFrame) -> DataFrame:
         per_file.drop("shared_names")
         .join(steps, [*_GROUP, "source_file"])
         .groupBy(*_GROUP, "step", "steps", "names", "shared_names", "cells")
-        .agg(F.product("copies").cast("bigint").alias("copies"))
+        .agg(merged_copies("copies"))
         .selectExpr("* EXCEPT (names, cells)", "map_from_arrays(names, cells) AS record")
     )
 
