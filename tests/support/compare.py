@@ -22,7 +22,8 @@ def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
 
 def defined(name: str, data_dir: Path | str) -> duckdb.DuckDBPyRelation:
     """What the SQL definition of a result gives on some tables."""
-    return duckdb.from_arrow(connect(data_dir).sql(definition(name)).to_arrow_table())
+    connection = connect(data_dir)
+    return connection.from_arrow(connection.sql(definition(name)).to_arrow_table())
 
 
 def bag(rows: Iterable[Iterable]) -> Counter:

@@ -5,7 +5,7 @@ import functools
 import io
 import re
 import zipfile
-from xml.dom import minidom
+from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -55,51 +55,42 @@ def read_workbook(content: bytes) -> dict[str, dict[int, list]] | None:
         return None
     archive = zipfile.ZipFile(io.BytesIO(content))
 
-    def elements(part: str, tag: str) -> list:
+    def elements(part: str, path: str) -> list[ElementTree.Element]:
         if part not in archive.namelist():
             return []
-        return minidom.parseString(archive.read(part)).getElementsByTagName(tag)
+        return ElementTree.fromstring(archive.read(part)).findall(f".//{{*}}{path}")
 
-    strings = [_text(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
-    date_formats = {"14"} | {
-        custom.getAttribute("numFmtId")
-        for custom in elements("xl/styles.xml", "numFmt")
-        if "yy" in custom.getAttribute("formatCode")
-    }
-    styles = [xf for xf in elements("xl/styles.xml", "xf") if xf.parentNode.tagName == "cellXfs"]
-    dated = {str(n) for n, xf in enumerate(styles) if xf.getAttribute("numFmtId") in date_formats}
+    strings = ["".join(item.itertext()) for item in elements("xl/sharedStrings.xml", "si")]
+    custom = elements("xl/styles.xml", "numFmt")
+    date_formats = {"14", *(f.get("numFmtId") for f in custom if "yy" in f.get("formatCode"))}
+    styles = enumerate(elements("xl/styles.xml", "cellXfs/*"))
+    dated = {str(index) for index, style in styles if style.get("numFmtId") in date_formats}
     targets = {
-        link.getAttribute("Id"): "xl/" + link.getAttribute("Target").removeprefix("/xl/")
+        link.get("Id"): "xl/" + link.get("Target").removeprefix("/xl/")
         for link in elements("xl/_rels/workbook.xml.rels", "Relationship")
     }
     book = {}
     for tab in elements("xl/workbook.xml", "sheet"):
-        rows = book[tab.getAttribute("name")] = {}
-        for cell in elements(targets[tab.getAttribute("r:id")], "c"):
-            if cell.hasChildNodes():
-                letters, number = re.fullmatch(r"([A-Z]+)(\d+)", cell.getAttribute("r")).groups()
-                column = sum((ord(c) - 64) * 26**n for n, c in enumerate(reversed(letters)))
-                cells = rows.setdefault(int(number), [])
-                cells += [None] * (column - 1 - len(cells)) + [_value(cell, strings, dated)]
+        rows = book[tab.get("name")] = {}
+        for cell in filter(len, elements(targets[tab.get(f"{{{_LINKS}}}id")], "c")):
+            letters, number = re.fullmatch(r"([A-Z]+)(\d+)", cell.get("r")).groups()
+            column = sum((ord(c) - 64) * 26**n for n, c in enumerate(reversed(letters)))
+            cells = rows.setdefault(int(number), [])
+            cells += [None] * (column - 1 - len(cells)) + [_value(cell, strings, dated)]
     return book
 
 
-def _value(cell, strings: list[str], dated: set[str]) -> str:
-    kind, stored = cell.getAttribute("t"), _text(cell, "v")
+def _value(cell: ElementTree.Element, strings: list[str], dated: set[str]) -> str:
+    kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
     if kind == "inlineStr":
-        return _text(cell, "t")
+        return "".join(cell.itertext())
     if kind == "s":
         return strings[int(stored)]
-    if kind in ("", "n") and cell.getAttribute("s") in dated:
+    if kind == "n" and cell.get("s") in dated:
         return str(dt.date(1899, 12, 30) + dt.timedelta(int(float(stored))))
     return stored
 
 
-def _text(element, tag: str) -> str:
-    found = element.getElementsByTagName(tag)
-    return "".join(node.data for part in found for node in part.childNodes)
-
-
 def _relationships(links: list[tuple[str, str]]) -> str:
     listed = "".join(
         f'<Relationship Id="id{n}" Type="{_LINKS}/{kind}" Target="{target}"/>'

@@ -1,6 +1,9 @@
 """Every job that has a SQL definition returns exactly its rows, on tables full of faults."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.support.books import Books
 from tests.support.compare import assert_same_rows, defined
@@ -11,10 +14,24 @@ DEFINED = sorted(jobs().keys() & defined_names())
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+@pytest.fixture(scope="module")
+def checks(spark, rough_dir, request):
+    """One small job leaves most cores idle, so the selected ones run a few at a time."""
+
+    def check(name: str) -> DataFrame:
+        result = jobs()[name](spark.newSession(), rough_dir)
+        assert_same_rows(result, defined(name, rough_dir))
+        return result
+
+    selected = (test for test in request.session.items if "checks" in test.fixturenames)
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_equals_its_definition(spark, rough_dir, name, capsys):
-    result = jobs()[name](spark, rough_dir)
-    assert_same_rows(result, defined(name, rough_dir))
+def test_job_equals_its_definition(checks, name, capsys):
+    result = checks[name].result()
     result.explain()
     plan = capsys.readouterr().out
     assert not [step for step in UNSCALABLE if step in plan]

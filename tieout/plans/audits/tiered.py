@@ -19,7 +19,11 @@ _SPLIT = ("is_retro", "is_cobra", "cost", "ee_cost", "er_cost", "gl_ee", "gl_er"
 
 
 def medical_premium_split(spark: SparkSession, data: Data) -> DataFrame:
-    """Split each medical line into employee and employer shares, with a ledger code for each."""
+    """Split each medical line into employee and employer shares, with a ledger code for each.
+
+    The shares are those of the rate with the billed amount, negated for a refund. On the COBRA
+    account the member pays it all. Any account but the employer's own goes to the COBRA code.
+    """
     member = ("ssn", "subscriber_full_name", "account_name_detail")
     shown = (*member, "coverage_month", "tier", "contract_size", "activity")
     lines = reconcile_medical(open_tables(spark, data)).split_lines(*shown)
@@ -27,7 +31,11 @@ def medical_premium_split(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def vision_premium_split(spark: SparkSession, data: Data) -> DataFrame:
-    """Split each vision line into employee and employer shares, with a ledger code for each."""
+    """Split each vision line into employee and employer shares, with a ledger code for each.
+
+    The shares are those of the rate with the billed amount, negated for a refund. COBRA lines are
+    split in the same way, but their employer share goes to the COBRA code.
+    """
     shown = ("subscriber_name", "tier")
     lines = reconcile_vision(open_tables(spark, data)).split_lines(*shown)
     return expand_copies(select_report(lines, (*shown, *_SPLIT)))
@@ -53,17 +61,29 @@ def vision_bill_audit(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def medical_enrollment_audit(spark: SparkSession, data: Data) -> DataFrame:
-    """Check that everyone enrolled in medical is billed at their tier, listing issues first."""
+    """Check that everyone enrolled in medical is billed at their tier, listing issues first.
+
+    This runs from the census to the bill, so it finds enrolled people whom the carrier has missed.
+    A missing tier on either side is an issue.
+    """
     return _enrollment_report(open_tables(spark, data), MEDICAL)
 
 
 def vision_enrollment_audit(spark: SparkSession, data: Data) -> DataFrame:
-    """Check that everyone enrolled in vision is billed at their tier, listing issues first."""
+    """Check that everyone enrolled in vision is billed at their tier, listing issues first.
+
+    Lines are tied to employees through the crosswalk, so a name that it lacks shows up here as an
+    enrolled person who is not billed.
+    """
     return _enrollment_report(open_tables(spark, data), VISION)
 
 
 def unmatched_subscribers(spark: SparkSession, data: Data) -> DataFrame:
-    """List the billed vision names that the crosswalk gives no employee number."""
+    """List the billed vision names that the crosswalk gives no employee number.
+
+    Their lines cannot be compared with payroll until someone completes the crosswalk. `reason` says
+    whether the entry is missing or blank, and `billed` how much is at stake in the scope.
+    """
     tables = open_tables(spark, data)
     lines = merge_extracts(clean_vision_lines(tables["vision_sheets"]), "subscriber_name", "cost")
     names = lines.groupBy(*SCOPE, "subscriber_name").agg(

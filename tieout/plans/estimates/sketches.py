@@ -35,7 +35,11 @@ def approx_covered_members(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def approx_variance_quantiles(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimate the typical and extreme sizes of medical discrepancies, to set review thresholds."""
+    """Estimate the typical and extreme sizes of medical discrepancies, to set review thresholds.
+
+    There is a row per month for overbilled and for underbilled members of all employers. The
+    quantiles are amounts that really occur; the count and the largest amount are exact.
+    """
     size = F.abs("variance")
     summary = (
         member_variance(spark, data)

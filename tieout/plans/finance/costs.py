@@ -16,7 +16,11 @@ from tieout.sources.tables import Data, open_tables
 
 
 def org_cost_rollup(spark: SparkSession, data: Data) -> DataFrame:
-    """Charge the employer's medical and vision costs back to divisions and places, as posted."""
+    """Charge the employer's medical and vision costs back to divisions and places, as posted.
+
+    `depth` is 2 for a place, 1 for a division and 0 for the whole scope, to which `share` relates.
+    Repeated matches count as they do in the journals, so the two agree.
+    """
     costs = fill_org_codes(Reconciliation(open_tables(spark, data), *TIERED).costs())
     levels = [[*SCOPE, *ORG_CODES[:depth]] for depth in range(len(ORG_CODES) + 1)]
     benefits = (profile.benefit for profile in TIERED)
@@ -31,7 +35,10 @@ def org_cost_rollup(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def annual_benefit_statement(spark: SparkSession, data: Data) -> DataFrame:
-    """Give each employee's yearly contributions, their own and the employer's, by benefit."""
+    """Give each employee's yearly contributions, their own and the employer's, by benefit.
+
+    The figures are payroll's, by calendar year of the bill month and net of refunds.
+    """
     rows = clean_payroll(open_tables(spark, data)["payroll_deductions"])
     shares = {"ee": "employee_amount", "er": "employer_amount"}
     payroll = merge_extracts(rows, "benefit", "employee_number", *shares.values())
@@ -54,7 +61,11 @@ def annual_benefit_statement(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def rate_renewal_impact(spark: SparkSession, data: Data) -> DataFrame:
-    """Price each rate change on the people who are enrolled when it takes effect."""
+    """Price each rate change on the people who are enrolled when it takes effect.
+
+    A tier whose premium or shares differ from the month before gives a row. The two impacts are
+    what the change costs per month at that month's headcount.
+    """
     tables, tier = open_tables(spark, data), [*INVOICE, "tier"]
     history = Window.partitionBy("employer_id", "benefit", "tier").orderBy("bill_month")
     changes = (

@@ -50,7 +50,11 @@ def invoice_bridge(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def premium_lag_triangle(spark: SparkSession, data: Data) -> DataFrame:
-    """Restate medical premiums by the month they cover, as retro lines arrive, for accruals."""
+    """Restate medical premiums by the month they cover, as retro lines arrive, for accruals.
+
+    Per carrier and covered month there is a row for each number of months after which something was
+    billed. `cumulative` shows the month's premium as it was known by then.
+    """
     tables = open_tables(spark, data)
     development = Window.partitionBy("medical_carrier", "covered_month").orderBy("lag_months")
     return (
@@ -67,7 +71,11 @@ def premium_lag_triangle(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def life_amount_due(spark: SparkSession, data: Data) -> DataFrame:
-    """Total each life invoice by coverage, with the adjustments that the audit leaves out."""
+    """Total each life invoice by coverage, with the adjustments that the audit leaves out.
+
+    `amount_due` is the month's premiums plus back charges and refunds: what is actually to be paid,
+    members unknown to HR included.
+    """
     members = clean_life_members(open_tables(spark, data)["life_sheets"])
     premiums = life_premiums(merge_extracts(members, "section", "ssn", *COVERAGES))
     return premiums.groupBy(*SCOPE, "coverage").agg(

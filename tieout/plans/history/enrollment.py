@@ -15,7 +15,11 @@ from tieout.sources.tables import Data, open_tables
 
 
 def enrollment_spans(spark: SparkSession, data: Data) -> DataFrame:
-    """Compress the monthly enrollment lists into spans of unbroken enrollment at one tier."""
+    """Compress the monthly enrollment lists into spans of unbroken enrollment at one tier.
+
+    Any month without the election ends a span, even one whose whole list is missing. A span is open
+    if it reaches the employer's latest list.
+    """
     census = clean_census(open_tables(spark, data)["benefit_census"])
     election = [*EMPLOYEE, "benefit", "benefit_option"]
     months = require_columns(census, *election).select(*election, "bill_month").distinct()

@@ -101,7 +101,11 @@ def late_file_journal_corrections(
 
 
 def ledger_trial_balance(spark: SparkSession, data: Data) -> DataFrame:
-    """Roll the journals forward into monthly opening and closing balances per ledger account."""
+    """Roll the journals forward into monthly opening and closing balances per ledger account.
+
+    An account has a row for every month from its first posting to the employer's last, quiet months
+    included. Debits raise a balance and credits lower it.
+    """
     journals = Reconciliation(open_tables(spark, data), *TIERED).journal(DEFAULT_RUN_DATE)
     posted = materialize(journals.groupBy(*SCOPE, "account").agg(*_debits_and_credits()))
     horizons = posted.groupBy("employer_id").agg(F.max("bill_month").alias("horizon"))

@@ -25,20 +25,30 @@ PAYROLL_COLUMNS = tuple(DATA_COLUMNS["payroll_deductions"])
 
 
 def employee_master_load(spark: SparkSession, data: Data) -> DataFrame:
-    """Merge and clean the employee lists of each employer and month."""
+    """Merge and clean the employee lists of each employer and month.
+
+    A row that is sent again counts once. Nobody is dropped for a missing or repeated identifier.
+    """
     employees = clean_employees(open_tables(spark, data)["employee_master"])
     return expand_copies(merge_extracts(employees, *EMPLOYEE_COLUMNS))
 
 
 def census_load(spark: SparkSession, data: Data) -> DataFrame:
-    """Merge and clean the enrollment lists, keeping the medical and vision elections."""
+    """Merge and clean the enrollment lists, keeping the medical and vision elections.
+
+    A resent row with another tier is a different row, so both elections stay.
+    """
     census = clean_census(open_tables(spark, data)["benefit_census"])
     layout = ("benefit", "employee_number", "ssn", "deduction_benefit_long", "benefit_option")
     return expand_copies(merge_extracts(census, *layout))
 
 
 def payroll_load(spark: SparkSession, data: Data) -> DataFrame:
-    """Merge and clean the payroll deductions, and name the benefit and coverage of each."""
+    """Merge and clean the payroll deductions, and name the benefit and coverage of each.
+
+    Only the exact codes of the three benefits are kept; `unmapped_code_report` lists the others.
+    Totals are taken as delivered, apart from the profiles' one-cent overrides.
+    """
     payroll = clean_payroll(open_tables(spark, data)["payroll_deductions"])
     return expand_copies(merge_extracts(payroll, "benefit", "coverage", *PAYROLL_COLUMNS))
 

@@ -32,7 +32,11 @@ _LINE_LAYOUT = (
 
 
 def medical_invoice_load(spark: SparkSession, data: Data) -> DataFrame:
-    """Merge the medical invoice files into lines with common tiers and retro and COBRA flags."""
+    """Merge the medical invoice files into lines with common tiers and retro and COBRA flags.
+
+    A line is COBRA if its account's name says so. A tier or covered month that cannot be read is
+    null, and the line stays.
+    """
     lines = clean_medical_lines(open_tables(spark, data)["medical_invoice"])
     return expand_copies(merge_extracts(lines, *_LINE_LAYOUT))
 

@@ -31,7 +31,10 @@ _CODED_FIELDS = (
 
 
 def unmapped_code_report(spark: SparkSession, data: Data) -> DataFrame:
-    """List the codes and tiers that exact matching drops, with the value each probably means."""
+    """List the codes and tiers that exact matching drops, with the value each probably means.
+
+    `likely_value` is the known value that differs only in case or padding, if there is one.
+    """
     tables = open_tables(spark, data)
 
     def unknown_values(table: str, field: str, known: Sequence[str]) -> DataFrame:
@@ -78,7 +81,11 @@ def payroll_row_validation(
 
 
 def extract_column_profile(spark: SparkSession, data: Data) -> DataFrame:
-    """Profile the text columns of the HR extracts month by month, to catch exports that break."""
+    """Profile the text columns of the HR extracts month by month, to catch exports that break.
+
+    Each column gets exact counts of its nulls, missing tokens, padded values and distinct values,
+    and its greatest length, over the delivered rows of all employers.
+    """
     tables, column = open_tables(spark, data), ("table_name", "bill_month", "column_name")
 
     def cells(table: str) -> DataFrame:
@@ -138,7 +145,11 @@ def missing_input_report(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def resent_payroll_diff(spark: SparkSession, data: Data) -> DataFrame:
-    """Show deductions whose amount changed in a resent file, as the merge keeps both versions."""
+    """Show deductions whose amount changed in a resent file, as the merge keeps both versions.
+
+    A deduction is an employee's code in one month. Its totals in the first and the last file to
+    arrive are compared.
+    """
     identity = ("employee_number", "deduction_benefit_code")
     rows = null_tokens(open_tables(spark, data)["payroll_deductions"], identity)
     versions = (

@@ -22,7 +22,11 @@ from tieout.sources.tables import Data, open_tables
 
 
 def rate_card_check(spark: SparkSession, data: Data) -> DataFrame:
-    """Find rates whose shares don't add up, or that an earlier rate of equal premium hides."""
+    """Find rates whose shares don't add up, or that an earlier rate of equal premium hides.
+
+    The first kind unbalances a journal by `share_gap` per line. The second is never chosen, since
+    premiums are split by amount, which moves its members' share by `ee_shift`.
+    """
     same_premium = Window.partitionBy(*INVOICE, "premium").orderBy("tier_no")
     earlier = same_premium.rowsBetween(Window.unboundedPreceding, -1)
     rates = open_tables(spark, data)["rate_cards"].select(
@@ -60,7 +64,11 @@ def off_card_premiums(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def journal_inflation_report(spark: SparkSession, data: Data) -> DataFrame:
-    """Show whose repeated HR rows multiply medical lines, and how much the journal overstates."""
+    """Show whose repeated HR rows multiply medical lines, and how much the journal overstates.
+
+    A current line is audited and posted once per combination of its payroll, census and master
+    rows, and a retro line once per master row. The counts say which extract needs correcting.
+    """
     tables = open_tables(spark, data)
     sides = {
         "bill_lines": clean_medical_lines(tables["medical_invoice"]),
@@ -96,7 +104,11 @@ def journal_inflation_report(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def cobra_signal_conflicts(spark: SparkSession, data: Data) -> DataFrame:
-    """Find medical billing accounts on which routing, split and audit disagree about COBRA."""
+    """Find medical billing accounts on which routing, split and audit disagree about COBRA.
+
+    The three read the account's name in different ways. A misspelt account, for one, is posted to
+    the COBRA code although it is split and audited like an active employee's.
+    """
     tables, account = open_tables(spark, data), ("account_name_detail", "is_cobra")
     accounts = (
         merge_extracts(clean_medical_lines(tables["medical_invoice"]), *account, "cost")

@@ -43,7 +43,11 @@ def medical_reconciliation_run(
     run_date: dt.date = DEFAULT_RUN_DATE,
     month_label: str | None = None,
 ) -> DataFrame:
-    """Reconcile medical workbooks into a journal CSV and audit workbooks; report on each scope."""
+    """Reconcile medical workbooks into a journal CSV and audit workbooks; report on each scope.
+
+    A scope needs its invoice and all three HR extracts. Its row gives the numbers of audit rows and
+    issues, the journal's debits and whether the shares add up to the bill.
+    """
     settings = open_tables(spark, data)
     delivery = Delivery(settings, MEDICAL.benefit, _TIERED_EXTRACTS, input_dir, output_dir)
     figures, files = _post_and_export(delivery, MEDICAL, run_date, month_label)
@@ -84,7 +88,11 @@ def vision_reconciliation_run(
 def life_reconciliation_run(
     spark: SparkSession, data: Data, input_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Reconcile life workbooks into long bill and audit workbooks; report on each scope."""
+    """Reconcile life workbooks into long bill and audit workbooks; report on each scope.
+
+    A scope needs its report, employee list and payroll. Premium cells that are not numbers are
+    recorded for follow-up.
+    """
     settings = open_tables(spark, data)
     delivery = Delivery(settings, LIFE.benefit, _LIFE_EXTRACTS, input_dir, output_dir)
     long_bill, audit = reconcile_life(delivery.tables)

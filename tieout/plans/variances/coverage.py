@@ -47,7 +47,11 @@ def deducted_not_billed(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def billed_not_enrolled(spark: SparkSession, data: Data) -> DataFrame:
-    """Find medical lines for people whom HR does not list as enrolled, and when it did or will."""
+    """Find medical lines for people whom HR does not list as enrolled, and when it did or will.
+
+    An earlier enrollment suggests a late termination, and a later one a list that lags behind.
+    Retro and COBRA lines are not expected to be enrolled.
+    """
     tables, shown = open_tables(spark, data), ("ssn", "subscriber_full_name", "cost")
     census = clean_census(tables["benefit_census"], MEDICAL.benefit)
     sightings = stack_lines(
@@ -69,7 +73,10 @@ def billed_not_enrolled(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def double_coverage(spark: SparkSession, data: Data) -> DataFrame:
-    """Find people billed for medical coverage through more than one employer in one month."""
+    """Find people billed for medical coverage through more than one employer in one month.
+
+    Only current charges count, and only well-formed SSNs.
+    """
     lines = clean_medical_lines(open_tables(spark, data)["medical_invoice"])
     charges = lines.where(F.expr("NOT is_retro AND cost > 0") & is_ssn(F.col("ssn")))
     return (

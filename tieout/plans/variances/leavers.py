@@ -55,7 +55,11 @@ def terminated_premium_recovery(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def cobra_roster(spark: SparkSession, data: Data, limit_months: int = COBRA_MONTHS) -> DataFrame:
-    """List everyone on continued medical coverage, and what was billed beyond its time limit."""
+    """List everyone on continued medical coverage, and what was billed beyond its time limit.
+
+    The limit is `limit_months` after the month of leaving. Without a date of leaving, the amount
+    beyond it is null.
+    """
     tables = open_tables(spark, data)
     lines = clean_medical_lines(tables["medical_invoice"]).where("is_cobra AND NOT is_retro")
     months = (

@@ -26,7 +26,11 @@ def member_variance(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def issue_streaks(spark: SparkSession, data: Data, min_months: int = 2) -> DataFrame:
-    """Find medical discrepancies that persist month after month, and those still open."""
+    """Find medical discrepancies that persist month after month, and those still open.
+
+    A streak is a run of at least `min_months` calendar months in which a member's totals are not
+    good. It is open if it reaches the employer's latest month.
+    """
     rows = both_sides(open_tables(spark, data))
     streaks = month_spans(
         compare_members(rows).where("status != 'good'"),
@@ -38,7 +42,11 @@ def issue_streaks(spark: SparkSession, data: Data, min_months: int = 2) -> DataF
 
 
 def top_variances(spark: SparkSession, data: Data, top: int = 10) -> DataFrame:
-    """List each employer's members with the largest medical discrepancies over all months."""
+    """List each employer's members with the largest medical discrepancies over all months.
+
+    `exposure` adds up the sizes of a member's monthly variances, so opposite errors don't cancel.
+    `share` relates it to all of the employer's members.
+    """
     exposures = (
         member_variance(spark, data)
         .where("status != 'good'")
@@ -61,7 +69,11 @@ def top_variances(spark: SparkSession, data: Data, top: int = 10) -> DataFrame:
 
 
 def employee_share_arrears(spark: SparkSession, data: Data) -> DataFrame:
-    """Keep a running balance of what each employee owes for their share of medical premiums."""
+    """Keep a running balance of what each employee owes for their share of medical premiums.
+
+    Each month adds the member's share of the bill, retro lines included, and subtracts what payroll
+    withheld. A negative balance is owed to the employee.
+    """
     tables = open_tables(spark, data)
     lines = reconcile_medical(tables).split_lines().where("NOT is_cobra")
     payroll = clean_payroll(tables["payroll_deductions"], MEDICAL.benefit)

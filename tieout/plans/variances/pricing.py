@@ -18,7 +18,11 @@ from tieout.sources.tables import Data, open_tables
 
 
 def billed_rate_check(spark: SparkSession, data: Data) -> DataFrame:
-    """Find medical premiums that are not their tier's agreed rate, and say what they are."""
+    """Find medical premiums that are not their tier's agreed rate, and say what they are.
+
+    The audit passes a wrong premium if payroll has the same one. Here `finding` tells an old rate,
+    another tier's rate and a part month from an amount that nothing on the cards explains.
+    """
     tables = open_tables(spark, data)
     lines = clean_medical_lines(tables["medical_invoice"]).where("NOT is_retro")
     rates = medical_rate_history(tables["rate_cards"])

@@ -27,7 +27,10 @@ from tieout.sources.tables import Data, Tables, open_tables
 
 
 def verdict_rollup(spark: SparkSession, data: Data) -> DataFrame:
-    """One scorecard of all three audits by employer, month and benefit, with every subtotal."""
+    """One scorecard of all three audits by employer, month and benefit, with every subtotal.
+
+    A null employer, month or benefit means all of them. There is a count for each kind of verdict.
+    """
     tables = open_tables(spark, data)
     life = stamp_constants(matched_amounts(tables), benefit=LIFE.benefit)
     life_verdict = amount_code(variance("invoice_sum", "payroll_total"), LIFE.tolerance)
@@ -43,7 +46,11 @@ def verdict_rollup(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def review_note_carry_forward(spark: SparkSession, data: Data, months_back: int = 3) -> DataFrame:
-    """Fill the comments of medical issues with recent notes, so that nobody explains one twice."""
+    """Fill the comments of medical issues with recent notes, so that nobody explains one twice.
+
+    An issue takes the employee's latest note from its own month or the `months_back` before it, and
+    otherwise keeps the prompt for a comment.
+    """
     tables, employee = open_tables(spark, data), [*SCOPE, "employee_number"]
     notes = tables["review_notes"].where(F.col("benefit") == MEDICAL.benefit)
     notes = notes.withColumnRenamed("bill_month", "note_month")

@@ -16,7 +16,11 @@ _SSN_LENGTH = 9
 
 
 def mistyped_ssn_pairing(spark: SparkSession, data: Data) -> DataFrame:
-    """Pair billed members who have no deduction with unbilled deductions one typing slip away."""
+    """Pair billed members who have no deduction with unbilled deductions one typing slip away.
+
+    A slip is one wrong digit or two swapped neighbours. Each SSN is used once per scope, and the
+    pairs whose amounts are closest get first choice.
+    """
     one_sided = member_variance(spark, data).where("bill_lines = 0 OR payroll_rows = 0")
     return pair_mistyped(materialize(one_sided))
 

@@ -57,7 +57,11 @@ def stream_close_readiness(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Track when each medical reconciliation has all four inputs, and what arrived after that."""
+    """Track when each medical reconciliation has all four inputs, and what arrived after that.
+
+    The table `status` says since when a scope has been ready and which input came last. Files that
+    were received later call for a rerun.
+    """
     feed = Feed(spark, data_dir, output_dir, files_per_batch)
     inputs = (
         stamp_constants(feed.read(name).select(*FILE, "received_at"), input=name)
@@ -72,7 +76,10 @@ def stream_late_arrivals(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Watch, by week from Monday, how much payroll data arrives after its month has closed."""
+    """Watch, by week from Monday, how much payroll data arrives after its month has closed.
+
+    The table `weeks` has a row per employer and week of receipt, with the oldest month affected.
+    """
     feed, week = Feed(spark, data_dir, output_dir, files_per_batch), ("employer_id", "week_start")
     monday = F.expr("date_sub(date(received_at), weekday(date(received_at)))")
     weekly = (

@@ -27,7 +27,11 @@ def stream_invoice_totals(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep running control totals per medical invoice, counting a line that is resent once."""
+    """Keep running control totals per medical invoice, counting a line that is resent once.
+
+    Unlike in the merge of files, equal lines also count once within a file. The table `totals`
+    keeps current and retro lines apart.
+    """
     feed = Feed(spark, data_dir, output_dir, files_per_batch)
     lines = clean_medical_lines(feed.read("medical_invoice"))
     lines = lines.select(*SCOPE, "fingerprint", "is_retro", "cost")
