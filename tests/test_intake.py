@@ -137,20 +137,22 @@ def test_census_merge(spark, data_dir):
     assert rows_of(intake.census_schema_drift_merge(spark, data_dir)) == folded(census)
 
 
-def test_census_merge_under_any_drift_of_columns(spark, books, tmp_path):
+@pytest.mark.parametrize("starts_complete", [False, True])
+def test_census_merge_under_any_drift_of_columns(spark, books, tmp_path, starts_complete):
     chance, sheets = random.Random(5), []
     headers = ["SSN", "ssn", "Benefit Option", "Enrolled_Through", "Site", None]
     for employer_id in range(150):
-        layouts = [chance.sample(headers, chance.randint(0, 5)) for _ in range(3)]
-        for number in range(chance.randint(1, 5)):
-            body = [chance.choices(["a", "a", "NA", None], k=5) for _ in range(chance.randrange(4))]
-            rows = [chance.choice(layouts), *body]
+        layouts = [chance.sample(headers, chance.randint(2 * starts_complete, 5)) for _ in range(4)]
+        for number in range(8 if starts_complete else chance.randint(1, 5)):
+            complete = starts_complete and number == 0
+            body = [chance.choices(["a", "a", "NA", None], k=6) for _ in range(chance.randrange(4))]
+            rows = [headers if complete else chance.choice(layouts), *body]
             books.workbook(
                 "census",
                 build_workbook({"Census": rows}),
                 employer_id=employer_id,
                 source_file=str(number),
-                received_at=dt.datetime(2024, 8, chance.randint(1, 3)),
+                received_at=dt.datetime(2024, 8, 1 if complete else chance.randint(1, 3)),
             )
             sheets.append({"Census": {n: row for n, row in enumerate(rows, 1) if any(row)}})
     merged = intake.census_schema_drift_merge(spark, books.write(tmp_path))

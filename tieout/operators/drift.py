@@ -1,21 +1,25 @@
 """Merging the files of an extract when their columns differ.
 
 The files of a scope are folded in order of arrival by a null-safe full outer join on the columns
-that both sides have. Done literally, that takes one join per file. But rows can only pair if they
-agree on the *anchor*, the columns that every file of the scope has. So each anchor value is folded
-on its own, over just the files that hold it, and a run of files with equal columns is one step.
+that both sides have. Done literally, that takes one join per file. But only a file that *widens*
+the extract, with a column not seen before, can change the values of the rows so far. Any other file
+just multiplies the rows that it pairs with and adds its unpaired ones. So a *stage*, a widening
+file and all files up to the next, is folded at once however many they are.
+
+A row is held as its `record`: the sorted names and values of its filled cells.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.columns import stack_lines, without_token
-from tieout.operators.copies import join_counted, merged_copies
+from tieout.operators.copies import join_counted, merged_copies, tally
 from tieout.operators.skew import attach_summary
 from tieout.schemas import FILE, SCOPE
 from tieout.workspace import materialize
 
-_GROUP = (*SCOPE, "anchor")
+_RECORD = [*SCOPE, "record"]
+_SHARED_PART = "filter(record, cell -> array_contains(shared_names, cell.name))"
 
 
 def merge_drifting_extracts(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -24,84 +28,90 @@ def merge_drifting_extracts(rows: DataFrame, files: DataFrame) -> DataFrame:
     `rows` has each file's data rows as `cells`; missing tokens count as null. `files` has
     `received_at` and the `header` cells of every file, also of one without rows.
     """
-    cell = without_token("get(cells, int(array_position(header, name)) - 1)")
-    counted = rows.groupBy(*FILE, "cells").count()
-    per_file = materialize(
-        attach_summary(counted, _describe_files(files), FILE)
-        .withColumn("anchor", F.expr(f"transform(anchor_names, name -> {cell})"))
-        .withColumn("cells", F.expr(f"transform(names, name -> {cell})"))
-        .groupBy(*_GROUP, "source_file", "arrival", "names", "shared_names", "cells")
-        .agg(F.sum("count").alias("copies"))
-    )
-    steps = materialize(_number_steps(per_file))
-    arrivals = (
-        per_file.drop("shared_names")
-        .join(steps, [*_GROUP, "source_file"])
-        .groupBy(*_GROUP, "step", "steps", "names", "shared_names", "cells")
-        .agg(merged_copies("copies"))
-        .selectExpr("* EXCEPT (names, cells)", "map_from_arrays(names, cells) AS record")
+    files = materialize(_describe_files(files))
+    value = without_token("get(cells, int(array_position(header, name)) - 1)")
+    cells = f"transform(names, name -> named_struct('name', name, 'value', {value}))"
+    arrivals = materialize(
+        rows.join(files, list(FILE))
+        .withColumn("record", F.expr(f"filter({cells}, cell -> cell.value IS NOT NULL)"))
+        .groupBy(*_RECORD, "file_no", "stage", "widens", "shared_names")
+        .agg(F.count("*").alias("copies"))
     )
-
-    last_step = steps.agg(F.max("steps")).first()[0] or 1
-    folded, finished = arrivals.where("step = 1").drop("step", "shared_names"), []
-    for step in range(2, last_step + 1):
-        if step > 2:
-            folded = materialize(folded)
-        finished.append(folded.where(f"steps < {step}"))
-        shared = steps.where(f"step = {step}").select(*_GROUP, "shared_names").distinct()
-        so_far = attach_summary(folded.where(f"steps >= {step}"), shared, _GROUP)
-        folded = _pair(so_far, arrivals.where(f"step = {step}"))
-    return stack_lines(*finished, folded).select(*SCOPE, "record", "copies")
+    folded, finished = arrivals.where("file_no = 1"), []
+    for stage in range(1, (files.agg(F.max("stage")).first()[0] or 0) + 1):
+        widening = f"stage = {stage} AND widens"
+        if stage > 1:
+            shared = files.where(widening).select(*SCOPE, "shared_names")
+            so_far = materialize(folded.select(*_RECORD, "copies"))
+            finished.append(so_far.join(shared, list(SCOPE), "anti"))
+            folded = _widen(so_far.join(shared, list(SCOPE)), arrivals.where(widening))
+        others = arrivals.where(f"stage = {stage} AND NOT widens")
+        if not others.isEmpty():
+            folded = _absorb(folded, others)
+    merged = stack_lines(*finished, folded)
+    return merged.selectExpr(*SCOPE, "map_from_entries(record) AS record", "copies")
 
 
 def _describe_files(files: DataFrame) -> DataFrame:
-    """Per file: its column `names`, those that earlier files had too, and those that all have."""
-    having_it = Window.partitionBy(*SCOPE, "name")
-    columns = (
-        files.selectExpr(*FILE, "header", "struct(received_at, source_file) AS arrival")
-        .withColumn("files", F.count("*").over(Window.partitionBy(*SCOPE)))
-        .selectExpr("*", "explode_outer(array_distinct(header)) AS name")
-        .withColumn("in_earlier", F.min("arrival").over(having_it) < F.col("arrival"))
-        .withColumn("in_all", F.count("*").over(having_it) == F.col("files"))
-    )
-    lists = {"names": "true", "shared_names": "in_earlier", "anchor_names": "in_all"}
-    return columns.groupBy(*FILE, "header", "arrival").agg(
-        *(
-            F.expr(f"sort_array(collect_list(IF({condition} AND name != '', name, NULL))) {name}")
-            for name, condition in lists.items()
+    """Per file: its `file_no` and `stage`, its column `names` and those that earlier ones had too.
+
+    A file without any column pairs with nothing, and also opens a stage.
+    """
+    in_order = Window.partitionBy(*SCOPE).orderBy("received_at", "source_file")
+    first_with_name = F.min("file_no").over(Window.partitionBy(*SCOPE, "name"))
+    return (
+        files.withColumn("file_no", F.row_number().over(in_order))
+        .selectExpr("*", "explode_outer(array_distinct(array_remove(header, ''))) AS name")
+        .withColumn("shared_name", F.when(first_with_name < F.col("file_no"), F.col("name")))
+        .groupBy(*FILE, "received_at", "file_no", "header")
+        .agg(
+            F.sort_array(F.collect_list("name")).alias("names"),
+            F.sort_array(F.collect_list("shared_name")).alias("shared_names"),
         )
+        .withColumn("widens", F.expr("names != shared_names OR size(names) = 0"))
+        .withColumn("stage", F.count_if("widens").over(in_order))
     )
 
 
-def _number_steps(rows: DataFrame) -> DataFrame:
-    """For each anchor value and file: its `step` in the fold, and the number of `steps`.
+def _widen(so_far: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Join one file to the rows so far. With no shared column, nothing pairs."""
+    keyed = (*SCOPE, f"IF(size(shared_names) > 0, {_SHARED_PART}, NULL) AS part", "copies")
+    old, new = so_far.selectExpr(*keyed, "record old"), arrived.selectExpr(*keyed, "record new")
+    record = F.expr("coalesce(sort_array(array_union(old, new)), old, new)").alias("record")
+    return tally(join_counted(old, new, [*SCOPE, "part"], "full"), *SCOPE, record)
 
-    A file joins the step before it if both pair on all of the same columns.
+
+def _absorb(so_far: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Fold in any number of files that bring no new column.
+
+    A record exists from the first file in which it pairs with nothing. From there on, each file
+    multiplies it by its count of rows that it pairs with.
     """
-    in_order = Window.partitionBy(*_GROUP).orderBy("arrival")
-    # The first file has nothing to pair with, so it may as well share all its columns.
-    shared = F.when(F.row_number().over(in_order) == 1, F.col("names"))
-    whole = F.expr("IF(shared_names = names AND size(names) > 0, names, NULL)")
-    return (
-        rows.select(*_GROUP, "source_file", "arrival", "names", "shared_names")
-        .distinct()
-        .withColumn("shared_names", shared.otherwise(F.col("shared_names")))
-        .withColumn("opens_step", F.when(F.lag(whole).over(in_order) == whole, 0).otherwise(1))
-        .withColumn("step", F.sum("opens_step").over(in_order))
-        .withColumn("steps", F.max("step").over(Window.partitionBy(*_GROUP)))
-        .select(*_GROUP, "source_file", "step", "steps", "shared_names")
+    so_far = so_far.selectExpr(*_RECORD, "0 AS file_no", "copies")
+    rows = stack_lines(so_far, arrived).select(*_RECORD, "file_no")
+    layouts = arrived.select(*SCOPE, "shared_names").distinct()
+    pairs = materialize(
+        attach_summary(rows.select(*_RECORD).distinct(), layouts, SCOPE)
+        .withColumn("part", F.expr(_SHARED_PART))
+        .join(arrived.withColumnRenamed("record", "part"), [*SCOPE, "shared_names", "part"])
+        .select(*_RECORD, "part", "file_no", "copies")
     )
+    factors = stack_lines(so_far, pairs).join(_first_unpaired(rows, pairs), _RECORD)
+    return factors.where("file_no >= since").groupBy(*_RECORD).agg(merged_copies("copies"))
 
 
-def _pair(so_far: DataFrame, arrived: DataFrame) -> DataFrame:
-    """One step of the fold. Arrays compare null as equal; with nothing shared, nothing pairs."""
-    values = "transform(shared_names, name -> try_element_at(record, name))"
-    keys = [*_GROUP, "steps", f"IF(size(shared_names) > 0, {values}, NULL) AS shared", "copies"]
-    paired = join_counted(
-        so_far.selectExpr(*keys, "record AS old"),
-        arrived.selectExpr(*keys, "record AS new"),
-        [*_GROUP, "steps", "shared"],
-        "full",
-    )
-    both = "map_zip_with(old, new, (name, ours, theirs) -> coalesce(ours, theirs))"
-    return paired.selectExpr(*_GROUP, "steps", f"coalesce({both}, old, new) AS record", "copies")
+def _first_unpaired(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each record that comes to exist, with the file `since` which it does.
+
+    A row is taken up by a fuller record only if that one exists, which may depend on a still
+    fuller one. The passes take up too many and too few rows in turn, and settle after at most one
+    per column.
+    """
+    unpaired, taken_before = rows, 0
+    while True:
+        records = unpaired.groupBy(*_RECORD).agg(F.min("file_no").alias("since"))
+        fuller = pairs.where("record != part").join(records, _RECORD).where("since < file_no")
+        taken = materialize(fuller.selectExpr(*SCOPE, "part AS record", "file_no").distinct())
+        if (count := taken.count()) == taken_before:
+            return records
+        unpaired, taken_before = rows.join(taken, rows.columns, "anti"), count
