@@ -20,6 +20,7 @@ from tieout.plans.variances.members import (
 )
 from tieout.plans.variances.pricing import (
     billed_rate_check,
+    life_adjustment_audit,
     retro_credit_matching,
     rounding_override_candidates,
 )
@@ -36,6 +37,7 @@ __all__ = [
     "employee_share_arrears",
     "issue_streaks",
     "leavers_still_billed",
+    "life_adjustment_audit",
     "member_variance",
     "mistyped_ssn_pairing",
     "retro_credit_matching",

@@ -1,18 +1,19 @@
-"""Checking the arithmetic: the carrier's rates and credits, and payroll's rounding."""
+"""Checking the arithmetic: the carriers' rates and credits, and payroll's rounding."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import months_apart
-from tieout.functions.totals import counted_rows
+from tieout.functions.totals import counted_rows, counted_sum
 from tieout.operators.columns import require_columns, select_report, stack_lines
 from tieout.operators.copies import expand_copies, merge_extracts
 from tieout.operators.matching import MEMBER
 from tieout.operators.skew import attach_summary
 from tieout.plans.audits.reconciliation import Reconciliation
 from tieout.plans.loads.extracts import clean_payroll
+from tieout.plans.loads.life import clean_life_members, life_premiums
 from tieout.plans.loads.medical import clean_medical_lines
-from tieout.profiles import MEDICAL, ONE_CENT, TIERED
+from tieout.profiles import COVERAGES, MEDICAL, ONE_CENT, TIERED
 from tieout.schemas import MONEY, PERSON, SCOPE
 from tieout.sources.tables import Data, open_tables
 
@@ -74,6 +75,34 @@ def retro_credit_matching(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def life_adjustment_audit(spark: SparkSession, data: Data) -> DataFrame:
+    """Check the life report's adjustments, which its audit leaves out, against earlier premiums.
+
+    A member's adjustment for a coverage should be whole months of their latest `premium`, and a
+    refund should not exceed what earlier reports billed. `finding` says which of these holds.
+    """
+    members = clean_life_members(open_tables(spark, data)["life_sheets"])
+    months = (
+        life_premiums(merge_extracts(members, "section", "ssn", *COVERAGES))
+        .groupBy(*SCOPE, "ssn", "coverage")
+        .agg(
+            counted_sum("amount", "section = 'adjustment'").alias("adjustment"),
+            counted_sum("amount", "section = 'current'").alias("premium"),
+        )
+    )
+    so_far = Window.partitionBy(*PERSON, "coverage").orderBy("bill_month")
+    net = F.expr("premium + adjustment")
+    history = {
+        "premium": F.last(F.nullifzero("premium"), ignorenulls=True).over(so_far),
+        "billed_before": (F.sum(net).over(so_far) - net).cast(MONEY),
+    }
+    finding = """CASE WHEN premium IS NULL THEN 'never_billed'
+                      WHEN -adjustment > greatest(billed_before, 0) THEN 'exceeds_billed'
+                      WHEN adjustment % premium = 0 THEN 'whole_months'
+                      ELSE 'other_amount' END AS finding"""
+    return months.withColumns(history).where("adjustment != 0").selectExpr("*", finding)
+
+
 def rounding_override_candidates(spark: SparkSession, data: Data, min_months: int = 2) -> DataFrame:
     """Find payroll totals that are a cent off the billed premium month after month.
 
