@@ -3,6 +3,7 @@
 import datetime as dt
 import inspect
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -13,7 +14,7 @@ from tieout.cli import build_parser, main
 from tieout.plans.variances import member_variance
 from tieout.session import side_by_side, tune_session
 from tieout.sources.tables import Tables
-from tieout.workspace import materialize
+from tieout.workspace import materialize, shared_folder
 
 
 def test_every_job_is_described_in_the_help_and_the_readme():
@@ -77,6 +78,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="Set spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_failing_step_fails_the_steps_beside_it(spark):
     assert side_by_side(spark, spark.range(2).count, spark.range(3).count) == [2, 3]
     with pytest.raises(ZeroDivisionError):

@@ -55,6 +55,13 @@ def test_a_large_group_of_copies_is_written_out_by_many_tasks(spark, tiny_tasks)
     assert max(rows_of(expanded, "task").values()) < 500
 
 
+def test_a_large_group_of_equal_rows_is_written_out_by_many_tasks(spark, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    rows = spark.range(40_000, numPartitions=4).selectExpr("'same' AS key", "1L AS copies")
+    tasks = rows_of(expand_copies(rows).select(F.spark_partition_id()))
+    assert sorted(tasks.values()) == [10_000] * 4
+
+
 @pytest.mark.parametrize("how, only", [("left", None), ("left", "ours < 2"), ("full", None)])
 @pytest.mark.parametrize("limit", [4, 1000])
 def test_counted_joins_equal_joins_of_single_rows(spark, settings, how, only, limit):

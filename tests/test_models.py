@@ -133,7 +133,7 @@ def test_a_single_earlier_total_is_enough_for_a_forecast(spark, books, tmp_path)
     )
 
 
-def test_planted_anomalies_lead_their_months_ranking(spark, books, tmp_path):
+def test_planted_anomalies_lead_their_months_ranking(spark, books, tmp_path, tiny_tasks):
     chance = random.Random(11)
     for employer_id, offset, member in itertools.product(range(30), range(-3, 1), range(20)):
         line = {"employer_id": employer_id, "bill_month": month(offset)}
