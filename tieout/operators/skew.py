@@ -18,6 +18,18 @@ Join = Callable[[DataFrame, DataFrame, str], DataFrame]
 # Keys beyond the most crowded ones go through the ordinary join, with the same result.
 _MOST_CROWDED_KEYS = 1000
 _SAMPLED_PER_CROWDED_KEY = 100
+_BROADCAST_BYTES = 16 << 20
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it measures at most a task's rows and 16 MB.
+
+    A larger one is returned as it is, and so is joined through a shuffle.
+    """
+    if stored.count() > rows_per_task(stored.sparkSession):
+        return stored
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if size <= _BROADCAST_BYTES else stored
 
 
 def attach_summary(
@@ -65,42 +77,55 @@ def outer_join_apart(
     return stack_lines(*parts, unmatched(right, left)) if how == "full" else stack_lines(*parts)
 
 
+def running_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **amounts: str
+) -> DataFrame:
+    """Add, under each given name, the sum of an SQL amount over the earlier rows of the group.
+
+    The rows are cut into ranges, each range is summed on its own, and a group that spans several
+    carries its total across them. So a group may have any size, and without `group` it is the whole
+    table. Group columns must not be null, and `order` should leave no large ties.
+    """
+    ranges = rows.repartitionByRange(*group, *order)
+    ranges = materialize(ranges.withColumn("range_no", F.spark_partition_id()))
+    piece = [*group, "range_no"]
+    sums = ranges.groupBy(*piece).agg(*(F.expr(f"sum({x}) {name}") for name, x in amounts.items()))
+    carry = F.struct(*(_earlier(name, group, ["range_no"]).alias(name) for name in amounts))
+    # Only the first group of a range can carry anything in, so this has a row per range at most.
+    carried = (
+        sums.select(*piece, carry.alias("carried"), _earlier("1", group, ["range_no"]).alias("nth"))
+        .where("nth > 0")
+        .drop("nth")
+    )
+    totals = (
+        (F.zeroifnull(f"carried.{name}") + _earlier(amount, piece, order)).alias(name)
+        for name, amount in amounts.items()
+    )
+    return ranges.join(F.broadcast(carried), piece, "left").select(*rows.columns, *totals)
+
+
+def _earlier(amount: str, partition: Sequence[str], order: Sequence[Column | str]) -> Column:
+    frame = Window.partitionBy(*partition).orderBy(*order)
+    total = F.sum(F.expr(amount)).over(frame.rowsBetween(Window.unboundedPreceding, -1))
+    return F.coalesce(total, F.lit(0))
+
+
 def total_before(
     rows: DataFrame, name: str, value: str, group: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """Add `name`, the sum of the whole number `value` over all earlier copies in the same group.
 
-    If every group fits a task, this is one window. Otherwise the counted rows are cut into ranges,
-    each range is summed on its own, and a group that spans several carries its total across them.
-    `rows` is read more than once: materialize it first if it is costly.
+    If every group fits a task, this is one window, and otherwise `running_totals`. `rows` is read
+    more than once: materialize it first if it is costly.
     """
-
-    def earlier(amount: str, partition: Sequence[str], by: Sequence[Column | str]) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(*by)
-        total = F.sum(F.expr(amount)).over(frame.rowsBetween(Window.unboundedPreceding, -1))
-        return F.coalesce(total, F.lit(0))
-
     of_all_copies, sizes = f"({value}) * copies", rows.groupBy(*group).count()
     if (sizes.agg(F.max("count")).first()[0] or 0) <= rows_per_task(rows.sparkSession):
-        return rows.withColumn(name, earlier(of_all_copies, group, order))
+        return rows.withColumn(name, _earlier(of_all_copies, group, order))
 
     # No range can end among equal rows, so those become one first.
     different = rows.groupBy(*rows.drop("copies").columns).agg(F.sum("copies").alias("copies"))
-    ranges = different.repartitionByRange(*group, *order)
-    ranges = materialize(ranges.withColumn("range_no", F.spark_partition_id()))
-    piece = [*group, "range_no"]
-    # Only the first group of a range can carry anything in, so this has a row per range at most.
-    carried = (
-        ranges.groupBy(*piece)
-        .agg(F.expr(f"sum({of_all_copies}) AS carried"))
-        .withColumn("carried", earlier("carried", group, ["range_no"]))
-        .where("carried != 0")
-    )
-    return (
-        ranges.join(F.broadcast(carried), piece, "left")
-        .withColumn(name, F.zeroifnull("carried") + earlier(of_all_copies, piece, order))
-        .select(*rows.columns, name)
-    )
+    totals = running_totals(different, group, order, **{name: of_all_copies})
+    return totals.select(*rows.columns, name)
 
 
 def number_lines(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

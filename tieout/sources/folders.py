@@ -42,6 +42,10 @@ class Folder:
         with self._files.open_input_stream(self._at(path), compression=None) as stream:
             return stream.read()
 
+    def open(self, path: str) -> pa.NativeFile:
+        """A file from which any range can be read."""
+        return self._files.open_input_file(self._at(path))
+
     @contextlib.contextmanager
     def writing(self, path: str) -> Iterator[pa.NativeFile]:
         """A stream whose content appears under `path` only once it is complete.
