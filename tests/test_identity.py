@@ -90,6 +90,18 @@ def test_a_placeholder_name_or_id_does_not_pair_everyone_with_everyone(spark, bo
     assert rows_of(resolved, "hops", "candidates") == expected
 
 
+def test_many_sources_and_many_waiting_names_share_one_placeholder_id(spark, books, tmp_path):
+    size, cards = 20_000, []
+    for n in range(size):
+        books.add("subscriber_crosswalk", subscriber_name=f"KNOWN {n}", employee_number=str(n))
+        cards += [(f"KNOWN {n}", f"K{n}"), (f"NEAR {n}", f"K{n}"), (f"NEAR {n}", "NONE")]
+        cards += [(f"WAITING {n}", "NONE"), (f"WAITING {n}", "OTHER"), (f"FAR {n}", "OTHER")]
+    bill_names(books, cards)
+    resolved = identity.subscriber_alias_resolution(spark, books.write(tmp_path))
+    expected = dict.fromkeys([(0, 1), (1, 1), (2, size), (3, size)], size)
+    assert rows_of(resolved, "hops", "candidates") == expected
+
+
 def test_mistyped_ssns_pair_greedily(spark, books, tmp_path):
     chance = random.Random(8)
     for offset, digits in itertools.product(range(3), itertools.product("012", repeat=3)):

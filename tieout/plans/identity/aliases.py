@@ -1,21 +1,18 @@
-"""Vision subscribers whose name has changed while their member id has not.
-
-In the search a name is a `node`, and a member id is the `hub` that joins the names it occurs with.
-"""
+"""Vision subscribers whose name has changed while their member id has not."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.operators.columns import require_columns, stack_lines, stamp_constants
-from tieout.operators.graphs import nearest_sources
+from tieout.operators.columns import require_columns, stack_lines
+from tieout.operators.paths import nearest_sources
 from tieout.operators.skew import attach_summary
 from tieout.plans.loads.extracts import clean_crosswalk
 from tieout.plans.loads.vision import clean_vision_lines
+from tieout.schemas import NAME
 from tieout.sources.tables import Data, open_tables
 from tieout.workspace import materialize
 
-_EMPLOYER = ["employer_id"]
-_NODE, _HUB = [*_EMPLOYER, "node"], [*_EMPLOYER, "hub"]
+_CARD = ("employer_id", "member_id")
 
 
 def subscriber_alias_resolution(spark: SparkSession, data: Data) -> DataFrame:
@@ -26,81 +23,37 @@ def subscriber_alias_resolution(spark: SparkSession, data: Data) -> DataFrame:
     """
     tables = open_tables(spark, data)
     lines = require_columns(clean_vision_lines(tables["vision_sheets"]), "subscriber_name")
-    links = lines.selectExpr(*_EMPLOYER, "subscriber_name AS node", "member_id AS hub")
-    links = materialize(links.distinct())
     entries = require_columns(clean_crosswalk(tables["subscriber_crosswalk"]), "employee_number")
-    known = entries.withColumnRenamed("subscriber_name", "node").distinct()
-    resolved = stack_lines(
-        stamp_constants(_count_numbers(known, _NODE), hops=0),
-        _resolve_unknown(require_columns(links, "hub"), known),
+    cards = lines.select(*NAME, "member_id").distinct()
+    links = materialize(attach_summary(cards, entries.distinct(), NAME, "left"))
+    names = links.groupBy(*NAME).agg(
+        F.count_distinct("employee_number").alias("listed"), F.min("employee_number").alias("own")
     )
-    return (
-        links.select(*_NODE)
-        .distinct()
-        .join(resolved, _NODE, "left")
-        .selectExpr(
-            *_EMPLOYER,
-            "node AS subscriber_name",
-            "hops",
-            "coalesce(candidates, 0) AS candidates",
-            "IF(candidates = 1, employee_number, NULL) AS employee_number",
-        )
+    return names.join(_resolve_unknown(links), list(NAME), "left").selectExpr(
+        *NAME,
+        "IF(listed > 0, 0, int(distance DIV 2)) AS hops",
+        "coalesce(n_sources, listed) AS candidates",
+        "IF(candidates = 1, coalesce(source.label, own), NULL) AS employee_number",
     )
 
 
-def _resolve_unknown(links: DataFrame, known: DataFrame) -> DataFrame:
-    """Search from the unknown names that share a hub with a known one.
+def _resolve_unknown(links: DataFrame) -> DataFrame:
+    """Search from the employee numbers, over the member ids of their names, to the unknown names.
 
-    Such a hub has a *pool*: the numbers of its known names.
+    Going through member ids means that the names on one are not all paired with each other.
     """
-    links = materialize(links.join(known, _NODE, "left"))
-    unknown = links.where("employee_number IS NULL").drop("employee_number")
-    pools = links.where("employee_number IS NOT NULL").drop("node").distinct()
-    beside_known = materialize(attach_summary(unknown, _count_numbers(pools, _HUB), _HUB))
-    reached = nearest_sources(unknown, beside_known.select(*_NODE).distinct(), _EMPLOYER)
-
-    # A name with one source has that source's candidates, so they are counted only once.
-    origins = reached.groupBy(*_NODE, "hops").agg(
-        F.expr("IF(count(*) = 1, min(source), node) AS origin")
-    )
-    origin_pools = (
-        reached.join(origins.where("node = origin"), _NODE, "semi")
-        .join(beside_known.withColumnRenamed("node", "source"), [*_EMPLOYER, "source"])
-        .select(*beside_known.columns)
-        .distinct()
-    )
-    counts = _count_pooled(materialize(origin_pools), pools).withColumnRenamed("node", "origin")
-    resolved = attach_summary(origins, counts, [*_EMPLOYER, "origin"])
-    return resolved.withColumn("hops", F.col("hops") + 1)
-
 
-def _count_numbers(numbers: DataFrame, keys: list[str]) -> DataFrame:
-    return numbers.groupBy(*keys).agg(
-        F.count("*").alias("candidates"), F.min("employee_number").alias("employee_number")
-    )
+    def edges(rows: DataFrame, column: str) -> DataFrame:
+        a, b = (f"struct('{name}' AS kind, {name} AS label)" for name in (column, "member_id"))
+        return rows.selectExpr("employer_id", f"{a} AS a", f"{b} AS b").distinct()
 
-
-def _count_pooled(sized: DataFrame, pools: DataFrame) -> DataFrame:
-    """Count the distinct numbers in all of a node's pools, given the size of each.
-
-    A placeholder id can pool a great many numbers for a great many names. So a node's largest
-    pool is only counted, and the numbers of its other pools are looked up in it.
-    """
-    largest = (
-        sized.groupBy(*_NODE)
-        .agg(F.max(F.struct("candidates", "hub", "employee_number")).alias("pool"))
-        .selectExpr(*_NODE, "pool.candidates", "pool.hub AS largest", "pool.employee_number")
-    )
-    further = (
-        attach_summary(sized.select(*_NODE, "hub"), largest.select(*_NODE, "largest"), _NODE)
-        .where("hub != largest")
-        .join(pools, _HUB)
-        .selectExpr(*_NODE, "largest AS hub", "employee_number")
-        .distinct()
-        .join(pools, pools.columns, "anti")
-        .groupBy(*_NODE)
-        .agg(F.count("*").alias("further"))
-    )
-    return largest.join(further, _NODE, "left").selectExpr(
-        *_NODE, "candidates + coalesce(further, 0) AS candidates", "employee_number"
+    unknown = links.where("member_id IS NOT NULL AND employee_number IS NULL")
+    beside = attach_summary(links, unknown.select(*_CARD).distinct(), _CARD, "semi")
+    starts = edges(require_columns(beside, "employee_number"), "employee_number")
+    reached = nearest_sources(
+        stack_lines(starts, edges(unknown, "subscriber_name")),
+        starts.selectExpr("employer_id", "a AS node").distinct(),
+        ["employer_id"],
     )
+    names = reached.where("node.kind = 'subscriber_name'")
+    return names.withColumn("subscriber_name", F.col("node.label"))
