@@ -89,6 +89,20 @@ def test_new_names_are_linked_without_their_own_entries(spark, data_dir):
     assert rows_of(blind.drop("listed_number")) == rows_of(links.drop("listed_number"))
 
 
+def test_namesakes_are_told_apart_by_the_months_billed(spark, books, tmp_path):
+    employed = {1: range(-7, -3), 2: range(-2, 0), 3: range(1, 2)}
+    spellings = {1: "DOE, JOHANNA", 2: "DOE, JOH", 3: "DOW, JOHAN"}
+    for member, offsets in employed.items():
+        for offset in offsets:
+            rows = [[], ["Product Type", "Subscriber Name"], ["VIS", spellings[member]]]
+            books.sheet("vision_sheets", "Membership Details", rows, bill_month=month(offset))
+            books.employee(member, employee_name="Doe, Johanna", bill_month=month(offset))
+    links = models.subscriber_match_model(spark, books.write(tmp_path))
+    assert {row.subscriber_name: row.employee_number for row in links.collect()} == {
+        name: f"{member:04d}" for member, name in spellings.items()
+    }
+
+
 def test_credit_risk_ranks_reversed_charges_first_without_looking_ahead(spark, data_dir):
     risks = models.retro_credit_risk(spark, data_dir)
     charges = defined("credited_charges", data_dir).filter("bill_month >= '2024-05-01'")

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.text import strip_accents
+from tieout.functions.verdicts import has_left
 from tieout.operators.columns import require_columns
 from tieout.operators.evidence import fit_probability
+from tieout.operators.skew import attach_summary
 from tieout.operators.spelling import near_spellings
 from tieout.plans.identity.crosswalk import one_row_per_name, trimmed_entries
 from tieout.plans.loads.extracts import clean_employees
@@ -33,6 +35,13 @@ _EVIDENCE = (
     "first_billed BETWEEN first_listed AND last_listed",
     "NOT has_namesakes",
 )
+# Between namesakes who score alike: the months billed that a number was not on the staff, and then
+# how closely the billing starts and ends with its employment.
+_MISFIT = """struct(
+    greatest(months_between(first_listed, first_billed), 0)
+        + greatest(months_between(last_billed, last_employed), 0),
+    abs(months_between(first_listed, first_billed))
+        + abs(months_between(last_billed, last_employed)))"""
 
 
 def subscriber_match_model(
@@ -45,7 +54,8 @@ def subscriber_match_model(
 
     Names may be shortened, reordered or misspelt. The weight of each kind of agreement is learnt
     from the crosswalk entries of earlier names. A new name's own entry is shown as `listed_number`
-    but never used. Links that score below `min_score` are left open.
+    but never used. Namesakes are told apart by the months in which they were employed and the name
+    was billed. Links that score below `min_score` are left open.
     """
     tables = open_tables(spark, data)
     names, staff = side_by_side(
@@ -58,7 +68,7 @@ def subscriber_match_model(
         pairs.withColumn("score", score)
         .where(is_new)
         .groupBy(*NAME)
-        .agg(F.max(F.struct("score", "employee_number")).alias("best"))
+        .agg(F.expr(f"min(struct(-score, {_MISFIT}, score, employee_number)) AS best"))
         .where(F.col("best.score") >= min_score)
     )
     linked = names.where(is_new).join(links, list(NAME), "left")
@@ -80,35 +90,34 @@ def parse_names(rows: DataFrame, column: str, name: str) -> DataFrame:
 
 def _billed_names(tables: Tables) -> DataFrame:
     lines = require_columns(clean_vision_lines(tables["vision_sheets"]), "subscriber_name")
-    names = lines.groupBy(*NAME).agg(F.min("bill_month").alias("first_billed"))
+    names = lines.groupBy(*NAME).agg(
+        F.min("bill_month").alias("first_billed"), F.max("bill_month").alias("last_billed")
+    )
     listed = one_row_per_name(trimmed_entries(tables))
     listed = listed.selectExpr(*NAME, "employee_number AS listed_number")
     return parse_names(names.join(listed, list(NAME), "left"), "subscriber_name", "billed")
 
 
 def _spellings(tables: Tables) -> DataFrame:
-    """One row per employer and parsed name. Of several namesakes, the newest stands for all."""
+    """One row per employee number and parsed name, with the months in which HR listed the two."""
     employees = clean_employees(tables["employee_master"])
+    employed = F.max(F.when(~has_left(), F.col("bill_month")))
     listed = (
         require_columns(employees, "employee_number", "employee_name")
         .groupBy(*EMPLOYEE, "employee_name")
-        .agg(F.min("bill_month").alias("first_listed"), F.max("bill_month").alias("last_listed"))
-    )
-    newest = F.max(F.struct("last_listed", "first_listed", "employee_number"))
-    return (
-        parse_names(listed, "employee_name", "staff")
-        .groupBy("employer_id", "staff")
         .agg(
-            F.expr("min(employee_number) < max(employee_number) AS has_namesakes"),
-            newest["employee_number"].alias("employee_number"),
-            F.min("first_listed").alias("first_listed"),
-            F.max("last_listed").alias("last_listed"),
+            F.min("bill_month").alias("first_listed"),
+            F.max("bill_month").alias("last_listed"),
+            F.coalesce(employed, F.min("bill_month")).alias("last_employed"),
         )
     )
+    staff, name = parse_names(listed, "employee_name", "staff"), ["employer_id", "staff"]
+    several = F.expr("min(employee_number) < max(employee_number) AS has_namesakes")
+    return attach_summary(staff, staff.groupBy(*name).agg(several), name)
 
 
 def _candidates(names: DataFrame, staff: DataFrame) -> DataFrame:
-    """Pair a name with the spellings that it shortens or, failing that, is two edits away from.
+    """Pair a name with every spelling, whole or shortened, that it is at most two edits away from.
 
     Each pair needs the whole billed name to fit, so a common surname does not make a large block.
     """
@@ -116,12 +125,10 @@ def _candidates(names: DataFrame, staff: DataFrame) -> DataFrame:
     lengths = f"sequence(least({_SHORTEST_GIVEN}, length(staff.given)), length(staff.given))"
     targets = (
         staff.where("staff.letters != ''")
-        .selectExpr("*", f"explode({lengths}) AS kept")
-        .selectExpr("*", "staff.surname || left(staff.given, kept) AS target")
+        .selectExpr("employer_id", "staff", f"explode({lengths}) AS kept")
+        .selectExpr("employer_id", "staff", "staff.surname || left(staff.given, kept) AS target")
+        .distinct()
     )
-    probe, target = ["employer_id", "probe"], ["employer_id", "target"]
-    fitting = targets.withColumnRenamed("target", "probe")
-    misspelt = probes.join(fitting, probe, "anti")
-    usual = targets.where(f"kept IN ({_SHORTEST_GIVEN}, length(staff.given))")
-    near = near_spellings(misspelt, usual, ["employer_id"]).join(usual, target)
-    return probes.join(fitting.unionByName(near.select(*fitting.columns)), probe)
+    near = near_spellings(probes, targets, ["employer_id"]).join(targets, ["employer_id", "target"])
+    fitting = near.select("employer_id", "probe", "staff").distinct()
+    return probes.join(fitting, ["employer_id", "probe"]).join(staff, ["employer_id", "staff"])
