@@ -22,6 +22,9 @@ CASES = {
     20: (0, ["123.45"], ["100"], {"unexplained": "23.45"}),
     40: (0, ["100"], ["99.98", "99.98"], {"doubled_deduction": "-99.98", "rounding": "0.02"}),
     50: (0, ["100"], ["-100"], {"missed_deduction": "200"}),
+    10: (None, ["100"], [], {"not_enrolled": "100"}),
+    62: (0, ["100"], [], {"mistaken_identity": "100"}),
+    73: (0, ["100"], [], {"mistaken_identity": "100"}),
     31: (0, [], ["100"], {"mistaken_identity": "-100"}),
 }
 
@@ -39,6 +42,12 @@ def test_each_kind_of_fault_gets_its_own_amount(spark, books, tmp_path):
     books.medical_line(0, "100", member_ssn=mistyped)
     expected = {ssn(member): amounts for member, (*_, amounts) in CASES.items()}
     expected[mistyped] = {"mistaken_identity": "100"}
+    books.employee(9, employment_status="Terminated", bill_month=month(-1))
+    books.employee(10)
+    books.employee(73)
+    for member, on_payroll in ((62, "000-06-2062"), (73, "999999999")):
+        books.deduction(member, "100", ssn=on_payroll)
+        expected[on_payroll] = {"mistaken_identity": "-100"}
 
     rows = variance_root_causes(spark, books.write(tmp_path)).collect()
     assert {row.ssn: {cause: row[cause] for cause in CAUSES if row[cause]} for row in rows} == {

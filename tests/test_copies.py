@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tests.support.books import month, ssn
 from tests.support.compare import bag, rows_of
 from tieout.operators.copies import expand_copies, fingerprint_rows, join_counted
-from tieout.operators.skew import attach_summary, crowded_keys, number_lines
+from tieout.operators.skew import (
+    attach_summary,
+    broadcast_if_small,
+    crowded_keys,
+    number_lines,
+    running_totals,
+)
 from tieout.plans.loads import payroll_load
 from tieout.session import ROWS_PER_TASK, tune_session
 
@@ -82,6 +88,22 @@ def test_counted_joins_equal_joins_of_single_rows(spark, settings, how, only, li
     assert rows_of(expand_copies(joined), "key", "ours", "theirs") == expected
 
 
+def test_every_crowded_key_is_found_however_many_there_are(spark, tiny_tasks):
+    rows = spark.range(1500 * 6 + 3).selectExpr("id DIV 6 AS key")
+    assert rows_of(crowded_keys(["key"], rows), "crowded.key") == bag(zip(range(1500)))
+
+
+def test_only_a_table_that_is_small_in_rows_and_bytes_is_broadcast(spark, tiny_tasks):
+    small, long = spark.range(5), spark.range(6)
+    wide = small.selectExpr("repeat('x', 4000000 + int(id)) AS text")
+    assert [broadcast_if_small(rows) is rows for rows in (small, long, wide)] == [False, True, True]
+
+
+def test_running_totals_can_span_the_whole_table(spark, tiny_tasks):
+    totals = running_totals(spark.range(100), [], ["id"], rows="1", amount="id")
+    assert rows_of(totals) == bag((n, n, sum(range(n))) for n in range(100))
+
+
 def test_line_numbers_run_on_across_the_ranges_of_a_large_group(spark, tiny_tasks):
     chance = random.Random(3)
     rows = [(chance.choice("bbbbbbac"), chance.random(), chance.randint(1, 3)) for _ in range(300)]

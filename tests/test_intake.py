@@ -3,7 +3,9 @@
 import datetime as dt
 import itertools
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+from decimal import Decimal
 from operator import itemgetter
 
 import pytest
@@ -157,3 +159,38 @@ def test_census_merge_under_any_drift_of_columns(spark, books, tmp_path, starts_
             sheets.append({"Census": {n: row for n, row in enumerate(rows, 1) if any(row)}})
     merged = intake.census_schema_drift_merge(spark, books.write(tmp_path))
     assert rows_of(merged) == folded(list(zip(books.tables["inbox_workbooks"], sheets)))
+
+
+def test_extracts_of_every_kind_are_merged_with_all_their_columns(spark, data_dir):
+    def rewritten(book, types):
+        sheet = next(iter(book.values()))
+        names = [re.sub("[ /]", "_", (header or "").lower()) for header in sheet.get(1, ())]
+        for cells in (cells for row_no, cells in sheet.items() if row_no > 1):
+            for at, (name, cell) in enumerate(zip(names, cells)):
+                is_numeric = types.get(name, "string") not in ("string", "date")
+                if is_numeric and re.fullmatch(r"[+-]?[0-9]{1,15}(\.[0-9]+)?", cell or ""):
+                    cells[at] = f"{Decimal(cell):.4f}"
+        return book
+
+    extracts, expected = defaultdict(list), []
+    arrivals = sorted(read_rows(data_dir, "inbox_workbooks"), key=itemgetter("received_at", *FILE))
+    for file in arrivals:
+        types = DATA_COLUMNS.get(LANDING_TABLES.get(file["file_kind"]))
+        if types and (book := read_workbook(file["xlsx"])):
+            extracts[*scope_of(file), file["file_kind"]].append(rewritten(book, types))
+    for key, files in extracts.items():
+        headers = sorted(set().union(*(inbox.records(book)[0] for book in files)))
+        expected += [(*key, headers, list(map(row.get, headers))) for row in inbox.fold(files)]
+    assert rows_of(intake.extract_schema_drift_merge(spark, data_dir)) == bag(expected)
+
+
+def test_float_noise_does_not_keep_drifting_rows_apart(spark, books, tmp_path):
+    first = [["SSN", "Payroll Total"], ["01", "2.1200000000000001"], ["02", "9" * 15 + ".00005"]]
+    second = [["payroll_total", "Site", "SSN"], ["2.12", "1.50", "01"], ["NA", None, "03"]]
+    for name, rows in (("a", first), ("b", second)):
+        books.workbook("payroll", build_workbook({"Data": rows}), source_file=name)
+    merged = intake.extract_schema_drift_merge(spark, books.write(tmp_path))
+    cells = [["2.1200", "1.50", "01"], ["9" * 15 + ".0000", None, "02"], [None, None, "03"]]
+    assert rows_of(merged, "headers", "cells") == bag(
+        (["payroll_total", "site", "ssn"], row) for row in cells
+    )

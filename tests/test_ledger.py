@@ -11,7 +11,8 @@ from tests.support.compare import assert_same_rows, bag, defined, rows_of
 from tests.support.xlsx import read_workbook
 from tieout.plans import history, ledger
 from tieout.schemas import MEDICAL_INPUTS
-from tieout.sinks.versioned import VersionedTable, read_table
+from tieout.sinks.versioned import read_table
+from tieout.sources.tables import Tables
 
 
 def test_the_close_skips_finished_months_and_redoes_a_half_written_one(spark, books, tmp_path):
@@ -31,6 +32,23 @@ def test_the_close_skips_finished_months_and_redoes_a_half_written_one(spark, bo
     assert rows_of(posted) == bag(zip(map(month, range(3)), ["1/1/2025", "2/2/2025", "2/2/2025"]))
 
 
+def test_a_filtered_close_and_late_files_leave_nothing_unposted(spark, books, tmp_path):
+    for employer_id in (1, 2, 3):
+        books.medical_line(1, "100", employer_id=employer_id)
+    books.with_employer(2).with_employer(3)
+    data_dir, ledger_dir = books.write(tmp_path / "a"), str(tmp_path / "ledger")
+    some = ledger.month_end_close(spark, Tables(spark, data_dir).only(employers=[1]), ledger_dir)
+    assert rows_of(some, "employer_id") == bag([(1,)])
+    everyone = ledger.month_end_close(spark, data_dir, ledger_dir)
+    assert_same_rows(everyone, defined("month_end_close", data_dir))
+
+    books.tables["medical_invoice"].pop()
+    books.medical_line(1, "0", employer_id=3, received_at=dt.datetime(2025, 1, 1))
+    books.medical_line(2, "180.50", employer_id=2, source_file="late.xlsx")
+    later = ledger.month_end_close(spark, books.write(tmp_path / "b"), ledger_dir)
+    assert rows_of(later, "employer_id", "debits") == bag([(1, "100.00"), (2, "280.50")])
+
+
 def test_corrections_turn_the_closed_journal_into_the_final_one(spark, rough_dir, tmp_path):
     def nets(data_dir: str) -> Counter:
         signed = "employer_id, bill_month, account, sum(if(entry_type = 'D', amount, -amount))"
@@ -74,14 +92,48 @@ def test_the_employee_history_takes_in_further_months_once(spark, books, tmp_pat
                 ("0002", 1, month(5), None),
             ]
         )
-    assert len(VersionedTable(spark, f"{tmp_path}/out").labels()) == len(places)
+    # The backlog, the first run's latest month and the further months; the repeat wrote nothing.
+    assert len(list(tmp_path.glob("out/0*"))) == 3
 
 
-@pytest.mark.parametrize("rows_per_file", [1000, 40])
-def test_audit_packs_hold_every_row_and_the_footer(spark, rough_dir, tmp_path, rows_per_file):
-    sheets = ledger.audit_pack_export(spark, rough_dir, str(tmp_path), rows_per_file=rows_per_file)
+def test_a_history_with_late_and_resent_files_equals_a_fresh_one(spark, books, tmp_path):
+    for offset, org in enumerate(["10-01", "20-02", "10-01"]):
+        books.employee(1, org, bill_month=month(offset))
+    books.employee(2, source_file="site.xlsx")
+    history.employee_history_merge(spark, books.write(tmp_path / "a"), f"{tmp_path}/out")
+
+    late = {"received_at": dt.datetime(2025, 1, 1)}
+    books.tables["employee_master"].pop()
+    books.employee(3, source_file="site.xlsx", **late)
+    books.employee(1, "10-01", bill_month=month(1), source_file="resent.xlsx", **late)
+    books.employee(1, employer_id=2, **late)
+    data_dir = books.write(tmp_path / "b")
+    for data in (Tables(spark, data_dir).only(months=[month(1)]), data_dir):
+        versions = history.employee_history_merge(spark, data, f"{tmp_path}/out")
+    assert rows_of(versions, "employer_id", "employee_number", "version_no", "valid_to") == bag(
+        [(1, "0001", 1, None), (1, "0003", 1, None), (2, "0001", 1, None)]
+    )
+    assert_same_rows(versions, defined("employee_history_merge", data_dir))
+
+
+def test_a_large_invoice_has_exactly_two_workbooks(spark, books, tmp_path):
+    for member in range(60_000):
+        books.medical_line(member, "100")
+    sheets = ledger.audit_pack_export(spark, books.write(tmp_path), f"{tmp_path}/out")
+    assert len(list(tmp_path.rglob("*.xlsx"))) == 2
+    assert rows_of(sheets, "pack", "sheet_no", "sheet", "data_rows", "footer_audit") == bag(
+        [
+            ("audit", 1, "Bill_Audit", 60_001, "Cost(Bill) Total = $6000000.00"),
+            ("audit", 2, "Core_Audit", 0, None),
+            ("audit", 3, "GL_08-2024", 3, None),
+            ("journal", 1, "GL_08-2024", 3, None),
+        ]
+    )
+
+
+def test_audit_packs_hold_every_row_and_the_footer(spark, rough_dir, tmp_path):
+    sheets = ledger.audit_pack_export(spark, rough_dir, str(tmp_path))
     assert_same_rows(sheets.drop("file_path"), defined("audit_pack_sheets", rough_dir))
-    assert any(tmp_path.rglob("*_part2.xlsx")) == (rows_per_file == 40)
 
     for path in tmp_path.glob("employer_id=1/*/*/*_Bill_Audit_??-????.xlsx"):
         _, enrollment, journal = map(dict.values, read_workbook(path.read_bytes()).values())

@@ -9,11 +9,12 @@ from pathlib import Path
 import pytest
 
 from tests.support import inbox
-from tests.support.books import EMPLOYER, Books, read_rows, ssn
+from tests.support.books import EMPLOYER, Books, month, read_rows, ssn
 from tests.support.compare import bag, defined, rows_of
-from tests.support.xlsx import build_workbook, read_workbook
+from tests.support.xlsx import build_workbook, package, read_workbook
 from tieout.plans import runs
 from tieout.plans.intake.landing import read_crosswalk
+from tieout.profiles import DEFAULT_PROFILES
 from tieout.schemas import DATA_COLUMNS, LANDING_TABLES, SCOPE, TABLES
 from tieout.sinks.versioned import read_table
 
@@ -148,6 +149,100 @@ def test_a_rerun_from_folders_replaces_the_scopes_files(spark, books, tmp_path):
     assert rows_of(rejected, "source_file", "problem") == bag([("cut off.XLSX", "damaged")])
 
 
+def test_a_rerun_leaves_only_current_files_and_touches_no_others(spark, books, tmp_path):
+    data_dir = books.with_employer(2).with_employer(3).write(tmp_path)
+    first, second, output = tmp_path / "first", tmp_path / "second", tmp_path / "out"
+    for folder, employer_id in ((first, 1), (first, 2), (first, 3), (second, 1), (second, 2)):
+        deliver(folder, employer_id, "100")
+    (second / "2/2024-08/census/cut off.xlsx").write_bytes(b"PK")
+    runs.medical_reconciliation_run(spark, data_dir, str(first), str(output))
+    scope = output / "employer_id=2/bill_month=2024-08-01"
+    save(scope / "medical/my notes_GL_01-2000.xlsx", {"Notes": []})
+    save(scope / "vision/Clearview_Bill_Audit_02-2000.xlsx", {"Bill_Audit": []})
+
+    folders = (data_dir, str(second), str(output))
+    runs.medical_reconciliation_run(spark, *folders, month_label="09-2024")
+    periods = [sorted(path.stem[-7:] for path in output.glob(f"*={n}/*/*/*")) for n in (1, 2, 3)]
+    assert periods == [["09-2024"] * 3, ["01-2000", "02-2000"], ["08-2024"] * 3]
+    assert len(list(output.glob("_superseded/*/*/*/medical/*"))) == 6
+
+
+def test_no_kind_of_bad_scope_affects_a_good_one(spark, books, tmp_path):
+    inputs, output = tmp_path / "in", tmp_path / "out"
+    for employer_id in (1, 2, 3, "archive"):
+        deliver(inputs, employer_id, "100")
+    bad_row_number = package({"Data": f'<row r="{"9" * 30}"><c><v>1</v></c></row>'})
+    (inputs / "3/2024-08/census/bad.xlsx").write_bytes(bad_row_number)
+    payroll = inputs / "2/2024-08/payroll"
+    header, row = list(DATA_COLUMNS["payroll_deductions"]), ["0001", ssn(1), "MED02"]
+    for copy in range(53):
+        save(payroll / f"{copy}.xlsx", {"Data": [header, row, row]})
+
+    report = runs.medical_reconciliation_run(spark, books.write(tmp_path), str(inputs), str(output))
+    assert rows_of(report, "employer_id", "status", "audit_rows") == bag(
+        [(1, "done", 1), (2, "rejected", None), (3, "rejected", None)]
+    )
+    status = read_table(spark, f"{output}/runs/medical/status")
+    assert rows_of(status, "employer_id", "reason") == bag(
+        [(1, None), (2, "too_many_copies"), (3, "invalid_file")]
+    )
+    stray = read_table(spark, f"{output}/runs/medical/stray_files").collect()
+    assert [(path[:8], problem) for path, problem in stray] == [("archive/", "misplaced")] * 4
+
+
+def test_a_run_takes_an_employers_own_deduction_code(spark, books, tmp_path):
+    deliver(tmp_path / "in", 1, "100", code="HMO")
+    own = DEFAULT_PROFILES.changed(medical={"deduction_codes": ["HMO"], "amount_overrides": None})
+    arguments = (spark, books.write(tmp_path), str(tmp_path / "in"))
+    report = runs.medical_reconciliation_run(*arguments, profiles=own)
+    assert rows_of(report, "audit_rows", "audit_issues", "enrollment_rows") == bag([(1, 0, 1)])
+
+
+def test_one_mixed_folder_gives_all_three_benefits(spark, books, tmp_path):
+    books.add("life_ledger_codes", life_gl_ee="2500", life_gl_er="0720")
+    inputs, output, names = tmp_path / "in", tmp_path / "out", ["Subscriber Name", "Product Type"]
+    deliver(tmp_path / "parts", 1, "100", code="VIS01")
+    renamed = {"_employee": "_employees", "_medical": "medical bill 8", "_payroll": "Pay 8"}
+    others = {
+        "vision_bill": {
+            "Membership Details": [[], [*names, " Premium Amount"], ["DOE, JO", "VIS", "$100"]],
+            "Eligibility Changes": [[], [], [], [*names, "Prem. Adj"]],
+        },
+        "life_bill": {
+            "Bill": [["Current Premium"], ["CERT NO.", "NAME", "LTD"], [ssn(1), "Jo", "7"]]
+        },
+        "_Subscriber_Name": {"N": [["Subscriber_Name", "Employee_Number"], ["DOE, JO", "0001"]]},
+    }
+    for folder in (inputs / "1/2024-08", inputs / "1/2024-09"):
+        for name, sheets in others.items():
+            save(folder / f"{name}.xlsx", sheets)
+        for path in tmp_path.glob("parts/*/*/*/*"):
+            (folder / f"{renamed.get(path.stem, path.stem)}.xlsx").write_bytes(path.read_bytes())
+    (inputs / "1/2024-09/medical bill 9.xlsx").write_bytes(b"PK")
+    save(inputs / "1/2024-09/_Subscriber_Name.xlsx", {"N": others["_Subscriber_Name"]["N"][:1]})
+    save(inputs / "2/2024-08/Medical Bill.xlsx", {"Data": []})
+    save(inputs / "2/2024-08/life_bill.xlsx", others["life_bill"])
+
+    folders = (books.write(tmp_path), str(inputs), str(output))
+    report = runs.drop_folder_run(spark, *folders, name_patterns={"payroll": "Pay *.xlsx"})
+    assert rows_of(report) == bag(
+        [
+            (1, month(0), "medical", 1, "done", 1, 1, "100.00"),
+            (1, month(0), "vision", 1, "done", 1, 0, "100.00"),
+            (1, month(0), "life", 1, "done", 1, 1, "7.00"),
+            (1, month(1), "medical", 2, "rejected", None, None, None),
+            (1, month(1), "vision", 1, "done", 1, 1, "100.00"),
+            (1, month(1), "life", 1, "done", 1, 1, "7.00"),
+            (2, month(0), "medical", 0, "no_invoice", None, None, None),
+            (2, month(0), "vision", 0, "no_invoice", None, None, None),
+            (2, month(0), "life", 1, "incomplete", None, None, None),
+        ]
+    )
+    assert len(list(output.glob("employer_id=1/bill_month=2024-08-01/**/*.*"))) == 9
+    stray = read_table(spark, f"{output}/runs/stray_files")
+    assert rows_of(stray) == bag([("2/2024-08/Medical Bill.xlsx", "unknown_name")])
+
+
 def test_a_vision_run_needs_only_workbooks_and_two_csv_files(spark, books, tmp_path):
     for name in ("employers", "rate_cards"):
         with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:

@@ -6,7 +6,6 @@ import zipfile
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PySparkException
 
 from tests.support.books import MONTH
 from tests.support.compare import bag, rows_of
@@ -87,6 +86,15 @@ def test_identifiers_are_written_as_text_and_amounts_as_numbers():
     assert '<c r="A2" t="inlineStr">' in xml and '<c r="B2" s="1"><v>-7.10</v>' in xml
 
 
+def test_one_row_beyond_the_formats_limit_opens_a_second_sheet():
+    content = encoded(Sheet("A" * 31, [("N", "int")], ([str(n)] for n in range(1_048_576))))
+    book = Workbook(content)
+    first = zipfile.ZipFile(io.BytesIO(content)).read("xl/worksheets/sheet1.xml")
+    assert first.count(b"<row ") == 1_048_576 and b"<v>1048574</v>" in first[-100:]
+    assert list(book.sheets) == ["A" * 31, "A" * 27 + " (2)"]
+    assert list(book.rows("A" * 27 + " (2)")) == [(1, ["N"]), (2, ["1048575"])]
+
+
 def test_the_scan_reads_folders_and_lists_what_it_cannot(spark, tmp_path):
     good = build_workbook({"First": [["a"]], "Second": [[], [None, "b"]]})
     files = {
@@ -95,6 +103,7 @@ def test_the_scan_reads_folders_and_lists_what_it_cannot(spark, tmp_path):
         "empty.xlsx": b"",
         "cut.xlsx": good[: len(good) // 2],
         "half.xlsx": package({"Fine": "<row><c><v>1</v></c></row>", "Broken": "<row>"}),
+        "row.xlsx": package({"Huge": f'<row r="{"9" * 30}"><c><v>1</v></c></row>'}),
         "locked.xlsx": bytes.fromhex("D0CF11E0A1B11AE1") + bytes(500),
     }
     folder = tmp_path / "in/7/2024-08/payroll"
@@ -113,6 +122,7 @@ def test_the_scan_reads_folders_and_lists_what_it_cannot(spark, tmp_path):
         "empty.xlsx": "empty",
         "cut.xlsx": "damaged",
         "half.xlsx": "damaged",
+        "row.xlsx": "damaged",
         "locked.xlsx": "locked",
     }
 
@@ -122,7 +132,7 @@ def test_a_pattern_that_matches_nothing_fails_clearly(spark, tmp_path):
         workbook_scan(spark, Tables(spark), pattern=f"{tmp_path}/*/*.xlsx")
 
 
-def test_a_workbook_outside_the_folder_layout_fails_clearly(spark, tmp_path):
+def test_a_folder_with_nothing_in_the_layout_fails_clearly(spark, tmp_path):
     (tmp_path / "loose.xlsx").write_bytes(b"")
-    with pytest.raises(PySparkException, match="Workbooks must lie in"):
+    with pytest.raises(ValueError, match="Workbooks must lie in"):
         workbook_scan(spark, Tables(spark), pattern=f"{tmp_path}/*.xlsx")

@@ -3,6 +3,7 @@
 import argparse
 import datetime as dt
 import inspect
+import json
 import logging
 import typing
 from collections.abc import Callable, Sequence
@@ -10,13 +11,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.catalog import jobs
+from tieout.profiles import Profiles
 from tieout.session import build_session
 from tieout.sinks.versioned import read_table
 from tieout.sources.tables import Tables
 
 _OPTION_HELP = {
-    "input_dir": "folder of workbooks, laid out as <employer_id>/<yyyy-MM>/<file_kind>/",
+    "input_dir": "folder of workbooks, with a subfolder <employer_id>/<yyyy-MM>/ per scope",
+    "profiles": "JSON file of changes to the benefit codes, tier codes and overrides",
     "pattern": "path pattern of the workbooks to read in place of the table inbox_workbooks",
+    "name_patterns": 'JSON object of file name patterns by kind, like {"payroll": "pay*.xlsx"}',
     "output_dir": "folder for the job's files and tables",
     "ledger_dir": "folder of the ledger table",
     "run_date": "posting date of the journals",
@@ -25,6 +29,7 @@ _OPTION_HELP = {
     "files_per_batch": "most files to take in at a time",
 }
 _LOCATIONS = ("output_dir", "ledger_dir")
+_PARSERS = {dt.date: dt.date.fromisoformat, Profiles: Profiles.read, dict: json.loads}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -74,12 +79,14 @@ def _describe(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
         default = dt.date.today() if parameter.name == "run_date" else parameter.default
         about = _OPTION_HELP.get(parameter.name, "see above")
-        parsing = {"type": dt.date.fromisoformat if kind is dt.date else kind}
+        parsing = {"type": _PARSERS.get(kind, kind)}
+        is_required = parameter.name in _LOCATIONS or default is parameter.empty
+        shows_default = not (is_required or default is None or kind is Profiles)
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             default=default,
-            required=parameter.name in _LOCATIONS,
-            help=about if default is None else f"{about} (default: {default})",
+            required=is_required,
+            help=f"{about} (default: {default})" if shows_default else about,
             **({"action": argparse.BooleanOptionalAction} if kind is bool else parsing),
         )
 

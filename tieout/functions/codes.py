@@ -12,7 +12,8 @@ from tieout.profiles import CoverageProfile, TieredProfile
 
 def map_codes(code: Column | str, mapping: Mapping[str, str]) -> Column:
     """The value of a code, or null for an unknown one. Case and padding matter."""
-    return F.try_element_at(F.expr(f"map({sql_list(chain(*mapping.items()))})"), code)
+    values = F.expr(f"map({sql_list(chain(*mapping.items()))})").cast("map<string, string>")
+    return F.try_element_at(values, code)
 
 
 def map_tier(code: Column | str, profile: TieredProfile) -> Column:

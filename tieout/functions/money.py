@@ -18,9 +18,9 @@ def is_number(text: Column) -> Column:
     return text.rlike(_NUMBER)
 
 
-def parse_number(text: Column, scale: int = 2) -> Column:
+def parse_number(text: Column, scale: int = 2, precision: int = 18) -> Column:
     """A cell's number as a decimal rounded half-even to up to six places; null for other text."""
-    kind, point = f"decimal(18,{scale})", F.instr(text, ".")
+    kind, point = f"decimal({precision},{scale})", F.instr(text, ".")
     # Beyond the seventh place it only matters whether anything is left. Keeping just that
     # stops the cast from rounding a long fraction onto a tie.
     shortened = F.regexp_replace(text, r"(\.[0-9]{7})0*[1-9][0-9]*", "$11")

@@ -25,6 +25,14 @@ def counted_rows(where: str = "true") -> Column:
     return F.expr(f"coalesce(sum(IF({where}, copies, 0)), 0)")
 
 
+def rows_and_issues(prefix: str) -> list[Column]:
+    """The rows of an audit and those with an issue, as `<prefix>_rows` and `<prefix>_issues`."""
+    return [
+        counted_rows().alias(f"{prefix}_rows"),
+        counted_rows("audit LIKE 'Issue%'").alias(f"{prefix}_issues"),
+    ]
+
+
 def _sum_of_cents(cents: str, where: str) -> Column:
     """As exact as a sum of decimals, which Spark would keep in slow wide numbers."""
     return F.expr(f"CAST(coalesce(sum(IF({where}, {cents}, 0)), 0) * 0.01 AS {MONEY})")

@@ -105,7 +105,7 @@ def fill_defaults(rows: DataFrame, **defaults) -> DataFrame:
 
 def filter_benefit(rows: DataFrame, *codes: str) -> DataFrame:
     """Keep the census or payroll rows with exactly one of the given deduction codes."""
-    return rows.where(f"deduction_benefit_code IN ({sql_list(codes)})")
+    return rows.where(F.col("deduction_benefit_code").isin(*codes))
 
 
 def require_columns(rows: DataFrame, *names: str) -> DataFrame:

@@ -10,8 +10,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.operators.columns import stack_lines
 from tieout.operators.skew import outer_join_apart
-from tieout.schemas import SCOPE
+from tieout.schemas import FILE, SCOPE
 from tieout.session import rows_per_task
 
 _LARGEST_EXACT_PRODUCT = 2.0**53
@@ -44,7 +45,7 @@ def merged_copies(per_file: str) -> Column:
     """`copies` as the product of counts, in a grouping that includes the scope.
 
     A row that repeats in each of many files, such as one without identifiers, can multiply beyond
-    any exact count. That stops the job.
+    any exact count. That stops a job which has not set `unmergeable_scopes` aside.
     """
     product = F.product(per_file)
     problem = F.format_string(_TOO_MANY_COPIES, "employer_id", F.expr("string(bill_month)"))
@@ -52,6 +53,17 @@ def merged_copies(per_file: str) -> Column:
     return exact.otherwise(F.raise_error(problem)).alias("copies")
 
 
+def unmergeable_scopes(*extracts: DataFrame) -> DataFrame:
+    """The scopes whose fingerprinted extracts, merged and matched, may give an inexact count."""
+    numbered = (df.selectExpr(*FILE, "fingerprint", f"{n} side") for n, df in enumerate(extracts))
+    row = [*SCOPE, "side", "fingerprint"]
+    per_file = stack_lines(*numbered).groupBy(*row, "source_file").count().where("count > 1")
+    merged = per_file.groupBy(*row).agg(F.product("count").alias("copies"))
+    largest = merged.groupBy(*SCOPE, "side").agg(F.max("copies").alias("copies"))
+    matched = largest.groupBy(*SCOPE).agg(F.product("copies").alias("copies"))
+    return matched.where(F.col("copies") >= _LARGEST_EXACT_PRODUCT).select(*SCOPE)
+
+
 def tally(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Narrow counted rows to some columns, adding up the rows that become equal."""
     return rows.groupBy(*columns).agg(F.expr("sum(copies) AS copies"))
@@ -63,7 +75,7 @@ def join_counted(
     keys: Sequence[str],
     how: str = "inner",
     only: str | None = None,
-    crowded: Column | None = None,
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
     """Join counted rows as if each copy were a row of its own. Null keys never match.
 

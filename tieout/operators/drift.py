@@ -1,10 +1,12 @@
 """Merging the files of an extract when their columns differ.
 
-The files of a scope are folded in order of arrival by a null-safe full outer join on the columns
-that both sides have. Done literally, that takes one join per file. But only a file that *widens*
-the extract, with a column not seen before, can change the values of the rows so far. Any other file
-just multiplies the rows that it pairs with and adds its unpaired ones. So a *stage*, a widening
-file and all files up to the next, is folded at once however many they are.
+An extract's files, those of one scope and kind, are folded in order of arrival by a null-safe full
+outer join on the columns that both sides have.
+
+Done literally, that takes one join per file. But only a file that *widens* the extract, with a
+column not seen before, can change the values of the rows so far. Any other file just multiplies the
+rows that it pairs with and adds its unpaired ones. So a *stage*, a widening file and all files up
+to the next, is folded at once however many they are.
 
 A row is held as its `record`: the sorted names and values of its filled cells.
 """
@@ -14,16 +16,18 @@ from pyspark.sql import functions as F
 
 from tieout.operators.columns import stack_lines, without_token
 from tieout.operators.copies import join_counted, merged_copies, tally
-from tieout.operators.skew import attach_summary
-from tieout.schemas import FILE, SCOPE
+from tieout.operators.skew import attach_summary, crowded_keys
+from tieout.schemas import SCOPE
 from tieout.workspace import materialize
 
-_RECORD = [*SCOPE, "record"]
+_EXTRACT = [*SCOPE, "file_kind"]
+_FILE = [*_EXTRACT, "source_file"]
+_RECORD = [*_EXTRACT, "record"]
 _SHARED_PART = "filter(record, cell -> array_contains(shared_names, cell.name))"
 
 
 def merge_drifting_extracts(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Fold each scope's files into counted rows whose `record` maps column names to values.
+    """Fold each extract's files into counted rows whose `record` maps column names to values.
 
     `rows` has each file's data rows as `cells`; missing tokens count as null. `files` has
     `received_at` and the `header` cells of every file, also of one without rows.
@@ -32,7 +36,7 @@ def merge_drifting_extracts(rows: DataFrame, files: DataFrame) -> DataFrame:
     value = without_token("get(cells, int(array_position(header, name)) - 1)")
     cells = f"transform(names, name -> named_struct('name', name, 'value', {value}))"
     arrivals = materialize(
-        rows.join(files, list(FILE))
+        rows.join(files, _FILE)
         .withColumn("record", F.expr(f"filter({cells}, cell -> cell.value IS NOT NULL)"))
         .groupBy(*_RECORD, "file_no", "stage", "widens", "shared_names")
         .agg(F.count("*").alias("copies"))
@@ -41,15 +45,15 @@ def merge_drifting_extracts(rows: DataFrame, files: DataFrame) -> DataFrame:
     for stage in range(1, (files.agg(F.max("stage")).first()[0] or 0) + 1):
         widening = f"stage = {stage} AND widens"
         if stage > 1:
-            shared = files.where(widening).select(*SCOPE, "shared_names")
+            shared = files.where(widening).select(*_EXTRACT, "shared_names")
             so_far = materialize(folded.select(*_RECORD, "copies"))
-            finished.append(so_far.join(shared, list(SCOPE), "anti"))
-            folded = _widen(so_far.join(shared, list(SCOPE)), arrivals.where(widening))
+            finished.append(so_far.join(shared, _EXTRACT, "anti"))
+            folded = _widen(so_far.join(shared, _EXTRACT), arrivals.where(widening))
         others = arrivals.where(f"stage = {stage} AND NOT widens")
         if not others.isEmpty():
             folded = _absorb(folded, others)
     merged = stack_lines(*finished, folded)
-    return merged.selectExpr(*SCOPE, "map_from_entries(record) AS record", "copies")
+    return merged.selectExpr(*_EXTRACT, "map_from_entries(record) AS record", "copies")
 
 
 def _describe_files(files: DataFrame) -> DataFrame:
@@ -57,13 +61,13 @@ def _describe_files(files: DataFrame) -> DataFrame:
 
     A file without any column pairs with nothing, and also opens a stage.
     """
-    in_order = Window.partitionBy(*SCOPE).orderBy("received_at", "source_file")
-    first_with_name = F.min("file_no").over(Window.partitionBy(*SCOPE, "name"))
+    in_order = Window.partitionBy(*_EXTRACT).orderBy("received_at", "source_file")
+    first_with_name = F.min("file_no").over(Window.partitionBy(*_EXTRACT, "name"))
     return (
         files.withColumn("file_no", F.row_number().over(in_order))
         .selectExpr("*", "explode_outer(array_distinct(array_remove(header, ''))) AS name")
         .withColumn("shared_name", F.when(first_with_name < F.col("file_no"), F.col("name")))
-        .groupBy(*FILE, "received_at", "file_no", "header")
+        .groupBy(*_FILE, "received_at", "file_no", "header")
         .agg(
             F.sort_array(F.collect_list("name")).alias("names"),
             F.sort_array(F.collect_list("shared_name")).alias("shared_names"),
@@ -75,10 +79,12 @@ def _describe_files(files: DataFrame) -> DataFrame:
 
 def _widen(so_far: DataFrame, arrived: DataFrame) -> DataFrame:
     """Join one file to the rows so far. With no shared column, nothing pairs."""
-    keyed = (*SCOPE, f"IF(size(shared_names) > 0, {_SHARED_PART}, NULL) AS part", "copies")
+    keyed = (*_EXTRACT, f"IF(size(shared_names) > 0, {_SHARED_PART}, NULL) AS part", "copies")
     old, new = so_far.selectExpr(*keyed, "record old"), arrived.selectExpr(*keyed, "record new")
     record = F.expr("coalesce(sort_array(array_union(old, new)), old, new)").alias("record")
-    return tally(join_counted(old, new, [*SCOPE, "part"], "full"), *SCOPE, record)
+    keys = [*_EXTRACT, "part"]
+    joined = join_counted(old, new, keys, "full", crowded=crowded_keys(keys, old, new))
+    return tally(joined, *_EXTRACT, record)
 
 
 def _absorb(so_far: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -89,11 +95,11 @@ def _absorb(so_far: DataFrame, arrived: DataFrame) -> DataFrame:
     """
     so_far = so_far.selectExpr(*_RECORD, "0 AS file_no", "copies")
     rows = stack_lines(so_far, arrived).select(*_RECORD, "file_no")
-    layouts = arrived.select(*SCOPE, "shared_names").distinct()
+    layouts = arrived.select(*_EXTRACT, "shared_names").distinct()
     pairs = materialize(
-        attach_summary(rows.select(*_RECORD).distinct(), layouts, SCOPE)
+        attach_summary(rows.select(*_RECORD).distinct(), layouts, _EXTRACT)
         .withColumn("part", F.expr(_SHARED_PART))
-        .join(arrived.withColumnRenamed("record", "part"), [*SCOPE, "shared_names", "part"])
+        .join(arrived.withColumnRenamed("record", "part"), [*_EXTRACT, "shared_names", "part"])
         .select(*_RECORD, "part", "file_no", "copies")
     )
     factors = stack_lines(so_far, pairs).join(_first_unpaired(rows, pairs), _RECORD)
@@ -111,7 +117,7 @@ def _first_unpaired(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     while True:
         records = unpaired.groupBy(*_RECORD).agg(F.min("file_no").alias("since"))
         fuller = pairs.where("record != part").join(records, _RECORD).where("since < file_no")
-        taken = materialize(fuller.selectExpr(*SCOPE, "part AS record", "file_no").distinct())
+        taken = materialize(fuller.selectExpr(*_EXTRACT, "part AS record", "file_no").distinct())
         if (count := taken.count()) == taken_before:
             return records
         unpaired, taken_before = rows.join(taken, rows.columns, "anti"), count

@@ -5,7 +5,7 @@ Tiered benefits match on `member_key`, the identifier that the benefit's carrier
 side can hold a great many different rows for one member, pass `skew.crowded_keys` as `crowded`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.copies import join_counted, tally
@@ -16,10 +16,16 @@ MEMBER = ("member_key", *INVOICE)
 MEMBER_COVERAGE = ("ssn", *SCOPE, "coverage", "employee_number")
 
 
+def name_keys(crosswalk: DataFrame) -> list[str]:
+    """What an entry goes by. A crosswalk that came with a month's files holds for that month."""
+    return [*NAME, "bill_month"] if "bill_month" in crosswalk.columns else list(NAME)
+
+
 def resolve_by_name(lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Add the `employee_number` of every crosswalk entry with exactly the subscriber's name."""
-    entries = crosswalk.groupBy(*NAME, "employee_number").agg(F.expr("count(*) AS copies"))
-    return join_counted(lines, entries, NAME, "left")
+    keys = name_keys(crosswalk)
+    entries = crosswalk.groupBy(*keys, "employee_number").agg(F.expr("count(*) AS copies"))
+    return join_counted(lines, entries, keys, "left")
 
 
 def resolve_by_ssn(lines: DataFrame, employees: DataFrame) -> DataFrame:
@@ -28,20 +34,22 @@ def resolve_by_ssn(lines: DataFrame, employees: DataFrame) -> DataFrame:
     return join_counted(lines, different, ("ssn", *SCOPE))
 
 
-def match_payroll(lines: DataFrame, payroll: DataFrame, crowded: Column | None = None) -> DataFrame:
+def match_payroll(
+    lines: DataFrame, payroll: DataFrame, crowded: DataFrame | None = None
+) -> DataFrame:
     """Add deductions to the current lines. A retro line belongs to another month's payroll."""
     return join_counted(lines, payroll, MEMBER, "left", "NOT is_retro", crowded)
 
 
 def match_enrollment(
-    lines: DataFrame, census: DataFrame, crowded: Column | None = None
+    lines: DataFrame, census: DataFrame, crowded: DataFrame | None = None
 ) -> DataFrame:
     """Add the enrolled plan and tier to the current lines."""
     return join_counted(lines, census, MEMBER, "left", "NOT is_retro", crowded)
 
 
 def attach_employee(
-    rows: DataFrame, employees: DataFrame, crowded: Column | None = None
+    rows: DataFrame, employees: DataFrame, crowded: DataFrame | None = None
 ) -> DataFrame:
     """Add the employee master's columns to every row, retro lines included."""
     return join_counted(rows, employees, MEMBER, "left", crowded=crowded)
@@ -52,7 +60,7 @@ def match_lines(
     payroll: DataFrame,
     census: DataFrame,
     employees: DataFrame,
-    crowded: Column | None = None,
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
     """All three matches. They share their keys, so the lines are shuffled once."""
     deducted = match_payroll(lines, payroll, crowded)
@@ -60,14 +68,17 @@ def match_lines(
 
 
 def census_to_bill(
-    census: DataFrame, current_lines: DataFrame, employees: DataFrame, crowded: Column | None = None
+    census: DataFrame,
+    current_lines: DataFrame,
+    employees: DataFrame,
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
     """The reverse match: everyone enrolled, with their invoice lines and master rows if any."""
     return attach_employee(join_counted(census, current_lines, MEMBER, "left"), employees, crowded)
 
 
 def match_coverages(
-    long_bill: DataFrame, payroll: DataFrame, crowded: Column | None = None
+    long_bill: DataFrame, payroll: DataFrame, crowded: DataFrame | None = None
 ) -> DataFrame:
     """Pair billed and deducted coverages, keeping the unmatched rows of both sides."""
     return join_counted(long_bill, payroll, MEMBER_COVERAGE, "full", crowded=crowded)

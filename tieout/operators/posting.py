@@ -12,7 +12,7 @@ from tieout.functions.text import sql_list
 from tieout.functions.totals import counted_rows, counted_sum
 from tieout.operators.columns import drop_zero_amounts, fill_defaults, stack_lines, stamp_constants
 from tieout.profiles import TieredProfile
-from tieout.schemas import INVOICE
+from tieout.schemas import INVOICE, ORG_CODES, SCOPE
 
 JOURNAL_LAYOUT = ("account", "posting_date", "entry_type", "amount", "journal", "reference")
 
@@ -37,6 +37,14 @@ def fill_org_codes(lines: DataFrame) -> DataFrame:
     return fill_defaults(lines, org_level_1_code=UNKNOWN_ORG, org_level_2_code=UNKNOWN_ORG)
 
 
+def placements(employees: DataFrame, key: str) -> DataFrame:
+    """One pair of org codes per scope and `key`: the latest hire's, and of those the smallest."""
+    preferred = ("-unix_date(last_hire_date)", *ORG_CODES)
+    rank = F.expr(f"struct({', '.join(f'{value} IS NULL, {value}' for value in preferred)})")
+    chosen = employees.groupBy(*SCOPE, key).agg(F.min_by(F.struct(*ORG_CODES), rank).alias("org"))
+    return chosen.select(*SCOPE, key, "org.*")
+
+
 def posting_legs(lines: DataFrame) -> DataFrame:
     """Three postings per line: the two shares, and the payable that offsets them.
 
@@ -102,12 +110,13 @@ def build_journal(
     )
 
 
-def control_totals(lines: DataFrame) -> DataFrame:
+def control_totals(lines: DataFrame, *further: Column) -> DataFrame:
     """Per invoice: its rows, what was billed, what was split, and whether the two agree."""
     totals = lines.groupBy(*INVOICE, "carrier").agg(
         counted_rows().alias("audit_rows"),
         counted_sum("cost").alias("bill_total"),
         counted_sum("coalesce(ee_cost, 0) + coalesce(er_cost, 0)").alias("split_total"),
+        *further,
     )
     gap = F.expr("bill_total - split_total")
     balanced = F.when(gap == 0, money_text("In Balance, Bill = $", F.col("bill_total")))
@@ -119,6 +128,7 @@ def append_footer(audit: DataFrame, totals: DataFrame) -> DataFrame:
     footer = totals.select(
         *INVOICE,
         F.expr("audit_rows + 1 AS line_no"),
+        F.expr("1L AS copies"),
         money_text("Cost(Bill) Total = $", F.col("bill_total")).alias("audit"),
         money_text("GL Total = $", F.col("split_total")).alias("comments"),
     )

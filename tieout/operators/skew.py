@@ -15,8 +15,6 @@ from tieout.workspace import materialize
 
 Join = Callable[[DataFrame, DataFrame, str], DataFrame]
 
-# Keys beyond the most crowded ones go through the ordinary join, with the same result.
-_MOST_CROWDED_KEYS = 1000
 _SAMPLED_PER_CROWDED_KEY = 100
 _BROADCAST_BYTES = 16 << 20
 
@@ -45,34 +43,34 @@ def attach_summary(
     return rows.withColumn("route", route).join(routed, ["route", *keys], how).drop("route")
 
 
-def crowded_keys(keys: Sequence[str], *frames: DataFrame) -> Column | None:
-    """A test for the keys with too many rows for one task, such as a placeholder SSN.
+def crowded_keys(keys: Sequence[str], *frames: DataFrame) -> DataFrame | None:
+    """All keys with too many rows for one task, such as a placeholder SSN, as the struct `crowded`.
 
     They are found from a sample, right away. Returns None if there are none.
     """
     limit = rows_per_task(frames[0].sparkSession)
     fraction = min(_SAMPLED_PER_CROWDED_KEY / limit, 1.0)
-    key = F.expr(f"xxhash64({', '.join(keys)})")
-    sample = stack_lines(*(rows.sample(fraction, 1).select(key.alias("key")) for rows in frames))
-    crowded = sample.groupBy("key").count().where(F.col("count") > limit * fraction)
-    found = [row.key for row in crowded.orderBy(F.desc("count")).take(_MOST_CROWDED_KEYS)]
-    return key.isin(found) if found else None
+    sample = stack_lines(*(rows.sample(fraction, 1).select(*keys) for rows in frames))
+    counts = sample.groupBy(*keys).count().where(F.col("count") > limit * fraction)
+    crowded = counts.select(F.struct(*keys).alias("crowded"))
+    return None if crowded.isEmpty() else broadcast_if_small(materialize(crowded))
 
 
 def outer_join_apart(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, crowded: Column, join: Join
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, crowded: DataFrame, join: Join
 ) -> DataFrame:
-    """A left or full `join` in which the `crowded` keys are joined on their own.
+    """A left or full `join` in which the `crowded` keys, or parts of keys, are joined on their own.
 
     Spark cannot split the right side of a left join, or either side of a full join. So these keys
     take an inner join, which it can split on both sides, and their unmatched rows are added.
     """
+    listed = F.struct(*crowded.schema["crowded"].dataType.names) == F.col("crowded")
 
     def unmatched(rows: DataFrame, others: DataFrame) -> DataFrame:
         return join(rows, materialize(others.select(*keys).distinct()), "anti")
 
-    ordinary = join(left.where(~crowded), right.where(~crowded), how)
-    left, right = materialize(left.where(crowded)), materialize(right.where(crowded))
+    ordinary = join(left.join(crowded, listed, "anti"), right.join(crowded, listed, "anti"), how)
+    left, right = (materialize(side.join(crowded, listed, "semi")) for side in (left, right))
     parts = [ordinary, join(left, right, "inner"), unmatched(left, right)]
     return stack_lines(*parts, unmatched(right, left)) if how == "full" else stack_lines(*parts)
 

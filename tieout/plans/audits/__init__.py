@@ -15,6 +15,7 @@ from tieout.plans.audits.tiered import (
     vision_enrollment_audit,
     vision_premium_split,
 )
+from tieout.plans.audits.trials import profile_change_impact
 
 __all__ = [
     "life_coverage_audit",
@@ -24,6 +25,7 @@ __all__ = [
     "medical_bill_audit",
     "medical_enrollment_audit",
     "medical_premium_split",
+    "profile_change_impact",
     "unmatched_subscribers",
     "vision_bill_audit",
     "vision_enrollment_audit",

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import text_array
+from tieout.functions.totals import money_sum
 from tieout.functions.verdicts import audit_enrollment, audit_line, line_code, review_comment
 from tieout.operators.allocation import split_premiums
-from tieout.operators.columns import stack_lines
+from tieout.operators.columns import stack_lines, stamp_constants
 from tieout.operators.copies import merge_extracts, tally
 from tieout.operators.matching import MEMBER, census_to_bill, match_lines, resolve_by_name
-from tieout.operators.posting import build_journal
+from tieout.operators.posting import build_journal, control_totals
 from tieout.operators.skew import crowded_keys
 from tieout.plans.loads.extracts import (
     clean_census,
@@ -28,14 +29,10 @@ from tieout.plans.loads.extracts import (
 from tieout.plans.loads.medical import clean_medical_lines
 from tieout.plans.loads.vision import clean_vision_lines
 from tieout.profiles import EMPLOYEE_DETAIL, MEDICAL, PAYROLL_DETAIL, VISION, TieredProfile
-from tieout.schemas import INVOICE, ORG_CODES
+from tieout.schemas import INVOICE, LANDING_TABLES, ORG_CODES, SCOPE
 from tieout.sources.tables import Tables
 
-# The table that holds each benefit's invoices, and how to get lines out of it.
-_INVOICES = {
-    MEDICAL.benefit: ("medical_invoice", clean_medical_lines),
-    VISION.benefit: ("vision_sheets", clean_vision_lines),
-}
+_CLEAN_LINES = {MEDICAL.benefit: clean_medical_lines, VISION.benefit: clean_vision_lines}
 _IDENTIFIERS = ("employee_number", "ssn")
 _PRICED_BY = ("account_name_detail", "is_cobra", "cost")
 _POSTED = ("carrier", "gl_ee", "gl_er", "gl_payable", "cost", "ee_cost", "er_cost")
@@ -109,29 +106,51 @@ class Reconciliation:
         lines = self._identified(self._split(())).select(*MEMBER, "is_retro", *_POSTED, "copies")
         return self._match_totals(lines, [], [*ORG_CODES, *of_employee])
 
+    def totals(self) -> DataFrame:
+        """Each invoice's control totals, and its `invoice_total` from before the matching."""
+        amounts = ("carrier", "cost", "ee_cost", "er_cost")
+        lines = self._identified(self._split(())).select(*MEMBER, "is_retro", *amounts, "copies")
+        # With one row per member on every other side, each line is still one row afterwards.
+        extracts = (self._payroll, self._census, self._employees)
+        sides = (tally(self._merged(extract), *MEMBER) for extract in extracts)
+        matched = match_lines(lines.withColumn("billed", F.expr("cost * copies")), *sides)
+        return control_totals(matched, money_sum("billed").alias("invoice_total"))
+
+    def invoices(self) -> DataFrame:
+        """Every scope and benefit for which an invoice was delivered, with lines or not."""
+        scopes = {name: self.tables[LANDING_TABLES[name]].select(*SCOPE) for name in self._benefits}
+        delivered = (stamp_constants(rows, benefit=name) for name, rows in scopes.items())
+        return stack_lines(*delivered).distinct()
+
+    def extracts(self) -> list[DataFrame]:
+        """The clean rows of every input, before their files are merged."""
+        return [*self._invoices, self._payroll, self._census, self._employees]
+
     def journal(self, run_date: dt.date, month_label: str | None = None) -> DataFrame:
         """Each invoice's journal, as plain rows."""
         return build_journal(self.costs(), self.profiles, run_date, month_label)
 
     @cached_property
     def _invoices(self) -> list[DataFrame]:
-        sources = (_INVOICES[benefit] for benefit in self._benefits)
-        return [clean(self.tables[table]) for table, clean in sources]
+        return [
+            _CLEAN_LINES[profile.benefit](self.tables[LANDING_TABLES[profile.benefit]], profile)
+            for profile in self.profiles
+        ]
 
     @cached_property
     def _payroll(self) -> DataFrame:
-        return clean_payroll(self.tables["payroll_deductions"], *self._benefits)
+        return clean_payroll(self.tables["payroll_deductions"], *self.profiles)
 
     @cached_property
     def _census(self) -> DataFrame:
-        return clean_census(self.tables["benefit_census"], *self._benefits)
+        return clean_census(self.tables["benefit_census"], *self.profiles)
 
     @cached_property
     def _employees(self) -> DataFrame:
         return clean_employees(self.tables["employee_master"])
 
     @cached_property
-    def _crowded(self) -> Column | None:
+    def _crowded(self) -> DataFrame | None:
         extracts = (self._payroll, self._census, self._employees)
         return crowded_keys(MEMBER, *map(self._keyed, extracts))
 

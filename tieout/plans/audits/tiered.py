@@ -6,19 +6,22 @@ from pyspark.sql import functions as F
 from tieout.functions.totals import counted_rows, counted_sum
 from tieout.operators.columns import select_report
 from tieout.operators.copies import expand_copies, merge_extracts
+from tieout.operators.matching import name_keys
 from tieout.operators.ordering import issues_first
-from tieout.plans.audits.reconciliation import Reconciliation, reconcile_medical, reconcile_vision
+from tieout.plans.audits.reconciliation import Reconciliation
 from tieout.plans.loads.extracts import clean_crosswalk
 from tieout.plans.loads.vision import clean_vision_lines
-from tieout.profiles import MEDICAL, VISION, TieredProfile
-from tieout.schemas import NAME, SCOPE
+from tieout.profiles import DEFAULT_PROFILES, Profiles, TieredProfile
+from tieout.schemas import SCOPE
 from tieout.sources.tables import Data, Tables, open_tables
 from tieout.workspace import materialize
 
 _SPLIT = ("is_retro", "is_cobra", "cost", "ee_cost", "er_cost", "gl_ee", "gl_er")
 
 
-def medical_premium_split(spark: SparkSession, data: Data) -> DataFrame:
+def medical_premium_split(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Split each medical line into employee and employer shares, with a ledger code for each.
 
     The shares are those of the rate with the billed amount, negated for a refund. On the COBRA
@@ -26,56 +29,66 @@ def medical_premium_split(spark: SparkSession, data: Data) -> DataFrame:
     """
     member = ("ssn", "subscriber_full_name", "account_name_detail")
     shown = (*member, "coverage_month", "tier", "contract_size", "activity")
-    lines = reconcile_medical(open_tables(spark, data)).split_lines(*shown)
+    lines = Reconciliation(open_tables(spark, data), profiles.medical).split_lines(*shown)
     return expand_copies(select_report(lines, (*shown, *_SPLIT)))
 
 
-def vision_premium_split(spark: SparkSession, data: Data) -> DataFrame:
+def vision_premium_split(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Split each vision line into employee and employer shares, with a ledger code for each.
 
     The shares are those of the rate with the billed amount, negated for a refund. COBRA lines are
     split in the same way, but their employer share goes to the COBRA code.
     """
     shown = ("subscriber_name", "tier")
-    lines = reconcile_vision(open_tables(spark, data)).split_lines(*shown)
+    lines = Reconciliation(open_tables(spark, data), profiles.vision).split_lines(*shown)
     return expand_copies(select_report(lines, (*shown, *_SPLIT)))
 
 
-def medical_bill_audit(spark: SparkSession, data: Data) -> DataFrame:
+def medical_bill_audit(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Check every medical invoice line against payroll, enrollment and the employee master.
 
     A line appears once per combination of the rows that it matches. Retro, COBRA and leavers'
     lines are named as such; the others are good if payroll took their cost to within a cent.
     """
-    audit = reconcile_medical(open_tables(spark, data)).bill_audit()
-    return expand_copies(select_report(audit, MEDICAL.bill_audit_layout))
+    audit = Reconciliation(open_tables(spark, data), profiles.medical).bill_audit()
+    return expand_copies(select_report(audit, profiles.medical.bill_audit_layout))
 
 
-def vision_bill_audit(spark: SparkSession, data: Data) -> DataFrame:
+def vision_bill_audit(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Identify vision subscribers by name, and check every line against the employer's records.
 
     The verdicts are those of the medical audit, but the amounts must be equal to the cent.
     """
-    audit = reconcile_vision(open_tables(spark, data)).bill_audit()
-    return expand_copies(select_report(audit, VISION.bill_audit_layout))
+    audit = Reconciliation(open_tables(spark, data), profiles.vision).bill_audit()
+    return expand_copies(select_report(audit, profiles.vision.bill_audit_layout))
 
 
-def medical_enrollment_audit(spark: SparkSession, data: Data) -> DataFrame:
+def medical_enrollment_audit(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Check that everyone enrolled in medical is billed at their tier, listing issues first.
 
     This runs from the census to the bill, so it finds enrolled people whom the carrier has missed.
     A missing tier on either side is an issue.
     """
-    return _enrollment_report(open_tables(spark, data), MEDICAL)
+    return _enrollment_report(open_tables(spark, data), profiles.medical)
 
 
-def vision_enrollment_audit(spark: SparkSession, data: Data) -> DataFrame:
+def vision_enrollment_audit(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Check that everyone enrolled in vision is billed at their tier, listing issues first.
 
     Lines are tied to employees through the crosswalk, so a name that it lacks shows up here as an
     enrolled person who is not billed.
     """
-    return _enrollment_report(open_tables(spark, data), VISION)
+    return _enrollment_report(open_tables(spark, data), profiles.vision)
 
 
 def unmatched_subscribers(spark: SparkSession, data: Data) -> DataFrame:
@@ -95,8 +108,9 @@ def unmatched_subscribers(spark: SparkSession, data: Data) -> DataFrame:
 
 def unmatched_members(names: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The names that have no entry, or an entry without a number, with that as `reason`."""
-    entries = crosswalk.groupBy(*NAME).agg(F.expr("any(employee_number IS NULL) AS has_blank"))
-    unmatched = names.join(entries, list(NAME), "left").where("has_blank IS NOT FALSE")
+    keys = name_keys(crosswalk)
+    entries = crosswalk.groupBy(*keys).agg(F.expr("any(employee_number IS NULL) AS has_blank"))
+    unmatched = names.join(entries, keys, "left").where("has_blank IS NOT FALSE")
     return unmatched.withColumn("reason", F.expr("IF(has_blank, 'blank_number', 'no_entry')"))
 
 

@@ -1,18 +1,18 @@
-"""A dated history of each employee, kept up to date one month at a time."""
+"""A dated history of each employee, kept up to date as files arrive in any order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.operators.columns import require_columns, stack_lines
+from tieout.operators.columns import require_columns
+from tieout.operators.skew import attach_summary
 from tieout.plans.loads.extracts import clean_employees
-from tieout.schemas import EMPLOYEE
-from tieout.sinks.versioned import VersionedTable
-from tieout.sources.tables import Data, bill_months, open_tables
-from tieout.workspace import fresh_folder
+from tieout.schemas import EMPLOYEE, FILE
+from tieout.sinks.versioned import VersionedTable, read_table
+from tieout.sources.tables import Data, bill_months, delivered_files, open_tables
+from tieout.workspace import fresh_folder, materialize
 
 TRACKED = ("employment_status", "job_code", "org_level_1_code", "org_level_2_code")
 VERSION = (*EMPLOYEE, "version_no")
-_LAYOUT = (*VERSION, "valid_from", "valid_to", *TRACKED)
 
 
 def employee_history_merge(
@@ -20,30 +20,36 @@ def employee_history_merge(
 ) -> DataFrame:
     """Keep a history of each employee's status, job and org codes in `output_dir`; return it.
 
-    The first run writes the history of all but the latest month. Every run then merges the
-    months that the table does not have yet, touching only the versions that change. Files that
-    come after their month was merged count only in a history that is built anew.
+    The first run writes the history of all but the latest month. Every run then merges the files
+    that the history has not seen, whether new, late or sent again, and writes only the versions
+    that change. So the kept history equals one that is built anew from all those files.
     """
     employees = clean_employees(open_tables(spark, data)["employee_master"])
-    months = [month.isoformat() for month in bill_months(employees)]
-    history = VersionedTable(spark, output_dir or fresh_folder(spark, "employee-history"), VERSION)
-    if not history.exists():
-        backlog = monthly_states(employees.where(F.col("bill_month").isin(months[:-1])))
-        history.overwrite(build_history(backlog), label=max(months[:-1], default=""))
-    for month in months:
-        if month > max(history.labels(), default=""):
-            states = monthly_states(employees.where(F.col("bill_month") == month))
-            history.replace(changed_versions(history.read(), states), label=month)
-    return history.read()
+    output_dir = output_dir or fresh_folder(spark, "employee-history")
+    history = VersionedTable(spark, output_dir, VERSION)
+    merged = VersionedTable(spark, f"{output_dir}/merged_files", FILE)
+    if not merged.exists():
+        backlog = employees.where(F.col("bill_month").isin(bill_months(employees)[:-1]))
+        rows = _tracked_rows(backlog, delivered_files(backlog))
+        history.overwrite(build_history(monthly_states(rows)))
+        merged.overwrite(rows)
 
+    seen = merged.read().select(*FILE, "delivery").distinct()
+    arrived = _tracked_rows(employees, delivered_files(employees).join(seen, seen.columns, "anti"))
+    if not arrived.isEmpty():
+        _merge_files(history, merged.read(), arrived)
+        # Recorded last, so that a run which dies before this point merges the same files again.
+        merged.replace(arrived)
+    return read_table(spark, output_dir)
 
-def monthly_states(employees: DataFrame) -> DataFrame:
+
+def monthly_states(rows: DataFrame) -> DataFrame:
     """Each employee's tracked values per month as `state`. The row that arrived last counts."""
     arrival = F.struct("received_at", "source_file", "row_no")
     return (
-        require_columns(employees, "employee_number")
+        require_columns(rows, "employee_number")
         .groupBy(*EMPLOYEE, "bill_month")
-        .agg(F.max_by(_state(), arrival).alias("state"))
+        .agg(F.max_by(F.struct(*TRACKED), arrival).alias("state"))
     )
 
 
@@ -60,15 +66,17 @@ def build_history(states: DataFrame) -> DataFrame:
     )
 
 
-def changed_versions(history: DataFrame, states: DataFrame) -> DataFrame:
-    """The versions that one more month closes or opens; none if it is merged a second time."""
-    compared = states.join(history.where("valid_to IS NULL"), list(EMPLOYEE), "left")
-    changed = compared.where(F.col("version_no").isNull() | (F.col("state") != _state()))
-    closed = changed.where("version_no IS NOT NULL").withColumn("valid_to", F.col("bill_month"))
-    next_version = "coalesce(version_no, 0) + 1 AS version_no"
-    opened = changed.selectExpr(*EMPLOYEE, next_version, "bill_month AS valid_from", "state.*")
-    return stack_lines(closed.select(*_LAYOUT), opened)
+def _tracked_rows(employees: DataFrame, files: DataFrame) -> DataFrame:
+    narrow = employees.select(*FILE, "received_at", "row_no", "employee_number", *TRACKED)
+    return materialize(attach_summary(narrow, files, FILE))
 
 
-def _state() -> Column:
-    return F.struct(*TRACKED)
+def _merge_files(history: VersionedTable, earlier: DataFrame, arrived: DataFrame) -> None:
+    """Rebuild the versions of everyone in the arrived files, or in those that they replace."""
+    files = arrived.select(*FILE).distinct()
+    replaced, kept = (attach_summary(earlier, files, FILE, how) for how in ("semi", "anti"))
+    touched = arrived.unionByName(replaced).select(*EMPLOYEE).distinct()
+    rows = attach_summary(kept, touched, EMPLOYEE, "semi").unionByName(arrived)
+    after = materialize(build_history(monthly_states(rows)))
+    before = materialize(history.read().join(touched, list(EMPLOYEE), "semi").select(after.columns))
+    history.replace(after.subtract(before), cleared=before.join(after, list(VERSION), "anti"))

@@ -32,7 +32,7 @@ def enrollment_billing_lag(spark: SparkSession, data: Data) -> DataFrame:
     People on an employer's very first list were enrolled earlier, and are left out.
     """
     tables = open_tables(spark, data)
-    census = clean_census(tables["benefit_census"], MEDICAL.benefit)
+    census = clean_census(tables["benefit_census"], MEDICAL)
     starts = census.groupBy(*PERSON).agg(F.min("bill_month").alias("start"))
     first_lists = census.groupBy("employer_id").agg(F.min("bill_month").alias("first_list"))
     newcomers = attach_summary(starts, first_lists, ["employer_id"]).where(

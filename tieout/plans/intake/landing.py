@@ -7,19 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.text import text_array
-from tieout.operators.columns import (
-    apply_schema,
-    null_tokens,
-    select_report,
-    stack_lines,
-    stamp_constants,
-)
+from tieout.operators.columns import apply_schema, null_tokens, stack_lines, stamp_constants
 from tieout.operators.copies import expand_copies, fingerprint_rows, merge_extracts
-from tieout.operators.drift import merge_drifting_extracts
 from tieout.operators.grid import normalize_headers, promote_header
 from tieout.plans.intake.scanning import scan_inbox
 from tieout.plans.intake.validation import validate_workbooks
-from tieout.schemas import DATA_COLUMNS, FILE, LANDING_TABLES, SCOPE, SHEET, TABLES
+from tieout.schemas import DATA_COLUMNS, FILE, FLAT_KINDS, LANDING_TABLES, SCOPE, SHEET, TABLES
 from tieout.session import side_by_side
 from tieout.sinks.versioned import VersionedTable, publish
 from tieout.sources.folders import match_files, read_files
@@ -27,9 +20,7 @@ from tieout.sources.tables import Data, Tables, open_tables
 from tieout.sources.workbooks import file_outcomes, scan_workbooks, worksheet_rows
 from tieout.workspace import fresh_folder, materialize
 
-# The census columns, and the one that newer exports add.
-_CENSUS_COLUMNS = (*DATA_COLUMNS["benefit_census"], "enrolled_through")
-_CROSSWALK_COLUMNS = ("subscriber_name", "employee_number")
+_CROSSWALK_COLUMNS = tuple(FLAT_KINDS["crosswalk"])
 
 
 def payroll_workbook_upsert(
@@ -65,23 +56,6 @@ def inbox_landing(
     )
 
 
-def census_schema_drift_merge(
-    spark: SparkSession, data: Data, pattern: str | None = None
-) -> DataFrame:
-    """Merge each month's census workbooks, even where one has columns that another lacks.
-
-    Rows pair if they agree in every column that both sides have, shown in the result or not.
-    """
-    scanned = scan_inbox(open_tables(spark, data), pattern, kinds=["census"])
-    grid = materialize(worksheet_rows(scanned).where("sheet_no = 1"))
-    files = grid.select(*SHEET, "received_at").distinct()
-    merged = merge_drifting_extracts(
-        grid.where("row_no > 1"), files.join(_first_rows(grid), list(SHEET), "left")
-    )
-    layout = (f"try_element_at(record, '{name}') AS {name}" for name in _CENSUS_COLUMNS)
-    return expand_copies(select_report(merged, layout))
-
-
 def land_workbooks(
     tables: Tables, kinds: Sequence[str], output_dir: str, pattern: str | None = None
 ) -> Tables:
@@ -89,7 +63,7 @@ def land_workbooks(
 
     Each table is kept in `output_dir` under its name, and starts as a copy of the one in `tables`.
     """
-    scanned = materialize(scan_inbox(tables, pattern, kinds))
+    scanned = materialize(scan_inbox(tables, pattern, kinds, output_dir))
     checked = materialize(validate_workbooks(scanned))
     publish(checked.where("status != 'ok'"), f"{output_dir}/skipped_files")
 
@@ -123,11 +97,17 @@ def read_crosswalk(spark: SparkSession, pattern: str) -> DataFrame:
     }
     scanned = materialize(scan_workbooks(read_files(files.withColumns(envelope), root, "xlsx")))
     sheet, names = worksheet_rows(scanned).where("sheet_no = 1"), _CROSSWALK_COLUMNS
-    usable = _first_rows(sheet).where(F.size(F.array_except(text_array(names), "header")) == 0)
+    usable = header_rows(sheet).where(F.size(F.array_except(text_array(names), "header")) == 0)
     if unusable := file_outcomes(scanned).join(usable, list(FILE), "anti").first():
         raise ValueError(f"{unusable.path} is not a readable crosswalk workbook")
+    return land_crosswalk(sheet).drop("bill_month")
+
+
+def land_crosswalk(grid: DataFrame) -> DataFrame:
+    """The merged entries of each scope's crosswalk workbooks. Numbers keep their leading zeros."""
+    sheet, names = grid.where("sheet_no = 1"), _CROSSWALK_COLUMNS
     entries = fingerprint_rows(null_tokens(_below_first_row(sheet, names), names), names)
-    return expand_copies(merge_extracts(entries, *names)).drop("bill_month")
+    return expand_copies(merge_extracts(entries, *names))
 
 
 def land_table(grid: DataFrame, kind: str) -> DataFrame:
@@ -139,8 +119,9 @@ def land_table(grid: DataFrame, kind: str) -> DataFrame:
 
 
 def _below_first_row(grid: DataFrame, names: Sequence[str]) -> DataFrame:
-    return promote_header(grid.where("row_no > 1"), _first_rows(grid), names, text_array(names))
+    return promote_header(grid.where("row_no > 1"), header_rows(grid), names, text_array(names))
 
 
-def _first_rows(grid: DataFrame) -> DataFrame:
+def header_rows(grid: DataFrame) -> DataFrame:
+    """Each sheet's first row as the column names `header`."""
     return grid.where("row_no = 1").select(*SHEET, normalize_headers("cells").alias("header"))

@@ -1,5 +1,6 @@
 """Finding the waiting workbooks and decoding them into worksheet rows."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,16 @@ from tieout.schemas import FILE, SHEET
 from tieout.sinks.versioned import publish
 from tieout.sources.tables import Data, Tables, open_tables
 from tieout.sources.workbooks import (
+    WorkbookFiles,
     file_outcomes,
-    read_workbooks,
     scan_workbooks,
     spread_workbooks,
     worksheet_rows,
 )
 from tieout.workspace import fresh_folder, materialize
 
+_log = logging.getLogger(__name__)
+
 
 def workbook_scan(
     spark: SparkSession, data: Data, output_dir: str | None = None, pattern: str | None = None
@@ -24,17 +27,22 @@ def workbook_scan(
     """Decode XLSX files into raw worksheet rows, keeping each file, sheet and row position.
 
     The rows go to the table `sheet_rows`. Empty, damaged and locked files don't stop the job and
-    are listed in `unreadable_files`.
+    are listed in `unreadable_files`, and files outside any scope's folder in `stray_files`.
     """
     output_dir = output_dir or fresh_folder(spark, "scan")
-    scanned = materialize(scan_inbox(open_tables(spark, data), pattern))
+    scanned = materialize(scan_inbox(open_tables(spark, data), pattern, report_dir=output_dir))
     unreadable = file_outcomes(scanned).where("problem IS NOT NULL").select(*FILE, "problem")
     publish(unreadable, f"{output_dir}/unreadable_files")
     rows = worksheet_rows(scanned).select(*SHEET, "row_no", "cells")
     return publish(rows, f"{output_dir}/sheet_rows")
 
 
-def scan_inbox(tables: Tables, pattern: str | None = None, kinds: Sequence[str] = ()) -> DataFrame:
+def scan_inbox(
+    tables: Tables,
+    pattern: str | None = None,
+    kinds: Sequence[str] = (),
+    report_dir: str | None = None,
+) -> DataFrame:
     """Scan the files that match `pattern`, or without one the table `inbox_workbooks`."""
 
     def wanted(files: DataFrame) -> DataFrame:
@@ -42,5 +50,14 @@ def scan_inbox(tables: Tables, pattern: str | None = None, kinds: Sequence[str]
 
     if not pattern:
         return scan_workbooks(spread_workbooks(wanted(tables["inbox_workbooks"])))
-    workbooks = read_workbooks(tables.spark, pattern, lambda files: wanted(tables.chosen(files)))
-    return scan_workbooks(workbooks)
+    files = WorkbookFiles(tables.spark, pattern)
+    report_strays(files, report_dir)
+    return scan_workbooks(files.read(wanted(tables.chosen(files.placed))))
+
+
+def report_strays(files: WorkbookFiles, report_dir: str | None) -> None:
+    """Warn of the files that cannot be placed, and list them in the table `stray_files`."""
+    if count := files.stray.count():
+        _log.warning("%d files have no scope or kind, and are left out", count)
+    if report_dir:
+        publish(files.stray, f"{report_dir}/stray_files")

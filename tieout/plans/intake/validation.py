@@ -8,17 +8,11 @@ from tieout.operators.grid import SectionLayout, SheetLayout, normalize_headers,
 from tieout.plans.intake.scanning import scan_inbox
 from tieout.plans.loads.life import REPORT
 from tieout.plans.loads.vision import CHANGES, MEMBERSHIP
-from tieout.schemas import DATA_COLUMNS, FILE, LANDING_TABLES
+from tieout.schemas import FILE, FLAT_KINDS
 from tieout.sinks.versioned import publish
 from tieout.sources.tables import Data, open_tables
 from tieout.workspace import fresh_folder, materialize
 
-# The kinds whose table starts in row 1 of the first sheet, and the columns that it must have.
-_FLAT_KINDS = {
-    kind: tuple(DATA_COLUMNS[table])
-    for kind, table in LANDING_TABLES.items()
-    if table in DATA_COLUMNS
-}
 _VISION_SHEETS = (MEMBERSHIP, CHANGES)
 
 
@@ -29,8 +23,9 @@ def workbook_validation(
 
     Failing files go to the table `quarantine` with their reason, which never quotes a cell.
     """
-    checked = materialize(validate_workbooks(scan_inbox(open_tables(spark, data), pattern)))
     output_dir = output_dir or fresh_folder(spark, "validation")
+    scanned = scan_inbox(open_tables(spark, data), pattern, report_dir=output_dir)
+    checked = materialize(validate_workbooks(scanned))
     publish(checked.where("status != 'ok'"), f"{output_dir}/quarantine")
     return checked.drop("problem")
 
@@ -74,14 +69,14 @@ def _headers_found(life_sheet: Column) -> Column:
         here = f"file_kind = 'vision' AND sheet = '{layout.sheet}' AND row_no = {layout.header_row}"
         found = found.when(F.expr(here), count("cells", _required(layout)))
     names = normalize_headers("cells")
-    for kind, columns in _FLAT_KINDS.items():
+    for kind, columns in FLAT_KINDS.items():
         here = f"file_kind = '{kind}' AND sheet_no = 1 AND row_no = 1"
         found = found.when(F.expr(here), count(names, columns))
     return found.otherwise(0)
 
 
 def _required_header_count() -> Column:
-    counts = {kind: len(columns) for kind, columns in _FLAT_KINDS.items()}
+    counts = {kind: len(columns) for kind, columns in FLAT_KINDS.items()}
     counts["vision"] = sum(len(layout.required) for layout in _VISION_SHEETS)
     counts["life"] = len(REPORT.required)
     cases = " ".join(f"WHEN '{kind}' THEN {count}" for kind, count in counts.items())

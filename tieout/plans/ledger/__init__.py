@@ -1,5 +1,6 @@
 """Journals, their control totals, the files that carry them and the ledger they are posted to."""
 
+from tieout.plans.ledger.accruals import missing_invoice_accrual
 from tieout.plans.ledger.closing import (
     late_file_journal_corrections,
     ledger_trial_balance,
@@ -12,6 +13,7 @@ from tieout.plans.ledger.journals import (
     medical_journal,
     vision_journal,
 )
+from tieout.plans.ledger.life import life_journal
 
 __all__ = [
     "audit_pack_export",
@@ -20,7 +22,9 @@ __all__ = [
     "journal_posting_detail",
     "late_file_journal_corrections",
     "ledger_trial_balance",
+    "life_journal",
     "medical_journal",
+    "missing_invoice_accrual",
     "month_end_close",
     "vision_journal",
 ]

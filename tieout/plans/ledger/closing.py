@@ -1,21 +1,30 @@
 """Posting journals to the ledger month by month, and what follows from a closed month."""
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import arrived_late
+from tieout.functions.text import text_array
 from tieout.functions.totals import counted_sum, money_sum
 from tieout.operators.columns import stack_lines, stamp_constants
 from tieout.operators.posting import debit_credit, posting_legs
 from tieout.operators.skew import attach_summary
 from tieout.plans.audits.reconciliation import Reconciliation, reconcile_medical
 from tieout.plans.ledger.journals import DEFAULT_RUN_DATE
-from tieout.profiles import TIERED
-from tieout.schemas import INVOICE, MEDICAL_INPUTS, MONEY, SCOPE
+from tieout.profiles import DEFAULT_PROFILES, TIERED, Profiles
+from tieout.schemas import HR_EXTRACTS, INVOICE, LANDING_TABLES, MEDICAL_INPUTS, MONEY, SCOPE
 from tieout.sinks.versioned import VersionedTable, publish, read_table
-from tieout.sources.tables import Data, Tables, bill_months, open_tables, touched_by
+from tieout.sources.tables import (
+    Data,
+    Tables,
+    bill_months,
+    delivered_files,
+    open_tables,
+    touched_by,
+)
 from tieout.workspace import fresh_folder, materialize
 
 
@@ -26,47 +35,65 @@ def month_end_close(
     run_date: dt.date = DEFAULT_RUN_DATE,
     stop_after: int = 1,
     resume: bool = True,
+    profiles: Profiles = DEFAULT_PROFILES,
 ) -> DataFrame:
     """Post all journals to the ledger month by month, and return each invoice's totals there.
 
     Posting stops after `stop_after` months and, with `resume`, starts again from what the ledger
     records as finished. Without `resume`, the first months can be inspected before a later call
     posts the rest. A call that dies at any other point is continued in the same way.
+
+    The ledger records for each invoice which files it was posted from. A month is finished for just
+    those invoices and files, so whatever a run left out or arrives later is posted by the next.
     """
     ledger_dir = ledger_dir or fresh_folder(spark, "ledger")
-    journals = unposted_journals(open_tables(spark, data), ledger_dir, run_date)
-    post_months(journals, ledger_dir, stop_after)
+    journals = unposted_journals(open_tables(spark, data), ledger_dir, run_date, profiles)
+    batch = uuid.uuid4().hex[:12]
+    post_months(journals, ledger_dir, batch, stop_after)
     if resume:
-        post_months(journals, ledger_dir)
+        post_months(journals, ledger_dir, batch)
     invoices = read_table(spark, ledger_dir).groupBy(*INVOICE)
     totals = invoices.agg(F.count("*").alias("journal_rows"), *_debits_and_credits())
     return totals.withColumn("balanced", F.expr("debits = credits"))
 
 
-def unposted_journals(tables: Tables, ledger_dir: str, run_date: dt.date) -> DataFrame:
-    """The journals of the months that the ledger has not finished. Other months are not read."""
-    finished = map(dt.date.fromisoformat, VersionedTable(tables.spark, ledger_dir).labels())
-    is_open = ~F.col("bill_month").isin(*finished)
-    monthly = (*MEDICAL_INPUTS, "vision_sheets", "rate_cards")
-    open_months = tables.narrowed(monthly, lambda table: table.where(is_open))
-    return materialize(Reconciliation(open_months, *TIERED).journal(run_date), "bill_month")
+def unposted_journals(
+    tables: Tables, ledger_dir: str, run_date: dt.date, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
+    """The journals that the ledger lacks, or has from other files, with a digest of their `inputs`.
+
+    An invoice that was posted before also gets a row without a `line_no`, which clears it even if
+    it no longer has a journal. Of the finished invoices, only the lists of files are read.
+    """
+    ledger, pending = VersionedTable(tables.spark, ledger_dir), _input_digests(tables)
+    if not ledger.exists():
+        journals = Reconciliation(tables, *profiles.tiered).journal(run_date)
+        return materialize(journals.join(pending, list(INVOICE)), "bill_month")
+
+    posted = ledger.read().where("line_no = 1")
+    pending = materialize(pending.join(posted, pending.columns, "anti"))
+    changed = tables.narrowed((*MEDICAL_INPUTS, "vision_sheets", "rate_cards"), touched_by(pending))
+    journals = Reconciliation(changed, *profiles.tiered).journal(run_date)
+    outdated = pending.join(posted, list(INVOICE), "semi")
+    return materialize(stack_lines(journals.join(pending, list(INVOICE)), outdated), "bill_month")
 
 
 def post_months(
-    journals: DataFrame, ledger_dir: str, stop_after: int | None = None
-) -> list[dt.date]:
-    """Post the months that the ledger does not record as finished, oldest first; return them.
+    journals: DataFrame, ledger_dir: str, batch: str, stop_after: int | None = None
+) -> None:
+    """Post the months of a `batch` that the ledger does not record as finished, oldest first.
 
     A month's rows and the record that it is finished appear together, so a half-written month is
     never visible and is simply posted again. Posting an invoice replaces its earlier rows.
     """
     ledger = VersionedTable(journals.sparkSession, ledger_dir, INVOICE)
-    months = [month for month in bill_months(journals) if month.isoformat() not in ledger.labels()]
+    months = [month for month in bill_months(journals) if f"{batch}_{month}" not in ledger.labels()]
     for month in months[:stop_after]:
-        ledger.replace(journals.where(F.col("bill_month") == month), label=month.isoformat())
+        rows = journals.where(F.col("bill_month") == month)
+        lines, outdated = rows.where("line_no IS NOT NULL"), rows.where("line_no IS NULL")
+        ledger.replace(lines, label=f"{batch}_{month}", cleared=outdated)
     if not ledger.exists():
         ledger.overwrite(journals.limit(0))
-    return months[:stop_after]
 
 
 def late_file_journal_corrections(
@@ -130,6 +157,23 @@ def ledger_trial_balance(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def _input_digests(tables: Tables) -> DataFrame:
+    """Per invoice, a digest `inputs` that changes with any file that its journal depends on."""
+    benefits = [profile.benefit for profile in TIERED]
+    users = dict.fromkeys(HR_EXTRACTS, benefits) | {LANDING_TABLES[b]: [b] for b in benefits}
+    files = (
+        delivered_files(tables[name]).select(
+            *SCOPE,
+            F.explode(text_array(users[name])).alias("benefit"),
+            F.xxhash64(F.lit(name), "source_file", "delivery").alias("digest"),
+            F.lit(name not in HR_EXTRACTS).alias("is_invoice"),
+        )
+        for name in users
+    )
+    digest, billed = F.bit_xor("digest").alias("inputs"), F.bool_or("is_invoice").alias("billed")
+    return stack_lines(*files).groupBy(*INVOICE).agg(digest, billed).where("billed").drop("billed")
+
+
 def _debits_and_credits() -> list[Column]:
     return [
         money_sum("amount", "entry_type = 'D'").alias("debits"),

@@ -5,7 +5,7 @@ what was delivered, so a job that depends on repeats passes them to `merge_extra
 columns that it needs. A job that doesn't can use them as they are.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,14 @@ from tieout.functions.money import override_amounts, round_money
 from tieout.functions.text import clean_identifier, strip_text
 from tieout.operators.columns import filter_benefit, null_tokens
 from tieout.operators.copies import expand_copies, fingerprint_rows, merge_extracts
-from tieout.profiles import BENEFIT_CODES, LIFE, TIERED, TIERED_CODES
+from tieout.profiles import (
+    DEFAULT_PROFILES,
+    CoverageProfile,
+    Profile,
+    Profiles,
+    TieredProfile,
+    benefit_codes,
+)
 from tieout.schemas import DATA_COLUMNS, ORG_CODES
 from tieout.sources.tables import Data, open_tables
 
@@ -33,23 +40,27 @@ def employee_master_load(spark: SparkSession, data: Data) -> DataFrame:
     return expand_copies(merge_extracts(employees, *EMPLOYEE_COLUMNS))
 
 
-def census_load(spark: SparkSession, data: Data) -> DataFrame:
+def census_load(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Merge and clean the enrollment lists, keeping the medical and vision elections.
 
     A resent row with another tier is a different row, so both elections stay.
     """
-    census = clean_census(open_tables(spark, data)["benefit_census"])
+    census = clean_census(open_tables(spark, data)["benefit_census"], *profiles.tiered)
     layout = ("benefit", "employee_number", "ssn", "deduction_benefit_long", "benefit_option")
     return expand_copies(merge_extracts(census, *layout))
 
 
-def payroll_load(spark: SparkSession, data: Data) -> DataFrame:
+def payroll_load(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Merge and clean the payroll deductions, and name the benefit and coverage of each.
 
     Only the exact codes of the three benefits are kept; `unmapped_code_report` lists the others.
     Totals are taken as delivered, apart from the profiles' one-cent overrides.
     """
-    payroll = clean_payroll(open_tables(spark, data)["payroll_deductions"])
+    payroll = clean_payroll(open_tables(spark, data)["payroll_deductions"], *profiles.all)
     return expand_copies(merge_extracts(payroll, "benefit", "coverage", *PAYROLL_COLUMNS))
 
 
@@ -60,22 +71,26 @@ def clean_employees(raw: DataFrame) -> DataFrame:
     return _cleaned(raw, EMPLOYEE_COLUMNS, org_codes | pay)
 
 
-def clean_census(raw: DataFrame, *benefits: str) -> DataFrame:
+def clean_census(raw: DataFrame, *profiles: TieredProfile) -> DataFrame:
     """The elections of the given benefits, by default medical and vision."""
-    codes = _codes_of(TIERED_CODES, benefits)
-    return _cleaned(filter_benefit(raw, *codes), CENSUS_COLUMNS, {"benefit": _benefit(codes)})
+    profiles = profiles or DEFAULT_PROFILES.tiered
+    elections = filter_benefit(raw, *benefit_codes(*profiles))
+    return _cleaned(elections, CENSUS_COLUMNS, {"benefit": _benefit(profiles)})
 
 
-def clean_payroll(raw: DataFrame, *benefits: str) -> DataFrame:
+def clean_payroll(raw: DataFrame, *profiles: Profile) -> DataFrame:
     """The deductions for the given benefits, by default all three, with known cents corrected."""
-    codes = _codes_of(BENEFIT_CODES, benefits)
-    changes = {"benefit": _benefit(codes), "coverage": map_coverage("deduction_benefit_code", LIFE)}
-    for profile in TIERED:
-        applies = F.col("deduction_benefit_code") == profile.deduction_code
-        for name, replacements in profile.amount_overrides.items():
-            overridden = F.when(applies, override_amounts(name, replacements))
+    profiles, code = profiles or DEFAULT_PROFILES.all, F.col("deduction_benefit_code")
+    changes = {"benefit": _benefit(profiles), "coverage": F.lit(None).cast("string")}
+    for profile in profiles:
+        if isinstance(profile, CoverageProfile):
+            changes["coverage"] = map_coverage(code, profile)
+            continue
+        for name, amounts in profile.amount_overrides.items():
+            applies = code.isin(*profile.deduction_codes)
+            overridden = F.when(applies, override_amounts(name, amounts))
             changes[name] = overridden.otherwise(changes.get(name, F.col(name)))
-    return _cleaned(filter_benefit(raw, *codes), PAYROLL_COLUMNS, changes)
+    return _cleaned(filter_benefit(raw, *benefit_codes(*profiles)), PAYROLL_COLUMNS, changes)
 
 
 def clean_crosswalk(raw: DataFrame) -> DataFrame:
@@ -89,11 +104,8 @@ def _cleaned(raw: DataFrame, columns: Sequence[str], changes: dict[str, Column])
     return fingerprint_rows(null_tokens(raw, columns), columns).withColumns(tidy | changes)
 
 
-def _codes_of(codes: Mapping[str, str], benefits: Sequence[str]) -> dict[str, str]:
-    return {code: benefit for code, benefit in codes.items() if not benefits or benefit in benefits}
-
-
-def _benefit(codes: Mapping[str, str]) -> Column:
+def _benefit(profiles: Sequence[Profile]) -> Column:
     """A constant where possible, which Spark drops from every grouping and join key."""
-    first, *others = set(codes.values())
-    return map_codes("deduction_benefit_code", codes) if others else F.lit(first)
+    if len(profiles) == 1:
+        return F.lit(profiles[0].benefit)
+    return map_codes("deduction_benefit_code", benefit_codes(*profiles))

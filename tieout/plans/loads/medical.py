@@ -8,7 +8,7 @@ from tieout.functions.dates import parse_month
 from tieout.functions.text import clean_identifier, contains_text
 from tieout.operators.columns import drop_columns, null_tokens, require_columns
 from tieout.operators.copies import expand_copies, fingerprint_rows, merge_extracts
-from tieout.profiles import MEDICAL
+from tieout.profiles import DEFAULT_PROFILES, MEDICAL, Profiles, TieredProfile
 from tieout.schemas import DATA_COLUMNS
 from tieout.sources.tables import Data, open_tables
 
@@ -31,17 +31,19 @@ _LINE_LAYOUT = (
 )
 
 
-def medical_invoice_load(spark: SparkSession, data: Data) -> DataFrame:
+def medical_invoice_load(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Merge the medical invoice files into lines with common tiers and retro and COBRA flags.
 
     A line is COBRA if its account's name says so. A tier or covered month that cannot be read is
     null, and the line stays.
     """
-    lines = clean_medical_lines(open_tables(spark, data)["medical_invoice"])
+    lines = clean_medical_lines(open_tables(spark, data)["medical_invoice"], profiles.medical)
     return expand_copies(merge_extracts(lines, *_LINE_LAYOUT))
 
 
-def clean_medical_lines(raw: DataFrame) -> DataFrame:
+def clean_medical_lines(raw: DataFrame, profile: TieredProfile = MEDICAL) -> DataFrame:
     """The member lines of all files, ready to be merged. Balance rows have no bill number."""
     billed = require_columns(null_tokens(raw, _INVOICE_COLUMNS), "bill_number")
     lines = (
@@ -49,10 +51,10 @@ def clean_medical_lines(raw: DataFrame) -> DataFrame:
         .withColumnsRenamed({"member_ssn": "ssn", "total_premium": "cost"})
         .withColumns(
             {
-                "benefit": F.lit(MEDICAL.benefit),
+                "benefit": F.lit(profile.benefit),
                 "ssn": clean_identifier("ssn", "-"),
                 "covered_month": parse_month(F.col("coverage_month")),
-                "tier": map_tier("contract_type", MEDICAL),
+                "tier": map_tier("contract_type", profile),
                 "is_retro": F.expr(f"activity <=> '{RETRO_ACTIVITY}'"),
                 "is_cobra": contains_text("account_name_detail", "COBRA"),
             }

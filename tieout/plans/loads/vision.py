@@ -10,7 +10,7 @@ from tieout.operators.columns import drop_zero_amounts, null_tokens, require_col
 from tieout.operators.copies import expand_copies, fingerprint_rows, merge_extracts
 from tieout.operators.grid import SheetLayout, sheet_table
 from tieout.plans.loads.medical import RETRO_ACTIVITY
-from tieout.profiles import VISION
+from tieout.profiles import DEFAULT_PROFILES, VISION, Profiles, TieredProfile
 from tieout.schemas import FILE, SHEET
 from tieout.sinks.versioned import publish
 from tieout.sources.tables import Data, open_tables
@@ -53,7 +53,10 @@ _LINE_LAYOUT = ("member_id", "subscriber_name", "tier", "is_retro", "is_cobra",
 
 
 def vision_invoice_load(
-    spark: SparkSession, data: Data, output_dir: str | None = None
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    profiles: Profiles = DEFAULT_PROFILES,
 ) -> DataFrame:
     """Cut membership and change lines out of the vision worksheets and parse their amounts.
 
@@ -62,10 +65,10 @@ def vision_invoice_load(
     grid = open_tables(spark, data)["vision_sheets"]
     output_dir = output_dir or fresh_folder(spark, "vision-lines")
     publish(unreadable_amounts(grid), f"{output_dir}/quarantine")
-    return expand_copies(merge_extracts(clean_vision_lines(grid), *_LINE_LAYOUT))
+    return expand_copies(merge_extracts(clean_vision_lines(grid, profiles.vision), *_LINE_LAYOUT))
 
 
-def clean_vision_lines(grid: DataFrame) -> DataFrame:
+def clean_vision_lines(grid: DataFrame, profile: TieredProfile = VISION) -> DataFrame:
     """The lines of both sheets, ready to be merged. A change with a reason is a retro line."""
     # As a generated column the cost is parsed once; filters would each parse a plain one again.
     cost = F.explode(F.array(parse_money("amount"))).alias("cost")
@@ -73,9 +76,9 @@ def clean_vision_lines(grid: DataFrame) -> DataFrame:
     lines = drop_zero_amounts(priced, "cost", unless=f"sheet = '{MEMBERSHIP.sheet}'")
     described = fingerprint_rows(lines, ("sheet", *_CELLS)).withColumns(
         {
-            "benefit": F.lit(VISION.benefit),
+            "benefit": F.lit(profile.benefit),
             "subscriber_name": strip_text("subscriber_name"),
-            "tier": map_tier("contract_type", VISION),
+            "tier": map_tier("contract_type", profile),
             "activity": F.expr(f"IF(reason_code IS NULL, 'Activity', '{RETRO_ACTIVITY}')"),
             "is_retro": F.expr("reason_code IS NOT NULL"),
             "is_cobra": F.expr("cobra_end_date IS NOT NULL"),

@@ -58,8 +58,8 @@ def _charges(tables: Tables) -> DataFrame:
     lines = active_medical_lines(tables["medical_invoice"])
     refunds = clean_medical_lines(tables["medical_invoice"]).where("is_retro AND cost < 0")
     in_time = refunds.where(months_apart("bill_month", "covered_month").between(1, CREDIT_MONTHS))
-    census = clean_census(tables["benefit_census"], MEDICAL.benefit)
-    payroll = clean_payroll(tables["payroll_deductions"], MEDICAL.benefit)
+    census = clean_census(tables["benefit_census"], MEDICAL)
+    payroll = clean_payroll(tables["payroll_deductions"], MEDICAL)
     facts = stack_lines(
         lines.selectExpr(*_MEMBER, "cost", f"{_tier_bit('tier')} AS billed_tier"),
         in_time.selectExpr(*PERSON, "covered_month AS bill_month", "true AS credited"),

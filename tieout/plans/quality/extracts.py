@@ -16,7 +16,7 @@ from tieout.operators.columns import (
     stamp_constants,
 )
 from tieout.plans.loads.extracts import PAYROLL_COLUMNS
-from tieout.profiles import BENEFIT_CODES, MEDICAL, TIERS
+from tieout.profiles import DEFAULT_PROFILES, MEDICAL, TIERS, benefit_codes
 from tieout.schemas import DATA_COLUMNS, FILE, HR_EXTRACTS, LANDING_TABLES, MONEY, SCOPE
 from tieout.sinks.versioned import publish
 from tieout.sources.tables import Data, open_tables
@@ -24,7 +24,7 @@ from tieout.workspace import fresh_folder
 
 # The columns that loads filter or map by exact value: table, column and the known values.
 _CODED_FIELDS = (
-    ("payroll_deductions", "deduction_benefit_code", tuple(BENEFIT_CODES)),
+    ("payroll_deductions", "deduction_benefit_code", tuple(benefit_codes(*DEFAULT_PROFILES.all))),
     ("benefit_census", "benefit_option", TIERS),
     ("medical_invoice", "contract_type", tuple(MEDICAL.tier_codes)),
 )

@@ -5,8 +5,8 @@ WITH lines AS (
 ), off_card AS (
     SELECT employer_id, bill_month, benefit, tier, cost, count(*) AS bill_lines,
            sum(cost)::DECIMAL(18, 2) AS billed
-    FROM lines l
-    WHERE NOT is_cobra AND cost != 0
+    FROM lines l JOIN employers USING (employer_id)
+    WHERE account_name_detail IS DISTINCT FROM employer_name || ' COBRA' AND cost != 0
       AND NOT EXISTS (FROM rate_cards r
                       WHERE r.employer_id = l.employer_id AND r.bill_month = l.bill_month
                         AND r.benefit = l.benefit AND abs(r.premium) = abs(l.cost))

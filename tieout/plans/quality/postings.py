@@ -44,15 +44,18 @@ def rate_card_check(spark: SparkSession, data: Data) -> DataFrame:
 def off_card_premiums(spark: SparkSession, data: Data) -> DataFrame:
     """Find billed amounts that match no rate, so that the split books all of them to the employer.
 
-    Covers medical and vision lines other than COBRA. `employee_share` is what would have fallen
-    to the employees at the proportions of the billed tier's rate, or null without such a rate.
+    Covers all medical and vision lines but those on exactly the employer's COBRA account, which the
+    member pays. `employee_share` is what would have fallen to the employees at the proportions of
+    the billed tier's rate, or null without such a rate.
     """
     tables, tier = open_tables(spark, data), [*INVOICE, "tier"]
     lines = stack_lines(
         clean_medical_lines(tables["medical_invoice"]), clean_vision_lines(tables["vision_sheets"])
     )
     amounts = (
-        merge_extracts(lines.where("NOT is_cobra AND cost != 0"), "benefit", "tier", "cost")
+        merge_extracts(lines.where("cost != 0"), "benefit", "account_name_detail", "tier", "cost")
+        .join(tables["employers"].select("employer_id", "employer_name"), "employer_id")
+        .where(~on_cobra_account())
         .groupBy(*tier, "cost")
         .agg(counted_rows().alias("bill_lines"), counted_sum("cost").alias("billed"))
     )
@@ -72,8 +75,8 @@ def journal_inflation_report(spark: SparkSession, data: Data) -> DataFrame:
     tables = open_tables(spark, data)
     sides = {
         "bill_lines": clean_medical_lines(tables["medical_invoice"]),
-        "payroll_rows": clean_payroll(tables["payroll_deductions"], MEDICAL.benefit),
-        "census_rows": clean_census(tables["benefit_census"], MEDICAL.benefit),
+        "payroll_rows": clean_payroll(tables["payroll_deductions"], MEDICAL),
+        "census_rows": clean_census(tables["benefit_census"], MEDICAL),
         "master_rows": clean_employees(tables["employee_master"]),
     }
     rows = stack_lines(*(stamp_constants(side, side=name) for name, side in sides.items()))

@@ -5,5 +5,11 @@ from tieout.plans.runs.carriers import (
     medical_reconciliation_run,
     vision_reconciliation_run,
 )
+from tieout.plans.runs.drop_folder import drop_folder_run
 
-__all__ = ["life_reconciliation_run", "medical_reconciliation_run", "vision_reconciliation_run"]
+__all__ = [
+    "drop_folder_run",
+    "life_reconciliation_run",
+    "medical_reconciliation_run",
+    "vision_reconciliation_run",
+]

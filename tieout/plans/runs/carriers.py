@@ -2,9 +2,9 @@
 
 They read XLSX files from `input_dir/<employer_id>/<yyyy-MM>/<file_kind>/`, or without an
 `input_dir` from the table `inbox_workbooks`. Settings, rates and the crosswalk come from `data`.
-Each scope's files go to a folder of its own below `output_dir`, where a rerun replaces them; the
-table `runs/<benefit>/files` lists the current ones. A scope with a bad or missing workbook is
-reported and affects no other.
+Each scope's files go to a folder of its own below `output_dir`, where a rerun replaces them and
+retires those that it does not write again. A scope with a bad or missing workbook is reported in
+`runs/<benefit>` and affects no other, and neither does a file outside any scope's folder.
 """
 
 import datetime as dt
@@ -12,27 +12,30 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.totals import counted_rows, counted_sum, money_sum
+from tieout.functions.totals import counted_rows, counted_sum, money_sum, rows_and_issues
 from tieout.operators.columns import stack_lines
 from tieout.operators.ordering import order_by_member
 from tieout.plans.audits.life import COVERAGE_AUDIT, LONG_BILL, reconcile_life
 from tieout.plans.audits.reconciliation import Reconciliation
 from tieout.plans.audits.tiered import unmatched_subscribers
 from tieout.plans.intake.landing import read_crosswalk
+from tieout.plans.intake.scanning import scan_inbox
 from tieout.plans.ledger.exports import compute_results, write_packs
 from tieout.plans.ledger.journals import DEFAULT_RUN_DATE
 from tieout.plans.loads.life import unreadable_premiums
 from tieout.plans.loads.vision import unreadable_amounts
-from tieout.plans.runs.delivery import Delivery
-from tieout.profiles import LIFE, MEDICAL, VISION, TieredProfile
+from tieout.plans.runs.delivery import Delivery, needed_kinds, records_folder
+from tieout.profiles import DEFAULT_PROFILES, Profile, Profiles
 from tieout.schemas import SCOPE
 from tieout.session import side_by_side
+from tieout.sinks.register import FileRegister
 from tieout.sinks.reports import export_reports, table_pack, write_journal_csv
-from tieout.sources.tables import Data, open_tables
-from tieout.workspace import materialize
+from tieout.sources.tables import Data, Tables, open_tables
+from tieout.sources.workbooks import INBOX_PATTERN
+from tieout.workspace import fresh_folder, materialize
 
-_TIERED_EXTRACTS = ("employee", "census", "payroll")
-_LIFE_EXTRACTS = ("employee", "payroll")
+# Figures per scope, and the tables of files and findings by name.
+Outcome = tuple[list[DataFrame], dict[str, DataFrame]]
 
 
 def medical_reconciliation_run(
@@ -42,16 +45,15 @@ def medical_reconciliation_run(
     output_dir: str | None = None,
     run_date: dt.date = DEFAULT_RUN_DATE,
     month_label: str | None = None,
+    profiles: Profiles = DEFAULT_PROFILES,
 ) -> DataFrame:
     """Reconcile medical workbooks into a journal CSV and audit workbooks; report on each scope.
 
     A scope needs its invoice and all three HR extracts. Its row gives the numbers of audit rows and
     issues, the journal's debits and whether the shares add up to the bill.
     """
-    settings = open_tables(spark, data)
-    delivery = Delivery(settings, MEDICAL.benefit, _TIERED_EXTRACTS, input_dir, output_dir)
-    figures, files = _post_and_export(delivery, MEDICAL, run_date, month_label)
-    return delivery.finish(figures, files=files)
+    delivery = _receive(open_tables(spark, data), profiles.medical, input_dir, output_dir)
+    return delivery.finish(*process_tiered(delivery, run_date, month_label))
 
 
 def vision_reconciliation_run(
@@ -62,6 +64,7 @@ def vision_reconciliation_run(
     run_date: dt.date = DEFAULT_RUN_DATE,
     month_label: str | None = None,
     crosswalk_pattern: str | None = None,
+    profiles: Profiles = DEFAULT_PROFILES,
 ) -> DataFrame:
     """Reconcile vision workbooks into a journal CSV and audit workbooks; report on each scope.
 
@@ -71,67 +74,82 @@ def vision_reconciliation_run(
     settings = open_tables(spark, data)
     if crosswalk_pattern:
         settings = settings.replacing(subscriber_crosswalk=read_crosswalk(spark, crosswalk_pattern))
-    delivery = Delivery(settings, VISION.benefit, _TIERED_EXTRACTS, input_dir, output_dir)
-    (figures, files), unmatched = side_by_side(
-        spark,
-        lambda: _post_and_export(delivery, VISION, run_date, month_label),
-        lambda: materialize(unmatched_subscribers(spark, delivery.tables)),
-    )
-    return delivery.finish(
-        [*figures, unmatched.groupBy(*SCOPE).agg(F.count("*").alias("unmatched_names"))],
-        files=files,
-        unmatched_names=unmatched,
-        quarantine=unreadable_amounts(delivery.tables["vision_sheets"]),
-    )
+    delivery = _receive(settings, profiles.vision, input_dir, output_dir)
+    return delivery.finish(*process_vision(delivery, run_date, month_label))
 
 
 def life_reconciliation_run(
-    spark: SparkSession, data: Data, input_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data: Data,
+    input_dir: str | None = None,
+    output_dir: str | None = None,
+    profiles: Profiles = DEFAULT_PROFILES,
 ) -> DataFrame:
     """Reconcile life workbooks into long bill and audit workbooks; report on each scope.
 
     A scope needs its report, employee list and payroll. Premium cells that are not numbers are
     recorded for follow-up.
     """
-    settings = open_tables(spark, data)
-    delivery = Delivery(settings, LIFE.benefit, _LIFE_EXTRACTS, input_dir, output_dir)
-    long_bill, audit = reconcile_life(delivery.tables)
-    packs = [
-        table_pack(LONG_BILL, delivery.done, order_by_member(long_bill)),
-        table_pack(COVERAGE_AUDIT, delivery.done, order_by_member(audit)),
-    ]
-    billed = counted_rows().alias("bill_rows"), counted_sum("invoice_sum").alias("bill_total")
-    audited = *_rows_and_issues("audit"), counted_sum("payroll_total").alias("deducted_total")
-    return delivery.finish(
-        [long_bill.groupBy(*SCOPE).agg(*billed), audit.groupBy(*SCOPE).agg(*audited)],
-        files=export_reports(packs, SCOPE, delivery.output_dir),
-        quarantine=unreadable_premiums(delivery.tables["life_sheets"]),
-    )
+    delivery = _receive(open_tables(spark, data), profiles.life, input_dir, output_dir)
+    return delivery.finish(*process_life(delivery))
 
 
-def _post_and_export(
-    delivery: Delivery, profile: TieredProfile, run_date: dt.date, month_label: str | None
-) -> tuple[list[DataFrame], DataFrame]:
-    """Write each invoice's three files; return the figures per scope and the list of files."""
+def process_tiered(delivery: Delivery, run_date: dt.date, month_label: str | None) -> Outcome:
+    """Audit and post a medical or vision delivery, and write each invoice's three files."""
     tables = delivery.tables.narrowed(["rate_cards"], delivery.if_done)
-    results = compute_results(Reconciliation(tables, profile), run_date, month_label)
+    results = compute_results(Reconciliation(tables, delivery.profile), run_date, month_label)
+    covered, folder = delivery.invoices, delivery.output_dir
     manifests = side_by_side(
         tables.spark,
-        lambda: write_journal_csv(results.journal, delivery.output_dir, month_label),
-        lambda: write_packs(results, [profile], delivery.output_dir, month_label),
+        lambda: write_journal_csv(results.journal, covered, folder, month_label),
+        lambda: write_packs(results, covered, [delivery.profile], folder, month_label),
     )
-    debits = money_sum("amount", "entry_type = 'D'").alias("debit_total")
     figures = [
-        results.bill_audit.groupBy(*SCOPE).agg(*_rows_and_issues("audit")),
-        results.enrollment_audit.groupBy(*SCOPE).agg(*_rows_and_issues("enrollment")),
-        results.journal.groupBy(*SCOPE).agg(F.count("*").alias("journal_rows"), debits),
+        results.bill_audit.groupBy(*SCOPE).agg(*rows_and_issues("audit")),
+        results.enrollment_audit.groupBy(*SCOPE).agg(*rows_and_issues("enrollment")),
+        results.journal.groupBy(*SCOPE).agg(F.count("*").alias("journal_rows"), debit_total()),
         results.totals.select(*SCOPE, "message"),
     ]
-    return figures, stack_lines(*manifests)
+    return figures, {"files": stack_lines(*manifests)}
+
 
+def process_vision(delivery: Delivery, run_date: dt.date, month_label: str | None) -> Outcome:
+    """`process_tiered`, with the names and amounts that need following up."""
+    tables = delivery.tables
+    (figures, findings), unmatched = side_by_side(
+        tables.spark,
+        lambda: process_tiered(delivery, run_date, month_label),
+        lambda: materialize(unmatched_subscribers(tables.spark, tables)),
+    )
+    figures.append(unmatched.groupBy(*SCOPE).agg(F.count("*").alias("unmatched_names")))
+    quarantine = unreadable_amounts(tables["vision_sheets"])
+    return figures, findings | {"unmatched_names": unmatched, "quarantine": quarantine}
 
-def _rows_and_issues(prefix: str) -> list[Column]:
-    return [
-        counted_rows().alias(f"{prefix}_rows"),
-        counted_rows("audit LIKE 'Issue%'").alias(f"{prefix}_issues"),
+
+def process_life(delivery: Delivery) -> Outcome:
+    """Audit a life delivery, and write each scope's two workbooks."""
+    long_bill, audit = reconcile_life(delivery.tables, delivery.profile)
+    packs = [
+        table_pack(LONG_BILL, delivery.done, order_by_member(long_bill)),
+        table_pack(COVERAGE_AUDIT, delivery.done, order_by_member(audit)),
     ]
+    register = FileRegister(delivery.output_dir, "life_packs", delivery.invoices.select(*SCOPE))
+    billed = counted_rows().alias("bill_rows"), counted_sum("invoice_sum").alias("bill_total")
+    audited = *rows_and_issues("audit"), counted_sum("payroll_total").alias("deducted_total")
+    figures = [long_bill.groupBy(*SCOPE).agg(*billed), audit.groupBy(*SCOPE).agg(*audited)]
+    quarantine = unreadable_premiums(delivery.tables["life_sheets"])
+    return figures, {"files": export_reports(packs, register), "quarantine": quarantine}
+
+
+def debit_total() -> Column:
+    """The sum of a journal's debits."""
+    return money_sum("amount", "entry_type = 'D'").alias("debit_total")
+
+
+def _receive(
+    settings: Tables, profile: Profile, input_dir: str | None, output_dir: str | None
+) -> Delivery:
+    output_dir = output_dir or fresh_folder(settings.spark, f"{profile.benefit}-run")
+    pattern, kinds = input_dir and f"{input_dir}/{INBOX_PATTERN}", needed_kinds(profile)
+    scanned = scan_inbox(settings, pattern, kinds, records_folder(output_dir, profile))
+    return Delivery(settings, profile, materialize(scanned, "file_kind"), output_dir)

@@ -8,54 +8,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import text_array
-from tieout.operators.columns import stack_lines
+from tieout.operators.columns import stack_lines, stamp_constants
+from tieout.operators.copies import unmergeable_scopes
+from tieout.plans.audits.life import life_extracts
+from tieout.plans.audits.reconciliation import Reconciliation
 from tieout.plans.intake.landing import land_table
-from tieout.plans.intake.scanning import scan_inbox
 from tieout.plans.intake.validation import validate_workbooks
+from tieout.profiles import CoverageProfile, Profile
 from tieout.schemas import LANDING_TABLES, SCOPE
 from tieout.session import side_by_side
 from tieout.sinks.versioned import VersionedTable
 from tieout.sources.tables import Tables
-from tieout.sources.workbooks import INBOX_PATTERN, worksheet_rows
-from tieout.workspace import fresh_folder, materialize
+from tieout.sources.workbooks import worksheet_rows
+from tieout.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
 
+def needed_kinds(profile: Profile) -> tuple[str, ...]:
+    """The kinds of workbook without which a benefit cannot be reconciled."""
+    enrollment = () if isinstance(profile, CoverageProfile) else ("census",)
+    return profile.benefit, "employee", *enrollment, "payroll"
+
+
+def records_folder(output_dir: str, profile: Profile) -> str:
+    """Where a benefit's runs keep their status and findings."""
+    return f"{output_dir}/runs/{profile.benefit}"
+
+
 class Delivery:
-    """One benefit's invoices and the HR workbooks that go with them, decoded and validated.
+    """One benefit's invoices and the workbooks that go with them, out of a stored scan.
 
-    A scope is `rejected` if one of its workbooks fails validation and `incomplete` if a kind of
-    workbook is absent. Only the others, which are `done`, appear in `tables`.
+    A scope is `rejected` if one of its workbooks fails validation, or if its rows repeat in so many
+    files that they cannot be counted. It is `incomplete` if a kind of workbook is absent. Only the
+    others, which are `done`, appear in `tables`.
     """
 
     def __init__(
         self,
         settings: Tables,
-        benefit: str,
-        extracts: Sequence[str],
-        input_dir: str | None,
-        output_dir: str | None,
+        profile: Profile,
+        scanned: DataFrame,
+        output_dir: str,
+        further_kinds: Sequence[str] = (),
     ):
-        self._spark, kinds = settings.spark, (benefit, *extracts)
-        self.output_dir = output_dir or fresh_folder(self._spark, f"{benefit}-run")
-        self._records_dir = f"{self.output_dir}/runs/{benefit}"
-        pattern = input_dir and f"{input_dir}/{INBOX_PATTERN}"
-        scanned = materialize(scan_inbox(settings, pattern, kinds), "file_kind")
+        self.profile, self.output_dir, self._spark = profile, output_dir, settings.spark
+        self._records_dir = records_folder(output_dir, profile)
+        landed_kinds = needed_kinds(profile)
+        kinds, names = (*landed_kinds, *further_kinds), list(map(LANDING_TABLES.get, landed_kinds))
+        scanned = scanned.where(F.col("file_kind").isin(*kinds))
         self._files = materialize(validate_workbooks(scanned))
-        self._scopes = materialize(_scope_statuses(self._files, benefit, kinds))
-        self.done = self._scopes.where("status = 'done'").select(*SCOPE)
+        self._scopes = materialize(_scope_statuses(self._files, profile.benefit, kinds))
+
         grid = self.if_done(worksheet_rows(scanned))
-        landed = side_by_side(
-            self._spark, *(partial(materialize, land_table(grid, kind)) for kind in kinds)
-        )
-        self.tables = settings.replacing(**dict(zip(map(LANDING_TABLES.get, kinds), landed)))
+        landing = (partial(materialize, land_table(grid, kind)) for kind in landed_kinds)
+        self.tables = settings.replacing(**dict(zip(names, side_by_side(self._spark, *landing))))
+        if not (unmergeable := unmergeable_scopes(*self._extracts())).isEmpty():
+            self._reject(unmergeable, "too_many_copies")
+            self.tables = self.tables.narrowed(names, self.if_done)
+
+    @property
+    def done(self) -> DataFrame:
+        """The scopes that are reconciled."""
+        return self._scopes.where("status = 'done'").select(*SCOPE)
+
+    @property
+    def invoices(self) -> DataFrame:
+        """The scope and benefit of every invoice, whatever its status."""
+        return stamp_constants(self._scopes.select(*SCOPE), benefit=self.profile.benefit)
 
     def if_done(self, rows: DataFrame) -> DataFrame:
         """The rows of the scopes that are reconciled."""
         return rows.join(self.done, list(SCOPE), "semi")
 
-    def finish(self, figures: Sequence[DataFrame], **findings: DataFrame) -> DataFrame:
+    def finish(self, figures: Sequence[DataFrame], findings: dict[str, DataFrame]) -> DataFrame:
         """Record and return each scope's status with its figures, which are null unless done.
 
         The status, the rejected files and the `findings` become tables in `runs/<benefit>`, where
@@ -71,7 +97,17 @@ class Delivery:
         )
         self._record("status", report)
         _log.info("The run's status and findings are in %s", self._records_dir)
-        return report.drop("absent_kinds")
+        return report.drop("absent_kinds", "reason")
+
+    def _extracts(self) -> list[DataFrame]:
+        if isinstance(self.profile, CoverageProfile):
+            return life_extracts(self.tables, self.profile)
+        return Reconciliation(self.tables, self.profile).extracts()
+
+    def _reject(self, scopes: DataFrame, reason: str) -> None:
+        hit, spared = (self._scopes.join(scopes, list(SCOPE), how) for how in ("semi", "anti"))
+        rejected = stamp_constants(hit, status="rejected", reason=reason)
+        self._scopes = materialize(spared.unionByName(rejected))
 
     def _with_figures(self, figures: Sequence[DataFrame]) -> DataFrame:
         stacked = stack_lines(*figures)
@@ -98,4 +134,5 @@ def _scope_statuses(files: DataFrame, benefit: str, kinds: Sequence[str]) -> Dat
                      WHEN size(absent_kinds) > 0 THEN 'incomplete'
                      ELSE 'done' END AS status"""
     invoiced = scopes.where(~F.array_contains("absent_kinds", benefit))
-    return invoiced.selectExpr(*SCOPE, status, "absent_kinds")
+    reason = "IF(has_failure, 'invalid_file', NULL) AS reason"
+    return invoiced.selectExpr(*SCOPE, status, "absent_kinds", reason)

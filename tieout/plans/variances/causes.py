@@ -2,12 +2,14 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.operators.columns import stack_lines, stamp_constants
 from tieout.operators.skew import attach_summary
-from tieout.plans.loads.extracts import clean_census
+from tieout.plans.loads.extracts import clean_census, clean_employees, clean_payroll
 from tieout.plans.variances.coverage import latest_elections
+from tieout.plans.variances.leavers import STANDING_HOLDS, standing_spans
 from tieout.plans.variances.members import both_sides, compare_members
 from tieout.plans.variances.pricing import medical_rate_history
 from tieout.plans.variances.slips import pair_mistyped
@@ -20,7 +22,8 @@ from tieout.workspace import materialize
 _CAUSES = {
     "late_enrollment": "bill.absent",
     "missed_deduction": "-payroll.absent",
-    "late_termination": "bill.unenrolled - payroll.unenrolled",
+    "late_termination": "IF(is_leaver, bill.unenrolled - payroll.unenrolled, 0)",
+    "not_enrolled": "IF(is_leaver, 0, bill.unenrolled - payroll.unenrolled)",
     "tier_change": "bill.other_tier - payroll.other_tier",
     "stale_rate": "bill.old_rate - payroll.old_rate",
     "proration": "bill.partial - payroll.partial",
@@ -39,15 +42,18 @@ def variance_root_causes(spark: SparkSession, data: Data) -> DataFrame:
     """Break each member's medical discrepancy into amounts by cause, and name the largest.
 
     Bill and payroll should both equal the rate of the tier that HR has the member enrolled in, so
-    each side's departure from that rate is explained on its own. Where a billed and a deducted SSN
-    are one typing slip apart, both rows are wholly a `mistaken_identity`. The amounts are signed
-    like the variance and always add up to it; what fits no cause is `unexplained`.
+    each side's departure from that rate is explained on its own. Charges without an enrollment are
+    a `late_termination` if the employee master has the member as a leaver, else `not_enrolled`.
+
+    A member who is only billed and one who only pays are both wholly a `mistaken_identity` if their
+    SSNs have the same digits, are one typing slip apart, or belong to one employee number. The
+    amounts are signed like the variance and add up to it; what fits no cause is `unexplained`.
     """
     issues = _issues_with_rates(open_tables(spark, data))
     issues = _with_departures(issues, "bill", "billed")
     issues = _with_departures(issues, "payroll", "deducted")
-    amounts = {"mistaken_identity": "IF(is_mistyped, variance, 0)"}
-    amounts |= {cause: f"IF(is_mistyped, 0, {part})" for cause, part in _CAUSES.items()}
+    amounts = {"mistaken_identity": "IF(is_mistaken, variance, 0)"}
+    amounts |= {cause: f"IF(is_mistaken, 0, {part})" for cause, part in _CAUSES.items()}
     rest = " - ".join(["variance", *amounts])
     amounts["rounding"] = f"IF(abs({rest}) <= {_ROUNDING}, {rest}, 0)"
     amounts["unexplained"] = " - ".join(["variance", *amounts])
@@ -73,17 +79,22 @@ def _issues_with_rates(tables: Tables) -> DataFrame:
         F.expr("min(IF(on_bill, NULL, amount)) AS payroll_smallest"),
         F.expr("max(IF(on_bill, NULL, amount)) AS payroll_largest"),
     )
-    issues = materialize(members.where("status != 'good'"))
-    mistyped = pair_mistyped(issues).selectExpr(
-        *SCOPE, "explode(array(bill_ssn, payroll_ssn)) AS ssn", "true AS is_mistyped"
-    )
-    enrolled = latest_elections(clean_census(tables["benefit_census"], MEDICAL.benefit), member)
+    issues = materialize(members.where("status != 'good'").withColumn("digits", _digits()))
+    employees = clean_employees(tables["employee_master"]).withColumn("ssn", _digits())
+    mistaken = stamp_constants(_mistaken_identities(issues, employees, tables), is_mistaken=True)
+    census = clean_census(tables["benefit_census"], MEDICAL).withColumn("digits", _digits())
+    spans = standing_spans(employees).where("is_leaver").withColumnRenamed("ssn", "digits")
+    leavers = issues.join(spans, ["employer_id", "digits"]).where(STANDING_HOLDS)
     cards = (
         medical_rate_history(tables["rate_cards"])
         .groupBy(*SCOPE)
         .agg(F.expr("sort_array(collect_list(struct(tier, expected, earlier_premiums))) AS card"))
     )
-    known = issues.join(mistyped, member, "left").join(enrolled, member, "left")
+    known = (
+        issues.join(mistaken, member, "left")
+        .join(leavers.select(*member, "is_leaver"), member, "left")
+        .join(latest_elections(census, [*SCOPE, "digits"]), [*SCOPE, "digits"], "left")
+    )
     return attach_summary(known, cards, SCOPE, "left").selectExpr(
         "*",
         "filter(card, rate -> rate.tier = tier) AS own_rate",
@@ -91,6 +102,31 @@ def _issues_with_rates(tables: Tables) -> DataFrame:
     )
 
 
+def _mistaken_identities(issues: DataFrame, employees: DataFrame, tables: Tables) -> DataFrame:
+    """The one-sided members who are the same person as one on the other side.
+
+    They meet under an `alias`, their SSN's digits or an employee number, and are never paired up.
+    """
+    member, alias = [*SCOPE, "ssn"], [*SCOPE, "alias"]
+    one_sided = issues.where("bill_lines = 0 OR payroll_rows = 0")
+    listed = employees.selectExpr("employer_id", "ssn AS digits", "employee_number").distinct()
+    paying = clean_payroll(tables["payroll_deductions"], MEDICAL).select(*member, "employee_number")
+    numbered = stack_lines(
+        one_sided.join(listed, ["employer_id", "digits"], "left"),
+        one_sided.join(paying.distinct(), member),
+    )
+    names = "explode(array('ssn ' || digits, 'number ' || nullif(employee_number, ''))) AS alias"
+    aliases = numbered.selectExpr(*member, "bill_lines > 0 AS on_bill", names).dropna()
+    sides = aliases.groupBy(*alias).agg(F.expr("min(on_bill) < max(on_bill) AS on_both"))
+    linked = attach_summary(aliases, sides.where("on_both"), alias, "semi").select(*member)
+    slips = pair_mistyped(issues).selectExpr(*SCOPE, "explode(array(bill_ssn, payroll_ssn)) AS ssn")
+    return linked.union(slips).distinct()
+
+
+def _digits() -> Column:
+    return F.nullif(F.regexp_replace("ssn", "[^0-9]", ""), F.lit(""))
+
+
 def _with_departures(issues: DataFrame, side: str, total: str) -> DataFrame:
     """Add the struct `side`, whose fields say how that side's total departs from what is due."""
     # Rows that are each about a whole premium repeat it; smaller ones are parts of one amount.

@@ -33,7 +33,7 @@ def deducted_not_billed(spark: SparkSession, data: Data) -> DataFrame:
     def unbilled(profile: TieredProfile, lines: DataFrame, identified: DataFrame) -> DataFrame:
         member = [*SCOPE, profile.member_key]
         billed = identified.where("NOT is_retro").select(*member).distinct()
-        payroll = clean_payroll(tables["payroll_deductions"], profile.benefit)
+        payroll = clean_payroll(tables["payroll_deductions"], profile)
         rows = merge_extracts(attach_summary(payroll, billed, member, "anti"), *shown)
         invoices = lines.selectExpr(*SCOPE, "true AS invoiced").distinct()
         return attach_summary(rows, invoices, SCOPE, "left")
@@ -53,7 +53,7 @@ def billed_not_enrolled(spark: SparkSession, data: Data) -> DataFrame:
     Retro and COBRA lines are not expected to be enrolled.
     """
     tables, shown = open_tables(spark, data), ("ssn", "subscriber_full_name", "cost")
-    census = clean_census(tables["benefit_census"], MEDICAL.benefit)
+    census = clean_census(tables["benefit_census"], MEDICAL)
     sightings = stack_lines(
         census.selectExpr(*PERSON, "bill_month AS enrolled"),
         clean_employees(tables["employee_master"]).selectExpr(*PERSON, "bill_month AS employed"),
@@ -95,10 +95,11 @@ def deduction_enrollment_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Check medical and vision deductions against the enrolled tier's rate, before any invoice.
 
     This is the third side of the match, which the bill and enrollment audits only imply. It lists
-    the employees whose deductions are missing, unexpected or more than a cent off.
+    the employees whose deductions are missing, unexpected or more than a cent off. Where a whole
+    extract never came, the finding is `no_census` or `no_payroll` and says nothing about them.
     """
     tables, member = open_tables(spark, data), [*INVOICE, "employee_number"]
-    payroll = clean_payroll(tables["payroll_deductions"], MEDICAL.benefit, VISION.benefit)
+    payroll = clean_payroll(tables["payroll_deductions"], MEDICAL, VISION)
     deducted = (
         merge_extracts(payroll, "benefit", "employee_number", "payroll_total")
         .groupBy(*member)
@@ -106,7 +107,15 @@ def deduction_enrollment_audit(spark: SparkSession, data: Data) -> DataFrame:
     )
     enrolled = latest_elections(clean_census(tables["benefit_census"]), member)
     both = require_columns(enrolled.join(deducted, member, "full"), "employee_number")
-    finding = f"""CASE WHEN elections IS NULL THEN 'not_enrolled'
+    arrivals = stack_lines(
+        tables["benefit_census"].selectExpr(*SCOPE, "'census' AS kind"),
+        tables["payroll_deductions"].selectExpr(*SCOPE, "'payroll' AS kind"),
+    )
+    arrived = arrivals.groupBy(*SCOPE).agg(F.collect_set("kind").alias("arrived"))
+    both = attach_summary(both, arrived, SCOPE)
+    finding = f"""CASE WHEN NOT array_contains(arrived, 'census') THEN 'no_census'
+                       WHEN NOT array_contains(arrived, 'payroll') THEN 'no_payroll'
+                       WHEN elections IS NULL THEN 'not_enrolled'
                        WHEN payroll_rows IS NULL THEN 'not_deducted'
                        WHEN expected IS NULL THEN 'no_rate'
                        WHEN abs(deducted - expected) > {ONE_CENT} THEN 'wrong_amount' END"""

@@ -16,11 +16,17 @@ WITH enrolled AS (
     FROM rate_cards GROUP BY ALL
 )
 SELECT employer_id, bill_month, benefit, number AS employee_number, tier, expected, deducted,
-       CASE WHEN is_enrolled IS NULL THEN 'not_enrolled'
+       CASE WHEN has_census IS NULL THEN 'no_census'
+            WHEN has_payroll IS NULL THEN 'no_payroll'
+            WHEN is_enrolled IS NULL THEN 'not_enrolled'
             WHEN deducted IS NULL THEN 'not_deducted'
             WHEN expected IS NULL THEN 'no_rate'
             WHEN abs(deducted - expected) > 0.01 THEN 'wrong_amount' END AS finding
 FROM enrolled
 FULL JOIN paid USING (employer_id, bill_month, benefit, number)
 LEFT JOIN rates USING (employer_id, bill_month, benefit, tier)
+LEFT JOIN (SELECT DISTINCT employer_id, bill_month, true AS has_census FROM benefit_census)
+    USING (employer_id, bill_month)
+LEFT JOIN (SELECT DISTINCT employer_id, bill_month, true AS has_payroll FROM payroll_deductions)
+    USING (employer_id, bill_month)
 WHERE finding IS NOT NULL

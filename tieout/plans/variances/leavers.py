@@ -1,6 +1,6 @@
 """Premiums for people who have left. The bill audit names them but does not call them issues."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import months_apart
@@ -13,13 +13,15 @@ from tieout.plans.loads.life import current_members, life_premiums
 from tieout.plans.loads.medical import active_medical_lines, clean_medical_lines
 from tieout.plans.loads.vision import clean_vision_lines
 from tieout.profiles import COVERAGES
-from tieout.schemas import EMPLOYEE, PERSON, SCOPE
+from tieout.schemas import EMPLOYEE, NAME, PERSON, SCOPE
 from tieout.sources.tables import Data, open_tables
 from tieout.workspace import materialize
 
 # How long coverage may normally be continued after leaving.
 COBRA_MONTHS = 18
 
+STANDING_HOLDS = "listed_in <= bill_month AND (relisted_in IS NULL OR bill_month < relisted_in)"
+
 
 def terminated_premium_recovery(spark: SparkSession, data: Data) -> DataFrame:
     """Total the medical premiums for months after someone left, net of credits, to claim back.
@@ -93,13 +95,15 @@ def leavers_still_billed(spark: SparkSession, data: Data) -> DataFrame:
     """List who had left before a month began and is still billed for it, by any of the carriers.
 
     This is the list of drop notices to send. COBRA lines don't count. It is also the only check of
-    the life bill against employment status.
+    the life bill against employment status. Someone whom a month's employee list lacks keeps their
+    standing from the latest list before it.
     """
     tables, person = open_tables(spark, data), [*SCOPE, "ssn"]
     employees = clean_employees(tables["employee_master"])
-    leavers = materialize(_monthly_standing(employees).where("termination_date < bill_month"))
+    leavers = materialize(standing_spans(employees).where("termination_date IS NOT NULL"))
+    numbers = employees.selectExpr(*PERSON, "bill_month AS listed_in", "employee_number").distinct()
     named = (
-        leavers.join(employees.select(*person, "employee_number").distinct(), person)
+        leavers.join(numbers, [*PERSON, "listed_in"])
         .join(clean_crosswalk(tables["subscriber_crosswalk"]), list(EMPLOYEE))
         .drop("employee_number")
         .distinct()
@@ -109,17 +113,26 @@ def leavers_still_billed(spark: SparkSession, data: Data) -> DataFrame:
     vision = merge_extracts(vision, "subscriber_name", "cost")
     life = life_premiums(current_members(tables["life_sheets"], "ssn", *COVERAGES))
     charges = stack_lines(
-        medical.withColumnRenamed("cost", "medical").join(leavers, person),
-        vision.withColumnRenamed("cost", "vision").join(named, [*SCOPE, "subscriber_name"]),
-        life.withColumnRenamed("amount", "life").join(leavers, person),
+        medical.withColumnRenamed("cost", "medical").join(leavers, list(PERSON)),
+        vision.withColumnRenamed("cost", "vision").join(named, list(NAME)),
+        life.withColumnRenamed("amount", "life").join(leavers, list(PERSON)),
     )
-    totals = charges.groupBy(*person, "termination_date").agg(
+    overdue = charges.where(f"{STANDING_HOLDS} AND termination_date < bill_month")
+    totals = overdue.groupBy(*person, "termination_date").agg(
         *(counted_sum(benefit).alias(benefit) for benefit in ("medical", "vision", "life"))
     )
     return totals.where("greatest(medical, vision, life) > 0")
 
 
+def standing_spans(employees: DataFrame) -> DataFrame:
+    """Each SSN's standing, from the month that it is `listed_in` until it is `relisted_in`."""
+    following = F.lead("bill_month").over(Window.partitionBy(*PERSON).orderBy("bill_month"))
+    spans = _monthly_standing(employees).withColumn("relisted_in", following)
+    return spans.withColumnRenamed("bill_month", "listed_in")
+
+
 def _monthly_standing(employees: DataFrame) -> DataFrame:
-    """Per scope and SSN, the `termination_date`; null unless every row marks them as a leaver."""
-    left_on = F.when(F.every(has_left()), F.max("termination_date"))
-    return employees.groupBy(*SCOPE, "ssn").agg(left_on.alias("termination_date"))
+    """Per scope and SSN, whether every row says `is_leaver`, and if so the `termination_date`."""
+    is_leaver = F.every(has_left())
+    left_on = F.when(is_leaver, F.max("termination_date")).alias("termination_date")
+    return employees.groupBy(*SCOPE, "ssn").agg(is_leaver.alias("is_leaver"), left_on)

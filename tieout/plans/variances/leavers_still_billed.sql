@@ -1,10 +1,19 @@
-WITH leavers AS (
+WITH months AS (
+    SELECT employer_id, bill_month FROM medical_invoice
+    UNION SELECT employer_id, bill_month FROM vision_sheets
+    UNION SELECT employer_id, bill_month FROM life_sheets
+), latest_rows AS (
+    SELECT m.bill_month, e.* EXCLUDE (bill_month)
+    FROM months m JOIN employee_master_load e
+      ON e.employer_id = m.employer_id AND e.bill_month <= m.bill_month
+    QUALIFY e.bill_month = max(e.bill_month) OVER (PARTITION BY e.employer_id, m.bill_month, ssn)
+), leavers AS (
     SELECT employer_id, bill_month, ssn, max(termination_date) AS termination_date
-    FROM employee_master_load GROUP BY ALL
+    FROM latest_rows GROUP BY ALL
     HAVING count(*) = count(*) FILTER (employment_status = 'Terminated')
 ), names AS (
     SELECT DISTINCT employer_id, bill_month, subscriber_name, ssn
-    FROM employee_master_load JOIN crosswalk_entries USING (employer_id, employee_number)
+    FROM latest_rows JOIN crosswalk_entries USING (employer_id, employee_number)
 ), charges AS (
     SELECT employer_id, bill_month, ssn, 'medical' AS benefit, cost
     FROM medical_invoice_load WHERE NOT is_retro AND NOT is_cobra

@@ -8,9 +8,16 @@ WITH sections AS (
     FROM sections a JOIN sections b USING (employer_id, ssn, coverage)
     WHERE a.section = 'adjustment' AND b.bill_month <= a.bill_month
     GROUP BY ALL
+), judged AS (
+    SELECT *, CASE WHEN premium IS NULL THEN 'never_billed'
+                   WHEN adjustment < 0 AND billed_before + adjustment < 0 THEN 'exceeds_billed'
+                   WHEN adjustment % premium = 0 THEN 'whole_months'
+                   ELSE 'other_amount' END AS finding,
+           (SELECT count(DISTINCT s.bill_month) FROM life_sheets s
+            WHERE s.employer_id = c.employer_id
+              AND date_diff('month', s.bill_month, c.bill_month) BETWEEN 1 AND 3) AS earlier_reports
+    FROM compared c
 )
-SELECT *, CASE WHEN premium IS NULL THEN 'never_billed'
-               WHEN adjustment < 0 AND billed_before + adjustment < 0 THEN 'exceeds_billed'
-               WHEN adjustment % premium = 0 THEN 'whole_months'
-               ELSE 'other_amount' END AS finding
-FROM compared
+SELECT * EXCLUDE (earlier_reports) REPLACE (
+    if(earlier_reports < 3 AND finding LIKE '%_billed', 'no_history', finding) AS finding)
+FROM judged

@@ -76,7 +76,7 @@ def employee_share_arrears(spark: SparkSession, data: Data) -> DataFrame:
     """
     tables = open_tables(spark, data)
     lines = reconcile_medical(tables).split_lines().where("NOT is_cobra")
-    payroll = clean_payroll(tables["payroll_deductions"], MEDICAL.benefit)
+    payroll = clean_payroll(tables["payroll_deductions"], MEDICAL)
     both = stack_lines(
         select_report(lines, ("ssn", "ee_cost")), merge_extracts(payroll, "ssn", "employee_amount")
     )
@@ -92,7 +92,7 @@ def employee_share_arrears(spark: SparkSession, data: Data) -> DataFrame:
 def both_sides(tables: Tables) -> DataFrame:
     """Active employees' medical lines and deductions, unmerged, as `on_bill` and `amount`."""
     lines = active_medical_lines(tables["medical_invoice"])
-    payroll = clean_payroll(tables["payroll_deductions"], MEDICAL.benefit)
+    payroll = clean_payroll(tables["payroll_deductions"], MEDICAL)
     row = (*FILE, "fingerprint", "ssn")
     both = stack_lines(
         lines.selectExpr(*row, "true AS on_bill", "cost AS amount"),

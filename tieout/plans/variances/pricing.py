@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import months_apart
+from tieout.functions.dates import month_index, months_apart
 from tieout.functions.totals import counted_rows, counted_sum
 from tieout.operators.columns import require_columns, select_report, stack_lines
 from tieout.operators.copies import expand_copies, merge_extracts
@@ -75,13 +75,19 @@ def retro_credit_matching(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def life_adjustment_audit(spark: SparkSession, data: Data) -> DataFrame:
+def life_adjustment_audit(spark: SparkSession, data: Data, history_months: int = 3) -> DataFrame:
     """Check the life report's adjustments, which its audit leaves out, against earlier premiums.
 
     A member's adjustment for a coverage should be whole months of their latest `premium`, and a
     refund should not exceed what earlier reports billed. `finding` says which of these holds.
+    If one of the `history_months` reports before is missing, an adjustment without enough behind
+    it may well be right, and is only marked `no_history`.
     """
-    members = clean_life_members(open_tables(spark, data)["life_sheets"])
+    reports = open_tables(spark, data)["life_sheets"]
+    members = clean_life_members(reports)
+    in_order = Window.partitionBy("employer_id").orderBy(month_index("bill_month"))
+    recent = F.count("*").over(in_order.rangeBetween(-history_months, 0))
+    scopes = reports.select(*SCOPE).distinct().withColumn("has_history", recent > history_months)
     months = (
         life_premiums(merge_extracts(members, "section", "ssn", *COVERAGES))
         .groupBy(*SCOPE, "ssn", "coverage")
@@ -96,11 +102,13 @@ def life_adjustment_audit(spark: SparkSession, data: Data) -> DataFrame:
         "premium": F.last(F.nullifzero("premium"), ignorenulls=True).over(so_far),
         "billed_before": (F.sum(net).over(so_far) - net).cast(MONEY),
     }
-    finding = """CASE WHEN premium IS NULL THEN 'never_billed'
-                      WHEN -adjustment > greatest(billed_before, 0) THEN 'exceeds_billed'
+    finding = """CASE WHEN premium IS NULL THEN IF(has_history, 'never_billed', 'no_history')
+                      WHEN -adjustment > greatest(billed_before, 0)
+                      THEN IF(has_history, 'exceeds_billed', 'no_history')
                       WHEN adjustment % premium = 0 THEN 'whole_months'
                       ELSE 'other_amount' END AS finding"""
-    return months.withColumns(history).where("adjustment != 0").selectExpr("*", finding)
+    adjusted = months.withColumns(history).where("adjustment != 0")
+    return attach_summary(adjusted, scopes, SCOPE).selectExpr(*adjusted.columns, finding)
 
 
 def rounding_override_candidates(spark: SparkSession, data: Data, min_months: int = 2) -> DataFrame:
@@ -115,7 +123,7 @@ def rounding_override_candidates(spark: SparkSession, data: Data, min_months: in
     billed = lines.where("NOT is_retro AND NOT is_cobra").select(*MEMBER, "cost").distinct()
     deductions = (
         select_report(
-            clean_payroll(tables["payroll_deductions"], profile.benefit),
+            clean_payroll(tables["payroll_deductions"], profile),
             ("benefit", f"{profile.member_key} AS member_key", "payroll_total"),
         )
         for profile in TIERED

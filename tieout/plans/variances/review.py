@@ -72,7 +72,7 @@ def _medical_issues(tables: Tables) -> DataFrame:
     """The bill audit's distinct issues per employee. Rates, census and repeats play no part."""
     member = [*SCOPE, "ssn"]
     lines = active_medical_lines(tables["medical_invoice"])
-    payroll = clean_payroll(tables["payroll_deductions"], MEDICAL.benefit)
+    payroll = clean_payroll(tables["payroll_deductions"], MEDICAL)
     staff = require_columns(clean_employees(tables["employee_master"]), "employee_number")
     return (
         lines.select(*member, "cost")

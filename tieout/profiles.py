@@ -1,8 +1,11 @@
 """How the three benefits differ: codes, identity, tolerance and report layout."""
 
+import json
+from collections import Counter
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from decimal import Decimal
+from pathlib import Path
 
 # Who is covered, in the words of the enrollment list.
 TIERS = ("Employee Only", "Employee + Child(ren)", "Employee + Spouse/DP", "Employee + Family")
@@ -10,6 +13,8 @@ TIERS = ("Employee Only", "Employee + Child(ren)", "Employee + Spouse/DP", "Empl
 # The premium columns of the life report, in report order. The first three follow pay.
 COVERAGES = ("LIFE", "AD+D", "LTD", "V LIFE", "V AD+D", "VS LIFE", "VS AD+D", "VC LIFE")
 SALARY_COVERAGES = COVERAGES[:3]
+# Employees pay for the others, which are voluntary.
+EMPLOYER_PAID_COVERAGES = COVERAGES[:3]
 
 ONE_CENT = Decimal("0.01")
 
@@ -40,7 +45,7 @@ class TieredProfile:
     """A benefit that is priced by tier, split by a rate card and posted to the ledger."""
 
     benefit: str
-    deduction_code: str
+    deduction_codes: tuple[str, ...]
     member_key: str
     tier_codes: Mapping[str, str]
     tolerance: Decimal
@@ -63,16 +68,22 @@ class TieredProfile:
 
 @dataclass(frozen=True)
 class CoverageProfile:
-    """A benefit that is billed per coverage and only compared with payroll."""
+    """A benefit that is billed and compared with payroll per coverage."""
 
     benefit: str
     coverage_codes: Mapping[str, str]
     tolerance: Decimal
 
+    @property
+    def deduction_codes(self) -> tuple[str, ...]:
+        return tuple(self.coverage_codes)
+
+
+Profile = TieredProfile | CoverageProfile
 
 MEDICAL = TieredProfile(
     benefit="medical",
-    deduction_code="MED02",
+    deduction_codes=("MED02",),
     member_key="ssn",
     tier_codes=dict(zip(("EE Only", "EE Plus Child", "EE Plus Spouse", "Family"), TIERS)),
     tolerance=ONE_CENT,
@@ -100,7 +111,7 @@ MEDICAL = TieredProfile(
 
 VISION = TieredProfile(
     benefit="vision",
-    deduction_code="VIS01",
+    deduction_codes=("VIS01",),
     member_key="employee_number",
     tier_codes=dict(zip(("S", "S+DEP", "2P", "FAM"), TIERS)),
     tolerance=Decimal(0),
@@ -141,5 +152,76 @@ LIFE = CoverageProfile(
 )
 
 TIERED = (MEDICAL, VISION)
-TIERED_CODES = {profile.deduction_code: profile.benefit for profile in TIERED}
-BENEFIT_CODES = {**TIERED_CODES, **dict.fromkeys(LIFE.coverage_codes, LIFE.benefit)}
+
+
+@dataclass(frozen=True)
+class Profiles:
+    """The profiles of all three benefits, which the loads, audits, journals and runs accept."""
+
+    medical: TieredProfile = MEDICAL
+    vision: TieredProfile = VISION
+    life: CoverageProfile = LIFE
+
+    def __post_init__(self):
+        codes = Counter(code for profile in self.all for code in set(profile.deduction_codes))
+        if shared := sorted(code for code, count in codes.items() if count > 1):
+            raise ValueError(f"A deduction code belongs to one benefit only: {', '.join(shared)}")
+
+    @property
+    def tiered(self) -> tuple[TieredProfile, ...]:
+        return self.medical, self.vision
+
+    @property
+    def all(self) -> tuple[Profile, ...]:
+        return *self.tiered, self.life
+
+    def changed(self, **changes: Mapping) -> "Profiles":
+        """These profiles with some fields of some benefits changed.
+
+        In a mapping, such as `tier_codes`, an entry is added or replaced, or removed by giving it
+        None. None in place of a whole mapping empties it. Any other field is replaced.
+        """
+        profiles = {name: _changed(getattr(self, name), fields) for name, fields in changes.items()}
+        return replace(self, **profiles)
+
+    @staticmethod
+    def read(path: str) -> "Profiles":
+        """The default profiles with the changes in a JSON file, an object per benefit."""
+        return Profiles().changed(**json.loads(Path(path).read_text("utf-8"), parse_float=Decimal))
+
+
+DEFAULT_PROFILES = Profiles()
+
+
+def benefit_codes(*profiles: Profile) -> dict[str, str]:
+    """The benefit of each deduction code."""
+    return {code: profile.benefit for profile in profiles for code in profile.deduction_codes}
+
+
+def _changed(profile: Profile, changes: Mapping) -> Profile:
+    fields = {}
+    for name, change in changes.items():
+        current = getattr(profile, name)
+        if name == "amount_overrides" and change:
+            change = {column: pairs and _as_amounts(pairs) for column, pairs in change.items()}
+        if isinstance(current, Mapping):
+            fields[name] = _patched(current, change)
+        elif isinstance(current, tuple):
+            fields[name] = (change,) if isinstance(change, str) else tuple(change)
+        else:
+            fields[name] = type(current)(change)
+    return replace(profile, **fields)
+
+
+def _as_amounts(pairs: Mapping) -> dict:
+    return {
+        Decimal(str(old)): None if new is None else Decimal(str(new)) for old, new in pairs.items()
+    }
+
+
+def _patched(current: Mapping, changes: Mapping | None) -> dict:
+    patched = {} if changes is None else dict(current)
+    for key, change in (changes or {}).items():
+        nested = isinstance(change, Mapping)
+        patched[key] = _patched(current.get(key, {}), change) if nested else change
+    return {key: value for key, value in patched.items() if value not in (None, {})}

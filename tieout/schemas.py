@@ -113,6 +113,7 @@ TABLES = {
         "subscriber_name": "string",
         "employee_number": "string",
     },
+    "life_ledger_codes": {"employer_id": "bigint", "life_gl_ee": "string", "life_gl_er": "string"},
     "review_notes": {
         "note_id": "bigint",
         **_SCOPE_TYPES,
@@ -137,6 +138,12 @@ LANDING_TABLES = {
     "life": "life_sheets",
 }
 
+# The kinds of workbook whose table starts in row 1 of the first sheet, and that table's columns.
+FLAT_KINDS = {
+    **{kind: DATA_COLUMNS[name] for kind, name in LANDING_TABLES.items() if name in DATA_COLUMNS},
+    "crosswalk": {"subscriber_name": "string", "employee_number": "string"},
+}
+
 
 def ddl(types: Mapping[str, str]) -> str:
     """A mapping of column names to types as the schema string that Spark's readers take."""

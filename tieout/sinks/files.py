@@ -22,6 +22,7 @@ from tieout.sources.folders import Folder
 from tieout.workspace import materialize, qualified
 
 Encoder = Callable[[BinaryIO, Iterable[pa.RecordBatch]], None]
+Order = Sequence[Column | str]
 
 
 def scope_path(*parts: Column | str) -> Column:
@@ -31,15 +32,22 @@ def scope_path(*parts: Column | str) -> Column:
 
 
 def write_files(
-    rows: DataFrame, root: str, keys: Sequence[str], order: Sequence[str], encode: Encoder
+    rows: DataFrame, root: str, keys: Sequence[str], order: Order, encode: Encoder
 ) -> DataFrame:
     """Write the rows of each `path` to that file below `root`, replacing an earlier version.
 
     `encode` receives a file's rows in `order`, without the path and `keys`, and counted rows once
     per copy. Returns the manifest: the `keys` and `path` of every file.
     """
-    spark = rows.sparkSession
-    root, listed = qualified(spark, root), [*keys, "path"]
+    by_file = rows.repartition(task_count(rows.sparkSession), "path")
+    return write_partitioned_files(by_file, root, keys, order, encode)
+
+
+def write_partitioned_files(
+    rows: DataFrame, root: str, keys: Sequence[str], order: Order, encode: Encoder
+) -> DataFrame:
+    """`write_files` without the shuffle, where the rows of a `path` already share a partition."""
+    root, listed = qualified(rows.sparkSession, root), [*keys, "path"]
 
     def write(batches):
         folder, written = Folder(root), []
@@ -51,7 +59,7 @@ def write_files(
         if written:
             yield pa.concat_batches(written)
 
-    by_file = rows.repartition(task_count(spark), "path").sortWithinPartitions("path", *order)
+    by_file = rows.sortWithinPartitions("path", *order)
     if "copies" in rows.columns:
         repeated = by_file.selectExpr("*", "explode(sequence(1, copies)) AS copy_no")
         by_file = repeated.drop("copies", "copy_no")

@@ -65,6 +65,12 @@ class Folder:
             raise
         self._files.move(draft, target)
 
+    def move(self, path: str, target: str) -> None:
+        """Give a file another place in the folder, unless it is already gone."""
+        if self._files.get_file_info(self._at(path)).is_file:
+            self._files.create_dir(posixpath.dirname(self._at(target)))
+            self._files.move(self._at(path), self._at(target))
+
     def _at(self, path: str) -> str:
         if ".." in path.split("/"):
             raise ValueError("A relative path must stay inside its folder")

@@ -7,13 +7,13 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.schemas import SCOPE, TABLES, ddl
+from tieout.schemas import FILE, SCOPE, TABLES, ddl
 from tieout.session import tune_session
 from tieout.workspace import is_file, materialize
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
-_HAND_KEPT = ("employers", "rate_cards", "subscriber_crosswalk")
+_HAND_KEPT = ("employers", "life_ledger_codes", "rate_cards", "subscriber_crosswalk")
 _STRICT_CSV = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"'}
 
 
@@ -36,10 +36,7 @@ class Tables:
         return self.chosen(self._frames[name] if name in self._frames else self._read(name))
 
     def only(self, employers: Sequence[int] = (), months: Sequence[dt.date] = ()) -> "Tables":
-        """The same tables for some employers or bill months. The scans skip all others.
-
-        A ledger or history records whole months as finished, so keep each to one set of employers.
-        """
+        """The same tables for some employers or bill months. The scans skip all others."""
         limited = copy.copy(self)
         limited._wanted = dict(zip(SCOPE, (employers, months)))
         return limited
@@ -84,6 +81,12 @@ def bill_months(rows: DataFrame) -> list[dt.date]:
     return sorted(row.bill_month for row in rows.select("bill_month").distinct().collect())
 
 
+def delivered_files(rows: DataFrame) -> DataFrame:
+    """Each file of a table, with a `delivery` that differs if it comes again under its name."""
+    delivery = F.struct(F.max("received_at").alias("received_at"), F.count("*").alias("n_rows"))
+    return rows.groupBy(*FILE).agg(delivery.alias("delivery"))
+
+
 def touched_by(changes: DataFrame, keys: Sequence[str] = SCOPE) -> RowFilter:
     """A filter for the rows that share their keys, a scope or part of one, with `changes`.
 

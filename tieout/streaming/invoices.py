@@ -50,7 +50,7 @@ def stream_bill_payroll_match(
     """
     feed = Feed(spark, data_dir, output_dir, files_per_batch)
     lines = active_medical_lines(feed.read("medical_invoice"))
-    payroll = clean_payroll(feed.read("payroll_deductions"), MEDICAL.benefit)
+    payroll = clean_payroll(feed.read("payroll_deductions"), MEDICAL)
     amounts = stack_lines(
         lines.selectExpr(*_MEMBER, "true AS on_bill", "cost AS amount", "received_at"),
         payroll.selectExpr(*_MEMBER, "false AS on_bill", "payroll_total AS amount", "received_at"),
