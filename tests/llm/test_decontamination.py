@@ -103,7 +103,8 @@ def test_dropping_goes_by_each_rows_own_text(spark):
 
 def test_empty_tables(spark):
     some, none = [(1, ITEM)], []
-    assert find_contamination(documents(spark, none), benchmark(spark, some)).per_document().isEmpty()
+    nothing = find_contamination(documents(spark, none), benchmark(spark, some))
+    assert nothing.per_document().isEmpty()
     unchecked = find_contamination(documents(spark, some), benchmark(spark, none))
     assert rows_of(unchecked.per_document()) == bag([(1, 12, 0, [])])
 

@@ -8,11 +8,13 @@ from tieout.llm.license_templates import Template
 from tieout.llm.licenses import find_licenses
 
 # The copyright holder is made up for the test.
-BSD = """Copyright (c) 2020 Example Works. Redistribution and use in source and binary forms, with or
+BSD = """Copyright (c) 2020 Example Works.
+Redistribution and use in source and binary forms, with or
 without modification, are permitted provided that the following conditions are met:
  1. Redistributions of source code must retain the above copyright notice, this list of conditions
     and the following disclaimer.
- *  Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+ *  Redistributions in binary form must reproduce the above copyright notice,
+    this list of conditions
     and the following disclaimer in the documentation and/or other materials provided with the
     distribution.
 {third}THIS SOFTWARE IS PROVIDED BY EXAMPLE WORKS AND ITS CONTRIBUTORS "AS IS" AND ANY EXPRESS"""
@@ -46,7 +48,9 @@ def test_markup_equals_the_regular_expression_that_it_stands_for(spark):
     free, either = '<<var;name="x";original="b";match=".+">>', '<<var;name="y";match="b c|d">>'
     meanings = {
         f"a {free} b c": "a.{0,2}bc",
-        f"<<beginOptional>>c <<beginOptional>>d<<endOptional>><<endOptional>> a {either}": "(cd?)?a(bc|d)",
+        f"<<beginOptional>>c <<beginOptional>>d<<endOptional>><<endOptional>> a {either}": (
+            "(cd?)?a(bc|d)"
+        ),
         f"{free} d <<beginOptional>>a b<<endOptional>> {free}": "d(ab)?",
         "a a": "aa",
     }
@@ -57,7 +61,8 @@ def test_markup_equals_the_regular_expression_that_it_stands_for(spark):
         for number, pattern in enumerate(meanings.values()):
             start = 0
             while start < len(text):
-                ends = [n for n in range(start, len(text) + 1) if re.fullmatch(pattern, text[start:n])]
+                later = range(start, len(text) + 1)
+                ends = [end for end in later if re.fullmatch(pattern, text[start:end])]
                 if ends:
                     yield start, max(ends), number
                 start = max(ends, default=start + 1)

@@ -18,7 +18,7 @@ def reshared(sizes, weights, budget, epochs):
     while others := sizes.keys() - full.keys():
         per_weight = (budget - sum(full.values())) / sum(weights[name] for name in others)
         shares = {name: per_weight * weights[name] for name in others}
-        over = {name: epochs * sizes[name] for name in others if shares[name] > epochs * sizes[name]}
+        over = {key: epochs * sizes[key] for key in others if shares[key] > epochs * sizes[key]}
         if not over:
             return full | shares
         full |= over
@@ -51,7 +51,8 @@ def test_every_source_gives_its_target(mix, rows):
     taken, result = Counter(), mix.per_document().collect()
     assert len(result) == len(set(rows))
     for row in result:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row["size"]
         taken[row.source] += row.taken
     assert all(abs(taken[name] - targets[name]) <= 0.5 for name in sizes)
@@ -81,7 +82,8 @@ def test_documents_come_whole_and_once_per_use(mix):
     assert mixed.columns == mix.docs.columns
     assert Counter((row.doc_id, len(row.text.split())) for row in mixed.collect()) == uses
     assert mix.documents("order").columns == [*mixed.columns, "order"]
-    assert not any(step in plan_of(mix.per_document()) for step in ("Python", "Arrow", "NestedLoop"))
+    plan = plan_of(mix.per_document())
+    assert not any(step in plan for step in ("Python", "Arrow", "NestedLoop"))
 
 
 def test_only_rows_and_seed_decide(spark, mix, rows, tiny_tasks):

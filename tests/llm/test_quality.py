@@ -38,7 +38,7 @@ def listing(n_lines):
 
 
 def test_counts_equal_brute_force(spark):
-    rng, pieces = random.Random(1), ["a", "é", "😀", "#<", " ", " ", "\n", "\r", "\v", "\u00a0", "\x1c"]
+    rng, pieces = random.Random(1), [*"aé😀", "#<", *"  \n\r\v\u00a0\x1c"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 400))) for _ in range(200)]
     different = [f"w{n}" for n in range(50)]
     texts += [None, "", prose(250_000, 1), " ".join(different), " ".join(different[:49])]
@@ -61,7 +61,8 @@ def test_bands_reject_what_the_word_rules_let_through(spark):
         f"{prose(1000, 1)} {noise(4000)}": "incompressible",
         mixture: "incompressible",
     }
-    judged = {row.text: row.quality for row in judge_quality(documents(spark, enumerate(cases))).collect()}
+    rows = judge_quality(documents(spark, enumerate(cases))).collect()
+    judged = {row.text: row.quality for row in rows}
     assert [(q.base_failed, q.band, q.kept) for q in judged.values()] == [
         (False, band, band == "inside") for band in cases.values()
     ]

@@ -13,7 +13,12 @@ FRAGMENTS = (
     *("token=", "AKIA", "EXAMPLE0", "abcdef012345", "x", "é", "😀", "to\u212aen", ACCESS, HEX),
 )
 BY_BACKTRACKING = (
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    (
+        "assign",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        2,
+        6,
+    ),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 )

@@ -82,8 +82,9 @@ def expected_classes(rows):
 def test_odd_rows_equal_brute_force(spark):
     rows = odd_rows()
     expected = Counter(expected_classes(rows))
-    assert len({value for _, value, component, size in expected if component == 10 and size > 1}) > 1
-    assert rows_of(near_duplicate_classes(with_clashing_columns(documents(spark, rows)))) == expected
+    assert len({value for _, value, root, size in expected if root == 10 and size > 1}) > 1
+    docs = with_clashing_columns(documents(spark, rows))
+    assert rows_of(near_duplicate_classes(docs)) == expected
 
 
 @pytest.mark.parametrize("rows_per_task", [9999, 8])

@@ -15,7 +15,7 @@ def test_worked_examples(spark):
     long_host, long_path = "a." * 50_000 + "net", "/x" * 50_000
     cases = {
         "http://a.NET/x?y#z": ("a.net", "/x", "net/", "block", None),
-        "https://www.example.net/en/1": ("www.example.net", "/en/1", "example.net/en/", "allow", None),
+        "https://m.example.net/en/1": ("m.example.net", "/en/1", "example.net/en/", "allow", None),
         "https://example.net/en": ("example.net", "/en", "net/", "block", None),
         "https://example.net/EN/": ("example.net", "/EN/", "net/", "block", None),
         "https://myexample.com/de/": ("myexample.com", "/de/", None, "allow", None),

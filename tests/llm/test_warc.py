@@ -44,7 +44,8 @@ def test_every_payload_comes_back(spark, archive):
     assert Counter((row.page_id, row.response.payload.decode()) for row in found) == Counter(
         (page_id, html or "") for page_id, _, html in ROWS
     )
-    assert all(row.payload_digest == hashlib.sha1(row.response.payload).hexdigest() for row in found)
+    for row in found:
+        assert row.payload_digest == hashlib.sha1(row.response.payload).hexdigest()
     revisits = {row.page_id: row.response.page_id for row in found if row.record_type == "revisit"}
     assert revisits == {1: 30, 4: 30, None: 30}
     urls = {row.page_id: row.url for row in found}
@@ -55,7 +56,8 @@ def test_every_payload_comes_back(spark, archive):
 def test_a_plain_zstandard_reader_finds_well_formed_records(archive):
     n_records = 0
     for bundle in archive.glob("bundles/*"):
-        reader = zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), read_across_frames=True)
+        decompressor = zstandard.ZstdDecompressor()
+        reader = decompressor.stream_reader(bundle.read_bytes(), read_across_frames=True)
         rest = reader.readall()
         while rest:
             head, _, rest = rest.partition(b"\r\n\r\n")
@@ -96,8 +98,10 @@ def test_many_groups_of_copies_are_joined_through_a_shuffle(spark, tmp_path, tin
     rows = [(n, None, f"{LARGE} {n % 10}") for n in range(30)]
     records = read_warc(write_warc(pages(spark, rows), str(tmp_path), NOON), str(tmp_path))
     found = follow_revisits(records, "page_id").collect()
-    assert {row.page_id: row.response.page_id for row in found} == {n: 20 + n % 10 for n in range(30)}
+    responses = {row.page_id: row.response.page_id for row in found}
+    assert responses == {n: 20 + n % 10 for n in range(30)}
 
 
 def test_an_empty_table(spark, tmp_path):
-    assert read_warc(write_warc(pages(spark, []), str(tmp_path), NOON), str(tmp_path)).collect() == []
+    index = write_warc(pages(spark, []), str(tmp_path), NOON)
+    assert read_warc(index, str(tmp_path)).collect() == []

@@ -56,7 +56,7 @@ class Automaton:
         return states[: len(data)]
 
     def longest_match(self, data: bytes, start: int) -> tuple[int, np.ndarray]:
-        """Where the first pattern's longest match from `start` ends, and which patterns end there."""
+        """Where the first pattern's longest match from `start` ends, and which others end there."""
         state, end, last = self.start, start, self.start
         for at in range(start, len(data)):
             state = self.transitions[state, self.columns[data[at]]]

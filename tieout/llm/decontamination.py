@@ -73,7 +73,8 @@ def find_contamination(
 
     Null and empty texts have no words and match nothing; long ones are searched whole. Rows with a
     null or repeated `doc_id` are each judged by their own text. A repeated `item_id` is one item,
-    and the windows of an item without an id count but list no id.
+    and the windows of an item without an id count but list no id. Other columns are ignored. No
+    documents give no rows, and an empty benchmark gives no hits.
     """
     if not (0 < shingle_words <= window_words and 0 < min_containment <= 1):
         raise ValueError("Need 0 < shingle_words <= window_words and 0 < min_containment <= 1")
@@ -100,7 +101,7 @@ def _runs(words: str, length: int) -> Column:
 
 
 def _window_shingles(benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
-    """A row per distinct window and shingle, with the `offset` at which the shingle first stands."""
+    """A row per distinct window and shingle, with the shingle's first `offset` in the window."""
     items = benchmark.select("item_id", plain_word_array("text").alias("words"))
     windows = (
         items.where("size(words) > 0")

@@ -44,7 +44,8 @@ class Ngrams:
             ends = np.cumsum([len(piece) for piece in pieces])
             joined = "".join(pieces) + " " * overlap
             characters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-            firsts = np.delete(np.arange(ends[-1]), (ends[:, None] - np.arange(overlap) - 1).ravel())
+            borrowed = ends[:, None] - np.arange(overlap) - 1
+            firsts = np.delete(np.arange(ends[-1]), borrowed.ravel())
             hashes = np.zeros(len(firsts), np.uint32)
             buckets = np.empty((len(firsts), self.longest), np.intp)
             for later in range(self.longest):
@@ -95,7 +96,8 @@ def train_language_model(
             cells = languages.index(language) * n_buckets + seen
             yield pa.record_batch({"cell": cells, "n": total[seen]})
 
-    partial = labelled.selectExpr("lang", "binary(text) text").mapInArrow(count, "cell long, n long")
+    encoded = labelled.withColumn("text", F.col("text").cast("binary"))
+    partial = encoded.mapInArrow(count, "cell long, n long")
     summed = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full((len(languages), n_buckets), float(smoothing))
     counts.ravel()[summed["cell"].to_numpy()] += summed["n"].to_numpy()
@@ -109,7 +111,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Nothing but the text counts, so repeated rows agree. A tie goes to the first language in order.
     A text that is null or has no letter is `und` with the score 0, as is every text if the model
-    has learned nothing.
+    has learned nothing. An earlier column `language` is replaced, all others pass through, and an
+    empty table stays empty.
     """
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if not model.languages:

@@ -37,7 +37,8 @@ def find_licenses(
     (`template_no`) and number of `mandatory_words` of its template. Matches of one template are
     leftmost, longest and do not overlap; templates that fit the same words are all listed. A free
     replaceable region takes up to `max_replaced_words`. Every row is scanned whole and on its own,
-    repeated or not, and a null or empty text has no words and no matches.
+    repeated or not, and a null or empty text has no words and no matches. An earlier column
+    `licenses` is replaced, all others pass through, and an empty table stays empty.
     """
     automaton = _WordAutomaton(templates, max_replaced_words)
 

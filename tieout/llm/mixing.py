@@ -1,7 +1,7 @@
 """Mixing sources to target weights on a low-discrepancy schedule. No Python runs on executors.
 
 Each source's documents are shuffled, once per epoch, and laid end to end; that stream is cut into
-blocks of equal numbers of words. Slot i of the mix takes the golden-ratio point i / phi mod 1, which
+blocks of equally many words. Slot i of the mix takes the golden-ratio point i / phi mod 1, which
 the cumulative weights map to a source, and a source's k-th slot gets its k-th block. So every
 stretch of slots, not only the whole mix, holds the sources in nearly their target shares.
 """
@@ -36,7 +36,8 @@ class Mix:
     def blocks(self) -> DataFrame:
         """What fills each `slot`: at word `position` of its block stand `n_words` of `doc_id`, from
         the document's `first_word` on, in its `epoch`-th use. All count from 0."""
-        return self.pieces.select("slot", "position", "key.doc_id", "epoch", "first_word", "n_words")
+        layout = ("slot", "position", "key.doc_id", "epoch", "first_word", "n_words")
+        return self.pieces.select(*layout)
 
     def per_document(self) -> DataFrame:
         """Each document's `size` and the words `taken` from it, with its source's figures."""
@@ -78,16 +79,17 @@ def mix_sources(
 
     A null source is a source of its own. Null and empty texts have size 0 and are never taken, and
     a long text spans many blocks. Rows equal in id, source and text are one document, while other
-    rows with a null or repeated id each count. The plan depends only on the rows and `seed`.
+    rows with a null or repeated id each count. The plan depends only on the rows and `seed`, since
+    ties in the shuffle go by id. Other columns are ignored, and no rows give an empty mix.
     """
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not listed or min(*listed, volume) < 0 or min(max_epochs, block_words) < 1:
-        raise ValueError("Need weights and a volume of 0 or more, and epochs and blocks of 1 or more")
+        raise ValueError("Weights and volume must be 0 or more, and epochs and blocks 1 or more")
     measured = docs.select(row_key(*_CONTENT), "source", word_count("text").alias("size"))
     sizes = materialize(measured.groupBy("key", "source", "size").agg(F.count("*").alias("n_rows")))
 
     sources = _targets(_weighted_sources(sizes, weights), volume, max_epochs)
-    sources = sources.withColumn("n_blocks", F.expr(f"(quota + {block_words - 1}) DIV {block_words}"))
+    sources = sources.selectExpr("*", f"(quota + {block_words - 1}) DIV {block_words} AS n_blocks")
     sources = materialize(running_totals(sources, [], ["source_no"], first_point="n_blocks"))
     by_name = broadcast_if_small(sources.withColumnRenamed("source", "name"))
     sizes = sizes.join(by_name, F.expr("source <=> name"))
@@ -131,7 +133,7 @@ def _targets(sources: DataFrame, volume: float, max_epochs: int) -> DataFrame:
     """Add each source's `target`, and that in whole words as `quota`.
 
     Sources fill up in the order of their capacity per weight. Supposing that all before some source
-    are full gives the words per weight left for the rest, and the true level is the highest of these.
+    are full gives the words per weight left for the rest. The true level is the highest of these.
     """
     sources = sources.withColumn("capacity", F.col("source_size") * max_epochs)
     all_words, all_weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()

@@ -74,7 +74,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     `base_failed` is set if it has too few words or repeats too many. `band` is `inside`,
     `repetitive` or `incompressible`, and a text is kept if it is inside and has not failed. A ratio
     exactly on a limit is inside. Null and empty texts count 0 of everything, have neither ratio nor
-    band, and are not kept. Every row is judged whole and on its own, repeated or not.
+    band, and are not kept. Every row is judged whole and on its own, repeated or not. An earlier
+    column `quality` is replaced, all others pass through, and an empty table stays empty.
     """
     return docs.withColumn("quality", _quality(rules))
 

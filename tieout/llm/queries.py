@@ -141,7 +141,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     A revisit shows the size and digest of its response's payload, and that response's page.
     """
-    pages, folder = corpus_table(spark, data_dir, "pages"), output_dir or fresh_folder(spark, "warc")
+    pages = corpus_table(spark, data_dir, "pages")
+    folder = output_dir or fresh_folder(spark, "warc")
     index = write_warc(pages, folder, dt.datetime.now(dt.UTC), settings.MIN_REVISIT_BYTES)
     records = read_warc(index, folder).withColumn("n_bytes", F.length("payload").cast("long"))
     records = materialize(records.drop("url", "payload"))

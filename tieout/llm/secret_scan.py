@@ -52,7 +52,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Per rule, matches are leftmost, longest and do not overlap; a dropped match still uses up its
     text. Spans are ordered by start, and ties by the order of `rules`. Every row is scanned whole
-    and on its own, repeated or not, and a null or empty text has no spans.
+    and on its own, repeated or not, and a null or empty text has no spans. An earlier column
+    `secrets` is replaced, all others pass through, and an empty table stays empty.
     """
     scanner = _Scanner(rules)
 

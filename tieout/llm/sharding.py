@@ -26,7 +26,7 @@ def lookup_table(shards: Shards, table_size: int = TABLE_SIZE) -> list[int]:
     """
     ids = sorted(set(range(shards) if isinstance(shards, int) else shards))
     if not 0 < len(ids) < table_size <= _LARGEST_TABLE:
-        raise ValueError(f"Need a shard, more slots than shards, and at most {_LARGEST_TABLE} slots")
+        raise ValueError(f"Need a shard, and more slots than shards up to {_LARGEST_TABLE}")
     if any(table_size % divisor == 0 for divisor in range(2, math.isqrt(table_size) + 1)):
         raise ValueError("The table size must be prime, so that every preference order is complete")
 
@@ -47,6 +47,7 @@ def assign_shards(
     """Add `shard`, by one lookup of the hashed `keys` in the broadcast table. Nothing is shuffled.
 
     Every row is placed, whatever its text. Rows with equal keys share a shard, null keys included.
+    An earlier column `shard` is replaced, all others pass through, and an empty table stays empty.
     """
     owners = F.split(F.lit(",".join(map(str, lookup_table(shards, table_size)))), ",")
     table = rows.sparkSession.range(1, numPartitions=1).select(

@@ -50,7 +50,8 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, max_bits: in
 
     Fingerprints at most `max_bits` apart are linked, and a component is all that links reach. It is
     named by its smallest `doc_id`, or null if all its ids are. Null and empty texts share the
-    fingerprint 0 and so a component. Long texts count whole, and repeated rows each count.
+    fingerprint 0 and so a component. Long texts count whole, and repeated rows each count. A bit
+    that is set in exactly half the hashes is 0. Other columns are ignored, and no rows give none.
     """
     return _classified(docs, shingle_words, max_bits).selectExpr(
         "key.doc_id", "fingerprint", "leader.doc_id AS component_id", "component_size"

@@ -32,11 +32,12 @@ def judge_urls(
     A rule is an `action` (`allow` or `block`), a `host` and a `path`. It fits its host and all
     subdomains where the URL's path starts with its own. The longest rule wins, and of equally long
     ones a block. A URL that fits no rule as written is tried without user name, port and final dot,
-    and with `/` for an empty path. That gives `canonical_rule`, and without either, `default` holds.
+    and with `/` for an empty path. That gives `canonical_rule`. Without either, `default` holds.
 
     A null URL, or one without `://`, has an empty host and path. Every row is judged on its own,
     whatever its length. A rule without a path fits every path, and one without a host fits nothing.
-    A list of more than `trie_bytes` is dealt over several tries, which are applied in turn.
+    An earlier column `url_filter` is replaced, all others pass through, and an empty table stays
+    empty. A list of more than `trie_bytes` is split into several tries, which are applied in turn.
     """
     stray = F.count_if(~F.coalesce(F.col("action").isin(*_ACTIONS), F.lit(False)))
     rules = rules.select("action", ascii_lower(F.col("host")).alias("host"), "path")

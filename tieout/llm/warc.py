@@ -75,7 +75,7 @@ def write_warc(
 
     A null `html` is an empty payload and a null or empty `url` is `about:blank`. What a URI cannot
     hold is percent-encoded. Record ids derive from the three columns, so rows that are equal in all
-    of them give equal records.
+    of them give equal records. Other columns are ignored, and no rows give an empty index.
     """
     spark = pages.sparkSession
     root, date = qualified(spark, folder), f"{captured_at.astimezone(dt.UTC):%Y-%m-%dT%H:%M:%SZ}"
@@ -124,7 +124,8 @@ def follow_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """
     own = F.struct(*columns)
     responses = records.where("record_type = 'response'")
-    by_id = responses.groupBy(F.col("record_id").alias("followed")).agg(F.first(own).alias("response"))
+    followed = F.col("record_id").alias("followed")
+    by_id = responses.groupBy(followed).agg(F.first(own).alias("response"))
     wanted = records.withColumn("followed", F.coalesce("refers_to", "record_id"))
     return attach_summary(wanted, by_id, ["followed"], "left").drop("followed")
 
@@ -147,7 +148,7 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
     revisits = F.expr("digest = shared AND record_id != original.record_id")
     joined = captures.join(broadcast_if_small(materialize(originals)), revisits, "left")
-    return joined.withColumn("payload", F.expr("IF(original IS NULL, payload, NULL)")).drop("shared")
+    return joined.drop("shared").withColumn("payload", F.when(F.isnull("original"), joined.payload))
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
