@@ -14,7 +14,7 @@ from tieout.cli import build_parser, main
 from tieout.plans.variances import member_variance
 from tieout.session import side_by_side, tune_session
 from tieout.sources.tables import Tables
-from tieout.workspace import materialize, shared_folder
+from tieout.workspace import is_file, materialize, shared_folder, short_lived_stages
 
 
 def test_every_job_is_described_in_the_help_and_the_readme():
@@ -78,6 +78,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_short_lived_stages_go_and_others_stay(spark):
+    with short_lived_stages():
+        brief = materialize(spark.range(1)).inputFiles()[0]
+        assert is_file(spark, brief)
+    lasting = materialize(spark.range(1)).inputFiles()[0]
+    assert not is_file(spark, brief) and is_file(spark, lasting)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="Set spark.checkpoint.dir"):

@@ -4,8 +4,6 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
-import pytest
-
 from tests.support.books import Books, month, read_rows
 from tests.support.compare import assert_same_rows, bag, defined, rows_of
 from tests.support.xlsx import read_workbook

@@ -18,24 +18,30 @@ _DOUBT_LEVELS = 8
 
 
 def note_cause_classifier(
-    spark: SparkSession, data: Data, from_month: dt.date = dt.date(2024, 7, 1)
+    spark: SparkSession,
+    data: Data,
+    from_month: dt.date = dt.date(2024, 7, 1),
+    max_causes: int = 200,
 ) -> DataFrame:
     """Name the cause behind each note from `from_month` on, learning from earlier labelled ones.
 
     The model is naive Bayes over words and word pairs, which takes one pass and gives the same
     answer on every run. It is too sure of itself, so `confidence` is how often it was right on the
-    training notes when it was about as sure.
+    training notes when it was about as sure. To bound the model's size, only the `max_causes` most
+    frequent labels are learned; every note still gets a prediction.
     """
     notes = _with_features(open_tables(spark, data)["review_notes"])
     is_new = F.col("bill_month") >= from_month
     labelled, new = notes.where(~is_new & F.col("cause").isNotNull()), notes.where(is_new)
-    causes = sorted(row.cause for row in labelled.select("cause").distinct().collect())
+    by_frequency = labelled.groupBy("cause").count().orderBy(F.desc("count"), "cause")
+    causes = sorted(row.cause for row in by_frequency.take(max_causes))
     if not causes:
         unknown = ("string(NULL) AS predicted_cause", "double(NULL) AS confidence")
         return new.selectExpr("note_id", "cause", *unknown)
 
     label = F.array_position(text_array(causes), F.col("cause")) - 1
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(labelled.withColumn("label", label))
+    examples = labelled.withColumn("label", label).where("label >= 0")
+    model = NaiveBayes(smoothing=_SMOOTHING).fit(examples)
 
     def predict(rows: DataFrame) -> DataFrame:
         return (

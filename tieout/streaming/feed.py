@@ -9,7 +9,7 @@ from tieout.schemas import TABLES, ddl
 from tieout.session import task_count, tune_session
 from tieout.sinks.versioned import VersionedTable
 from tieout.sources.tables import touched_by
-from tieout.workspace import fresh_folder, is_file
+from tieout.workspace import fresh_folder, is_file, short_lived_stages
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -105,11 +105,16 @@ class Feed:
         After a failure Spark repeats the last batch. `handle` gets a label for its writes that
         is the same both times, so that each write happens once.
         """
+
+        def handle_batch(batch: DataFrame, number: int) -> None:
+            with short_lived_stages():
+                handle(batch, f"batch-{number}")
+
         writer = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{self._output_dir}/checkpoint")
             .trigger(availableNow=True)
-            .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+            .foreachBatch(handle_batch)
         )
         self._start(writer).awaitTermination()
         if not result.exists():

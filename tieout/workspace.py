@@ -1,13 +1,17 @@
 """Shared storage for intermediate results, and for outputs that were given no folder."""
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.session import on_one_machine
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_cleanup: ContextVar[contextlib.ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,16 +34,27 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and read them from there.
 
     This cuts the lineage and survives the loss of any executor. The copy is removed when the
-    application ends.
+    application ends, or else the enclosing `short_lived_stages`.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "stage")
     rows.write.parquet(folder, partitionBy=partition_by)
     file_system, path = _hadoop(spark, folder)
-    file_system.deleteOnExit(path)
+    if cleanup := _cleanup.get():
+        cleanup.callback(file_system.delete, path, True)
+    else:
+        file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextlib.contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """Remove the copies that this thread materializes meanwhile, once it is done with them."""
+    with contextlib.ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location with its file system spelt out, so that it means the same on every machine."""
     file_system, path = _hadoop(spark, location)
