@@ -100,7 +100,7 @@ def test_only_a_table_that_is_small_in_rows_and_bytes_is_broadcast(spark, tiny_t
 
 
 def test_running_totals_can_span_the_whole_table(spark, tiny_tasks):
-    totals = running_totals(spark.range(100), [], ["id"], rows="1", amount="id")
+    totals = running_totals(spark.range(100), [], ["id"], rank="1", amount="id")
     assert rows_of(totals) == bag((n, n, sum(range(n))) for n in range(100))
 
 

@@ -140,6 +140,14 @@ def test_the_balance_shows_repeats_and_shares_that_do_not_add_up(spark, doubled)
     )
 
 
+def test_a_name_with_several_entries_is_invoiced_once(spark, books, tmp_path):
+    for number in ("0001", "0001", "0002", None):
+        books.add("subscriber_crosswalk", subscriber_name="DOE, JO", employee_number=number)
+    vision_invoice(books, ("DOE, JO", "S", "10"), ("ROE, AL", "S", "1"))
+    balance = ledger.balance_check(spark, books.write(tmp_path))
+    assert rows_of(balance, "invoice_total", "bill_total") == bag([("11.00", "41.00")])
+
+
 def test_verdicts_are_counted_for_every_subtotal(spark, doubled):
     rollup = variances.verdict_rollup(spark, doubled)
     counts = rows_of(rollup, "benefit", "audit_rows", "retro", "good", "underbilled", "issue_rate")

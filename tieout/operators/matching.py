@@ -5,7 +5,7 @@ Tiered benefits match on `member_key`, the identifier that the benefit's carrier
 side can hold a great many different rows for one member, pass `skew.crowded_keys` as `crowded`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.copies import join_counted, tally
@@ -21,11 +21,18 @@ def name_keys(crosswalk: DataFrame) -> list[str]:
     return [*NAME, "bill_month"] if "bill_month" in crosswalk.columns else list(NAME)
 
 
-def resolve_by_name(lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Add the `employee_number` of every crosswalk entry with exactly the subscriber's name."""
+def resolve_by_name(lines: DataFrame, crosswalk: DataFrame, once: str | None = None) -> DataFrame:
+    """Add the `employee_number` of every crosswalk entry with exactly the subscriber's name.
+
+    Where a name has several numbers, the column `once` keeps its value for only the first.
+    """
     keys = name_keys(crosswalk)
     entries = crosswalk.groupBy(*keys, "employee_number").agg(F.expr("count(*) AS copies"))
-    return join_counted(lines, entries, keys, "left")
+    if once is None:
+        return join_counted(lines, entries, keys, "left")
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy("employee_number"))
+    resolved = join_counted(lines, entries.withColumn("nth", nth), keys, "left")
+    return resolved.withColumn(once, F.expr(f"IF(nth > 1, NULL, {once})")).drop("nth")
 
 
 def resolve_by_ssn(lines: DataFrame, employees: DataFrame) -> DataFrame:

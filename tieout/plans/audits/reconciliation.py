@@ -108,13 +108,13 @@ class Reconciliation:
 
     def totals(self) -> DataFrame:
         """Each invoice's control totals, and its `invoice_total` from before the matching."""
-        amounts = ("carrier", "cost", "ee_cost", "er_cost")
-        lines = self._identified(self._split(())).select(*MEMBER, "is_retro", *amounts, "copies")
+        amounts = ("carrier", "billed", "cost", "ee_cost", "er_cost")
+        invoices = [lines.selectExpr("*", "cost * copies AS billed") for lines in self._split(())]
+        lines = self._identified(invoices, "billed").select(*MEMBER, "is_retro", *amounts, "copies")
         # With one row per member on every other side, each line is still one row afterwards.
         extracts = (self._payroll, self._census, self._employees)
         sides = (tally(self._merged(extract), *MEMBER) for extract in extracts)
-        matched = match_lines(lines.withColumn("billed", F.expr("cost * copies")), *sides)
-        return control_totals(matched, money_sum("billed").alias("invoice_total"))
+        return control_totals(match_lines(lines, *sides), money_sum("billed").alias("invoice_total"))
 
     def invoices(self) -> DataFrame:
         """Every scope and benefit for which an invoice was delivered, with lines or not."""
@@ -164,12 +164,13 @@ class Reconciliation:
         invoices = zip(self._lines([*_PRICED_BY, *shown]), self.profiles)
         return [split_premiums(lines, employers, rates, profile) for lines, profile in invoices]
 
-    def _identified(self, invoices: Sequence[DataFrame]) -> DataFrame:
+    def _identified(self, invoices: Sequence[DataFrame], once: str | None = None) -> DataFrame:
         """Stack the benefits' lines, finding employee numbers for those that only have names."""
         identified = []
         for lines, profile in zip(invoices, self.profiles):
             if profile.member_key not in lines.columns:
-                lines = resolve_by_name(lines, clean_crosswalk(self.tables["subscriber_crosswalk"]))
+                crosswalk = clean_crosswalk(self.tables["subscriber_crosswalk"])
+                lines = resolve_by_name(lines, crosswalk, once)
             identified.append(lines)
         return self._keyed(stack_lines(*identified))
 
