@@ -16,6 +16,7 @@ from tieout.schemas import FILE, SCOPE
 from tieout.session import rows_per_task
 
 _LARGEST_EXACT_PRODUCT = 2.0**53
+_FEW_COPIES = 16
 _TOO_MANY_COPIES = "A row of employer %s for %s repeats in too many files to be merged"
 
 
@@ -103,14 +104,16 @@ def join_counted(
 def expand_copies(rows: DataFrame, numbered: str | None = None) -> DataFrame:
     """Write counted rows out, one row per copy. The column `numbered` counts up over them.
 
-    A row is first cut into chunks that are shuffled apart, so that many tasks share the work of
-    a large group of copies.
+    Rows with a few copies, which are nearly all, are written out where they are. Any other row is
+    cut into chunks that are shuffled apart, so that many tasks share a large group of copies.
     """
     size = rows_per_task(rows.sparkSession)
-    chunks = rows.selectExpr("*", f"explode(sequence(0, copies - 1, {size})) AS chunk")
-    spread = chunks.selectExpr("*", "hash(*) AS place").hint("rebalance", "place")
+    few = F.col("copies") <= min(_FEW_COPIES, size)
+    chunks = rows.where(~few).selectExpr("*", f"explode(sequence(0, copies - 1, {size})) AS chunk")
+    spread = chunks.selectExpr("*", "hash(*) AS place").hint("rebalance", "place").drop("place")
+    placed = rows.where(few).selectExpr("*", "0L AS chunk").union(spread)
     last = f"least(chunk + {size}, copies) - 1"
-    expanded = spread.selectExpr("*", f"explode(sequence(chunk, {last})) AS copy_no")
+    expanded = placed.selectExpr("*", f"explode(sequence(chunk, {last})) AS copy_no")
     if numbered:
         expanded = expanded.withColumn(numbered, F.expr(f"{numbered} + copy_no"))
-    return expanded.drop("copies", "chunk", "place", "copy_no")
+    return expanded.drop("copies", "chunk", "copy_no")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tieout.functions.totals import counted_sum
 from tieout.operators.columns import stamp_constants
-from tieout.operators.copies import merge_extracts
+from tieout.operators.copies import merge_extracts, tally
 from tieout.operators.posting import build_journal, placements
 from tieout.operators.skew import attach_summary
 from tieout.plans.ledger.journals import DEFAULT_RUN_DATE, save_journal
 from tieout.plans.loads.extracts import clean_employees
 from tieout.plans.loads.life import clean_life_members, life_premiums
 from tieout.profiles import COVERAGES, EMPLOYER_PAID_COVERAGES, LIFE
-from tieout.schemas import SCOPE
+from tieout.schemas import ORG_CODES, SCOPE
 from tieout.session import side_by_side
 from tieout.sinks.versioned import VersionedTable
 from tieout.sources.tables import Data, Tables, open_tables
@@ -51,9 +51,10 @@ def post_life_premiums(tables: Tables, run_date: dt.date, month_label: str | Non
     """The journal of every life report whose employer has ledger codes."""
     places = placements(clean_employees(tables["employee_master"]), "ssn")
     placed = attach_summary(_members(tables["life_sheets"]), places, [*SCOPE, "ssn"], "left")
+    premiums = tally(life_premiums(placed), *SCOPE, *ORG_CODES, "coverage", "amount")
     employer_pays, amount = F.col("coverage").isin(*EMPLOYER_PAID_COVERAGES), F.col("amount")
     shares = {"ee_cost": F.when(~employer_pays, amount), "er_cost": F.when(employer_pays, amount)}
-    lines = life_premiums(placed.join(_settings(tables), "employer_id")).withColumns(shares)
+    lines = premiums.join(_settings(tables), "employer_id").withColumns(shares)
     lines = stamp_constants(lines.withColumnRenamed("amount", "cost"), benefit=LIFE.benefit)
     return build_journal(lines, (), run_date, month_label)
 
