@@ -126,3 +126,11 @@ def test_the_command_line_writes_shards_and_their_listing(spark, data_dir, texts
     assert rows_of(spark.read.parquet(f"{tmp_path}/list"), "doc_id", "text_sha256") == bag(
         (doc_id, None if text is None else sha256(text)) for doc_id, text in texts.items()
     )
+
+
+@pytest.mark.parametrize("name", queries.__all__)
+def test_a_query_gives_one_row_for_a_row_of_nulls(spark, samples, tmp_path, name):
+    for table in TABLES:
+        schema = pq.read_schema(samples / "sf0.001" / f"{table}.parquet")
+        pq.write_table(pa.Table.from_pylist([{}], schema), tmp_path / f"{table}.parquet")
+    assert len(getattr(queries, name)(spark, str(tmp_path)).collect()) == 1
