@@ -5,7 +5,7 @@ log-probabilities whose size does not depend on the corpus; it is broadcast, and
 batch at a time as the rows of a sparse matrix.
 """
 
-from collections import defaultdict
+import itertools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -77,33 +77,38 @@ def train_language_model(
     docs: DataFrame, features: Ngrams = Ngrams(), smoothing: float = 0.1
 ) -> LanguageModel:
     """Learn from the whole `text` of every row that has a `lang` and a letter, repeats included."""
-    labelled = docs.where(F.isnotnull("lang") & _has_letter()).select("lang", "text")
-    n_buckets = 1 << features.hash_bits
-    sizes = sorted(labelled.groupBy("lang").count().take(_MOST_CELLS // n_buckets + 1))
-    if len(sizes) * n_buckets > _MOST_CELLS:
-        raise ValueError(f"Over {_MOST_CELLS // n_buckets} languages need fewer hash bits")
-    languages = tuple(language for language, _ in sizes)
+    labelled, n_buckets = docs.select("lang", "text").dropna(subset="lang"), 1 << features.hash_bits
+    most = _MOST_CELLS // n_buckets
+    labels = sorted(row.lang for row in labelled.select("lang").distinct().take(most + 1))
+    if len(labels) > most:
+        raise ValueError(f"Over {most} languages need fewer hash bits")
 
+    # A label's row of counts has a cell per bucket, and a last one for its number of texts.
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(lambda: np.zeros(n_buckets, np.int64))
+        totals = np.zeros((len(labels), n_buckets + 1), np.int64)
         for batch in batches:
-            for language in batch["lang"].unique():
-                texts = batch["text"].filter(pc.equal(batch["lang"], language))
+            for label in batch["lang"].unique().to_pylist():
+                row = totals[labels.index(label)]
+                texts = batch["text"].filter(pc.equal(batch["lang"], label))
+                row[-1] += len(texts)
                 for _, _, buckets in features.sparse_rows(text.as_py() for text in texts):
-                    totals[language.as_py()] += np.bincount(buckets, minlength=n_buckets)
-        for language, total in totals.items():
-            seen = np.flatnonzero(total)
-            cells = languages.index(language) * n_buckets + seen
-            yield pa.record_batch({"cell": cells, "n": total[seen]})
-
-    encoded = labelled.withColumn("text", F.col("text").cast("binary"))
-    partial = encoded.mapInArrow(count, "cell long, n long")
-    summed = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.full((len(languages), n_buckets), float(smoothing))
-    counts.ravel()[summed["cell"].to_numpy()] += summed["n"].to_numpy()
-    n_texts = np.array([size for _, size in sizes], float)
-    log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-    return LanguageModel(features, languages, np.log(n_texts / n_texts.sum()), log_probabilities)
+                    row[:-1] += np.bincount(buckets, minlength=n_buckets)
+        seen = np.flatnonzero(totals)
+        yield pa.record_batch({"cell": seen, "n": totals.take(seen)})
+
+    examples = labelled.where(_has_letter()).withColumn("text", F.col("text").cast("binary"))
+    cells = examples.mapInArrow(count, "cell long, n long").groupBy("cell")
+    summed, totals = cells.agg(F.sum("n")).toArrow(), np.zeros((len(labels), n_buckets + 1))
+    totals.put(*(column.to_numpy() for column in summed.columns))
+
+    learned = totals[:, -1] > 0
+    counts, n_texts = totals[learned, :-1] + smoothing, totals[learned, -1]
+    return LanguageModel(
+        features,
+        tuple(itertools.compress(labels, learned)),
+        np.log(n_texts / n_texts.sum()),
+        np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32),
+    )
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
