@@ -114,7 +114,8 @@ class Reconciliation:
         # With one row per member on every other side, each line is still one row afterwards.
         extracts = (self._payroll, self._census, self._employees)
         sides = (tally(self._merged(extract), *MEMBER) for extract in extracts)
-        return control_totals(match_lines(lines, *sides), money_sum("billed").alias("invoice_total"))
+        matched = match_lines(lines, *sides)
+        return control_totals(matched, money_sum("billed").alias("invoice_total"))
 
     def invoices(self) -> DataFrame:
         """Every scope and benefit for which an invoice was delivered, with lines or not."""
