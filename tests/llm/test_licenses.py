@@ -30,6 +30,8 @@ def test_notices_get_their_labels(spark):
         BSD.format(third="").replace("are permitted", "are not permitted"): [],
         BSD.format(third=THIRD.replace("Example Works", prose(31, 1))): [],
         "Licensed under the Apache License, Version 2.0.": ["apache", "apache-2.0"],
+        "Apache License\n   Version 2.0, January 2004": ["apache", "apache-2.0"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": ["lgpl-3.0"],
         "RELEASED UNDER\nMIT-LICENCE": ["mit"],
         "Licensed under CC BY-NC 4.0.": ["cc-by", "cc-by-nc-4.0"],
         "Creative Commons Attribution-ShareAlike 4.0 International": ["cc-by-sa-4.0"],

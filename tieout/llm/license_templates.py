@@ -67,13 +67,14 @@ promote products derived from this software without specific prior written permi
 _BSD_DISCLAIMER = f'THIS SOFTWARE IS PROVIDED BY {_HOLDER} "AS IS"'
 
 _GNU_LICENSES = (
-    ("gpl-2.0", "General", "2"),
-    ("gpl-3.0", "General", "3"),
-    ("lgpl-2.1", "Lesser General", "2.1"),
-    ("lgpl-3.0", "Lesser General", "3"),
-    ("agpl-3.0", "Affero General", "3"),
+    ("gpl-2.0", "General", "2", "June 1991"),
+    ("gpl-3.0", "General", "3", "29 June 2007"),
+    ("lgpl-2.1", "Lesser General", "2.1", "February 1999"),
+    ("lgpl-3.0", "Lesser General", "3", "29 June 2007"),
+    ("agpl-3.0", "Affero General", "3", "19 November 2007"),
 )
 _GNU_NOTICES = (
+    "GNU {kind} Public License Version {version}, {issued}",
     f"{_UNDER} GNU {{kind}} Public {_LICENSE}, {_VERSION} {{version}}",
     f"""you can redistribute it and/or modify it under the terms of the GNU {{kind}} Public License
     as published by the Free Software Foundation; {_optional("either")} version {{version}}
@@ -89,7 +90,7 @@ _COMMONS_LICENSES = (
     ("by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
 )
 
-# Grants, and notices that name one license or reserve all rights.
+# Grants, titles, and notices that name one license or reserve all rights.
 NOTICES = (
     Template("mit", _MIT),
     Template("mit", f"{_UNDER} MIT {_LICENSE}"),
@@ -101,13 +102,14 @@ NOTICES = (
         f"""{_UNDER} Apache {_LICENSE}, {_VERSION} 2.0 {_optional('(the "License");')}
         {_optional("you may not use this file except in compliance with the License.")}""",
     ),
+    Template("apache-2.0", "Apache License Version 2.0, January 2004"),
     Template("mpl-2.0", f"subject to the terms of the Mozilla Public License, {_VERSION} 2.0"),
     Template("unlicense", "free and unencumbered software released into the public domain"),
     Template("cc0-1.0", f"CC0 1.0 {_optional('Universal')}"),
     Template("all-rights-reserved", "All rights reserved"),
     *(
-        Template(label, notice.format(kind=kind, version=version))
-        for label, kind, version in _GNU_LICENSES
+        Template(label, notice.format(kind=kind, version=version, issued=issued))
+        for label, kind, version, issued in _GNU_LICENSES
         for notice in _GNU_NOTICES
     ),
     *(
