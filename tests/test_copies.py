@@ -17,6 +17,7 @@ from tieout.operators.skew import (
     number_lines,
     running_totals,
 )
+from tieout.plans.audits import medical_bill_audit
 from tieout.plans.loads import payroll_load
 from tieout.session import ROWS_PER_TASK, tune_session
 
@@ -68,6 +69,19 @@ def test_a_large_group_of_equal_rows_is_written_out_by_many_tasks(spark, setting
     assert sorted(tasks.values()) == [10_000] * 4
 
 
+@pytest.mark.parametrize("copies", [2, 300])
+def test_an_audit_is_shuffled_again_only_for_a_large_group(
+    spark, books, tmp_path, tiny_tasks, capsys, copies
+):
+    for _ in range(copies):
+        books.medical_line(1, "100")
+    audit = medical_bill_audit(spark, books.write(tmp_path))
+    tasks = rows_of(audit.select(F.spark_partition_id()))
+    audit.explain()
+    assert tasks.total() == copies
+    assert ("REBALANCE" in capsys.readouterr().out) == (len(tasks) > 1) == (copies == 300)
+
+
 @pytest.mark.parametrize("how, only", [("left", None), ("left", "ours < 2"), ("full", None)])
 @pytest.mark.parametrize("limit", [4, 1000])
 def test_counted_joins_equal_joins_of_single_rows(spark, settings, how, only, limit):

@@ -101,19 +101,21 @@ def join_counted(
     return joined.selectExpr("* EXCEPT (copies, matches)", copies)
 
 
-def expand_copies(rows: DataFrame, numbered: str | None = None) -> DataFrame:
+def expand_copies(rows: DataFrame, numbered: str | None = None, spread: bool = True) -> DataFrame:
     """Write counted rows out, one row per copy. The column `numbered` counts up over them.
 
     Rows with a few copies, which are nearly all, are written out where they are. Any other row is
-    cut into chunks that are shuffled apart, so that many tasks share a large group of copies.
+    cut into chunks that are shuffled apart, so that many tasks share a large group of copies. That
+    runs the last stage of `rows` twice, so turn `spread` off where the inputs have no such group.
     """
     size = rows_per_task(rows.sparkSession)
-    few = F.col("copies") <= min(_FEW_COPIES, size)
-    chunks = rows.where(~few).selectExpr("*", f"explode(sequence(0, copies - 1, {size})) AS chunk")
-    spread = chunks.selectExpr("*", "hash(*) AS place").hint("rebalance", "place").drop("place")
-    placed = rows.where(few).selectExpr("*", "0L AS chunk").union(spread)
+    chunks = rows.selectExpr("*", f"explode(sequence(0, copies - 1, {size})) AS chunk")
+    if spread:
+        few = F.col("copies") <= min(_FEW_COPIES, size)
+        apart = chunks.where(~few).selectExpr("*", "hash(*) AS place").hint("rebalance", "place")
+        chunks = chunks.where(few).union(apart.drop("place"))
     last = f"least(chunk + {size}, copies) - 1"
-    expanded = placed.selectExpr("*", f"explode(sequence(chunk, {last})) AS copy_no")
+    expanded = chunks.selectExpr("*", f"explode(sequence(chunk, {last})) AS copy_no")
     if numbered:
         expanded = expanded.withColumn(numbered, F.expr(f"{numbered} + copy_no"))
     return expanded.drop("copies", "chunk", "copy_no")

@@ -123,6 +123,13 @@ class Reconciliation:
         delivered = (stamp_constants(rows, benefit=name) for name, rows in scopes.items())
         return stack_lines(*delivered).distinct()
 
+    def has_large_groups(self) -> bool:
+        """Whether one member's HR rows, or one invoice row's copies, are too many for a task."""
+        invoices = (self.tables[LANDING_TABLES[name]] for name in self._benefits)
+        contents = (rows.drop("source_file", "received_at", "row_no") for rows in invoices)
+        copied = (crowded_keys(rows.columns, rows) is not None for rows in contents)
+        return self._crowded is not None or any(copied)
+
     def extracts(self) -> list[DataFrame]:
         """The clean rows of every input, before their files are merged."""
         return [*self._invoices, self._payroll, self._census, self._employees]

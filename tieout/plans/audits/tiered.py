@@ -54,8 +54,7 @@ def medical_bill_audit(
     A line appears once per combination of the rows that it matches. Retro, COBRA and leavers'
     lines are named as such; the others are good if payroll took their cost to within a cent.
     """
-    audit = Reconciliation(open_tables(spark, data), profiles.medical).bill_audit()
-    return expand_copies(select_report(audit, profiles.medical.bill_audit_layout))
+    return _bill_report(open_tables(spark, data), profiles.medical)
 
 
 def vision_bill_audit(
@@ -65,8 +64,7 @@ def vision_bill_audit(
 
     The verdicts are those of the medical audit, but the amounts must be equal to the cent.
     """
-    audit = Reconciliation(open_tables(spark, data), profiles.vision).bill_audit()
-    return expand_copies(select_report(audit, profiles.vision.bill_audit_layout))
+    return _bill_report(open_tables(spark, data), profiles.vision)
 
 
 def medical_enrollment_audit(
@@ -114,6 +112,12 @@ def unmatched_members(names: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return unmatched.withColumn("reason", F.expr("IF(has_blank, 'blank_number', 'no_entry')"))
 
 
+def _bill_report(tables: Tables, profile: TieredProfile) -> DataFrame:
+    reconciliation = Reconciliation(tables, profile)
+    report = select_report(reconciliation.bill_audit(), profile.bill_audit_layout)
+    return expand_copies(report, spread=reconciliation.has_large_groups())
+
+
 def _enrollment_report(tables: Tables, profile: TieredProfile) -> DataFrame:
     audit = issues_first(materialize(Reconciliation(tables, profile).enrollment_audit()))
     report = select_report(audit, ("line_no", *profile.enrollment_audit_layout))
