@@ -242,6 +242,10 @@ def test_one_mixed_folder_gives_all_three_benefits(spark, books, tmp_path):
     stray = read_table(spark, f"{output}/runs/stray_files")
     assert rows_of(stray) == bag([("2/2024-08/Medical Bill.xlsx", "unknown_name")])
 
+    # Under the usual patterns no payroll is found, so no scope is done and no file is current.
+    assert runs.drop_folder_run(spark, *folders).where("status = 'done'").isEmpty()
+    assert not list(output.glob("employer_id=*/**/*.*"))
+
 
 def test_a_vision_run_needs_only_workbooks_and_two_csv_files(spark, books, tmp_path):
     for name in ("employers", "rate_cards"):
