@@ -3,22 +3,29 @@
 Prose of a given length compresses to a predictable share of its bytes. Repetitive text falls far
 below that band, and encoded or random data rises above it. The whole text is measured, and also
 each fixed chunk of it, since a mixture of both kinds can look like prose on average.
+
+The fixed bands admit prose of any kind. `fit_floors` narrows them to the corpus at hand, which
+also exposes text that is only padded, such as words with runs of symbols between them.
 """
 
 import bisect
 import math
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
 import zstandard
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tieout.llm.texts import over_texts
 
 _SYMBOLS = b"#*$%&|<>"
-_SPACES_AND_TRAILING_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
+_TRAILING_BYTES = bytes(range(0x80, 0xC0))
+_SPACES_AND_TRAILING_BYTES = b" \t\n\v\f\r" + _TRAILING_BYTES
+_LENGTHS_PER_DOUBLING = 4
 _QUALITY = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, band string, ratio double, n_chunks long,
     n_repetitive_chunks long, n_incompressible_chunks long"""
@@ -45,11 +52,26 @@ BANDS = (
 )
 
 
+class Peers(NamedTuple):
+    """Texts that should compress alike: a class of `length`, and the `width` of their script in
+    half bytes a character. There are fewer than a thousand such groups."""
+
+    width: int
+    length: int
+
+    @classmethod
+    def of(cls, data: bytes) -> "Peers":
+        """The group of a text or chunk in UTF-8."""
+        n_bytes, n_characters = max(len(data), 1), len(data.translate(None, _TRAILING_BYTES))
+        width = round(2 * min(n_bytes / max(n_characters, 1), 4))
+        return cls(width, int(_LENGTHS_PER_DOUBLING * math.log2(n_bytes)))
+
+
 @dataclass(frozen=True)
 class QualityRules:
     """The limits. A text needs `min_words`, with at most `max_repeat_percent` of them in repeated
     three-word windows. Its ratio must be in its band, and so must the ratios of all but
-    `max_chunk_percent` of its chunks."""
+    `max_chunk_percent` of its chunks. `floors` raise the band's lower limit for some peers."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -57,6 +79,7 @@ class QualityRules:
     chunk_bytes: int = 2048
     max_chunk_percent: int = 30
     level: int = 3
+    floors: Mapping[Peers, float] = field(default_factory=dict)
 
     def __post_init__(self):
         lengths = [band.from_bytes for band in self.bands]
@@ -67,6 +90,52 @@ class QualityRules:
         """The band of a text or chunk of this length."""
         return self.bands[bisect.bisect(self.bands, n_bytes, key=lambda band: band.from_bytes) - 1]
 
+    def locate(self, data: bytes, ratio: float) -> str:
+        """Whether a text or chunk with this ratio is `inside`, `repetitive` or `incompressible`."""
+        band = self.band_for(len(data))
+        if ratio < max(band.lowest, self.floors.get(Peers.of(data), 0)):
+            return "repetitive"
+        return "inside" if ratio <= band.highest else "incompressible"
+
+
+def fit_floors(
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    fence: float = 3.0,
+    min_margin: float = 0.05,
+    min_texts: int = 30,
+) -> QualityRules:
+    """`rules` with the `floors` that the ratios of all different texts inside its bands suggest.
+
+    A group of peers has Tukey's outer fence: `fence` interquartile ranges below its first quartile,
+    and at least `min_margin` of that quartile. Its floor is the lowest fence of its own length and
+    the next on either side, so that many near copies, which have about one length, cannot raise it.
+    A varied corpus thus gets low floors. Fit unlike kinds of text, such as code and prose, apart.
+
+    Repeated texts count once, null and empty ones not at all, and long ones whole. Other columns
+    are ignored. Without `min_texts` at all three lengths, as in an empty table, there is no floor.
+    """
+    fixed = replace(rules, floors={})
+
+    def measure(texts: list[bytes]) -> list[tuple]:
+        ratios = zip(texts, map(_ratio_at(fixed.level), texts))
+        return [(*Peers.of(t), r if fixed.locate(t, r) == "inside" else None) for t, r in ratios]
+
+    measured = over_texts(measure, "width int, length int, ratio double", "text").alias("measured")
+    different = docs.select(F.xxhash64("text"), measured).distinct().select("measured.*")
+    # Rounding bounds the different values that the exact quartiles have to count.
+    quartiles = F.percentile(F.round("ratio", 3), [0.25, 0.75])
+    groups = different.groupBy(*Peers._fields).agg(quartiles, F.count("ratio").alias("n_texts"))
+    fences = {
+        Peers(width, length): first - max(fence * (third - first), min_margin * first)
+        for width, length, (first, third), _ in groups.where(groups.n_texts >= min_texts).collect()
+    }
+    floors = {
+        peers: min(fences.get(Peers(peers.width, peers.length + step), 0) for step in (-1, 0, 1))
+        for peers in fences
+    }
+    return replace(rules, floors={peers: floor for peers, floor in floors.items() if floor > 0})
+
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add `quality`: each text's counts, its compression figures and the verdict `kept`.
@@ -87,8 +156,8 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 def _quality(rules: QualityRules) -> Column:
     def judge(texts: list[bytes]) -> list[dict]:
-        compressor = zstandard.ZstdCompressor(rules.level, write_content_size=False)
-        measured = (_counts(text, rules) | _ratios(text, rules, compressor) for text in texts)
+        ratio = _ratio_at(rules.level)
+        measured = (_counts(text, rules) | _ratios(text, rules, ratio) for text in texts)
         return [m | {"kept": m["band"] == "inside" and not m["base_failed"]} for m in measured]
 
     return over_texts(judge, _QUALITY, "text")
@@ -118,30 +187,27 @@ def _repeated_words(words: list[bytes]) -> int:
     return np.count_nonzero(np.convolve(repeated, np.ones(3)))
 
 
-def _ratios(text: bytes, rules: QualityRules, compressor: zstandard.ZstdCompressor) -> dict:
+def _ratio_at(level: int) -> Callable[[bytes], float]:
+    """A function that gives compressed size over raw size, and 0 for no bytes."""
+    compressor = zstandard.ZstdCompressor(level, write_content_size=False)
+    return lambda data: len(compressor.compress(data)) / len(data) if data else 0.0
+
+
+def _ratios(text: bytes, rules: QualityRules, ratio: Callable[[bytes], float]) -> dict:
     if not text:
         return {"n_chunks": 0, "n_repetitive_chunks": 0, "n_incompressible_chunks": 0, "band": None}
 
-    def ratio(data: bytes) -> float:
-        return len(compressor.compress(data)) / len(data)
-
     # The last chunk reaches back into the one before it, so that all have the same size.
     whole, size = ratio(text), min(rules.chunk_bytes, len(text))
     starts = [*range(0, len(text) - size, size), len(text) - size]
-    chunks = [ratio(text[at : at + size]) for at in starts] if len(starts) > 1 else [whole]
-    limits, chunk_limits = rules.band_for(len(text)), rules.band_for(size)
-    below = sum(chunk < chunk_limits.lowest for chunk in chunks)
-    above = sum(chunk > chunk_limits.highest for chunk in chunks)
-
-    if not limits.lowest <= whole <= limits.highest:
-        band = "repetitive" if whole < limits.lowest else "incompressible"
-    elif 100 * (below + above) > rules.max_chunk_percent * len(chunks):
+    band, chunks = rules.locate(text, whole), (text[at : at + size] for at in starts)
+    places = [rules.locate(chunk, ratio(chunk)) for chunk in chunks] if len(starts) > 1 else [band]
+    below, above = places.count("repetitive"), places.count("incompressible")
+    if band == "inside" and 100 * (below + above) > rules.max_chunk_percent * len(places):
         band = "repetitive" if below >= above else "incompressible"
-    else:
-        band = "inside"
     return {
         "ratio": whole,
-        "n_chunks": len(chunks),
+        "n_chunks": len(places),
         "n_repetitive_chunks": below,
         "n_incompressible_chunks": above,
         "band": band,
