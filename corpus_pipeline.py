@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.llm import settings
 from tieout.llm.decontamination import drop_contaminated
 from tieout.llm.mixing import mix_sources
-from tieout.llm.quality import drop_low_quality
+from tieout.llm.quality import drop_low_quality, fit_floors
 from tieout.llm.queries import corpus_table
 from tieout.llm.sharding import assign_shards, group_by_shard
 from tieout.llm.simhash import drop_near_duplicates
@@ -23,9 +23,10 @@ from tieout.workspace import materialize
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, repetitive and incompressible texts, and so null and empty ones.
 
-    Repeated rows are judged alike, and no other column matters.
+    The lower limits are fitted to `docs`. Repeated rows count once there and are judged alike, and
+    no other column matters.
     """
-    return drop_low_quality(docs)
+    return drop_low_quality(docs, fit_floors(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

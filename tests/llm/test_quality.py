@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import SPACED_WORD, documents, prose, with_clashing_columns
 from tests.support.compare import rows_of
-from tieout.llm.quality import Band, QualityRules, drop_low_quality, judge_quality
+from tieout.llm.quality import Band, QualityRules, drop_low_quality, fit_floors, judge_quality
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -37,6 +37,22 @@ def listing(n_lines):
     return "\n".join(f"{'=' * 70} row-{n}" for n in range(n_lines))
 
 
+def padded(n_words):
+    """Prose with a run of symbols after each word, made up for the test."""
+    return " ".join(f"{word}***" for word in prose(n_words, 0).split())
+
+
+@pytest.fixture(scope="module")
+def corpus() -> list[str]:
+    """Prose from 100 to 800 words, with equally many texts per doubling."""
+    return [prose(round(100 * 2 ** (n / 200)), n) for n in range(600)]
+
+
+def kept_texts(spark, texts, rules=None) -> set:
+    docs = with_clashing_columns(documents(spark, enumerate(texts)), "measured", "ratio", "length")
+    return {row.text for row in drop_low_quality(docs, rules or fit_floors(docs)).collect()}
+
+
 def test_counts_equal_brute_force(spark):
     rng, pieces = random.Random(1), [*"aé😀", "#<", *"  \n\r\v\u00a0\x1c"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 400))) for _ in range(200)]
@@ -84,6 +100,27 @@ def test_dropping_keeps_whole_rows(spark):
     assert drop_low_quality(docs.limit(0)).collect() == []
 
 
+def test_fitted_floors_reject_padding_and_spare_another_script(spark, corpus):
+    clean = [*corpus, prose(60_000, 1), prose(150, 1, "оеаинтсрвлкмдп")]
+    junk = [padded(200), padded(4000)]
+    assert kept_texts(spark, junk, QualityRules()) == set(junk)
+    assert kept_texts(spark, [*clean, *junk, None, ""]) == set(clean)
+
+
+def test_many_near_copies_do_not_raise_a_floor(spark, corpus):
+    dense = f"{prose(200, 1)} {noise(300)}"
+    texts = [*corpus, *(f"{dense} {n}" for n in range(2000))]
+    assert kept_texts(spark, texts) == set(texts)
+
+
+def test_floors_depend_only_on_the_different_texts(spark, corpus):
+    plain = documents(spark, enumerate(corpus))
+    odd = documents(spark, [(None, corpus[300])] * 500 + [(1, None), (1, "")])
+    floors = fit_floors(plain).floors
+    assert floors and fit_floors(plain.union(odd).repartition(7)).floors == floors
+    assert fit_floors(odd) == fit_floors(documents(spark, [])) == QualityRules()
+
+
 def test_bands_must_cover_every_length():
     with pytest.raises(ValueError):
         QualityRules(bands=(Band(100, 0.2, 0.8),))

@@ -97,11 +97,14 @@ def test_license_findings(spark, data_dir, texts):
     assert found[-1][-2:] == ("", 0)
 
 
-def test_the_bands_keep_every_document_that_is_labelled_good(spark, samples):
+def test_the_bands_keep_all_labelled_good_and_reject_much_of_the_rest(spark, samples):
     data_dir = str(samples / "sf0.01")
     good = {row["doc_id"] for row in read_rows(data_dir, "labels") if row["quality"]}
     judged = queries.compression_quality(spark, data_dir).where("NOT base_failed").collect()
     assert {row.kept for row in judged if row.doc_id in good} == {True}
+    bad = {row["doc_id"] for row in read_rows(data_dir, "labels")} - good
+    verdicts = [row.kept for row in judged if row.doc_id in bad]
+    assert verdicts.count(False) > len(verdicts) / 3
 
 
 def test_the_mix_takes_half_as_much_again_as_the_corpus(spark, data_dir, texts):

@@ -11,7 +11,7 @@ from tieout.llm.language import identify_language, train_language_model
 from tieout.llm.license_templates import FAMILY_NAMES
 from tieout.llm.licenses import find_licenses
 from tieout.llm.mixing import mix_sources
-from tieout.llm.quality import judge_quality
+from tieout.llm.quality import fit_floors, judge_quality
 from tieout.llm.secret_scan import GENERIC_RULES, find_secrets
 from tieout.llm.sharding import write_shards
 from tieout.llm.simhash import near_duplicate_classes
@@ -90,9 +90,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each document's words, repeats and compression, and say whether it is kept."""
-    judged = judge_quality(corpus_table(spark, data_dir, "documents"))
-    return judged.select("doc_id", "quality.*")
+    """Measure each document's words, repeats and compression, and say whether it is kept.
+
+    The bands' lower limits are fitted to the whole table first.
+    """
+    docs = corpus_table(spark, data_dir, "documents")
+    return judge_quality(docs, fit_floors(docs)).select("doc_id", "quality.*")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
