@@ -8,6 +8,7 @@ import pytest
 
 from tests.support.books import EMPLOYER, month, ssn
 from tests.support.compare import bag, rows_of
+from tests.support.invoices import life_report, vision_invoice
 from tieout.plans import audits, finance, ledger, quality, variances
 from tieout.profiles import DEFAULT_PROFILES, MEDICAL, TIERS, Profiles
 from tieout.sinks.versioned import read_table
@@ -16,22 +17,6 @@ LEFT = {"employment_status": "Terminated", "termination_date": dt.date(2024, 7,
 RETRO = {"activity": "Retroactivity"}
 
 
-def life_report(books, current=(), adjustments=(), **envelope) -> None:
-    """Rows of (member, LIFE premium, V LIFE premium)."""
-    header = ["CERT NO.", "NAME", "LIFE", "V LIFE"]
-    billed, adjusted = ([[ssn(n), "A Name", *row] for n, *row in s] for s in (current, adjustments))
-    rows = [["Current Premium"], header, *billed, ["Adjustments"], header, *adjusted]
-    books.sheet("life_sheets", "Report", rows, **envelope)
-
-
-def vision_invoice(books, *lines, **envelope) -> None:
-    """Lines of (name, contract type, premium), and optionally a COBRA end date."""
-    header = ["Product Type", "Subscriber Name", "Contract Type", " Premium Amount"]
-    header.append("COBRA End Date")
-    rows = [[], header, *(["VIS", *line] for line in lines)]
-    books.sheet("vision_sheets", "Membership Details", rows, **envelope)
-
-
 def test_a_leaver_keeps_their_standing_when_the_list_drops_them(spark, books, tmp_path):
     for member in (1, 2, 5):
         books.employee(member, bill_month=month(-1), **LEFT)
