@@ -93,6 +93,18 @@ def test_partial_containment_equals_brute_force(spark):
     assert rows_of(found.spans(), "doc_id", "first_word", "wording", "containment") == bag(expected)
 
 
+def test_an_instruction_that_most_items_share_equals_brute_force(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    items = [(n, f"{ITEM} {prose(4, n)}" if n % 4 else prose(12, n)) for n in range(120)]
+    docs = [(n, f"{prose(5, 200 + n)} {ITEM}") for n in range(20)]
+    docs += [(20, items[1][1]), (21, f"{items[4][1]} {ITEM}"), (22, items[8][1]), (23, "clean")]
+    found = find_contamination(documents(spark, docs), benchmark(spark, items))
+    assert rows_of(found.per_document()) == bag(brute_force(docs, items))
+    shared = [n for n in range(120) if n % 4]
+    spans = rows_of(found.spans().where("doc_id = 0"), "first_word", "item_ids")
+    assert spans == bag((first_word, shared) for first_word in (5, 6, 7))
+
+
 def test_dropping_goes_by_each_rows_own_text(spark):
     rows = [(1, ITEM), (1, "clean"), (None, ITEM), (None, None), (2, "twice"), (2, "twice")]
     docs = with_clashing_columns(documents(spark, rows))

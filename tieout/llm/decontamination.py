@@ -32,28 +32,39 @@ _SCANNED = """n_words long, sightings array<struct<
 
 @dataclass(frozen=True)
 class Contamination:
-    """What `find_contamination` found."""
+    """What `find_contamination` found.
+
+    Any share of the items may have one window, as when all begin with the same instruction. So a
+    match names its window's items by a digest, `item_set`, and their ids are joined last.
+    """
 
     scanned: DataFrame
     matches: DataFrame
+    item_sets: DataFrame
 
     def spans(self) -> DataFrame:
         """A row per span and window: `doc_id`, `first_word` from 0, `span_words`, the window's
         `wording`, its `containment` in the span, and the `item_ids` that have the window."""
-        return self.matches.select("key.doc_id", "*").drop("key")
+        spans = attach_summary(self.matches, self.item_sets, ["item_set"])
+        return spans.select("key.doc_id", "*").drop("key", "item_set")
 
     def per_document(self) -> DataFrame:
         """A row per input row: `doc_id`, `n_words`, `n_hit` (words in any span) and `item_ids`."""
-
-        def union(arrays: Column | str) -> Column:
-            return F.array_distinct(F.flatten(F.collect_set(arrays)))
-
         words = F.expr("sequence(first_word, first_word + span_words - 1)")
         hits = self.matches.groupBy("key").agg(
-            F.size(union(words)).cast("long").alias("n_hit"),
-            F.sort_array(union("item_ids")).alias("item_ids"),
+            F.size(_union(words)).cast("long").alias("n_hit"),
+            F.sort_array(F.collect_set("item_set")).alias("item_sets"),
         )
-        return attach_summary(self.scanned, hits, ["key"], "left").selectExpr(
+        hits = materialize(hits.withColumn("combination", _digest("item_sets")))
+        combinations = hits.select("combination", "item_sets").distinct()
+        parts = combinations.select("combination", F.explode("item_sets").alias("item_set"))
+        items = (
+            attach_summary(parts, self.item_sets, ["item_set"])
+            .groupBy("combination")
+            .agg(F.sort_array(_union("item_ids")).alias("item_ids"))
+        )
+        rows = attach_summary(self.scanned, hits, ["key"], "left")
+        return attach_summary(rows, items, ["combination"], "left").selectExpr(
             "key.doc_id", "n_words", "zeroifnull(n_hit) n_hit", "ifnull(item_ids, array()) item_ids"
         )
 
@@ -78,14 +89,16 @@ def find_contamination(
     """
     if not (0 < shingle_words <= window_words and 0 < min_containment <= 1):
         raise ValueError("Need 0 < shingle_words <= window_words and 0 < min_containment <= 1")
-    shingles = materialize(_window_shingles(benchmark, window_words, shingle_words))
+    windows = _windows(benchmark, window_words)
+    shingles = materialize(_window_shingles(windows, shingle_words))
     scanned = materialize(_scan(docs, shingles, reach=window_words - shingle_words))
     sightings = scanned.select("key", "n_words", F.inline("sightings"))
     prefixes = materialize(_prefixes(shingles, sightings, min_containment))
     candidates = sightings.join(broadcast_if_small(prefixes), "shingle")
     verbatim = min_containment == 1
     matches = _verified(_bounded(candidates, verbatim), shingle_words, verbatim)
-    return Contamination(scanned.select("key", "n_words"), matches)
+    item_sets = windows.select("item_set", "item_ids").distinct()
+    return Contamination(scanned.select("key", "n_words"), matches, item_sets)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -94,27 +107,43 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return without_keys(keyed(docs, "text"), found.matches).select("doc.*")
 
 
+def _union(arrays: Column | str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
+def _digest(array: str) -> Column:
+    """128 bits that stand for an array."""
+    return F.unhex(F.substring(F.sha2(F.to_json(array), 256), 1, 32))
+
+
 def _runs(words: str, length: int) -> Column:
     """Every run of `length` words of an array as one text; all words if there are fewer."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
     return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
 
 
-def _window_shingles(benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
-    """A row per distinct window and shingle, with the shingle's first `offset` in the window."""
+def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each distinct window's `wording`, with the `item_ids` that have it and their `item_set`."""
     items = benchmark.select("item_id", plain_word_array("text").alias("words"))
-    windows = (
+    return (
         items.where("size(words) > 0")
         .select("item_id", F.explode(_runs("words", window_words)).alias("wording"))
         .groupBy("wording")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        .withColumn("words", F.split("wording", " "))
+        .withColumn("item_set", _digest("item_ids"))
+    )
+
+
+def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
+    """A row per window and shingle, with the shingle's first `offset` in the window."""
+    windows = (
+        windows.withColumn("words", F.split("wording", " "))
         .withColumn("in_order", _runs("words", shingle_words))
         .withColumn("shingles", F.array_distinct("in_order"))
     )
     return windows.withColumn("shingle", F.explode("shingles")).selectExpr(
         "wording",
-        "item_ids",
+        "item_set",
         "shingles",
         "shingle",
         "size(words) AS window_length",
@@ -162,7 +191,7 @@ def _verified(spans: DataFrame, shingle_words: int, verbatim: bool) -> DataFrame
             "size(span) AS span_words",
             "wording",
             "shared / size(shingles) AS containment",
-            "item_ids",
+            "item_set",
         )
         .distinct()
     )
