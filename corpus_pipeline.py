@@ -9,6 +9,7 @@ an empty one. Texts are never changed or shortened.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.llm import settings
 from tieout.llm.decontamination import drop_contaminated
@@ -55,8 +56,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace `shard`, and group the rows by it. All stay, and equal ids share a shard."""
-    return group_by_shard(assign_shards(docs, settings.SHARDS))
+    """Add or replace `shard`, and group the rows by it. All stay, and equal ids share a shard.
+
+    A shard's rows are shuffled, since the uses of a document arrive next to each other. Only their
+    order may differ between runs.
+    """
+    return group_by_shard(assign_shards(docs, settings.SHARDS), order=[F.rand(seed=0)])
 
 
 STAGES = [

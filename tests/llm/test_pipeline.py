@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -52,6 +53,12 @@ def test_the_mix_repeats_the_heavy_source_and_sharding_keeps_all(outputs):
     assert documents_of(outputs["sharding"]) == mixed
 
 
+def test_sharding_parts_the_uses_of_a_document(spark, data_dir):
+    twice = spark.range(20_000).selectExpr("id DIV 2 AS doc_id")
+    ids = [row.doc_id for row in corpus_pipeline.shard(spark, twice, data_dir).collect()]
+    assert sum(one == other for one, other in pairwise(ids)) < 0.01 * len(ids)
+
+
 def test_only_the_last_stage_adds_a_column(spark, data_dir, outputs):
     columns = spark.read.parquet(f"{data_dir}/documents.parquet").dtypes
     *earlier, last = (docs.dtypes for docs in outputs.values())

@@ -10,10 +10,11 @@ import math
 from collections.abc import Iterable, Sequence
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Shards = int | Iterable[int]
+Order = Sequence[Column | str]
 
 TABLE_SIZE = 65_537
 _LARGEST_TABLE = 1 << 21
@@ -59,16 +60,22 @@ def assign_shards(
     return placed.join(F.broadcast(table), "slot").select(with_shard).select("row.*")
 
 
-def group_by_shard(placed: DataFrame) -> DataFrame:
-    """Bring each shard's rows together. A shard that is too large for one task is split."""
-    return placed.hint("rebalance", "shard")
+def group_by_shard(placed: DataFrame, order: Order = ()) -> DataFrame:
+    """Bring each shard's rows together, in `order` and with ties in any order.
+
+    A shard that is too large for one task is split into parts, and each part is sorted on its own.
+    """
+    return placed.hint("rebalance", "shard").sortWithinPartitions("shard", *order)
 
 
-def write_shards(rows: DataFrame, folder: str, shards: Shards, **options) -> DataFrame:
+def write_shards(
+    rows: DataFrame, folder: str, shards: Shards, order: Order = (), **options
+) -> DataFrame:
     """Write the rows to `shard=<id>` below a new folder, and return them as read from there.
 
-    The options are those of `assign_shards`. A shard without rows gets no folder.
+    Each file is in `order`; by the slot of a mix, that keeps its schedule. The options are those of
+    `assign_shards`. A shard without rows gets no folder.
     """
     placed = assign_shards(rows, shards, **options)
-    group_by_shard(placed).write.parquet(folder, partitionBy="shard", compression="zstd")
+    group_by_shard(placed, order).write.parquet(folder, partitionBy="shard", compression="zstd")
     return rows.sparkSession.read.schema(placed.schema).parquet(folder)
