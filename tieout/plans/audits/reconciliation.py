@@ -38,14 +38,14 @@ _PRICED_BY = ("account_name_detail", "is_cobra", "cost")
 _POSTED = ("carrier", "gl_ee", "gl_er", "gl_payable", "cost", "ee_cost", "er_cost")
 
 
-def reconcile_medical(tables: Tables) -> "Reconciliation":
-    """Medical invoices, matched by SSN with a tolerance of one cent."""
-    return Reconciliation(tables, MEDICAL)
+def reconcile_medical(tables: Tables, profile: TieredProfile = MEDICAL) -> "Reconciliation":
+    """Medical invoices, matched by SSN and by default with a tolerance of one cent."""
+    return Reconciliation(tables, profile)
 
 
-def reconcile_vision(tables: Tables) -> "Reconciliation":
-    """Vision invoices, matched through the name crosswalk with no tolerance."""
-    return Reconciliation(tables, VISION)
+def reconcile_vision(tables: Tables, profile: TieredProfile = VISION) -> "Reconciliation":
+    """Vision invoices, matched through the name crosswalk and by default with no tolerance."""
+    return Reconciliation(tables, profile)
 
 
 class Reconciliation:

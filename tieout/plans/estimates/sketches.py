@@ -8,7 +8,7 @@ from tieout.operators.columns import require_columns
 from tieout.plans.audits.life import matched_amounts
 from tieout.plans.loads.extracts import clean_payroll
 from tieout.plans.variances.members import member_variance
-from tieout.profiles import LIFE
+from tieout.profiles import DEFAULT_PROFILES, Profiles
 from tieout.schemas import MONEY
 from tieout.sources.tables import Data, open_tables
 from tieout.workspace import materialize
@@ -20,21 +20,26 @@ _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def approx_covered_members(spark: SparkSession, data: Data) -> DataFrame:
+def approx_covered_members(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Estimate how many different people pay for each benefit, by month and overall.
 
     Each benefit and month gets one HyperLogLog sketch; the subtotals are unions of those.
     """
-    payroll = require_columns(clean_payroll(open_tables(spark, data)["payroll_deductions"]), "ssn")
+    payroll = clean_payroll(open_tables(spark, data)["payroll_deductions"], *profiles.all)
     return (
-        payroll.groupBy("benefit", "bill_month")
+        require_columns(payroll, "ssn")
+        .groupBy("benefit", "bill_month")
         .agg(F.hll_sketch_agg(F.xxhash64("ssn"), _REGISTER_BITS).alias("sketch"))
         .cube("benefit", "bill_month")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("members"))
     )
 
 
-def approx_variance_quantiles(spark: SparkSession, data: Data) -> DataFrame:
+def approx_variance_quantiles(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Estimate the typical and extreme sizes of medical discrepancies, to set review thresholds.
 
     There is a row per month for overbilled and for underbilled members of all employers. The
@@ -42,7 +47,7 @@ def approx_variance_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """
     size = F.abs("variance")
     summary = (
-        member_variance(spark, data)
+        member_variance(spark, data, profiles)
         .where("status IN ('overbilled', 'underbilled')")
         .groupBy("bill_month", "status")
         .agg(
@@ -56,7 +61,10 @@ def approx_variance_quantiles(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def approx_frequent_variances(
-    spark: SparkSession, data: Data, at_least_one_in: int = 200
+    spark: SparkSession,
+    data: Data,
+    at_least_one_in: int = 200,
+    profiles: Profiles = DEFAULT_PROFILES,
 ) -> DataFrame:
     """Find the life premium differences that recur most, which point to one wrong rate.
 
@@ -64,8 +72,8 @@ def approx_frequent_variances(
     """
     difference = variance("invoice_sum", "payroll_total").cast(MONEY)
     counts = materialize(
-        matched_amounts(open_tables(spark, data))
-        .where(F.abs(difference) > LIFE.tolerance)
+        matched_amounts(open_tables(spark, data), profiles.life)
+        .where(F.abs(difference) > profiles.life.tolerance)
         .groupBy("coverage", difference.alias("difference"))
         .agg(F.sum("copies").alias("occurrences"))
     )

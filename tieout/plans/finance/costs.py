@@ -10,20 +10,22 @@ from tieout.operators.copies import merge_extracts
 from tieout.operators.posting import fill_org_codes
 from tieout.plans.audits.reconciliation import Reconciliation
 from tieout.plans.loads.extracts import clean_census, clean_payroll
-from tieout.profiles import LIFE, TIERED
+from tieout.profiles import DEFAULT_PROFILES, Profiles
 from tieout.schemas import EMPLOYEE, INVOICE, MONEY, ORG_CODES, SCOPE
 from tieout.sources.tables import Data, open_tables
 
 
-def org_cost_rollup(spark: SparkSession, data: Data) -> DataFrame:
+def org_cost_rollup(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Charge the employer's medical and vision costs back to divisions and places, as posted.
 
     `depth` is 2 for a place, 1 for a division and 0 for the whole scope, to which `share` relates.
     Repeated matches count as they do in the journals, so the two agree.
     """
-    costs = fill_org_codes(Reconciliation(open_tables(spark, data), *TIERED).costs())
+    costs = fill_org_codes(Reconciliation(open_tables(spark, data), *profiles.tiered).costs())
     levels = [[*SCOPE, *ORG_CODES[:depth]] for depth in range(len(ORG_CODES) + 1)]
-    benefits = (profile.benefit for profile in TIERED)
+    benefits = (profile.benefit for profile in profiles.tiered)
     totals = costs.groupingSets(levels, *levels[-1]).agg(
         (len(ORG_CODES) - F.bit_count(F.grouping_id())).alias("depth"),
         *(counted_sum("er_cost", f"benefit = '{name}'").alias(f"{name}_er") for name in benefits),
@@ -34,17 +36,19 @@ def org_cost_rollup(spark: SparkSession, data: Data) -> DataFrame:
     return totals.withColumn("share", F.try_divide(F.col("total_er").cast("double"), whole))
 
 
-def annual_benefit_statement(spark: SparkSession, data: Data) -> DataFrame:
+def annual_benefit_statement(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Give each employee's yearly contributions, their own and the employer's, by benefit.
 
     The figures are payroll's, by calendar year of the bill month and net of refunds.
     """
-    rows = clean_payroll(open_tables(spark, data)["payroll_deductions"])
+    rows = clean_payroll(open_tables(spark, data)["payroll_deductions"], *profiles.all)
     shares = {"ee": "employee_amount", "er": "employer_amount"}
     payroll = merge_extracts(rows, "benefit", "employee_number", *shares.values())
     contributions = {
         f"{profile.benefit}_{share}": counted_sum(amount, f"benefit = '{profile.benefit}'")
-        for profile in (*TIERED, LIFE)
+        for profile in profiles.all
         for share, amount in shares.items()
     }
     # One bit per month counts the distinct months without a second shuffle.
@@ -60,7 +64,9 @@ def annual_benefit_statement(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def rate_renewal_impact(spark: SparkSession, data: Data) -> DataFrame:
+def rate_renewal_impact(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Price each rate change on the people who are enrolled when it takes effect.
 
     A tier whose premium or shares differ from the month before gives a row. The two impacts are
@@ -76,7 +82,7 @@ def rate_renewal_impact(spark: SparkSession, data: Data) -> DataFrame:
         .where("add_months(since, 1) = bill_month AND old != new")
     )
     headcounts = (
-        clean_census(tables["benefit_census"])
+        clean_census(tables["benefit_census"], *profiles.tiered)
         .withColumnRenamed("benefit_option", "tier")
         .groupBy(*tier)
         .agg(F.count_distinct("employee_number").alias("enrolled"))

@@ -9,30 +9,34 @@ from tieout.operators.skew import attach_summary
 from tieout.operators.spans import mark_open, month_spans
 from tieout.plans.loads.extracts import clean_census
 from tieout.plans.loads.medical import clean_medical_lines
-from tieout.profiles import MEDICAL
+from tieout.profiles import DEFAULT_PROFILES, Profiles
 from tieout.schemas import EMPLOYEE, PERSON
 from tieout.sources.tables import Data, open_tables
 
 
-def enrollment_spans(spark: SparkSession, data: Data) -> DataFrame:
+def enrollment_spans(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Compress the monthly enrollment lists into spans of unbroken enrollment at one tier.
 
     Any month without the election ends a span, even one whose whole list is missing. A span is open
     if it reaches the employer's latest list.
     """
-    census = clean_census(open_tables(spark, data)["benefit_census"])
+    census = clean_census(open_tables(spark, data)["benefit_census"], *profiles.tiered)
     election = [*EMPLOYEE, "benefit", "benefit_option"]
     months = require_columns(census, *election).select(*election, "bill_month").distinct()
     return mark_open(month_spans(months, election), census)
 
 
-def enrollment_billing_lag(spark: SparkSession, data: Data) -> DataFrame:
+def enrollment_billing_lag(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Measure how many months each medical carrier takes to start billing a new enrollment.
 
     People on an employer's very first list were enrolled earlier, and are left out.
     """
     tables = open_tables(spark, data)
-    census = clean_census(tables["benefit_census"], MEDICAL)
+    census = clean_census(tables["benefit_census"], profiles.medical)
     starts = census.groupBy(*PERSON).agg(F.min("bill_month").alias("start"))
     first_lists = census.groupBy("employer_id").agg(F.min("bill_month").alias("first_list"))
     newcomers = attach_summary(starts, first_lists, ["employer_id"]).where(

@@ -97,7 +97,10 @@ def post_months(
 
 
 def late_file_journal_corrections(
-    spark: SparkSession, data: Data, output_dir: str | None = None
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    profiles: Profiles = DEFAULT_PROFILES,
 ) -> DataFrame:
     """Find the entries that bring a closed medical journal in line with files that came later.
 
@@ -109,8 +112,8 @@ def late_file_journal_corrections(
     final = tables.narrowed((*MEDICAL_INPUTS, "rate_cards"), touched_by(stack_lines(*late_rows)))
     closed = final.narrowed(MEDICAL_INPUTS, lambda table: table.where(~arrived_late()))
     costs = stack_lines(
-        stamp_constants(reconcile_medical(closed).costs(), is_final=False),
-        stamp_constants(reconcile_medical(final).costs(), is_final=True),
+        stamp_constants(reconcile_medical(closed, profiles.medical).costs(), is_final=False),
+        stamp_constants(reconcile_medical(final, profiles.medical).costs(), is_final=True),
     )
     net, change = "IF(entry_type = 'D', amount, -amount)", F.expr("final_net - closed_net")
     corrections = (
@@ -127,13 +130,15 @@ def late_file_journal_corrections(
     return publish(corrections, f"{output_dir}/corrections")
 
 
-def ledger_trial_balance(spark: SparkSession, data: Data) -> DataFrame:
+def ledger_trial_balance(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Roll the journals forward into monthly opening and closing balances per ledger account.
 
     An account has a row for every month from its first posting to the employer's last, quiet months
     included. Debits raise a balance and credits lower it.
     """
-    journals = Reconciliation(open_tables(spark, data), *TIERED).journal(DEFAULT_RUN_DATE)
+    journals = Reconciliation(open_tables(spark, data), *profiles.tiered).journal(DEFAULT_RUN_DATE)
     posted = materialize(journals.groupBy(*SCOPE, "account").agg(*_debits_and_credits()))
     horizons = posted.groupBy("employer_id").agg(F.max("bill_month").alias("horizon"))
     months = Window.partitionBy("employer_id", "account").orderBy("bill_month")

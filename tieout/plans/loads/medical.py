@@ -64,6 +64,6 @@ def clean_medical_lines(raw: DataFrame, profile: TieredProfile = MEDICAL) -> Dat
     return drop_columns(lines, ("plan_hcc_id", "contract_type"), carriers_own)
 
 
-def active_medical_lines(raw: DataFrame) -> DataFrame:
+def active_medical_lines(raw: DataFrame, profile: TieredProfile = MEDICAL) -> DataFrame:
     """The clean lines that payroll should match: current ones, and not for COBRA."""
-    return clean_medical_lines(raw).where("NOT is_retro AND NOT is_cobra")
+    return clean_medical_lines(raw, profile).where("NOT is_retro AND NOT is_cobra")

@@ -11,7 +11,7 @@ from tieout.operators.skew import attach_summary, number_lines
 from tieout.plans.loads.life import clean_life_members, life_premiums
 from tieout.plans.loads.medical import clean_medical_lines
 from tieout.plans.loads.vision import clean_vision_lines
-from tieout.profiles import COVERAGES, LIFE, SALARY_COVERAGES, TIERS
+from tieout.profiles import COVERAGES, DEFAULT_PROFILES, SALARY_COVERAGES, TIERS, Profiles
 from tieout.schemas import INVOICE
 from tieout.sources.tables import Data, Tables, open_tables
 from tieout.workspace import materialize
@@ -36,7 +36,9 @@ _SIZE_BAND = "CASE WHEN members < 8 THEN 0 WHEN members < 32 THEN 1 ELSE 2 END"
 _LEAST_SPREAD = 0.05
 
 
-def invoice_anomaly_scores(spark: SparkSession, data: Data, months_back: int = 6) -> DataFrame:
+def invoice_anomaly_scores(
+    spark: SparkSession, data: Data, months_back: int = 6, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Rank each month's invoices, of all three carriers, by how unusual they are.
 
     `history_score` compares total, headcount, tier mix and retro share with the median of the
@@ -46,7 +48,7 @@ def invoice_anomaly_scores(spark: SparkSession, data: Data, months_back: int = 6
 
     `tier_mix` is the share of current lines that cover dependents or, for life, are voluntary.
     """
-    invoices = materialize(_invoice_measures(open_tables(spark, data)))
+    invoices = materialize(_invoice_measures(open_tables(spark, data), profiles))
     signals = _signals(invoices, months_back)
     peers = ["benefit", "bill_month", "size_band", "basis", "signal"]
     usual = signals.groupBy(*peers).agg(F.percentile_approx("value", [0.16, 0.5, 0.84]).alias("q"))
@@ -68,17 +70,19 @@ def invoice_anomaly_scores(spark: SparkSession, data: Data, months_back: int = 6
     return ranked.withColumnRenamed("line_no", "rank_no").drop("copies")
 
 
-def _invoice_measures(tables: Tables) -> DataFrame:
+def _invoice_measures(tables: Tables, profiles: Profiles) -> DataFrame:
+    medical = clean_medical_lines(tables["medical_invoice"], profiles.medical)
+    vision = clean_vision_lines(tables["vision_sheets"], profiles.vision)
     tiered = stack_lines(
-        clean_medical_lines(tables["medical_invoice"]).withColumnRenamed("ssn", "member"),
-        clean_vision_lines(tables["vision_sheets"]).withColumnRenamed("subscriber_name", "member"),
+        medical.withColumnRenamed("ssn", "member"),
+        vision.withColumnRenamed("subscriber_name", "member"),
     ).withColumn("is_extended", F.col("tier") != TIERS[0])
     life = merge_extracts(clean_life_members(tables["life_sheets"]), "section", "ssn", *COVERAGES)
     lines = stack_lines(
         merge_extracts(tiered, "benefit", "member", "is_extended", "is_retro", "cost"),
         life_premiums(life).selectExpr(
             "*",
-            f"'{LIFE.benefit}' AS benefit",
+            f"'{profiles.life.benefit}' AS benefit",
             "ssn AS member",
             f"coverage NOT IN ({sql_list(SALARY_COVERAGES)}) AS is_extended",
             "section = 'adjustment' AS is_retro",

@@ -13,7 +13,7 @@ from tieout.operators.evidence import fit_probability
 from tieout.operators.skew import attach_summary
 from tieout.plans.loads.extracts import clean_census, clean_employees, clean_payroll
 from tieout.plans.loads.medical import active_medical_lines, clean_medical_lines
-from tieout.profiles import MEDICAL, TIERS
+from tieout.profiles import DEFAULT_PROFILES, TIERS, Profiles, TieredProfile
 from tieout.schemas import PERSON, SCOPE
 from tieout.sources.tables import Data, Tables, open_tables
 from tieout.workspace import materialize
@@ -26,20 +26,13 @@ _MEMBER = (*SCOPE, "ssn")
 _UNENROLLED = "has_census AND enrolled_tiers IS NULL"
 _UNDEDUCTED = "has_payroll AND deducted IS NULL"
 _WRONG_TIER = "billed_tiers > 1 AND enrolled_tiers > 1 AND billed_tiers & enrolled_tiers = 0"
-_WRONG_AMOUNT = f"abs(cost - deducted) > {MEDICAL.tolerance}"
-_EVIDENCE = (
-    "has_left",
-    _UNENROLLED,
-    _UNDEDUCTED,
-    f"{_UNENROLLED} AND {_UNDEDUCTED}",
-    _WRONG_TIER,
-    _WRONG_AMOUNT,
-    f"{_WRONG_TIER} AND {_WRONG_AMOUNT}",
-)
 
 
 def retro_credit_risk(
-    spark: SparkSession, data: Data, from_month: dt.date = dt.date(2024, 5, 1)
+    spark: SparkSession,
+    data: Data,
+    from_month: dt.date = dt.date(2024, 5, 1),
+    profiles: Profiles = DEFAULT_PROFILES,
 ) -> DataFrame:
     """Estimate which medical charges from `from_month` on will be reversed, to accrue the credits.
 
@@ -47,19 +40,32 @@ def retro_credit_risk(
     from the months whose credits were all in before `from_month`. `credited` says whether the
     credit has come so far, and plays no part in `risk`.
     """
-    charges = _charges(open_tables(spark, data))
+    charges = _charges(open_tables(spark, data), profiles.medical)
     settled = charges.where(F.add_months("bill_month", CREDIT_MONTHS) < from_month)
-    risk = fit_probability(settled, "credited", _EVIDENCE).alias("risk")
+    risk = fit_probability(settled, "credited", _evidence(profiles.medical)).alias("risk")
     return charges.where(F.col("bill_month") >= from_month).select(*_MEMBER, "credited", risk)
 
 
-def _charges(tables: Tables) -> DataFrame:
+def _evidence(profile: TieredProfile) -> tuple[str, ...]:
+    wrong_amount = f"abs(cost - deducted) > {profile.tolerance}"
+    return (
+        "has_left",
+        _UNENROLLED,
+        _UNDEDUCTED,
+        f"{_UNENROLLED} AND {_UNDEDUCTED}",
+        _WRONG_TIER,
+        wrong_amount,
+        f"{_WRONG_TIER} AND {wrong_amount}",
+    )
+
+
+def _charges(tables: Tables, profile: TieredProfile) -> DataFrame:
     """One row per scope and billed SSN, with what each input says about that member and month."""
-    lines = active_medical_lines(tables["medical_invoice"])
+    lines = active_medical_lines(tables["medical_invoice"], profile)
     refunds = clean_medical_lines(tables["medical_invoice"]).where("is_retro AND cost < 0")
     in_time = refunds.where(months_apart("bill_month", "covered_month").between(1, CREDIT_MONTHS))
-    census = clean_census(tables["benefit_census"], MEDICAL)
-    payroll = clean_payroll(tables["payroll_deductions"], MEDICAL)
+    census = clean_census(tables["benefit_census"], profile)
+    payroll = clean_payroll(tables["payroll_deductions"], profile)
     facts = stack_lines(
         lines.selectExpr(*_MEMBER, "cost", f"{_tier_bit('tier')} AS billed_tier"),
         in_time.selectExpr(*PERSON, "covered_month AS bill_month", "true AS credited"),

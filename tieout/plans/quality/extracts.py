@@ -16,26 +16,27 @@ from tieout.operators.columns import (
     stamp_constants,
 )
 from tieout.plans.loads.extracts import PAYROLL_COLUMNS
-from tieout.profiles import DEFAULT_PROFILES, MEDICAL, TIERS, benefit_codes
+from tieout.profiles import DEFAULT_PROFILES, TIERS, Profiles, benefit_codes
 from tieout.schemas import DATA_COLUMNS, FILE, HR_EXTRACTS, LANDING_TABLES, MONEY, SCOPE
 from tieout.sinks.versioned import publish
 from tieout.sources.tables import Data, open_tables
 from tieout.workspace import fresh_folder
 
-# The columns that loads filter or map by exact value: table, column and the known values.
-_CODED_FIELDS = (
-    ("payroll_deductions", "deduction_benefit_code", tuple(benefit_codes(*DEFAULT_PROFILES.all))),
-    ("benefit_census", "benefit_option", TIERS),
-    ("medical_invoice", "contract_type", tuple(MEDICAL.tier_codes)),
-)
-
 
-def unmapped_code_report(spark: SparkSession, data: Data) -> DataFrame:
+def unmapped_code_report(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """List the codes and tiers that exact matching drops, with the value each probably means.
 
     `likely_value` is the known value that differs only in case or padding, if there is one.
     """
     tables = open_tables(spark, data)
+    # The columns that loads filter or map by exact value: table, column and the known values.
+    coded_fields = (
+        ("payroll_deductions", "deduction_benefit_code", tuple(benefit_codes(*profiles.all))),
+        ("benefit_census", "benefit_option", TIERS),
+        ("medical_invoice", "contract_type", tuple(profiles.medical.tier_codes)),
+    )
 
     def unknown_values(table: str, field: str, known: Sequence[str]) -> DataFrame:
         likely = map_codes(ascii_lower(strip_text(field)), {code.lower(): code for code in known})
@@ -47,7 +48,7 @@ def unmapped_code_report(spark: SparkSession, data: Data) -> DataFrame:
         )
 
     return (
-        stack_lines(*(unknown_values(*coded) for coded in _CODED_FIELDS))
+        stack_lines(*(unknown_values(*coded) for coded in coded_fields))
         .groupBy("field", "raw_value", "likely_value")
         .agg(
             F.count("*").alias("row_count"),

@@ -16,7 +16,7 @@ from tieout.operators.copies import merge_extracts
 from tieout.plans.loads.extracts import clean_census, clean_employees, clean_payroll
 from tieout.plans.loads.medical import clean_medical_lines
 from tieout.plans.loads.vision import clean_vision_lines
-from tieout.profiles import MEDICAL
+from tieout.profiles import DEFAULT_PROFILES, MEDICAL, Profiles
 from tieout.schemas import INVOICE, MONEY, SCOPE
 from tieout.sources.tables import Data, open_tables
 
@@ -41,7 +41,9 @@ def rate_card_check(spark: SparkSession, data: Data) -> DataFrame:
     return rates.where("share_gap != 0 OR shadowed_by IS NOT NULL")
 
 
-def off_card_premiums(spark: SparkSession, data: Data) -> DataFrame:
+def off_card_premiums(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Find billed amounts that match no rate, so that the split books all of them to the employer.
 
     Covers all medical and vision lines but those on exactly the employer's COBRA account, which the
@@ -50,7 +52,8 @@ def off_card_premiums(spark: SparkSession, data: Data) -> DataFrame:
     """
     tables, tier = open_tables(spark, data), [*INVOICE, "tier"]
     lines = stack_lines(
-        clean_medical_lines(tables["medical_invoice"]), clean_vision_lines(tables["vision_sheets"])
+        clean_medical_lines(tables["medical_invoice"], profiles.medical),
+        clean_vision_lines(tables["vision_sheets"], profiles.vision),
     )
     amounts = (
         merge_extracts(lines.where("cost != 0"), "benefit", "account_name_detail", "tier", "cost")
@@ -66,7 +69,9 @@ def off_card_premiums(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def journal_inflation_report(spark: SparkSession, data: Data) -> DataFrame:
+def journal_inflation_report(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Show whose repeated HR rows multiply medical lines, and how much the journal overstates.
 
     A current line is audited and posted once per combination of its payroll, census and master
@@ -75,8 +80,8 @@ def journal_inflation_report(spark: SparkSession, data: Data) -> DataFrame:
     tables = open_tables(spark, data)
     sides = {
         "bill_lines": clean_medical_lines(tables["medical_invoice"]),
-        "payroll_rows": clean_payroll(tables["payroll_deductions"], MEDICAL),
-        "census_rows": clean_census(tables["benefit_census"], MEDICAL),
+        "payroll_rows": clean_payroll(tables["payroll_deductions"], profiles.medical),
+        "census_rows": clean_census(tables["benefit_census"], profiles.medical),
         "master_rows": clean_employees(tables["employee_master"]),
     }
     rows = stack_lines(*(stamp_constants(side, side=name) for name, side in sides.items()))

@@ -13,7 +13,7 @@ from tieout.plans.variances.leavers import STANDING_HOLDS, standing_spans
 from tieout.plans.variances.members import both_sides, compare_members
 from tieout.plans.variances.pricing import medical_rate_history
 from tieout.plans.variances.slips import pair_mistyped
-from tieout.profiles import MEDICAL
+from tieout.profiles import DEFAULT_PROFILES, Profiles, TieredProfile
 from tieout.schemas import MONEY, SCOPE
 from tieout.sources.tables import Data, Tables, open_tables
 from tieout.workspace import materialize
@@ -38,7 +38,9 @@ _PART_MONTH = Decimal("0.97")
 _ROUNDING = Decimal("0.10")
 
 
-def variance_root_causes(spark: SparkSession, data: Data) -> DataFrame:
+def variance_root_causes(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Break each member's medical discrepancy into amounts by cause, and name the largest.
 
     Bill and payroll should both equal the rate of the tier that HR has the member enrolled in, so
@@ -49,9 +51,9 @@ def variance_root_causes(spark: SparkSession, data: Data) -> DataFrame:
     SSNs have the same digits, are one typing slip apart, or belong to one employee number. The
     amounts are signed like the variance and add up to it; what fits no cause is `unexplained`.
     """
-    issues = _issues_with_rates(open_tables(spark, data))
-    issues = _with_departures(issues, "bill", "billed")
-    issues = _with_departures(issues, "payroll", "deducted")
+    issues = _issues_with_rates(open_tables(spark, data), profiles.medical)
+    issues = _with_departures(issues, "bill", "billed", profiles.medical.tolerance)
+    issues = _with_departures(issues, "payroll", "deducted", profiles.medical.tolerance)
     amounts = {"mistaken_identity": "IF(is_mistaken, variance, 0)"}
     amounts |= {cause: f"IF(is_mistaken, 0, {part})" for cause, part in _CAUSES.items()}
     rest = " - ".join(["variance", *amounts])
@@ -69,11 +71,12 @@ def variance_root_causes(spark: SparkSession, data: Data) -> DataFrame:
     return explained.selectExpr("*", f"CASE nullif({largest}, 0) {cases} END AS main_cause")
 
 
-def _issues_with_rates(tables: Tables) -> DataFrame:
+def _issues_with_rates(tables: Tables, profile: TieredProfile) -> DataFrame:
     """The members with an issue, with their scope's `card` and the premium that is `due`."""
     member = [*SCOPE, "ssn"]
     members = compare_members(
-        both_sides(tables),
+        both_sides(tables, profile),
+        profile,
         F.expr("min(IF(on_bill, amount, NULL)) AS bill_smallest"),
         F.expr("max(IF(on_bill, amount, NULL)) AS bill_largest"),
         F.expr("min(IF(on_bill, NULL, amount)) AS payroll_smallest"),
@@ -81,8 +84,9 @@ def _issues_with_rates(tables: Tables) -> DataFrame:
     )
     issues = materialize(members.where("status != 'good'").withColumn("digits", _digits()))
     employees = clean_employees(tables["employee_master"]).withColumn("ssn", _digits())
-    mistaken = stamp_constants(_mistaken_identities(issues, employees, tables), is_mistaken=True)
-    census = clean_census(tables["benefit_census"], MEDICAL).withColumn("digits", _digits())
+    payroll = clean_payroll(tables["payroll_deductions"], profile)
+    mistaken = stamp_constants(_mistaken_identities(issues, employees, payroll), is_mistaken=True)
+    census = clean_census(tables["benefit_census"], profile).withColumn("digits", _digits())
     spans = standing_spans(employees).where("is_leaver").withColumnRenamed("ssn", "digits")
     leavers = issues.join(spans, ["employer_id", "digits"]).where(STANDING_HOLDS)
     cards = (
@@ -102,7 +106,7 @@ def _issues_with_rates(tables: Tables) -> DataFrame:
     )
 
 
-def _mistaken_identities(issues: DataFrame, employees: DataFrame, tables: Tables) -> DataFrame:
+def _mistaken_identities(issues: DataFrame, employees: DataFrame, payroll: DataFrame) -> DataFrame:
     """The one-sided members who are the same person as one on the other side.
 
     They meet under an `alias`, their SSN's digits or an employee number, and are never paired up.
@@ -110,7 +114,7 @@ def _mistaken_identities(issues: DataFrame, employees: DataFrame, tables: Tables
     member, alias = [*SCOPE, "ssn"], [*SCOPE, "alias"]
     one_sided = issues.where("bill_lines = 0 OR payroll_rows = 0")
     listed = employees.selectExpr("employer_id", "ssn AS digits", "employee_number").distinct()
-    paying = clean_payroll(tables["payroll_deductions"], MEDICAL).select(*member, "employee_number")
+    paying = payroll.select(*member, "employee_number")
     numbered = stack_lines(
         one_sided.join(listed, ["employer_id", "digits"], "left"),
         one_sided.join(paying.distinct(), member),
@@ -127,7 +131,7 @@ def _digits() -> Column:
     return F.nullif(F.regexp_replace("ssn", "[^0-9]", ""), F.lit(""))
 
 
-def _with_departures(issues: DataFrame, side: str, total: str) -> DataFrame:
+def _with_departures(issues: DataFrame, side: str, total: str, tolerance: Decimal) -> DataFrame:
     """Add the struct `side`, whose fields say how that side's total departs from what is due."""
     # Rows that are each about a whole premium repeat it; smaller ones are parts of one amount.
     smallest, largest = f"{side}_smallest", f"{side}_largest"
@@ -136,7 +140,7 @@ def _with_departures(issues: DataFrame, side: str, total: str) -> DataFrame:
 
     # Today's premium of the tier that has, or once had, this price; the member's own tier first.
     prices = "array_append(rate.earlier_premiums, rate.expected)"
-    fits = f"exists({prices}, price -> abs(price - once) <= {MEDICAL.tolerance})"
+    fits = f"exists({prices}, price -> abs(price - once) <= {tolerance})"
     tier_premium = f"get(filter(own_rate || card, rate -> {fits}), 0).expected"
 
     departures = f"""struct(
@@ -144,7 +148,7 @@ def _with_departures(issues: DataFrame, side: str, total: str) -> DataFrame:
         IF(elections IS NULL, once, 0) AS unenrolled,
         IF(due > 0 AND once <= 0, once - due, 0) AS absent,
         coalesce(tier_premium - due, 0) AS other_tier,
-        IF(abs(once - tier_premium) > {MEDICAL.tolerance}, once - tier_premium, 0) AS old_rate,
+        IF(abs(once - tier_premium) > {tolerance}, once - tier_premium, 0) AS old_rate,
         IF(tier_premium IS NULL AND once > 0 AND once < {_PART_MONTH} * due, once - due, 0)
             AS partial)"""
     return (

@@ -17,12 +17,14 @@ from tieout.plans.loads.extracts import (
 )
 from tieout.plans.loads.medical import active_medical_lines, clean_medical_lines
 from tieout.plans.loads.vision import clean_vision_lines
-from tieout.profiles import MEDICAL, ONE_CENT, VISION, TieredProfile
+from tieout.profiles import DEFAULT_PROFILES, ONE_CENT, Profiles, TieredProfile
 from tieout.schemas import INVOICE, NAME, PERSON, SCOPE
 from tieout.sources.tables import Data, open_tables
 
 
-def deducted_not_billed(spark: SparkSession, data: Data) -> DataFrame:
+def deducted_not_billed(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Find employees who pay for coverage that the carrier does not bill, and may be uninsured.
 
     `invoice_present` tells them from the months whose whole invoice is missing.
@@ -42,18 +44,22 @@ def deducted_not_billed(spark: SparkSession, data: Data) -> DataFrame:
     vision = clean_vision_lines(tables["vision_sheets"])
     names = vision.select(*SCOPE, "subscriber_name", "is_retro").distinct()
     numbered = names.join(clean_crosswalk(tables["subscriber_crosswalk"]).distinct(), list(NAME))
-    both = stack_lines(unbilled(MEDICAL, medical, medical), unbilled(VISION, names, numbered))
+    both = stack_lines(
+        unbilled(profiles.medical, medical, medical), unbilled(profiles.vision, names, numbered)
+    )
     return expand_copies(select_report(both, (*shown, "invoiced IS TRUE AS invoice_present")))
 
 
-def billed_not_enrolled(spark: SparkSession, data: Data) -> DataFrame:
+def billed_not_enrolled(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Find medical lines for people whom HR does not list as enrolled, and when it did or will.
 
     An earlier enrollment suggests a late termination, and a later one a list that lags behind.
     Retro and COBRA lines are not expected to be enrolled.
     """
     tables, shown = open_tables(spark, data), ("ssn", "subscriber_full_name", "cost")
-    census = clean_census(tables["benefit_census"], MEDICAL)
+    census = clean_census(tables["benefit_census"], profiles.medical)
     sightings = stack_lines(
         census.selectExpr(*PERSON, "bill_month AS enrolled"),
         clean_employees(tables["employee_master"]).selectExpr(*PERSON, "bill_month AS employed"),
@@ -91,7 +97,9 @@ def double_coverage(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def deduction_enrollment_audit(spark: SparkSession, data: Data) -> DataFrame:
+def deduction_enrollment_audit(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Check medical and vision deductions against the enrolled tier's rate, before any invoice.
 
     This is the third side of the match, which the bill and enrollment audits only imply. It lists
@@ -99,13 +107,13 @@ def deduction_enrollment_audit(spark: SparkSession, data: Data) -> DataFrame:
     extract never came, the finding is `no_census` or `no_payroll` and says nothing about them.
     """
     tables, member = open_tables(spark, data), [*INVOICE, "employee_number"]
-    payroll = clean_payroll(tables["payroll_deductions"], MEDICAL, VISION)
+    payroll = clean_payroll(tables["payroll_deductions"], *profiles.tiered)
     deducted = (
         merge_extracts(payroll, "benefit", "employee_number", "payroll_total")
         .groupBy(*member)
         .agg(counted_rows().alias("payroll_rows"), counted_sum("payroll_total").alias("deducted"))
     )
-    enrolled = latest_elections(clean_census(tables["benefit_census"]), member)
+    enrolled = latest_elections(clean_census(tables["benefit_census"], *profiles.tiered), member)
     both = require_columns(enrolled.join(deducted, member, "full"), "employee_number")
     arrivals = stack_lines(
         tables["benefit_census"].selectExpr(*SCOPE, "'census' AS kind"),

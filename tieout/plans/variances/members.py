@@ -12,28 +12,32 @@ from tieout.operators.spans import mark_open, month_spans
 from tieout.plans.audits.reconciliation import reconcile_medical
 from tieout.plans.loads.extracts import clean_payroll
 from tieout.plans.loads.medical import active_medical_lines
-from tieout.profiles import MEDICAL
+from tieout.profiles import DEFAULT_PROFILES, Profiles, TieredProfile
 from tieout.schemas import FILE, MONEY, PERSON, SCOPE
 from tieout.sources.tables import Data, Tables, open_tables
 
 
-def member_variance(spark: SparkSession, data: Data) -> DataFrame:
+def member_variance(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Compare each member's medical bill and deductions on totals, in both directions.
 
     Unlike in the line audit, a deduction that is split over several rows raises no issue.
     """
-    return compare_members(both_sides(open_tables(spark, data)))
+    return compare_members(both_sides(open_tables(spark, data), profiles.medical), profiles.medical)
 
 
-def issue_streaks(spark: SparkSession, data: Data, min_months: int = 2) -> DataFrame:
+def issue_streaks(
+    spark: SparkSession, data: Data, min_months: int = 2, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Find medical discrepancies that persist month after month, and those still open.
 
     A streak is a run of at least `min_months` calendar months in which a member's totals are not
     good. It is open if it reaches the employer's latest month.
     """
-    rows = both_sides(open_tables(spark, data))
+    rows = both_sides(open_tables(spark, data), profiles.medical)
     streaks = month_spans(
-        compare_members(rows).where("status != 'good'"),
+        compare_members(rows, profiles.medical).where("status != 'good'"),
         PERSON,
         money_sum("variance").alias("total_variance"),
         F.max_by("status", "bill_month").alias("last_status"),
@@ -41,14 +45,16 @@ def issue_streaks(spark: SparkSession, data: Data, min_months: int = 2) -> DataF
     return mark_open(streaks.where(F.col("months") >= min_months), rows)
 
 
-def top_variances(spark: SparkSession, data: Data, top: int = 10) -> DataFrame:
+def top_variances(
+    spark: SparkSession, data: Data, top: int = 10, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """List each employer's members with the largest medical discrepancies over all months.
 
     `exposure` adds up the sizes of a member's monthly variances, so opposite errors don't cancel.
     `share` relates it to all of the employer's members.
     """
     exposures = (
-        member_variance(spark, data)
+        member_variance(spark, data, profiles)
         .where("status != 'good'")
         .groupBy(*PERSON)
         .agg(F.count("*").alias("issue_months"), money_sum("abs(variance)").alias("exposure"))
@@ -68,15 +74,17 @@ def top_variances(spark: SparkSession, data: Data, top: int = 10) -> DataFrame:
     )
 
 
-def employee_share_arrears(spark: SparkSession, data: Data) -> DataFrame:
+def employee_share_arrears(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Keep a running balance of what each employee owes for their share of medical premiums.
 
     Each month adds the member's share of the bill, retro lines included, and subtracts what payroll
     withheld. A negative balance is owed to the employee.
     """
     tables = open_tables(spark, data)
-    lines = reconcile_medical(tables).split_lines().where("NOT is_cobra")
-    payroll = clean_payroll(tables["payroll_deductions"], MEDICAL)
+    lines = reconcile_medical(tables, profiles.medical).split_lines().where("NOT is_cobra")
+    payroll = clean_payroll(tables["payroll_deductions"], profiles.medical)
     both = stack_lines(
         select_report(lines, ("ssn", "ee_cost")), merge_extracts(payroll, "ssn", "employee_amount")
     )
@@ -89,10 +97,10 @@ def employee_share_arrears(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def both_sides(tables: Tables) -> DataFrame:
+def both_sides(tables: Tables, profile: TieredProfile) -> DataFrame:
     """Active employees' medical lines and deductions, unmerged, as `on_bill` and `amount`."""
     lines = active_medical_lines(tables["medical_invoice"])
-    payroll = clean_payroll(tables["payroll_deductions"], MEDICAL)
+    payroll = clean_payroll(tables["payroll_deductions"], profile)
     row = (*FILE, "fingerprint", "ssn")
     both = stack_lines(
         lines.selectExpr(*row, "true AS on_bill", "cost AS amount"),
@@ -101,12 +109,12 @@ def both_sides(tables: Tables) -> DataFrame:
     return require_columns(both, "ssn")
 
 
-def compare_members(rows: DataFrame, *further: Column) -> DataFrame:
+def compare_members(rows: DataFrame, profile: TieredProfile, *further: Column) -> DataFrame:
     """Total `both_sides` per scope and SSN, with a `status` and any `further` aggregates."""
     status = (
         F.when(F.expr("bill_lines = 0"), "not_billed")
         .when(F.expr("payroll_rows = 0"), "no_deduction")
-        .otherwise(amount_code(F.col("variance"), MEDICAL.tolerance))
+        .otherwise(amount_code(F.col("variance"), profile.tolerance))
     )
     return (
         merge_extracts(rows, "ssn", "on_bill", "amount")

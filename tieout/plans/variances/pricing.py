@@ -13,19 +13,21 @@ from tieout.plans.audits.reconciliation import Reconciliation
 from tieout.plans.loads.extracts import clean_payroll
 from tieout.plans.loads.life import clean_life_members, life_premiums
 from tieout.plans.loads.medical import clean_medical_lines
-from tieout.profiles import COVERAGES, MEDICAL, ONE_CENT, TIERED
+from tieout.profiles import COVERAGES, DEFAULT_PROFILES, MEDICAL, ONE_CENT, Profiles
 from tieout.schemas import MONEY, PERSON, SCOPE
 from tieout.sources.tables import Data, open_tables
 
 
-def billed_rate_check(spark: SparkSession, data: Data) -> DataFrame:
+def billed_rate_check(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Find medical premiums that are not their tier's agreed rate, and say what they are.
 
     The audit passes a wrong premium if payroll has the same one. Here `finding` tells an old rate,
     another tier's rate and a part month from an amount that nothing on the cards explains.
     """
     tables = open_tables(spark, data)
-    lines = clean_medical_lines(tables["medical_invoice"]).where("NOT is_retro")
+    lines = clean_medical_lines(tables["medical_invoice"], profiles.medical).where("NOT is_retro")
     rates = medical_rate_history(tables["rate_cards"])
     finding = """CASE WHEN expected IS NULL THEN 'no_rate'
                       WHEN array_contains(earlier_premiums, cost) THEN 'old_rate'
@@ -111,14 +113,16 @@ def life_adjustment_audit(spark: SparkSession, data: Data, history_months: int =
     return attach_summary(adjusted, scopes, SCOPE).selectExpr(*adjusted.columns, finding)
 
 
-def rounding_override_candidates(spark: SparkSession, data: Data, min_months: int = 2) -> DataFrame:
+def rounding_override_candidates(
+    spark: SparkSession, data: Data, min_months: int = 2, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Find payroll totals that are a cent off the billed premium month after month.
 
     They point to a rate that payroll has entered with other rounding. Each is one correction there,
     or one entry in a profile's `amount_overrides`; amounts that already have one don't appear.
     """
     tables = open_tables(spark, data)
-    lines = Reconciliation(tables, *TIERED).member_lines("is_cobra", "cost")
+    lines = Reconciliation(tables, *profiles.tiered).member_lines("is_cobra", "cost")
     a_cent_off = f"explode(CAST(array(cost - {ONE_CENT}, cost + {ONE_CENT}) AS array<{MONEY}>))"
     billed = lines.where("NOT is_retro AND NOT is_cobra").select(*MEMBER, "cost").distinct()
     deductions = (
@@ -126,7 +130,7 @@ def rounding_override_candidates(spark: SparkSession, data: Data, min_months: in
             clean_payroll(tables["payroll_deductions"], profile),
             ("benefit", f"{profile.member_key} AS member_key", "payroll_total"),
         )
-        for profile in TIERED
+        for profile in profiles.tiered
     )
     return (
         billed.selectExpr("*", f"{a_cent_off} AS payroll_total")

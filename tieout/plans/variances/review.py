@@ -21,21 +21,23 @@ from tieout.plans.audits.life import matched_amounts
 from tieout.plans.audits.reconciliation import Reconciliation
 from tieout.plans.loads.extracts import clean_employees, clean_payroll
 from tieout.plans.loads.medical import active_medical_lines
-from tieout.profiles import LIFE, MEDICAL, TIERED
+from tieout.profiles import DEFAULT_PROFILES, Profiles, TieredProfile
 from tieout.schemas import INVOICE, SCOPE
 from tieout.sources.tables import Data, Tables, open_tables
 
 
-def verdict_rollup(spark: SparkSession, data: Data) -> DataFrame:
+def verdict_rollup(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """One scorecard of all three audits by employer, month and benefit, with every subtotal.
 
     A null employer, month or benefit means all of them. There is a count for each kind of verdict.
     """
     tables = open_tables(spark, data)
-    life = stamp_constants(matched_amounts(tables), benefit=LIFE.benefit)
-    life_verdict = amount_code(variance("invoice_sum", "payroll_total"), LIFE.tolerance)
+    life = stamp_constants(matched_amounts(tables, profiles.life), benefit=profiles.life.benefit)
+    life_verdict = amount_code(variance("invoice_sum", "payroll_total"), profiles.life.tolerance)
     verdicts = stack_lines(
-        Reconciliation(tables, *TIERED).verdicts(),
+        Reconciliation(tables, *profiles.tiered).verdicts(),
         tally(life, *INVOICE, life_verdict.alias("verdict")),
     )
     scorecard = verdicts.cube(*INVOICE).agg(
@@ -45,14 +47,16 @@ def verdict_rollup(spark: SparkSession, data: Data) -> DataFrame:
     return scorecard.withColumn("issue_rate", F.expr(f"({' + '.join(ISSUE_CODES)}) / audit_rows"))
 
 
-def review_note_carry_forward(spark: SparkSession, data: Data, months_back: int = 3) -> DataFrame:
+def review_note_carry_forward(
+    spark: SparkSession, data: Data, months_back: int = 3, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Fill the comments of medical issues with recent notes, so that nobody explains one twice.
 
     An issue takes the employee's latest note from its own month or the `months_back` before it, and
     otherwise keeps the prompt for a comment.
     """
     tables, employee = open_tables(spark, data), [*SCOPE, "employee_number"]
-    notes = tables["review_notes"].where(F.col("benefit") == MEDICAL.benefit)
+    notes = tables["review_notes"].where(F.col("benefit") == profiles.medical.benefit)
     notes = notes.withColumnRenamed("bill_month", "note_month")
     # A note competes in each month that it is good for. Only the winners' texts are fetched.
     winners = (
@@ -64,22 +68,22 @@ def review_note_carry_forward(spark: SparkSession, data: Data, months_back: int
         .join(notes.select("note_id", "note_month", "note_text"), "note_id")
     )
     comments = F.coalesce("note_text", F.lit(COMMENT_PROMPT)).alias("comments")
-    explained = _medical_issues(tables).join(winners, employee, "left")
+    explained = _medical_issues(tables, profiles.medical).join(winners, employee, "left")
     return explained.select(*employee, "audit", "note_id", "note_month", comments)
 
 
-def _medical_issues(tables: Tables) -> DataFrame:
+def _medical_issues(tables: Tables, profile: TieredProfile) -> DataFrame:
     """The bill audit's distinct issues per employee. Rates, census and repeats play no part."""
     member = [*SCOPE, "ssn"]
     lines = active_medical_lines(tables["medical_invoice"])
-    payroll = clean_payroll(tables["payroll_deductions"], MEDICAL)
+    payroll = clean_payroll(tables["payroll_deductions"], profile)
     staff = require_columns(clean_employees(tables["employee_master"]), "employee_number")
     return (
         lines.select(*member, "cost")
         .distinct()
         .join(payroll.select(*member, "payroll_total").distinct(), member, "left")
         .join(staff.where(~has_left()).select(*member, "employee_number").distinct(), member)
-        .withColumn("audit", audit_amounts("cost", MEDICAL.tolerance))
+        .withColumn("audit", audit_amounts("cost", profile.tolerance))
         .where(is_issue())
         .select(*SCOPE, "employee_number", "audit")
         .distinct()

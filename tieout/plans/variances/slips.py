@@ -7,6 +7,7 @@ from tieout.functions.money import variance
 from tieout.operators.graphs import greedy_pairs
 from tieout.operators.spelling import typing_slips
 from tieout.plans.variances.members import member_variance
+from tieout.profiles import DEFAULT_PROFILES, Profiles
 from tieout.schemas import MONEY, SCOPE
 from tieout.sources.tables import Data
 from tieout.workspace import materialize
@@ -15,13 +16,15 @@ _SIDES = ("bill_ssn", "payroll_ssn")
 _SSN_LENGTH = 9
 
 
-def mistyped_ssn_pairing(spark: SparkSession, data: Data) -> DataFrame:
+def mistyped_ssn_pairing(
+    spark: SparkSession, data: Data, profiles: Profiles = DEFAULT_PROFILES
+) -> DataFrame:
     """Pair billed members who have no deduction with unbilled deductions one typing slip away.
 
     A slip is one wrong digit or two swapped neighbours. Each SSN is used once per scope, and the
     pairs whose amounts are closest get first choice.
     """
-    one_sided = member_variance(spark, data).where("bill_lines = 0 OR payroll_rows = 0")
+    one_sided = member_variance(spark, data, profiles).where("bill_lines = 0 OR payroll_rows = 0")
     return pair_mistyped(materialize(one_sided))
 
 

@@ -156,7 +156,7 @@ TIERED = (MEDICAL, VISION)
 
 @dataclass(frozen=True)
 class Profiles:
-    """The profiles of all three benefits, which the loads, audits, journals and runs accept."""
+    """The profiles of all three benefits, which every job that depends on them accepts."""
 
     medical: TieredProfile = MEDICAL
     vision: TieredProfile = VISION

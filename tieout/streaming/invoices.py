@@ -1,6 +1,8 @@
 """Streams over the medical invoice: its totals, its variances and its journal."""
 
 import datetime as dt
+from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from tieout.plans.audits.reconciliation import reconcile_medical
 from tieout.plans.ledger.journals import DEFAULT_RUN_DATE
 from tieout.plans.loads.extracts import clean_payroll
 from tieout.plans.loads.medical import active_medical_lines, clean_medical_lines
-from tieout.profiles import MEDICAL
+from tieout.profiles import DEFAULT_PROFILES, Profiles
 from tieout.schemas import HR_EXTRACTS, MONEY, SCOPE
 from tieout.sources.tables import Tables, touched_by
 from tieout.streaming.feed import Feed
@@ -43,6 +45,7 @@ def stream_bill_payroll_match(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    profiles: Profiles = DEFAULT_PROFILES,
 ) -> DataFrame:
     """Raise a medical variance as soon as both the invoice line and the deduction have arrived.
 
@@ -50,12 +53,13 @@ def stream_bill_payroll_match(
     """
     feed = Feed(spark, data_dir, output_dir, files_per_batch)
     lines = active_medical_lines(feed.read("medical_invoice"))
-    payroll = clean_payroll(feed.read("payroll_deductions"), MEDICAL)
+    payroll = clean_payroll(feed.read("payroll_deductions"), profiles.medical)
     amounts = stack_lines(
         lines.selectExpr(*_MEMBER, "true AS on_bill", "cost AS amount", "received_at"),
         payroll.selectExpr(*_MEMBER, "false AS on_bill", "payroll_total AS amount", "received_at"),
     )
-    return feed.refresh(drop_incomplete(amounts), "variances", _MEMBER, _first_seen, _variances)
+    compare = partial(_variances, tolerance=profiles.medical.tolerance)
+    return feed.refresh(drop_incomplete(amounts), "variances", _MEMBER, _first_seen, compare)
 
 
 def stream_journal_posting(
@@ -64,6 +68,7 @@ def stream_journal_posting(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     run_date: dt.date = DEFAULT_RUN_DATE,
+    profiles: Profiles = DEFAULT_PROFILES,
 ) -> DataFrame:
     """Keep the medical journal current, reposting an invoice whenever more of it arrives.
 
@@ -74,7 +79,7 @@ def stream_journal_posting(
     def post(invoices: DataFrame) -> DataFrame:
         tables = Tables(spark, data_dir, medical_invoice=invoices)
         tables = tables.narrowed((*HR_EXTRACTS, "rate_cards"), touched_by(invoices))
-        journal = reconcile_medical(tables).journal(run_date)
+        journal = reconcile_medical(tables, profiles.medical).journal(run_date)
         return select_report(journal, ("line_no", *JOURNAL_LAYOUT))
 
     return feed.refresh(feed.read("medical_invoice"), "ledger", SCOPE, lambda batch: batch, post)
@@ -95,7 +100,7 @@ def _first_seen(amounts: DataFrame) -> DataFrame:
     return amounts.groupBy(*_MEMBER, "on_bill", "amount").agg(earliest)
 
 
-def _variances(amounts: DataFrame) -> DataFrame:
+def _variances(amounts: DataFrame, tolerance: Decimal) -> DataFrame:
     first = _first_seen(amounts)
     billed = first.where("on_bill").selectExpr(*_MEMBER, "amount AS cost", "received_at billed_at")
     deducted = first.where("NOT on_bill").withColumnRenamed("amount", "payroll_total")
@@ -103,6 +108,6 @@ def _variances(amounts: DataFrame) -> DataFrame:
         billed.join(deducted, _MEMBER)
         .withColumn("difference", variance("cost", "payroll_total").cast(MONEY))
         .withColumn("known_at", F.greatest("billed_at", "received_at"))
-        .where(F.abs("difference") > MEDICAL.tolerance)
+        .where(F.abs("difference") > tolerance)
         .select(*_MEMBER, "cost", "payroll_total", "difference", "known_at")
     )
