@@ -7,7 +7,9 @@ rewritten or deleted, and a change costs only its own rows. A table has one writ
 Where a table format with MERGE is installed, this is the one class to swap for it.
 """
 
+import re
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -21,6 +23,8 @@ from tieout.workspace import entry_names, is_file
 # After this many replacements the table is written anew, which keeps reads cheap.
 REPLACEMENTS_PER_SNAPSHOT = 50
 
+_WRITE_NAME = re.compile(r"\d+_(snapshot|append|replace)_")
+
 
 class _Write(NamedTuple):
     """The parts of a subfolder's name."""
@@ -42,11 +46,7 @@ class VersionedTable:
         self._path = path
         self._keys = list(keys)
         self._schema = None
-        self._writes = [
-            _Write(*name.split("_", 3))
-            for name in entry_names(spark, path)
-            if name[0].isdigit() and is_file(spark, f"{path}/{name}/_SUCCESS")
-        ]
+        self._writes = self._finished_writes()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -98,6 +98,22 @@ class VersionedTable:
             .select(*rows.drop("_version", "_cleared").columns)
         )
 
+    def _finished_writes(self) -> list[_Write]:
+        """The writes that count, from one listing however long the history is.
+
+        A number is taken only once the one before it has finished. So `_SUCCESS` is looked up just
+        for the last number, and for those that were attempted more than once.
+        """
+        names = entry_names(self._spark, self._path)
+        writes = [_Write(*name.split("_", 3)) for name in names if _WRITE_NAME.match(name)]
+        attempts = Counter(int(write.number) for write in writes)
+
+        def is_finished(write: _Write) -> bool:
+            followed = attempts[int(write.number)] == 1 and int(write.number) + 1 in attempts
+            return followed or is_file(self._spark, f"{self._folder(write)}/_SUCCESS")
+
+        return list(filter(is_finished, writes))
+
     def _write(self, mode: str, rows: DataFrame, label: str) -> _Write:
         if label in self.labels():
             return next(write for write in self._writes if write.label == label)
