@@ -14,6 +14,7 @@ from tieout.plans.intake import workbook_scan
 from tieout.sinks.versioned import read_table
 from tieout.sinks.xlsx_sheets import Sheet, write_workbook
 from tieout.sources.tables import Tables
+from tieout.sources.workbooks import file_outcomes, scan_workbooks, worksheet_rows
 from tieout.sources.xlsx_cells import Workbook
 
 STYLES = (
@@ -127,6 +128,17 @@ def test_the_scan_reads_folders_and_lists_what_it_cannot(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("held_bytes", [0, 1 << 20, 1 << 30])
+def test_a_file_too_large_to_hold_still_gives_all_rows_or_none(spark, held_bytes):
+    rows = "".join(f"<row><c><v>{number}</v></c></row>" for number in range(1, 45_001))
+    files = [("whole", package({"Long": rows})), ("half", package({"Long": rows, "Cut": "<row>"}))]
+    scanned = scan_workbooks(spark.createDataFrame(files, "name string, xlsx binary"), held_bytes)
+    expected = bag(("whole", number, [str(number)]) for number in range(1, 45_001))
+    assert rows_of(worksheet_rows(scanned), "name", "row_no", "cells") == expected
+    outcomes = rows_of(file_outcomes(scanned), "name", "problem")
+    assert outcomes == bag([("whole", None), ("half", "damaged")])
+
+
 def test_a_pattern_that_matches_nothing_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No file matches"):
         workbook_scan(spark, Tables(spark), pattern=f"{tmp_path}/*/*.xlsx")
