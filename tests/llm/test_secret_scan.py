@@ -76,3 +76,17 @@ def test_an_empty_table(spark):
 def test_a_rule_that_matches_everywhere_is_refused(spark):
     with pytest.raises(ValueError):
         find_secrets(documents(spark, []), [Rule("anything", "a*")])
+
+
+def test_a_private_key_is_redacted_whole_however_it_is_embedded(spark):
+    body = ["TWFkZSB1cCBmb3IgYSB0ZXN0+/" * 2, "bm90IGEga2V5=="]
+    keys = (
+        ["-----BEGIN PRIVATE KEY-----", *body],
+        ["-----BEGIN RSA PRIVATE KEY-----", "Proc-Type: 4,ENCRYPTED", "DEK-Info: X-1,0", "", *body],
+        ["-----BEGIN PGP PRIVATE KEY BLOCK-----", "Version: Made up 1.0", "", *body, "=AbCd"],
+    )
+    # As in a plain file, an indented YAML block and a JSON string.
+    breaks = ("\n", "\r\n", "\n    ", r"\n", r"\r\n")
+    texts = [f"key: {end.join(lines)}\n\nNext paragraph" for lines in keys for end in breaks]
+    redacted = redact_secrets(documents(spark, enumerate(texts))).collect()
+    assert [row.text for row in redacted] == ["key: [SECRET]\n\nNext paragraph"] * len(texts)

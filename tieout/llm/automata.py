@@ -69,23 +69,25 @@ class Automaton:
 
 def compile_matcher(patterns: Sequence[str]) -> Automaton:
     """An automaton that accepts once all it has read is a match."""
-    return _minimised(_determinised(_Graph(patterns, backwards=False), restart=False))
+    trees = [_parse(pattern) for pattern in patterns]
+    return _minimised(_determinised(_Graph(trees, backwards=False), restart=False))
 
 
 def compile_start_finder(patterns: Sequence[str]) -> Automaton:
     """An automaton that reads a text backwards, and accepts on every byte where a match starts."""
-    return _minimised(_determinised(_Graph(patterns, backwards=True), restart=True))
+    trees = [_without_optional_end(_parse(pattern)) for pattern in patterns]
+    return _minimised(_determinised(_Graph(trees, backwards=True), restart=True))
 
 
 class _Graph:
     """Thompson's nondeterministic automaton. Node i accepts pattern i. Any other node leads to its
     `targets`, on one of the bytes that it `reads`, or freely if that is None."""
 
-    def __init__(self, patterns: Sequence[str], backwards: bool):
+    def __init__(self, trees: Sequence[tuple], backwards: bool):
         self._backwards = backwards
-        self.reads: list[frozenset[int] | None] = [frozenset() for _ in patterns]
-        self.targets: list[list[int]] = [[] for _ in patterns]
-        self.entries = [self._add(_parse(pattern), end) for end, pattern in enumerate(patterns)]
+        self.reads: list[frozenset[int] | None] = [frozenset() for _ in trees]
+        self.targets: list[list[int]] = [[] for _ in trees]
+        self.entries = [self._add(tree, end) for end, tree in enumerate(trees)]
 
     def closure(self, nodes: Iterable[int]) -> frozenset[int]:
         """The reading and accepting nodes that free moves lead to."""
@@ -151,6 +153,16 @@ def _parse(pattern: str) -> tuple:
     return group()
 
 
+def _without_optional_end(tree: tuple) -> tuple:
+    """A tree whose matches start at the same places, and that takes fewer states to follow."""
+    match tree:
+        case ("choice", options):
+            return "choice", [_without_optional_end(option) for option in options]
+        case ("sequence", [*parts, ("repeat", _, 0, _)]):
+            return _without_optional_end(("sequence", parts))
+    return tree
+
+
 def _determinised(graph: _Graph, restart: bool, most_states: int = 50_000) -> Automaton:
     """Subset construction. With `restart`, a match may also begin at every later byte."""
     classes = list(dict.fromkeys(filter(None, graph.reads)))

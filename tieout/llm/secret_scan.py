@@ -33,9 +33,17 @@ GENERIC_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+# A key's lines may be indented, as in YAML, or parted by escapes, as in JSON.
+_NEXT_LINE = r"(\r?\n|(\\r)?\\n)[ \t]*"
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY( BLOCK)?-----"
+    rf"({_NEXT_LINE}(Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*)*"
+    rf"(({_NEXT_LINE})?({_NEXT_LINE}[A-Za-z0-9+/=]+)+)?"
+)
+
 # Published formats of common credentials.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(\r?\n[A-Za-z0-9+/=]+)*"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("github", r"(gh[pousr]|github_pat)_[A-Za-z0-9_]+", required=r".{40,}"),
     Rule("slack", r"xox[abeprs]-[A-Za-z0-9-]+", required=r".{20,}"),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]+", required=r".{32,}"),
