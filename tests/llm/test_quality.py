@@ -113,6 +113,17 @@ def test_many_near_copies_do_not_raise_a_floor(spark, corpus):
     assert kept_texts(spark, texts) == set(texts)
 
 
+@pytest.mark.parametrize("n_copies, space", [(200, " "), (10_000, " "), (200, "_")])
+def test_near_copies_of_junk_change_no_other_verdict(spark, corpus, n_copies, space):
+    texts = [*corpus, padded(200), padded(260), padded(4000)]
+    # Junk of about the length of a chunk with one word changed, made up for the test.
+    words = padded(260).split()
+    copies = [
+        space.join([*words[: n % 260], f"edit{n}", *words[n % 260 + 1 :]]) for n in range(n_copies)
+    ]
+    assert kept_texts(spark, texts + copies) == kept_texts(spark, texts) == set(corpus)
+
+
 def test_floors_depend_only_on_the_different_texts(spark, corpus):
     plain = documents(spark, enumerate(corpus))
     odd = documents(spark, [(None, corpus[300])] * 500 + [(1, None), (1, "")])

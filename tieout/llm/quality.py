@@ -16,6 +16,7 @@ from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ _SYMBOLS = b"#*$%&|<>"
 _TRAILING_BYTES = bytes(range(0x80, 0xC0))
 _SPACES_AND_TRAILING_BYTES = b" \t\n\v\f\r" + _TRAILING_BYTES
 _LENGTHS_PER_DOUBLING = 4
+_COPY_KEYS, _HASHES_PER_KEY = 8, 3
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _QUALITY = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, band string, ratio double, n_chunks long,
     n_repetitive_chunks long, n_incompressible_chunks long"""
@@ -109,20 +112,14 @@ def fit_floors(
 
     A group of peers has Tukey's outer fence: `fence` interquartile ranges below its first quartile,
     and at least `min_margin` of that quartile. Its floor is the lowest fence of its own length and
-    the next on either side, so that many near copies, which have about one length, cannot raise it.
+    the next on either side, so that many like texts of about one length cannot raise it.
     A varied corpus thus gets low floors. Fit unlike kinds of text, such as code and prose, apart.
 
-    Repeated texts count once, null and empty ones not at all, and long ones whole. Other columns
-    are ignored. Without `min_texts` at all three lengths, as in an empty table, there is no floor.
+    Each group of exact or near copies counts once, null and empty texts not at all, and long ones
+    whole. Other columns are ignored. Without `min_texts` at all three lengths, as in an empty
+    table, there is no floor.
     """
-    fixed = replace(rules, floors={})
-
-    def measure(texts: list[bytes]) -> list[tuple]:
-        ratios = zip(texts, map(_ratio_at(fixed.level), texts))
-        return [(*Peers.of(t), r if fixed.locate(t, r) == "inside" else None) for t, r in ratios]
-
-    measured = over_texts(measure, "width int, length int, ratio double", "text").alias("measured")
-    different = docs.select(F.xxhash64("text"), measured).distinct().select("measured.*")
+    different = _different_texts(docs, replace(rules, floors={}))
     # Rounding bounds the different values that the exact quartiles have to count.
     quartiles = F.percentile(F.round("ratio", 3), [0.25, 0.75])
     groups = different.groupBy(*Peers._fields).agg(quartiles, F.count("ratio").alias("n_texts"))
@@ -154,6 +151,44 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return docs.where(_quality(rules).kept)
 
 
+def _different_texts(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """The peers and `ratio` of one text of each group of copies that is inside the bands."""
+
+    def measure(texts: list[bytes]) -> list[tuple]:
+        return [
+            (*Peers.of(t), r, _copy_keys(t) if rules.locate(t, r) == "inside" else None)
+            for t, r in zip(texts, map(_ratio_at(rules.level), texts))
+        ]
+
+    measured = over_texts(measure, "width int, length int, ratio double, keys array<long>", "text")
+    texts = docs.select(F.xxhash64("text").alias("digest"), measured.alias("measured"))
+    columns = ["digest", *Peers._fields, "ratio"]
+    # Spark would filter ahead of an inner explode, and measure every text again for that.
+    keyed = texts.select("digest", "measured.*").select(*columns, F.posexplode_outer("keys"))
+    by_key = keyed.where("col IS NOT NULL").groupBy("pos", "col")
+    firsts = by_key.agg(*(F.min_by(name, "digest").alias(name) for name in columns))
+    # An edit can give a copy some keys of its own, so a text must come first under all of its keys.
+    return firsts.groupBy(*columns).count().where(F.col("count") == _COPY_KEYS).drop("count")
+
+
+def _copy_keys(text: bytes) -> list[int]:
+    """Min-hash keys over all runs of 16 bytes. Near copies almost surely share one of them."""
+    padded = text.ljust(16)
+    halves = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    hashes = _mixed(_mixed(halves[:-8]) + halves[8:])
+    unfilled = np.iinfo(np.uint64).max
+    smallest = np.full(_COPY_KEYS * _HASHES_PER_KEY, unfilled, np.uint64)
+    np.minimum.at(smallest, (hashes % len(smallest)).view(np.int64), hashes)
+    # Short texts are not alike just because they leave the same places unfilled.
+    smallest[smallest == unfilled] = xxhash.xxh64_intdigest(text)
+    return smallest.reshape(_COPY_KEYS, -1).sum(axis=1).view(np.int64).tolist()
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> 32)) * _MIXER
+    return values ^ (values >> 29)
+
+
 def _quality(rules: QualityRules) -> Column:
     def judge(texts: list[bytes]) -> list[dict]:
         ratio = _ratio_at(rules.level)
