@@ -28,7 +28,8 @@ def test_notices_get_their_labels(spark):
         BSD.format(third=""): ["bsd-2-clause"],
         BSD.format(third=THIRD): ["bsd-3-clause"],
         BSD.format(third="").replace("are permitted", "are not permitted"): [],
-        BSD.format(third=THIRD.replace("Example Works", prose(31, 1))): [],
+        BSD.format(third=THIRD.replace("Example Works", prose(31, 1))): ["bsd-3-clause"],
+        BSD.format(third="").replace("EXAMPLE WORKS", prose(20_000, 1)): ["bsd-2-clause"],
         "Licensed under the Apache License, Version 2.0.": ["apache", "apache-2.0"],
         "Apache License\n   Version 2.0, January 2004": ["apache", "apache-2.0"],
         "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": ["lgpl-3.0"],
@@ -76,6 +77,33 @@ def test_markup_equals_the_regular_expression_that_it_stands_for(spark):
         assert (row.licenses.n_words, found) == (len(text), sorted(brute_force(text)))
 
 
+def test_a_free_region_is_bounded_only_by_its_own_pattern(spark):
+    free, short = '<<var;name="x";match=".+">>', '<<var;name="y";match=".{0,5}">>'
+    meanings = {
+        f"a {free} b c d": "a.*?bcd",
+        f"a b {free} c c {free} d a <<beginOptional>>b<<endOptional>>": "ab.*?cc.*?dab?",
+        f"a {short} b c": "a.{0,3}bc",
+        f"d d {free}": "dd",
+    }
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("abcd", k=rng.randint(0, 200))) for _ in range(200)]
+    templates = [Template("t", markup) for markup in meanings]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    for text, row in zip(texts, find_licenses(docs, templates).collect()):
+        assert [(m.first_word, m.end_word, m.template_no) for m in row.licenses.matches] == sorted(
+            (*match.span(), number)
+            for number, pattern in enumerate(meanings.values())
+            for match in re.finditer(pattern, text)
+        )
+
+
+def test_licenses_in_a_row_stay_apart_and_unfinished_ones_do_not_match(spark):
+    whole = BSD.format(third=THIRD) + "\n"
+    unfinished = whole.partition('"AS IS"')[0]
+    found = find_licenses(documents(spark, [(1, whole * 3 + unfinished * 2000)])).first()
+    assert [match.label for match in found.licenses.matches] == ["bsd-3-clause"] * 3
+
+
 def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
     docs = with_clashing_columns(documents(spark, [(None, "MIT License")] * 2), "licenses")
     found = find_licenses(docs)

@@ -4,16 +4,19 @@ A template is mandatory wording with two kinds of regions, written as in the SPD
 
 - `<<beginOptional>>` ... `<<endOptional>>` may be left out as a whole, and may hold other regions.
 - `<<var;name="holder";match=".+">>` may be replaced by other words. If `match` lists plain
-  phrases, as in `"Software|Materials"`, it must be one of those.
+  phrases, as in `"Software|Materials"`, it must be one of those. Otherwise the region is free: it
+  takes any words, and any number of them unless `match` bounds its characters, as in `".{0,20}"`.
 
 All templates are compiled into one automaton over words. ASCII case, punctuation and line breaks
 are ignored, but a single changed mandatory word means that the text is not that license.
 """
 
 import itertools
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +25,7 @@ from tieout.llm.texts import over_texts, plain_words
 
 _TAG = re.compile(r"<<(.*?)>>", re.DOTALL)
 _PLAIN_CHOICES = re.compile(r';match="([\w |-]+)"')
+_MAX_CHARACTERS = re.compile(r';match="\.\{(?:\d*,)?(\d+)\}\??"')
 _ANY_WORD = b""
 _START = 0
 _MATCHES = """array<struct<
@@ -29,16 +33,21 @@ _MATCHES = """array<struct<
 
 
 def find_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, max_replaced_words: int = 30
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    max_replaced_words: int | None = None,
 ) -> DataFrame:
     """Add `licenses`: the text's `n_words`, and its `matches` in order of position.
 
     A match has its `first_word` from 0, its exclusive `end_word`, and the `label`, position
     (`template_no`) and number of `mandatory_words` of its template. Matches of one template are
     leftmost, longest and do not overlap; templates that fit the same words are all listed. A free
-    replaceable region takes up to `max_replaced_words`. Every row is scanned whole and on its own,
-    repeated or not, and a null or empty text has no words and no matches. An earlier column
-    `licenses` is replaced, all others pass through, and an empty table stays empty.
+    region without a bound ends as soon as the rest of its template fits, so that two licenses in a
+    row stay two matches. `max_replaced_words`, if given, bounds every free region.
+
+    Every row is scanned whole and on its own, repeated or not, and a null or empty text has no
+    words and no matches. An earlier column `licenses` is replaced, all others pass through, and an
+    empty table stays empty.
     """
     automaton = _WordAutomaton(templates, max_replaced_words)
 
@@ -49,44 +58,86 @@ def find_licenses(
     return docs.withColumn("licenses", scanned)
 
 
+class _FreeRegion(NamedTuple):
+    """The bounds of a free region, infinite if it has none. Words count as joined by one space."""
+
+    max_words: float
+    max_characters: float
+
+    @property
+    def unbounded(self) -> bool:
+        return self.max_words == self.max_characters == math.inf
+
+    def holds(self, words: list[bytes], first: int, end: int) -> bool:
+        return end - first <= self.max_words and (
+            self.max_characters == math.inf
+            or len(b" ".join(words[first:end]).decode(errors="replace")) <= self.max_characters
+        )
+
+
 class _WordAutomaton:
-    """A state per word of each template. Building keeps the states in which a text can be after the
-    markup read so far, so that regions need no empty moves."""
+    """A state per word of each template, and one that loops per free region. Building keeps the
+    states in which a text can be after the markup read so far, so that regions need no empty moves.
+    """
 
-    def __init__(self, templates: Sequence[Template], max_replaced_words: int):
-        self._max_replaced_words = max_replaced_words
+    def __init__(self, templates: Sequence[Template], max_replaced_words: int | None):
+        self._max_replaced_words = math.inf if max_replaced_words is None else max_replaced_words
         self._moves: list[dict[bytes, list[int]]] = [{}]
         self._fewest_words = [0]
-        self._free: set[int] = set()
+        self._free: dict[int, _FreeRegion] = {}
+        self._unbounded: dict[tuple, list[int]] = {}
         self._accepted: dict[int, tuple[str, int, int]] = {}
         for number, (label, markup) in enumerate(templates):
-            ends = self._add_markup(markup) - self._free
+            first = len(self._moves)
+            ends = self._add_markup(markup) - self._free.keys()
             if _START in ends:
                 raise ValueError(f"The template {label} has no mandatory wording")
-            mandatory = min(self._fewest_words[state] for state in ends)
-            self._accepted |= dict.fromkeys(ends, (label, number, mandatory))
+            template = label, number, min(self._fewest_words[state] for state in ends)
+            self._accepted |= dict.fromkeys(ends, template)
+            self._unbounded[template] = [
+                state for state, region in self._free.items() if state >= first and region.unbounded
+            ]
 
     def matches(self, words: list[bytes]) -> Iterator[tuple]:
         """(first word, end word, label, template number, mandatory words) of every match."""
-        taken_until = defaultdict(int)
+        taken_until, futile = defaultdict(int), {}
         opens = map(self._moves[_START].__contains__, words)
         for first in itertools.compress(itertools.count(), opens):
-            for template, end in self._run(words, first).items():
+            taken = (template for template, end in taken_until.items() if first < end)
+            barred = {state for template in taken for state in self._unbounded[template]}
+            for template, end in self._run(words, first, barred, futile).items():
                 if first >= taken_until[template]:
                     taken_until[template] = end
                     yield first, end, *template
 
-    def _run(self, words: list[bytes], at: int) -> dict[tuple, int]:
-        states, ends = {_START}, {}
+    def _run(
+        self, words: list[bytes], at: int, barred: set[int], futile: dict[int, int]
+    ) -> dict[tuple, int]:
+        """The end of each template that fits from `at`, without entering the `barred` regions.
+
+        `futile` remembers from which word a region stayed open to the end of the text. Both spare a
+        text with many beginnings of a license from being read through once for each of them.
+        """
+        states, ends, entered = {_START}, {}, {}
         while states and at < len(words):
             reached = set()
             for state in states:
                 moves = self._moves[state]
-                reached.update(moves.get(words[at], ()), moves.get(_ANY_WORD, ()))
+                reached.update(moves.get(words[at], ()))
+                for free in moves.get(_ANY_WORD, ()):
+                    if free not in barred and at < futile.get(free, math.inf):
+                        entered[free] = at
             states, at = reached, at + 1
             for state in states:
-                if state in self._accepted:
-                    ends[self._accepted[state]] = at
+                if template := self._accepted.get(state):
+                    ends[template] = at
+                    for free in self._unbounded[template]:
+                        if free < state:
+                            entered.pop(free, None)
+            if entered:
+                entered = {s: n for s, n in entered.items() if self._free[s].holds(words, n, at)}
+                states.update(entered)
+        futile |= {free: since for free, since in entered.items() if self._free[free].unbounded}
         return ends
 
     def _add_markup(self, markup: str) -> set[int]:
@@ -111,12 +162,12 @@ class _WordAutomaton:
             phrases = map(plain_words, choices[1].encode().split(b"|"))
             return set().union(*(self._add_words(states, words) for words in phrases))
         # Free words before the first fixed one are not part of a match.
-        ends, states = set(states), states - {_START}
-        for _ in range(self._max_replaced_words if states else 0):
-            states = self._add_words(states, [_ANY_WORD])
-            ends |= states
-            self._free |= states
-        return ends
+        if states == {_START}:
+            return states
+        (free,) = self._add_words(states - {_START}, [_ANY_WORD])
+        max_characters = int(bound[1]) if (bound := _MAX_CHARACTERS.search(tag)) else math.inf
+        self._free[free] = _FreeRegion(self._max_replaced_words, max_characters)
+        return states | {free}
 
     def _add_words(self, states: set[int], words: Iterable[bytes]) -> set[int]:
         for word in words:
