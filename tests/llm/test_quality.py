@@ -124,6 +124,17 @@ def test_near_copies_of_junk_change_no_other_verdict(spark, corpus, n_copies, sp
     assert kept_texts(spark, texts + copies) == kept_texts(spark, texts) == set(corpus)
 
 
+@pytest.mark.parametrize("step", [1, 5, 30])
+def test_small_tables_reject_the_same_padding(spark, corpus, step):
+    clean = [*corpus[::step], prose(60, 1), prose(60_000, 1)]
+    assert kept_texts(spark, [*clean, padded(200), padded(4000)]) == set(clean)
+
+
+def test_a_rare_length_is_judged_by_its_neighbours(spark, corpus):
+    clean = [text for text in corpus if not 1400 < len(text) < 2100]
+    assert kept_texts(spark, [*clean, padded(200)]) == set(clean)
+
+
 def test_floors_depend_only_on_the_different_texts(spark, corpus):
     plain = documents(spark, enumerate(corpus))
     odd = documents(spark, [(None, corpus[300])] * 500 + [(1, None), (1, "")])

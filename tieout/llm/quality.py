@@ -10,8 +10,8 @@ also exposes text that is only padded, such as words with runs of symbols betwee
 
 import bisect
 import math
-from collections import Counter
-from collections.abc import Callable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -115,22 +115,30 @@ def fit_floors(
     the next on either side, so that many like texts of about one length cannot raise it.
     A varied corpus thus gets low floors. Fit unlike kinds of text, such as code and prose, apart.
 
+    A length with fewer than `min_texts` is pooled with the nearest lengths of its script until it
+    has that many, or all there are. Their ratios are first scaled to what is usual at that length.
+    A script has floors for all lengths up to its longest text, unless that is its only text.
+
     Each group of exact or near copies counts once, null and empty texts not at all, and long ones
-    whole. Other columns are ignored. Without `min_texts` at all three lengths, as in an empty
-    table, there is no floor.
+    whole. Other columns are ignored, and an empty table gives no floors.
     """
     different = _different_texts(docs, replace(rules, floors={}))
-    # Rounding bounds the different values that the exact quartiles have to count.
-    quartiles = F.percentile(F.round("ratio", 3), [0.25, 0.75])
-    groups = different.groupBy(*Peers._fields).agg(quartiles, F.count("ratio").alias("n_texts"))
-    fences = {
-        Peers(width, length): first - max(fence * (third - first), min_margin * first)
-        for width, length, (first, third), _ in groups.where(groups.n_texts >= min_texts).collect()
-    }
-    floors = {
-        peers: min(fences.get(Peers(peers.width, peers.length + step), 0) for step in (-1, 0, 1))
-        for peers in fences
-    }
+    # Rounding bounds the rows that are collected, whatever the size of the table.
+    counted = different.groupBy(*Peers._fields, F.round("ratio", 3)).count()
+    scripts = defaultdict(lambda: defaultdict(Counter))
+    for width, length, ratio, n_texts in counted.collect():
+        scripts[width][length][ratio] = n_texts
+
+    floors = {}
+    for width, ratios in scripts.items():
+        if sum(map(Counter.total, ratios.values())) == 1:
+            continue
+        fences = [
+            first - max(fence * (third - first), min_margin * first)
+            for first, third in _pooled_quartiles(ratios, min_texts)
+        ]
+        for length in range(len(fences)):
+            floors[Peers(width, length)] = min(fences[max(length - 1, 0) : length + 2])
     return replace(rules, floors={peers: floor for peers, floor in floors.items() if floor > 0})
 
 
@@ -151,6 +159,47 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return docs.where(_quality(rules).kept)
 
 
+def _pooled_quartiles(ratios: Mapping[int, Counter], min_texts: int) -> Iterator[list[float]]:
+    """The first and third quartile at every length from 0 to the longest one in `ratios`."""
+    usual = _usual_ratios(ratios)
+    for length, level in enumerate(usual):
+        pooled = Counter()
+        for distance in range(len(usual)):
+            for other in {length - distance, length + distance} & ratios.keys():
+                scale = level / usual[other]
+                pooled.update({ratio * scale: n for ratio, n in ratios[other].items()})
+            if pooled and pooled.total() >= min_texts:
+                break
+        yield _quantiles(pooled, 0.25, 0.75)
+
+
+def _usual_ratios(ratios: Mapping[int, Counter]) -> list[float]:
+    """The median ratio at every length from 0, as a curve that never rises.
+
+    Longer texts compress better, so lengths that break this order share one median, and junk that
+    is alone at its length does not set the standard there. A gap takes the next longer length's.
+    """
+    steps = []
+    for length in sorted(ratios):
+        shared = ratios[length]
+        while steps and _quantiles(steps[-1][1], 0.5) < _quantiles(shared, 0.5):
+            shared = shared + steps.pop()[1]
+        steps.append((length, shared))
+    usual = []
+    for length, shared in steps:
+        usual += _quantiles(shared, 0.5) * (length + 1 - len(usual))
+    return usual
+
+
+def _quantiles(counts: Counter, *shares: float) -> list[float]:
+    """The exact quantiles of counted values, interpolated between the two nearest."""
+    values = np.array(sorted(counts))
+    ends = np.cumsum([counts[value] for value in values])
+    ranks = np.multiply(shares, ends[-1] - 1)
+    below, above = values[np.searchsorted(ends, [np.floor(ranks), np.ceil(ranks)], "right")]
+    return (below + (above - below) * (ranks % 1)).tolist()
+
+
 def _different_texts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """The peers and `ratio` of one text of each group of copies that is inside the bands."""
 
