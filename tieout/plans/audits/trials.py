@@ -1,15 +1,27 @@
 """Trying out other codes and overrides, before they are put to use."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.functions.codes import map_tier
 from tieout.functions.totals import rows_and_issues
-from tieout.operators.columns import stack_lines, stamp_constants
-from tieout.plans.audits.life import reconcile_life
+from tieout.operators.columns import filter_benefit, stack_lines, stamp_constants
+from tieout.operators.copies import merge_extracts
+from tieout.plans.audits.life import reconcile_life_under
 from tieout.plans.audits.reconciliation import Reconciliation
-from tieout.profiles import DEFAULT_PROFILES, TIERS, CoverageProfile, Profile, Profiles
+from tieout.plans.loads.extracts import corrected_amounts
+from tieout.profiles import (
+    DEFAULT_PROFILES,
+    TIERS,
+    CoverageProfile,
+    Profile,
+    Profiles,
+    TieredProfile,
+)
 from tieout.schemas import SCOPE
 from tieout.session import side_by_side
 from tieout.sources.tables import Data, Tables, open_tables
@@ -37,22 +49,57 @@ def profile_change_impact(
 
     Unless `profiles` is given, the trial accepts the usual misspelt codes and overrides no amount.
     """
-    tables, sides = open_tables(spark, data), {"default": DEFAULT_PROFILES, "trial": profiles}
-    steps = [partial(_count_audits, tables, p, side) for side in sides for p in sides[side].all]
+    tables, sides = open_tables(spark, data), ("default", "trial")
+    pairs = zip(DEFAULT_PROFILES.all, profiles.all)
+    steps = [partial(_count_audits, tables, dict(zip(sides, pair))) for pair in pairs]
     figures = [f"{side}_{figure}" for side in sides for figure in ("rows", "issues")]
     reports = stack_lines(*side_by_side(spark, *steps)).groupBy(*SCOPE, "report")
     return reports.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
 
 
-def _count_audits(tables: Tables, profile: Profile, side: str) -> DataFrame:
-    if isinstance(profile, CoverageProfile):
-        audits = {"coverage": reconcile_life(tables, profile).coverage_audit}
+def _count_audits(tables: Tables, sides: dict[str, Profile]) -> DataFrame:
+    """One benefit under each profile. As one query, they share the shuffles of their inputs."""
+    profiles = list(sides.values())
+    if isinstance(profiles[0], CoverageProfile):
+        life = reconcile_life_under(tables, profiles)
+        results = [{"coverage": each.coverage_audit} for each in life]
     else:
-        tiered = Reconciliation(tables, profile)
-        audits = {"bill": tiered.bill_audit(), "enrollment": tiered.enrollment_audit()}
-    counts = {
-        f"{profile.benefit}_{name}_audit": rows.groupBy(*SCOPE).agg(*rows_and_issues(side))
+        tiered = (_SharedReconciliation(tables, profile, profiles) for profile in profiles)
+        results = [
+            {"bill": each.bill_audit(), "enrollment": each.enrollment_audit()} for each in tiered
+        ]
+    counts = [
+        stamp_constants(
+            rows.groupBy(*SCOPE).agg(*rows_and_issues(side)),
+            report=f"{sides[side].benefit}_{name}_audit",
+        )
+        for side, audits in zip(sides, results)
         for name, rows in audits.items()
-    }
-    named = (stamp_constants(rows, report=report) for report, rows in counts.items())
-    return materialize(stack_lines(*named))
+    ]
+    return materialize(stack_lines(*counts))
+
+
+class _SharedReconciliation(Reconciliation):
+    """Merges, unchanged, what any of the `compared` profiles accepts, then applies its own.
+
+    Up to there it is the same under each of them, so one query over all moves those rows once.
+    """
+
+    def __init__(self, tables: Tables, profile: TieredProfile, compared: Sequence[TieredProfile]):
+        codes = tuple(dict.fromkeys(code for each in compared for code in each.deduction_codes))
+        tiers = {code: code for each in compared for code in each.tier_codes}
+        widened = replace(profile, deduction_codes=codes, tier_codes=tiers, amount_overrides={})
+        super().__init__(tables, widened)
+        self._own = profile
+
+    def _merge(self, rows: DataFrame, keys: Sequence[str], wanted: set[str]) -> DataFrame:
+        needed = {"deduction_benefit_code", *wanted} - {"benefit"}
+        carried = [name for name in rows.columns if name in needed]
+        merged = merge_extracts(rows, *dict.fromkeys([*keys, "benefit"]), carried=carried)
+        if "deduction_benefit_code" in carried:
+            merged = filter_benefit(merged, *self._own.deduction_codes)
+        if "payroll_total" in carried:
+            merged = merged.withColumns(corrected_amounts(self._own))
+        if "tier" in carried:
+            merged = merged.withColumn("tier", map_tier("tier", self._own))
+        return merged
