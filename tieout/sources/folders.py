@@ -17,7 +17,8 @@ from tieout.workspace import materialize, qualified
 _URI = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 _WILDCARD = re.compile(r"[*?\[]")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_BYTES_PER_BATCH = 16 << 20
+_BYTES_PER_BATCH = 2 << 20
+_FILES_PER_TASK = 1000
 _NOT_DELIVERED = (".", "~$")
 
 
@@ -116,7 +117,11 @@ def _descend(parents: DataFrame, root: str, pattern: str, files: bool) -> DataFr
 
 
 def read_files(files: DataFrame, root: str, name: str) -> DataFrame:
-    """Add the bytes of the file at each row's `path` below `root`, as the column `name`."""
+    """Add the bytes of the file at each row's `path` below `root`, as the column `name`.
+
+    More files make more tasks rather than larger ones, since Spark hands the step that decodes them
+    all of a task's files at once, up to its own limits on a batch. `files` is read twice.
+    """
 
     def read(batches):
         folder = Folder(root)
@@ -131,5 +136,6 @@ def read_files(files: DataFrame, root: str, name: str) -> DataFrame:
                     contents, size = [], 0
 
     root = qualified(files.sparkSession, root)
-    spread = files.repartition(task_count(files.sparkSession), "path")
+    tasks = max(task_count(files.sparkSession), -(-files.count() // _FILES_PER_TASK))
+    spread = files.repartition(tasks, "path")
     return spread.mapInArrow(read, files.selectExpr("*", f"binary(NULL) AS {name}").schema)
