@@ -36,7 +36,7 @@ def attach_settings(lines: DataFrame, employers: DataFrame, profile: TieredProfi
 def tier_rates(rates: DataFrame) -> DataFrame:
     """One `rate` struct per card and tier: the first on the card, if a tier has several."""
     first = F.min_by(F.struct(*_RATE_AMOUNTS), "tier_no")
-    return rates.groupBy(*INVOICE, "tier").agg(first.alias("rate"))
+    return _never_broadcast(rates.groupBy(*INVOICE, "tier").agg(first.alias("rate")))
 
 
 def signed_rates(rates: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def lookup_rate(lines: DataFrame, rates: DataFrame) -> DataFrame:
     shares = first_rate_per_premium(signed_rates(rates)).selectExpr(
         *INVOICE, "premium AS cost", "ee_cost", "er_cost"
     )
-    return lines.join(shares, [*INVOICE, "cost"], "left")
+    return lines.join(_never_broadcast(shares), [*INVOICE, "cost"], "left")
 
 
 def employee_share() -> Column:
@@ -105,3 +105,8 @@ def route_by_account(lines: DataFrame) -> DataFrame:
 def route_by_cobra_date(lines: DataFrame) -> DataFrame:
     """Send the employer's share to the COBRA code where the line has a COBRA end date."""
     return lines.withColumn("gl_er", F.expr("IF(is_cobra, gl_cobra, gl_er)"))
+
+
+def _never_broadcast(rates: DataFrame) -> DataFrame:
+    """Rate cards compress so well that Spark would take millions of rates for a small table."""
+    return rates.hint("merge")

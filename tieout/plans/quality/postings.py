@@ -13,6 +13,7 @@ from tieout.operators.allocation import (
 )
 from tieout.operators.columns import require_columns, select_report, stack_lines, stamp_constants
 from tieout.operators.copies import merge_extracts
+from tieout.operators.skew import crowded_keys, crowded_rows, gathering
 from tieout.plans.loads.extracts import clean_census, clean_employees, clean_payroll
 from tieout.plans.loads.medical import clean_medical_lines
 from tieout.plans.loads.vision import clean_vision_lines
@@ -51,12 +52,19 @@ def off_card_premiums(
     the billed tier's rate, or null without such a rate.
     """
     tables, tier = open_tables(spark, data), [*INVOICE, "tier"]
-    lines = stack_lines(
-        clean_medical_lines(tables["medical_invoice"], profiles.medical),
-        clean_vision_lines(tables["vision_sheets"], profiles.vision),
-    )
+    invoices, line = (tables["medical_invoice"], tables["vision_sheets"]), [*SCOPE, "fingerprint"]
+
+    def charged(medical: DataFrame, vision: DataFrame) -> DataFrame:
+        return stack_lines(
+            clean_medical_lines(medical, profiles.medical),
+            clean_vision_lines(vision, profiles.vision),
+        ).where("cost != 0")
+
+    copied = crowded_keys(line, charged(*(crowded_rows(rows, SCOPE) for rows in invoices)))
+    gather = gathering(*invoices, crowded=copied is not None)
+    lines = gather(charged(*invoices), line)
     amounts = (
-        merge_extracts(lines.where("cost != 0"), "benefit", "account_name_detail", "tier", "cost")
+        merge_extracts(lines, "benefit", "account_name_detail", "tier", "cost")
         .join(tables["employers"].select("employer_id", "employer_name"), "employer_id")
         .where(~on_cobra_account())
         .groupBy(*tier, "cost")
