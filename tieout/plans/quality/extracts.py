@@ -15,6 +15,7 @@ from tieout.operators.columns import (
     stack_lines,
     stamp_constants,
 )
+from tieout.operators.skew import crowded_keys, gathering
 from tieout.plans.loads.extracts import PAYROLL_COLUMNS
 from tieout.profiles import DEFAULT_PROFILES, TIERS, Profiles, benefit_codes
 from tieout.schemas import DATA_COLUMNS, FILE, HR_EXTRACTS, LANDING_TABLES, MONEY, SCOPE
@@ -153,9 +154,11 @@ def resent_payroll_diff(spark: SparkSession, data: Data) -> DataFrame:
     """
     identity = ("employee_number", "deduction_benefit_code")
     rows = null_tokens(open_tables(spark, data)["payroll_deductions"], identity)
+    employee, number = [*SCOPE, "employee_number"], strip_text("employee_number")
+    known = require_columns(rows, *identity).withColumn("employee_number", number)
+    gather = gathering(rows, crowded=crowded_keys(employee, known) is not None)
     versions = (
-        require_columns(rows, *identity)
-        .withColumn("employee_number", strip_text("employee_number"))
+        gather(known, employee)
         .groupBy(*FILE, *identity)
         .agg(F.min("received_at").alias("received_at"), money_sum("payroll_total").alias("total"))
     )
